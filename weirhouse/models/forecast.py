@@ -12,7 +12,7 @@ from weirhouse.functions.calendar import day_of
 from weirhouse.functions.columns import sum_or_zero
 from weirhouse.functions.money import cents
 from weirhouse.plans.mart import shop_mart
-from weirhouse.shop import PURCHASED_AT
+from weirhouse.shop import PURCHASED_AT, Shop
 
 WEEK = 7
 
@@ -61,4 +61,4 @@ def forecast_by_state(
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's expected delivered revenue for the first four weeks of 2019."""
-    return forecast_by_state(shop_mart(spark, data_dir))
+    return forecast_by_state(shop_mart(Shop(spark, data_dir)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.plans.mart import shop_mart
 from weirhouse.reports.buyers import recency_frequency_spend
-from weirhouse.shop import BUYER
+from weirhouse.shop import BUYER, Shop
 
 MEASURES = ("recency_days", "order_count", "total_value")
 # Fitting stops once no center moves further than this many standard deviations.
@@ -35,4 +35,4 @@ def segment_buyers(buyers: DataFrame, segment_count: int = 5, seed: int = 0) ->
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spend, and which of five segments they belong to."""
-    return segment_buyers(recency_frequency_spend(shop_mart(spark, data_dir)))
+    return segment_buyers(recency_frequency_spend(shop_mart(Shop(spark, data_dir))))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import Any, ClassVar
 
@@ -221,12 +221,6 @@ def build_check(check_type: str, arguments: Mapping[str, Any]) -> Check:
         raise InvalidCheck(f"{check_type}: {error}") from None
 
 
-def argument_names(check_type: str) -> set[str]:
-    """The arguments that a type of check takes; none for an unknown type."""
-    kind = CHECK_TYPES.get(check_type)
-    return {argument.name for argument in fields(kind)} if kind else set()
-
-
 @dataclass(frozen=True)
 class Suite:
     """A named list of checks, numbered from 1. It passes only if all of them do."""

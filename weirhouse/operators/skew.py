@@ -8,7 +8,6 @@ slice. Without hot keys the plan is an ordinary join. The result is the same eit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -74,7 +73,7 @@ class HotKeys:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = F.col(self.key).eqNullSafe(F.col(_HOT_KEY))
-        return rows.join(F.broadcast(self._slices), same_key, how)
+        return rows.join(F.broadcast(self._slices), same_key, how).drop(_HOT_KEY)
 
 
 def lookup(
@@ -84,7 +83,6 @@ def lookup(
     how: str = "left",
     *,
     measured_on: DataFrame | None = None,
-    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, which may be skewed on `key`, to a table with few rows per key.
 
@@ -97,17 +95,20 @@ def lookup(
     harmless = is_broadcast_sized(source) or is_broadcast_sized(table)
     hot = None if harmless else HotKeys.measure(source, key)
     if hot is None:
-        return rows.join(table, [key, *also_on], how)
+        return rows.join(table, key, how)
     rows, table = hot.scatter(rows, "_salt"), hot.replicate(table, "_salt")
-    return rows.join(table, [key, *also_on, "_salt"], how).drop("_salt")
+    return rows.join(table, [key, "_salt"], how).drop("_salt")
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, key: str, *, left_measured_on: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    measured_on: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner join in which either side, or both, may have many rows for one key."""
-    left_hot = HotKeys.measure(left if left_measured_on is None else left_measured_on, key)
-    right_hot = HotKeys.measure(right, key)
+    left_hot, right_hot = (HotKeys.measure(side, key) for side in measured_on or (left, right))
     salts = []
     if left_hot:
         salts.append("_left_salt")

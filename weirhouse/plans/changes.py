@@ -110,7 +110,7 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a data folder's mart, refresh it from the order updates, and return it."""
     shop, mart = Shop(spark, data_dir), work_table(spark, MART_TABLE)
-    BY_PURCHASE_YEAR.replace(mart, shop_mart(spark, data_dir))
+    BY_PURCHASE_YEAR.replace(mart, shop_mart(shop))
     refresh_mart(mart, shop.updates, shop["customers"], shop["payments"])
     return mart.read().select(*MART_COLUMNS)
 

@@ -68,7 +68,8 @@ def with_customers(
 ) -> DataFrame:
     """Add buyer and state, once per customer row. Orders of unknown accounts are dropped."""
     accounts = customers.select("customer_id", "customer_unique_id", "customer_state")
-    return balanced_join(orders, accounts, "customer_id", left_measured_on=measured_on)
+    sources = orders if measured_on is None else measured_on, accounts
+    return balanced_join(orders, accounts, "customer_id", measured_on=sources)
 
 
 def _in_mart_form(rows: DataFrame) -> DataFrame:
@@ -124,9 +125,8 @@ def consolidate(staging: Zone, warehouse: Zone, run_id: str | None = None) -> No
     BY_PURCHASE_YEAR.replace(warehouse.table(MART_TABLE), rows, run_id=run_id)
 
 
-def shop_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_mart(shop: Shop) -> DataFrame:
     """The mart rows of a data folder, computed on demand rather than stored."""
-    shop = Shop(spark, data_dir)
     return mart_rows(shop["orders"], shop["customers"], shop["payments"])
 
 
@@ -149,7 +149,7 @@ def mart_date_range_read(
 ) -> DataFrame:
     """Store the mart, then read one period of purchases from only the years that it covers."""
     table = work_table(spark, MART_TABLE)
-    BY_PURCHASE_YEAR.replace(table, shop_mart(spark, data_dir))
+    BY_PURCHASE_YEAR.replace(table, shop_mart(Shop(spark, data_dir)))
     return BY_PURCHASE_YEAR.read_range(table.read(), *period)
 
 

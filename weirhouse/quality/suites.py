@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.checks import (
     Check,
+    DistinctInSet,
     InvalidCheck,
     MatchesPattern,
+    MinBetween,
     NotNull,
+    RowCountBetween,
     Suite,
+    Unique,
     ValuesBetween,
-    argument_names,
     build_check,
 )
 from weirhouse.operators.frames import inline_table, union_all, union_labelled
@@ -74,10 +77,18 @@ def read_suite(spark: SparkSession, path: str) -> Suite:
 def _defined_check(definition: Row, tables: Mapping[str, DataFrame]) -> Check:
     if definition.target_table not in tables:
         raise InvalidCheck(f"unknown table {definition.target_table}")
-    given = {**definition.asDict(), "column": definition.target_column}
-    taken = argument_names(definition.check_type)
-    arguments = {name: given[name] for name in taken if given.get(name) is not None}
-    check = build_check(definition.check_type, arguments)
+    column, bounds = definition.target_column, (definition.min_value, definition.max_value)
+    match definition.check_type:
+        case RowCountBetween.check_type:
+            check = RowCountBetween(*bounds)
+        case MinBetween.check_type:
+            check = MinBetween(column, *bounds)
+        case Unique.check_type:
+            check = Unique(column)
+        case DistinctInSet.check_type:
+            check = DistinctInSet(column, definition.value_set or ())
+        case unknown:
+            raise InvalidCheck(f"unknown check type {unknown}")
     check.require_applicable(tables[definition.target_table].schema)
     return check
 

@@ -15,7 +15,7 @@ from weirhouse.functions.sketches import distinct_sketch
 from weirhouse.operators.quantiles import histogram, nearest_rank, values_at_ranks
 from weirhouse.operators.sequences import Preceding, across_ranges
 from weirhouse.plans.mart import shop_mart
-from weirhouse.shop import BUYER, BY_PURCHASE_YEAR, PURCHASED_AT
+from weirhouse.shop import BUYER, BY_PURCHASE_YEAR, PURCHASED_AT, Shop
 from weirhouse.sources.workspace import materialize
 from weirhouse.sources.zones import work_table
 
@@ -200,36 +200,36 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each monthly cohort of first-time buyers through the months after."""
-    return retention_by_cohort(shop_mart(spark, data_dir))
+    return retention_by_cohort(shop_mart(Shop(spark, data_dir)))
 
 
 def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's revenue comes from new, retained and reactivated buyers."""
-    return revenue_by_buyer_type(shop_mart(spark, data_dir))
+    return revenue_by_buyer_type(shop_mart(Shop(spark, data_dir)))
 
 
 def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer has ordered and spent over all their accounts."""
-    return lifetime_records(shop_mart(spark, data_dir))
+    return lifetime_records(shop_mart(Shop(spark, data_dir)))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer on recency, frequency and spend, relative to all other buyers."""
-    return score_buyers(recency_frequency_spend(shop_mart(spark, data_dir)))
+    return score_buyers(recency_frequency_spend(shop_mart(Shop(spark, data_dir))))
 
 
 def top_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-spending buyers of each state and year."""
-    return top_buyers(shop_mart(spark, data_dir))
+    return top_buyers(shop_mart(Shop(spark, data_dir)))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few buyers bring how much of the revenue."""
-    return rank_by_spend(shop_mart(spark, data_dir))
+    return rank_by_spend(shop_mart(Shop(spark, data_dir)))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly buyer sketches, and estimate every period from them instead of the mart."""
     sketches = work_table(spark, "buyer_sketches")
-    sketches.replace(monthly_buyer_sketches(shop_mart(spark, data_dir)))
+    sketches.replace(monthly_buyer_sketches(shop_mart(Shop(spark, data_dir))))
     return buyers_per_period(sketches.read())

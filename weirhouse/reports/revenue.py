@@ -9,7 +9,7 @@ from weirhouse.functions.calendar import month_label, month_number
 from weirhouse.functions.money import cents, money_sum
 from weirhouse.operators.quantiles import histogram, percentiles
 from weirhouse.plans.mart import shop_mart
-from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT
+from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT, Shop
 
 # The grains of a cube over month and state, in the order of their grouping ids.
 GRAINS = ("month_state", "month", "state", "total")
@@ -69,14 +69,14 @@ def value_distribution(mart: DataFrame) -> DataFrame:
 
 def monthly_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by month and customer state, with subtotals and a grand total."""
-    return revenue_cube(shop_mart(spark, data_dir))
+    return revenue_cube(shop_mart(Shop(spark, data_dir)))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year growth of delivered revenue per state."""
-    return growth_by_state(shop_mart(spark, data_dir))
+    return growth_by_state(shop_mart(Shop(spark, data_dir)))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of delivered order values per year and state."""
-    return value_distribution(shop_mart(spark, data_dir))
+    return value_distribution(shop_mart(Shop(spark, data_dir)))
