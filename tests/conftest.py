@@ -7,6 +7,7 @@ from tests.awkward_shop import AwkwardShop, write_tables
 from tests.support import settings
 from tests.zip_builder import awkward_archives
 from weirhouse.session import build_session
+from weirhouse.sources.zones import Zone, work_namespace
 
 
 def pytest_addoption(parser):
@@ -21,6 +22,9 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny plans, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # This zone skips midnight once a year, which exposes any reliance on the session zone.
@@ -63,6 +67,22 @@ def any_shop(request) -> str:
     return request.getfixturevalue(f"{request.param}_shop")
 
 
+@pytest.fixture
+def zone(spark, tmp_path):
+    return Zone(spark, str(tmp_path / "zone"))
+
+
+@pytest.fixture
+def table(zone):
+    return zone.table("table")
+
+
+@pytest.fixture
+def namespace(spark):
+    with work_namespace(spark, "test") as namespace:
+        yield namespace
+
+
 @pytest.fixture
 def at_scale(spark):
     """Plan as for large tables: nothing counts as small, and no partitions are merged."""

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirhouse.operators.frames import inline_table
 
@@ -28,6 +29,22 @@ def column(spark, values, type_name="string", name="value"):
     return inline_table(spark, [(value,) for value in values], f"{name} {type_name}")
 
 
+def shop_rows(spark, schema, rows):
+    """A table from rows that give only their first columns; the rest are null."""
+    padded = [(*row, *[None] * (len(schema) - len(row))) for row in rows]
+    return inline_table(spark, padded, schema.toNullable())
+
+
+def failing(rows):
+    """The same table, except that computing its first column fails the task."""
+    first = rows.schema[0]
+    return rows.withColumn(first.name, F.raise_error(F.lit("lost")).cast(first.dataType))
+
+
+def local_path(path):
+    return Path(path.uri.removeprefix("file:"))
+
+
 def _sort_key(row):
     """Order by the exact values first, so that float noise cannot change which rows are paired."""
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
@@ -44,6 +61,11 @@ def rows_of(result):
     return sorted(map(tuple, result), key=_sort_key)
 
 
+def values_of(result):
+    """The values of a result's first column."""
+    return [row[0] for row in rows_of(result)]
+
+
 def _same(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.shop import Shop
@@ -14,8 +17,8 @@ MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "produ
 # A category's variance starts from this many products' worth of the variance within all categories.
 PRIOR_PRODUCTS = 3
 LEAST_VARIANCE = 1e-4
-# The model goes to every task in parts of about this many categories, some 100 KB each.
-CATEGORIES_PER_PASS = 1000
+# The model goes to every task in parts of about this many categories, some 50 KB each.
+CATEGORIES_PER_PASS = 500
 
 
 def measured_products(products: DataFrame) -> DataFrame:
@@ -25,48 +28,55 @@ def measured_products(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(known, *logarithms)
 
 
-def fit_categories(measured: DataFrame) -> tuple[DataFrame, int]:
-    """A log prior and a mean and variance of each measure per category, and the number of them."""
-    moments = (
-        F.struct(
-            F.count(name).alias("count"),
-            F.avg(name).alias("mean"),
-            F.coalesce(F.var_pop(name) * F.count(name), F.lit(0.0)).alias("squares"),
-        ).alias(name)
-        for name in MEASURES
-    )
+def _category_moments(measured: DataFrame) -> DataFrame:
+    """Per known category: its size, and each measure's count, mean and summed squared deviation."""
+
+    def per_measure(aggregate: Callable[[str], Column]) -> Column:
+        return F.array(*(F.coalesce(aggregate(name), F.lit(0.0)) for name in MEASURES))
+
     known = measured.dropna(subset="known_category")
-    fitted = materialize(known.groupBy("known_category").agg(F.count("*").alias("size"), *moments))
-    overall = (
-        F.struct(
-            F.avg(f"{name}.mean"), F.try_divide(F.sum(f"{name}.squares"), F.sum(f"{name}.count"))
-        )
-        for name in MEASURES
+    return known.groupBy("known_category").agg(
+        F.count("*").alias("size"),
+        per_measure(F.count).alias("counts"),
+        per_measure(F.avg).alias("means"),
+        per_measure(lambda name: F.var_pop(name) * F.count(name)).alias("squares"),
     )
-    [(category_count, *typical)] = fitted.agg(F.count("*"), *overall).collect()
 
-    def bell(name: str, usual_mean: float | None, usual_variance: float | None) -> Column:
-        mean = F.coalesce(f"{name}.mean", F.lit(usual_mean))
-        squares = F.col(f"{name}.squares") + PRIOR_PRODUCTS * (usual_variance or 0.0)
-        variance = squares / (F.col(f"{name}.count") + PRIOR_PRODUCTS) + LEAST_VARIANCE
-        return F.struct(mean.alias("mean"), variance.alias("variance")).alias(name)
 
-    bells = (bell(name, *usual) for name, usual in zip(MEASURES, typical))
-    return fitted.select("known_category", F.ln("size").alias("log_prior"), *bells), category_count
+def _overall(moments: DataFrame) -> Row:
+    """The number of categories, and each measure's mean and its variance within categories."""
+
+    def per_value(total: Callable[[int], Column]) -> Column:
+        shares = (F.try_divide(F.sum(total(i)), F.sum(moments.counts[i])) for i in range(len(MEASURES)))
+        return F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares))
+
+    return moments.agg(
+        F.count("*").alias("categories"),
+        per_value(lambda i: moments.means[i] * moments.counts[i]).alias("means"),
+        per_value(lambda i: moments.squares[i]).alias("variances"),
+    ).first()
 
 
-def _misfit(category: Column) -> Column:
-    """Twice the negative log likelihood of a product in a category, paired with the category.
+def _best_fit(categories: Sequence[Row], overall: Row) -> Column:
+    """A product's likeliest category among these, after twice its negative log likelihood there.
 
     Missing measures are left out, so a product without any gets the largest category.
     """
+    names, sizes, counts, means, squares = map(np.array, zip(*sorted(categories)))
+    means = np.where(counts > 0, means, overall.means)
+    prior_squares = PRIOR_PRODUCTS * np.array(overall.variances)
+    variances = (squares + prior_squares) / (counts + PRIOR_PRODUCTS) + LEAST_VARIANCE
 
-    def term(name: str) -> Column:
-        gap, variance = F.col(name) - category[name]["mean"], category[name]["variance"]
-        return F.coalesce(gap * gap / variance + F.ln(variance), F.lit(0.0))
+    @F.arrow_udf("misfit double, category string")
+    def best_fit(*measures: pa.Array) -> pa.Array:
+        misfit = np.tile(-2 * np.log(sizes), (len(measures[0]), 1))
+        for values, mean, variance in zip(measures, means.T, variances.T):
+            gaps = values.to_numpy(zero_copy_only=False)[:, None] - mean
+            misfit += np.nan_to_num(gaps**2 / variance + np.log(variance))
+        best = [misfit.min(axis=1), pa.array(names).take(misfit.argmin(axis=1))]
+        return pa.StructArray.from_arrays(best, ["misfit", "category"])
 
-    misfit = sum(map(term, MEASURES)) - category.log_prior * 2
-    return F.struct(misfit.alias("misfit"), category.known_category.alias("category"))
+    return best_fit(*MEASURES)
 
 
 def predict_categories(
@@ -75,19 +85,16 @@ def predict_categories(
     """Add `predicted_category`: the best fit among all categories that `training` knows.
 
     A catalog with very many categories is scored in several passes that each keep the best so far,
-    so the part of the model that is sent to the tasks stays bounded.
+    so the part of the model that is collected and sent to the tasks stays bounded.
     """
-    model, category_count = fit_categories(training)
-    passes = ceil(category_count / categories_per_pass)
+    moments = materialize(_category_moments(training))
+    overall = _overall(moments)
+    passes = ceil(overall.categories / categories_per_pass)
     scored = measured.withColumn("best", F.lit(None).cast("struct<misfit double, category string>"))
     for number in range(passes):
-        part = model.where(F.pmod(F.xxhash64("known_category"), passes) == number)
-        scored = (
-            (materialize(scored) if number else scored)
-            .withColumn("candidates", part.agg(F.collect_list(F.struct("*"))).scalar())
-            .withColumn("best", F.least("best", F.array_min(F.transform("candidates", _misfit))))
-            .drop("candidates")
-        )
+        if part := moments.where(F.pmod(F.xxhash64("known_category"), passes) == number).collect():
+            so_far = materialize(scored) if number else scored
+            scored = so_far.withColumn("best", F.least("best", _best_fit(part, overall)))
     return scored.withColumn("predicted_category", F.col("best.category")).drop("best")
 
 

@@ -24,7 +24,7 @@ def inline_table(
     if not columns:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(1).select(*nulls).limit(0)
-    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,13 +10,13 @@ a sum of ones, and the previous row is the maximum of a struct that starts with
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName
-from weirhouse.operators.frames import join_groups
+from weirhouse.operators.frames import join_groups, task_count
 from weirhouse.operators.skew import HotKeys
 from weirhouse.sources.workspace import materialize
 
@@ -57,7 +57,8 @@ def in_window(
 ) -> DataFrame:
     """Add one column per measure with a plain window, for groups that fit a task."""
     before = _rows_before(group, order)
-    return rows.withColumns({name: m.aggregate(m.value).over(before) for name, m in measures.items()})
+    columns = {name: m.aggregate(m.value).over(before) for name, m in measures.items()}
+    return rows.withColumns(columns)
 
 
 def across_ranges(
@@ -75,17 +76,14 @@ def across_ranges(
     totals = ranged.groupBy(*cell).agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
-    earlier_ranges, earlier_rows = _rows_before(group, [_RANGE]), _rows_before(cell, order)
     carried = {name: f"_carried_{name}" for name in measures}
-    carry = totals.select(
-        *cell,
-        *(m.aggregate(name).over(earlier_ranges).alias(carried[name]) for name, m in measures.items()),
-    )
-    results = {
-        name: m.combine(F.col(carried[name]), m.aggregate(m.value).over(earlier_rows))
-        for name, m in measures.items()
-    }
-    return join_groups(ranged, carry, cell).withColumns(results).drop(_RANGE, *carried.values())
+    of_totals = {carried[name]: replace(m, value=name) for name, m in measures.items()}
+    carry = in_window(totals, group, [_RANGE], of_totals).drop(*measures)
+    # Hashing would put several ranges into some tasks and none into others.
+    one_per_task = ranged.repartitionById(task_count(rows.sparkSession), _RANGE)
+    within = in_window(one_per_task, cell, order, measures)
+    combined = {name: m.combine(F.col(carried[name]), F.col(name)) for name, m in measures.items()}
+    return join_groups(within, carry, cell).withColumns(combined).drop(_RANGE, *carried.values())
 
 
 def per_key(

@@ -12,12 +12,15 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from weirhouse.operators.frames import inline_table, is_broadcast_sized, task_count
 
-SLICES_PER_TASK = 4
-SAMPLED_ROWS_PER_SLICE = 100
+# A key is hot if it holds a quarter of one task's fair share of the rows. Its slices are much
+# smaller than that, because they are hashed to tasks and a few large ones would collide.
+SAMPLED_ROWS_PER_TASK = 400
+HOT_KEYS_PER_TASK = 4
+SLICES_PER_TASK = 32
 
 _HOT_KEY = "_hot_key"
 _SLICES = "_slices"
@@ -32,25 +35,25 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> HotKeys | None:
-        """Find the keys, null included, that fill more than one slice; None if there are none.
+        """Find the hot keys, of which null may be one; None if there are none.
 
-        Each of them holds more than a slice's share of the sample, so there are at most about
-        `SLICES_PER_TASK` per task however large the table is. That bounds what is collected and
-        broadcast. The sample only steers the partitioning; it never decides which rows are kept.
+        Each holds a fixed share of the sample, so there are at most about `HOT_KEYS_PER_TASK` per
+        task however large the table is. That bounds what is collected and broadcast. The sample
+        only steers the partitioning; it never decides which rows are kept.
         """
-        keys = rows.select(key)
         if is_broadcast_sized(rows):
             return None
-        slice_count = SLICES_PER_TASK * task_count(rows.sparkSession)
+        keys, tasks = rows.select(F.col(key).alias(_HOT_KEY)), task_count(rows.sparkSession)
         total = max(keys.count(), 1)
-        sample_size = min(total, SAMPLED_ROWS_PER_SLICE * slice_count)
-        slice_size = max(sample_size / slice_count, 1)
-        counts = keys.sample(sample_size / total, seed=0).groupBy(key).agg(F.count("*").alias("_n"))
-        frequent = counts.where(F.col("_n") > slice_size).collect()
-        if not frequent:
+        sample_size = min(total, SAMPLED_ROWS_PER_TASK * tasks)
+        hot_size = max(sample_size / (HOT_KEYS_PER_TASK * tasks), 1)
+        slice_size = max(sample_size / (SLICES_PER_TASK * tasks), 1)
+        counts = keys.sample(sample_size / total, seed=0).groupBy(_HOT_KEY).count()
+        hot = counts.where(F.col("count") > hot_size).collect()
+        if not hot:
             return None
-        schema = StructType().add(_HOT_KEY, keys.schema[0].dataType).add(_SLICES, IntegerType())
-        slices = [(value, ceil(count / slice_size)) for value, count in frequent]
+        slices = [(value, ceil(count / slice_size)) for value, count in hot]
+        schema = keys.schema.toNullable().add(_SLICES, IntegerType())
         return cls(key, inline_table(rows.sparkSession, slices, schema))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:

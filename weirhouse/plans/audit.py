@@ -20,7 +20,7 @@ from weirhouse.operators.checks import InvalidCheck, RowCountBetween, Suite
 from weirhouse.operators.frames import inline_table
 from weirhouse.operators.validation import RESULT_SCHEMA, validate
 from weirhouse.plans.landing import export_tags, held_export, is_superseded
-from weirhouse.quality.history import HISTORY_TABLE, record_results
+from weirhouse.quality.history import HISTORY_TABLE, append_runs
 from weirhouse.session import JOB_ERRORS, describe_error, run_concurrently
 from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, PRESET_ROW_COUNT, SCHEMAS, Shop, preset_suites
 from weirhouse.sources.archives import csv_members
@@ -151,9 +151,11 @@ class Gate:
             OUTCOMES_TABLE: inline_table(spark, outcomes, OUTCOME_SCHEMA),
             HISTORY_TABLE: inline_table(spark, results, f"run_time timestamp_ntz, {RESULT_SCHEMA}"),
         }
-        run_concurrently(
-            spark, lambda name: record_results(self.quality.table(name), entries[name]), entries
-        )
+
+        def append(name: str) -> None:
+            append_runs(self.quality.table(name), entries[name])
+
+        run_concurrently(spark, append, entries)
 
 
 def audit_exports(archives: DataFrame, gate: Gate) -> list[Outcome]:

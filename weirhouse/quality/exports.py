@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from weirhouse.functions.columns import string_literal
-from weirhouse.functions.csv_values import unfit_sql
+from weirhouse.functions.csv_values import VALUE_PATTERNS, unfit_sql
 from weirhouse.shop import SCHEMAS, Shop
 from weirhouse.sources.archives import (
     csv_members,
@@ -24,36 +23,38 @@ from weirhouse.sources.workspace import materialize
 from weirhouse.sources.zones import work_table
 
 
-def _first_unfit_position(schemas: Mapping[str, StructType]) -> Column:
-    """The leftmost field, counted from 1, that its declared type cannot hold; null if none."""
+def _typed_columns(schemas: Mapping[str, StructType]) -> Column:
+    """The declared columns of a record's table that are not text, as a map from name to type."""
 
-    def position_if_unfit(name: str, type_name: str) -> str:
-        position = f"CAST(array_position(header, {string_literal(name)}) AS int)"
-        return f"IF({unfit_sql(f'get(fields, {position} - 1)', type_name)}, {position}, NULL)"
+    def of_table(schema: StructType) -> Column:
+        typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+        entries = (text for field in typed for text in (field.name, field.dataType.simpleString()))
+        return F.create_map(*map(F.lit, entries))
 
-    cases = []
-    for table, schema in schemas.items():
-        typed = (field for field in schema if not isinstance(field.dataType, StringType))
-        positions = [position_if_unfit(f.name, f.dataType.simpleString()) for f in typed]
-        leftmost = f"array_min(CAST(array({', '.join(positions)}) AS array<int>))"
-        cases.append(f"WHEN {string_literal(table)} THEN {leftmost}")
-    return F.expr(f"CASE table_name {' '.join(cases)} END")
+    by_table = F.map_from_arrays(F.lit(list(schemas)), F.array(*map(of_table, schemas.values())))
+    return by_table[F.col("table_name")]
 
 
 def faulty_records(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """The records that would fail a landing or a load, with their origin, fields and reason."""
-    surplus = F.size("fields") - F.size("header")
-    unfit = F.when(surplus == 0, F.element_at("header", _first_unfit_position(schemas)))
+    """The records that would fail a landing or a load, with their origin, fields and reason.
+
+    For a `bad_value`, `column_name` is the leftmost column whose declared type cannot hold it.
+    """
+    origin = ("archive_id", "export_date", "sender", "member_path", "record_number")
+    unfit = " ".join(f"WHEN '{kind}' THEN {unfit_sql('text', kind)}" for kind in VALUE_PATTERNS)
+    position, malformed = F.array_position("header", F.col("name")).cast("int"), F.col("malformed")
     reason = (
-        F.when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .otherwise("bad_value")
+        F.when(~malformed, "bad_value")
+        .when(F.size("fields") < F.size("header"), "too_few_fields")
+        .otherwise("too_many_fields")
     )
-    origin = ("archive_id", "export_date", "sender", "member_path", "record_number")
     return (
         records.where(is_record())
-        .select(*origin, reason.alias("reason"), unfit.alias("column_name"), "header", "fields")
-        .where((surplus != 0) | F.col("column_name").isNotNull())
+        .select("*", F.explode_outer(_typed_columns(schemas)).alias("name", "type"))
+        .withColumn("text", F.get("fields", position - 1))
+        .where(malformed | F.expr(f"CASE type {unfit} END"))
+        .groupBy(*origin, "header", "fields", reason.alias("reason"))
+        .agg(F.element_at("header", F.min(F.when(~malformed, position))).alias("column_name"))
     )
 
 

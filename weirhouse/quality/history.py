@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,15 +10,14 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.calendar import day_of, run_name
 from weirhouse.operators.checks import RowCountBetween, Suite, Unique
-from weirhouse.operators.frames import inline_table, union_all
+from weirhouse.operators.frames import union_all
 from weirhouse.operators.validation import validate
 from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, SCHEMAS, VALID_STATUS, Shop, preset_suites
-from weirhouse.sources.archives import csv_members
-from weirhouse.sources.declared import as_declared
-from weirhouse.sources.exports import Exports, unpacked
+from weirhouse.sources.archives import csv_members, field_named, is_well_formed, read_records
+from weirhouse.sources.inference import with_types
 from weirhouse.sources.tables import Table
-from weirhouse.sources.workspace import materialized
-from weirhouse.sources.zones import work_table, work_zone
+from weirhouse.sources.workspace import materialize, materialized
+from weirhouse.sources.zones import Zone, work_table, work_zone
 
 HISTORY_TABLE = "validation_results"
 REPORT_TABLE = "quality_report"
@@ -27,17 +27,18 @@ DAILY_FEED_SUITE = Suite("order_updates", [RowCountBetween(20), Unique("update_i
 BACKFILLED_UNTIL = date(2019, 3, 1)
 
 
-def record_results(history: Table, results: DataFrame) -> None:
-    """Append results that carry a `run_time`, naming each run after it.
+def append_runs(history: Table, results: DataFrame) -> None:
+    """Append results that carry a `run_time`, naming each run after it."""
+    history.append(results.select(run_name("run_time").alias("run_name"), "*"))
+    history.compact_after(APPENDS_BEFORE_COMPACTION)
 
-    A suite's run that is already in the history is skipped, so recording again adds nothing.
-    """
-    rows = results.select(run_name("run_time").alias("run_name"), "*")
+
+def record_results(history: Table, results: DataFrame) -> None:
+    """Like `append_runs`, but skipping each suite's runs that the history already holds."""
     if history.exists():
-        rows = rows.join(history.read(), ["run_time", "suite"], "left_anti").select(*rows.columns)
-    history.append(rows.hint("rebalance"))
-    if len(history.version().writes) > APPENDS_BEFORE_COMPACTION:
-        history.compact()
+        recorded = history.read().select("run_time", "suite")
+        results = results.join(recorded, recorded.columns, "left_anti").select(*results.columns)
+    append_runs(history, results)
 
 
 def summarize_runs(history: DataFrame) -> DataFrame:
@@ -54,6 +55,12 @@ def summarize_runs(history: DataFrame) -> DataFrame:
     return runs.withColumn("last_good_run", last_good).drop("run_time")
 
 
+def publish_report(quality: Zone) -> DataFrame:
+    """Store the summary of a zone's history next to it, and return it."""
+    quality.table(REPORT_TABLE).replace(summarize_runs(quality.read(HISTORY_TABLE)))
+    return quality.read(REPORT_TABLE)
+
+
 def _midnight(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz").alias("run_time")
 
@@ -63,24 +70,23 @@ def validate_daily(rows: DataFrame, suite: Suite, time_column: str) -> DataFrame
     return validate(rows.select("*", _midnight(time_column)), suite, by=["run_time"])
 
 
-def validate_exports(exports: Exports) -> DataFrame:
-    """One run of the preset suites per export, over whatever well-formed records it has.
+def validate_exports(records: DataFrame, suites: Mapping[str, Suite]) -> DataFrame:
+    """One run of each table's suite per export, over the well-formed records of `read_records`.
 
-    Schemas are not enforced here: absent columns and values of the wrong type count as null.
+    Schemas are not enforced here: absent columns and values of the wrong type count as null. Only
+    the checked columns are kept, and all exports are judged in the same pass.
     """
-    spark = exports.records.sparkSession
-    every_export = inline_table(spark, [(day,) for day in exports.dates], "export_date date")
+    checked = {check.column_name for suite in suites.values() for check in suite.checks} - {None}
+    owner = F.when(is_well_formed(), F.col("table_name")).alias("table_name")
+    text = materialize(records.select(_midnight("export_date"), owner, *map(field_named, checked)))
+    runs = text.where(F.col("table_name").isNull()).select("run_time")
 
     def results(name: str, suite: Suite) -> DataFrame:
-        parts = [inline_table(spark, [], SCHEMAS[name]), every_export.limit(0)]
-        for table in exports.of_table(name):
-            if table.has_usable_header:
-                typed = as_declared(exports.well_formed(table), SCHEMAS[name])
-                parts.append(typed.withColumn("export_date", F.lit(table.export_date)))
-        return validate(union_all(parts), suite, by=["export_date"], slices=every_export)
+        types = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
+        rows = with_types(text.where(F.col("table_name") == name), types)
+        return validate(rows, suite, by=["run_time"], slices=runs)
 
-    runs = union_all(results(name, suite) for name, suite in preset_suites(ANY_ROWS).items())
-    return runs.select(_midnight("export_date"), "*").drop("export_date")
+    return union_all(results(name, suite) for name, suite in suites.items())
 
 
 def validation_history(
@@ -105,7 +111,6 @@ def validation_history(
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every export, store the results, and store and return their summary per run."""
     quality = work_zone(spark, "quality")
-    with unpacked(Shop(spark, data_dir).archives, csv_members(AUDITED_TABLES)) as exports:
-        record_results(quality.table(HISTORY_TABLE), validate_exports(exports))
-    quality.table(REPORT_TABLE).replace(summarize_runs(quality.read(HISTORY_TABLE)))
-    return quality.read(REPORT_TABLE)
+    records = read_records(Shop(spark, data_dir).archives, csv_members(AUDITED_TABLES))
+    record_results(quality.table(HISTORY_TABLE), validate_exports(records, preset_suites(ANY_ROWS)))
+    return publish_report(quality)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,7 @@ MEMBER_SCHEMA = (
     "archive_id bigint, member_path string, outcome string, size_bytes bigint, sha256 string"
 )
 
+LEAST_TASK_BYTES = 1 << 20
 FULL_SPLIT_BYTES = 128 << 20
 
 
@@ -56,12 +58,13 @@ def csv_members(tables: Iterable[str]) -> dict[str, str]:
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    """Keep all cores busy. Large inputs have enough splits already and are not shuffled."""
+    """Unzipping is slow, so use more cores than a scan would. Large inputs need no shuffle."""
     archives = archives.select(*ARCHIVE_SCHEMA.names)
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(archives) >= cores * FULL_SPLIT_BYTES:
+    size = estimated_bytes(archives)
+    if not LEAST_TASK_BYTES < size < cores * FULL_SPLIT_BYTES:
         return archives
-    return archives.repartition(cores, "archive_id")
+    return archives.repartition(min(cores, ceil(size / LEAST_TASK_BYTES)), "archive_id")
 
 
 def extract_members(archives: DataFrame, destination: str) -> DataFrame:
@@ -94,11 +97,7 @@ def read_records(
         lambda rows: split_records(rows, members, headers_only), RECORD_SCHEMA
     )
     malformed = is_record() & (F.size("fields") != F.size("header"))
-    return records.withColumns({"malformed": malformed, "layout": layout_of(F.col("header"))})
-
-
-def layout_of(header: Column) -> Column:
-    return F.xxhash64(header)
+    return records.withColumns({"malformed": malformed, "layout": F.xxhash64("header")})
 
 
 def is_header() -> Column:

@@ -7,7 +7,7 @@ records are kept as Parquet in a working folder instead of being unzipped again
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import quoted
 from weirhouse.operators.frames import union_all
-from weirhouse.sources.archives import is_header, is_record, is_well_formed, layout_of, read_records
+from weirhouse.sources.archives import is_header, is_record, is_well_formed, read_records
 from weirhouse.sources.workspace import temporary_folder
 
+LEAST_RECORDS_PER_TASK = 50_000
+
 
 class UnusableFiles(ValueError):
     """An export's files do not add up to a table."""
@@ -27,23 +29,23 @@ class UnusableFiles(ValueError):
 
 @dataclass(frozen=True)
 class ExportedTable:
-    """What one export holds of one table."""
+    """What one export holds of one table. `headers` has its files' headers by their layout."""
 
     export_date: date
     name: str
-    headers: tuple[tuple[str, ...], ...]
+    headers: Mapping[int, Sequence[str]]
     file_count: int
     record_count: int
     malformed_count: int
 
     @property
     def columns(self) -> list[str]:
-        return list(dict.fromkeys(name for header in self.headers for name in header))
+        return list(dict.fromkeys(name for header in self.headers.values() for name in header))
 
     @property
     def has_usable_header(self) -> bool:
         """Whether Parquet can hold the columns: there are some, and no name is there twice."""
-        repeats = any(len(set(header)) < len(header) for header in self.headers)
+        repeats = any(len(set(header)) < len(header) for header in self.headers.values())
         return not repeats and 0 < len(self.columns) == len(set(map(str.lower, self.columns)))
 
     @property
@@ -61,7 +63,7 @@ class Exports:
 
     def __init__(self, records: DataFrame) -> None:
         self.records = records
-        inventory = records.groupBy("export_date", "table_name", "file_header").agg(
+        inventory = records.groupBy("export_date", "table_name", "layout", "file_header").agg(
             F.count_if(is_header()).alias("files"),
             F.count_if(is_record()).alias("records"),
             F.count_if("malformed").alias("malformed"),
@@ -77,7 +79,7 @@ class Exports:
             (export_date, name): ExportedTable(
                 export_date,
                 name,
-                headers=tuple(sorted(tuple(p.file_header) for p in parts if p.file_header)),
+                headers=dict(sorted((p.layout, p.file_header) for p in parts if p.file_header)),
                 file_count=sum(part.files for part in parts),
                 record_count=sum(part.records for part in parts),
                 malformed_count=sum(part.malformed for part in parts),
@@ -108,19 +110,28 @@ class Exports:
         problem = table.problem if table else "there is no file"
         if problem:
             raise UnusableFiles(problem)
-        return self.well_formed(table)
+        return self.well_formed([table])
+
+    def well_formed(self, tables: Sequence[ExportedTable], *origin: str) -> DataFrame:
+        """The well-formed records of some exports of one table, as text columns matched by name.
 
-    def well_formed(self, table: ExportedTable) -> DataFrame:
-        """Like `read`, but leaving malformed records out instead of refusing the table."""
-        records = self.records.where(table.holds_row() & is_well_formed())
+        A column is null where a file lacks it. `origin` adds columns such as export_date.
+        """
+        dates = [table.export_date for table in tables]
+        records = self.records.where(F.col("table_name") == tables[0].name).where(
+            F.col("export_date").isin(dates) & is_well_formed()
+        )
+        headers = {layout: header for table in tables for layout, header in table.headers.items()}
 
-        def under(header: tuple[str, ...]) -> DataFrame:
-            own = records
-            if len(table.headers) > 1:
-                own = records.where(F.col("layout") == layout_of(F.lit(list(header))))
-            return own.selectExpr(*(f"fields[{i}] AS {quoted(n)}" for i, n in enumerate(header)))
+        def text(name: str) -> str:
+            places = {layout: h.index(name) for layout, h in headers.items() if name in h}
+            choices = (f"WHEN {layout}L THEN fields[{index}]" for layout, index in places.items())
+            return f"CASE layout {' '.join(choices)} END AS {quoted(name)}"
 
-        return union_all(map(under, table.headers))
+        columns = dict.fromkeys(name for table in tables for name in table.columns)
+        # Every task that unzipped holds a sliver of a small table; it should not become a file.
+        tasks = sum(table.record_count for table in tables) // LEAST_RECORDS_PER_TASK + 1
+        return records.selectExpr(*map(text, columns), *origin).coalesce(tasks)
 
 
 @contextmanager

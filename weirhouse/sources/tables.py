@@ -168,11 +168,12 @@ class Table:
         # The previous version stays whole for queries that are still reading it.
         self._remove_own_files(keep=version.writes | (previous.writes if previous else set()))
 
-    def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered. Its rows do not change."""
-        rows, version = self.read(), self.version()
-        partitioning = [version.partition_by] if version.partition_by else []
-        self.replace(rows.hint("rebalance", *partitioning), version.partition_by, version.tags)
+    def compact_after(self, appends: int) -> None:
+        """Rewrite the table if it is scattered over more writes than this. Rows do not change."""
+        version = self.version()
+        if version and len(version.writes) > appends:
+            rows = self.read().hint("rebalance", *filter(None, [version.partition_by]))
+            self.replace(rows, version.partition_by, version.tags)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to expire."""

@@ -62,6 +62,8 @@ class Namespace(Zone):
             self._open(table_name).register()
 
     def read(self, name: str) -> DataFrame:
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            raise MissingTable(f"there is no table {self.name}.{name}")
         return self.spark.table(self._qualified(name))
 
     def attach(self, name: str, location: str, schema: StructType) -> None:

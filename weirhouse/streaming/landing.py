@@ -33,10 +33,7 @@ def _is_storable(table: ExportedTable) -> bool:
 
 
 def _raw_rows(exports: Exports, name: str) -> DataFrame:
-    return union_all(
-        exports.well_formed(table).withColumn("export_date", F.lit(table.export_date))
-        for table in filter(_is_storable, exports.of_table(name))
-    )
+    return exports.well_formed(list(filter(_is_storable, exports.of_table(name))), "export_date")
 
 
 def _set_aside(exports: Exports) -> DataFrame:
@@ -62,7 +59,7 @@ def land_batch(batch: Batch, raw: Zone, members: Mapping[str, str]) -> None:
     """
     with unpacked(batch.rows, members) as exports:
         entries = [_ledger_entry(table) for table in exports.tables]
-        ledger = inline_table(raw.spark, entries, LEDGER_SCHEMA).hint("rebalance")
+        ledger = inline_table(raw.spark, entries, LEDGER_SCHEMA)
         names = {table.name for table in exports.tables if _is_storable(table)}
         additions = {name: (_raw_rows(exports, name), "export_date") for name in sorted(names)}
         additions[LEDGER_TABLE] = ledger, None
