@@ -82,7 +82,8 @@ class AwkwardShop:
         return time + timedelta(seconds=self.pick([*gaps, self.random.randrange(900_000)]))
 
     def amount(self):
-        return self.pick([0.0, 0.07, 0.07, 19.99, -4.1, 12345.67, self.random.randrange(9999) / 100])
+        ordinary = self.random.randrange(9999) / 100
+        return self.pick([0.0, 0.07, 0.07, 19.99, -4.1, 12345.67, ordinary])
 
     def rows(self, count, make):
         rows = [make() for _ in range(count)]

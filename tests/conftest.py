@@ -9,6 +9,9 @@ from tests.zip_builder import awkward_archives
 from weirhouse.session import build_session
 from weirhouse.sources.zones import Zone, work_namespace
 
+# The tests run thousands of tiny plans, which the JVM's optimizing compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--shop-seed", type=int, default=1, help="draw another awkward shop")
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny plans, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

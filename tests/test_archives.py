@@ -2,8 +2,10 @@ import csv
 import io
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.support import rows_of
 from tests.zip_builder import archive_table, with_wrong_checksum, zipped
@@ -42,6 +44,15 @@ def test_extraction_stays_inside_its_destination_and_can_be_repeated(spark, tmp_
         }
 
 
+def test_extraction_never_overwrites_other_content(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1/x.txt").write_text("precious")
+    archives = archive_table(spark, (JANUARY, zipped(("x.txt", "new"))))
+    with pytest.raises(PythonException, match="exists with other content"):
+        extract_members(archives, str(tmp_path)).collect()
+    assert files_under(tmp_path) == {"1/x.txt": "precious"}
+
+
 def test_members_whose_paths_clash_on_disk_are_all_kept(spark, tmp_path):
     members = [("a", "1"), ("a/b", "2"), ("./a/b", "3"), ("a//b", "4"), ("x" * 300, "5")]
     report = extract_members(archive_table(spark, (JANUARY, zipped(*members))), str(tmp_path))
@@ -69,15 +80,16 @@ def test_large_members_and_values_are_read_whole(spark):
 def test_files_of_one_table_are_matched_by_column_name(spark, zone):
     parts = [("a/orders.csv", "id,n\nx,1\n"), ("b/orders.csv", "n,extra,id\n2,true,y\n")]
     land_archives(archive_table(spark, (JANUARY, zipped(*parts, ("orders.csv", "")))), zone)
-    assert rows_of(zone.read("orders").select("id", "n", "extra")) == [("x", 1, None), ("y", 2, True)]
+    landed = zone.read("orders").select("id", "n", "extra")
+    assert rows_of(landed) == [("x", 1, None), ("y", 2, True)]
 
 
 def test_unusable_tables_and_bad_archives_are_reported_and_block_nothing(spark, zone):
-    members = [("orders.csv", "id,ID\n1,2\n"), ("sellers.csv", "id\n1\n"), ("reviews.csv", "a,b\n\n")]
-    archives = archive_table(spark, (JANUARY, zipped(*members)), (JANUARY, b"no zip"))
+    members = {"orders.csv": "id,ID\n1,2\n", "sellers.csv": "id\n1\n", "reviews.csv": "a,b\n\n"}
+    archives = archive_table(spark, (JANUARY, zipped(*members.items())), (JANUARY, b"no zip"))
     reasons = {landing.table_name: landing.reason for landing in land_archives(archives, zone)}
     assert reasons == {
-        "orders": "the header is empty or repeats a name",
+        "orders": "the header is empty, or has a repeated or reserved name",
         "reviews": "1 malformed records",
         "sellers": None,
     }
@@ -85,9 +97,10 @@ def test_unusable_tables_and_bad_archives_are_reported_and_block_nothing(spark,
 
 
 def test_landing_again_never_sets_a_table_back(spark, zone):
-    exports = [(JANUARY, zipped(("orders.csv", "n\n1"))), (FEBRUARY, zipped(("orders.csv", "n\n2")))]
-    land_archives(archive_table(spark, *exports), zone)
-    [again] = land_archives(archive_table(spark, exports[0]), zone)
+    older = JANUARY, zipped(("orders.csv", "n\n1"))
+    newer = FEBRUARY, zipped(("orders.csv", "n\n2"))
+    land_archives(archive_table(spark, older, newer), zone)
+    [again] = land_archives(archive_table(spark, older), zone)
     assert (again.outcome, again.raw_export_date) == ("superseded", FEBRUARY)
     assert rows_of(zone.read("orders")) == [(2,)]
 

@@ -112,7 +112,7 @@ def test_suites_are_read_from_json_in_either_layout(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("checks", [[], [{"type": "tidy"}], [{"type": "values_unique", "col": "a"}]])
+@pytest.mark.parametrize("checks", [[], [{"type": "tidy"}], [{"type": "values_unique", "on": "a"}]])
 def test_faulty_suites_are_refused_when_built(checks):
     with pytest.raises(InvalidCheck):
         suite_from_dict({"name": "faulty", "checks": checks})
@@ -121,8 +121,8 @@ def test_faulty_suites_are_refused_when_built(checks):
 def test_history_takes_each_run_once_and_knows_the_last_good_one(spark, table):
     suite = Suite("suite", [RowCountBetween(1), Unique("value")])
     for day, values in [(1, ["a", "a"]), (2, ["a"]), (3, []), (2, ["recorded", "again", "again"])]:
-        run_time = wall_clock(datetime(2018, 1, day))
-        record_results(table, validate(column(spark, values), suite).withColumn("run_time", run_time))
+        results = validate(column(spark, values), suite)
+        record_results(table, results.withColumn("run_time", wall_clock(datetime(2018, 1, day))))
     assert rows_of(summarize_runs(table.read())) == [
         ("20180101-000000", "suite", 2, 1, 1, 1, False, None),
         ("20180102-000000", "suite", 2, 1, 2, 0, True, "20180102-000000"),

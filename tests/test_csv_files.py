@@ -34,6 +34,11 @@ def test_types_are_inferred_from_all_values(spark, tmp_path, encoding):
     ]
 
 
+def test_crlf_ends_records_but_stays_inside_quotes(spark, tmp_path):
+    rows = read_csv(spark, csv_file(tmp_path, 'a.b,n\r\n"x\r\ny",1\r\n,\r\n'))
+    assert rows.columns == ["a.b", "n"] and rows_of(rows) == [("", None), ("x\r\ny", 1)]
+
+
 def test_one_late_value_changes_the_type(spark, tmp_path):
     path = csv_file(tmp_path, "a,b,id\n" + "1,1,007\n" * 5000 + "1.5,x,008\n")
     rows = read_csv(spark, path, multiline=False, keep_as_text=["id"])

@@ -4,16 +4,19 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 
 from tests.support import read_dicts, rows_of, run_sql
 from tests.test_operators import brute_force_keys
 from weirhouse.jobs import equivalent_sql
+from weirhouse.operators.checks import DistinctInSet, MinBetween, RowCountBetween, Unique
 from weirhouse.plans.dimensions import standardize_city_names
 from weirhouse.plans.mart import order_value_mart
 from weirhouse.quality import screens
-from weirhouse.quality.profile import discover_candidate_keys
+from weirhouse.quality.discovery import discover_candidate_keys, draft_checks, suggest_checks
+from weirhouse.quality.suites import run_defined_checks
 from weirhouse.reports.buyers import approx_distinct_buyers
-from weirhouse.shop import AUDITED_TABLES, BUYER, SCHEMAS, full_name
+from weirhouse.shop import AUDITED_TABLES, BUYER, SCHEMAS, Shop, full_name
 
 
 def values(data_dir, table, name):
@@ -50,7 +53,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_shop):
         if row["payment_value"] is not None:
             groups[row["payment_type"]].append(row["payment_value"])
     found = rows_of(screens.approx_payment_quantiles(spark, any_shop))
-    assert [row[:2] for row in found] == rows_of((g, p) for g in groups for p in (1, 25, 50, 75, 99))
+    assert [row[:2] for row in found] == rows_of(product(groups, (1, 25, 50, 75, 99)))
     for kind, point, count, value in found:
         ranked = sorted(groups[kind])
         assert count == len(ranked) and value in ranked
@@ -81,12 +84,30 @@ def test_candidate_keys_of_the_audited_tables(spark, any_shop):
     assert rows_of(discover_candidate_keys(spark, any_shop)) == rows_of(expected)
 
 
+def test_suggested_checks_pass_on_the_tables_they_were_drafted_from(spark, any_shop):
+    tables = {full_name(name): Shop(spark, any_shop)[name] for name in SCHEMAS}
+    results = run_defined_checks(suggest_checks(spark, any_shop), tables).collect()
+    assert len({row.suite for row in results}) == 6
+    assert {row.outcome for row in results} == {"passed"}
+
+
+def test_drafted_checks_suit_each_kind_of_column(spark):
+    columns = "id", "id % 50 - 1 AS signed", "if(id < 60, 'b', 'a') AS code"
+    assert list(draft_checks(spark.range(100).selectExpr(*columns))) == [
+        RowCountBetween(90),
+        Unique("id"),
+        MinBetween("id", 0),
+        DistinctInSet("code", ["a", "b"]),
+    ]
+
+
 def test_city_spellings_map_to_the_most_used_one(spark, any_shop):
     def key(city):
         letters = (c for c in unicodedata.normalize("NFD", city) if unicodedata.category(c) != "Mn")
         return re.sub("[ \t\r\n]+", " ", "".join(letters).lower()).strip(" ")
 
-    pairs = ((c["customer_state"], c["customer_city"]) for c in read_dicts(any_shop, "shop_customers"))
+    customers = read_dicts(any_shop, "shop_customers")
+    pairs = ((row["customer_state"], row["customer_city"]) for row in customers)
     counts = Counter(pair for pair in pairs if pair[1] is not None)
     rivals = defaultdict(list)
     for (state, city), count in counts.items():

@@ -60,8 +60,8 @@ def verdicts(table, rows):
         return [row[name] for row in rows if row[name] not in (None, UNFIT)]
 
     if table == "orders":
-        ids = values("order_id")
-        return [bool(rows), len(ids) == len(set(ids)), set(values("order_status")) <= {*ORDER_STATUSES}]
+        ids, statuses = values("order_id"), set(values("order_status"))
+        return [bool(rows), len(ids) == len(set(ids)), statuses <= {*ORDER_STATUSES}]
     if table == "payments":
         least = min(values("payment_value"), default=None)
         return [least == 0, set(values("payment_type")) <= {*PAYMENT_TYPES}]
@@ -97,7 +97,8 @@ class Expected:
         return [{n: parse(row.get(n), kind) for n, kind in kinds} for row in self.text(day, table)]
 
     def malformed(self, day, table):
-        return sum(len(file.records) for file in self.files[day, table]) - len(self.text(day, table))
+        records = sum(len(file.records) for file in self.files[day, table])
+        return records - len(self.text(day, table))
 
     def header(self, day, table):
         return self.files[day, table][0].header
@@ -125,7 +126,8 @@ class Expected:
             if outcome != "extracted":
                 yield archive["archive_id"], None, outcome, None, None
             for path, data in members.items():
-                yield archive["archive_id"], path, outcome, len(data), hashlib.sha256(data).hexdigest()
+                digest = hashlib.sha256(data).hexdigest()
+                yield archive["archive_id"], path, outcome, len(data), digest
 
     def land_raw_zone(self):
         copies = defaultdict(lambda: (None, None, None))
@@ -183,7 +185,8 @@ class Expected:
         for table, columns in {"orders": 2, "customers": 0, "payments": 2}.items():
             last_good = None
             for day in self.dates:
-                run, found = f"{day:%Y%m%d}-000000", Counter(verdicts(table, self.typed(day, table)))
+                run = f"{day:%Y%m%d}-000000"
+                found = Counter(verdicts(table, self.typed(day, table)))
                 last_good = last_good if found[False] else run
                 counts = found.total(), columns, found[True], found[False]
                 yield run, table, *counts, not found[False], last_good
@@ -201,6 +204,16 @@ class Expected:
                     elif unfit:
                         yield *file[:3], number, "bad_value", unfit[0]
 
+    def sender_scorecard(self):
+        for sender in {archive["sender"] for archive in self.archives}:
+            sent = [archive for archive in self.archives if archive["sender"] == sender]
+            bad = sum(unzip(archive["zip_bytes"])[0] != "extracted" for archive in sent)
+            files = [file for own in self.files.values() for file in own if file.sender == sender]
+            flaws = [len(record) != len(file.header) for file in files for record in file.records]
+            share = sum(flaws) / len(flaws) if flaws else None
+            last = max(archive["export_date"] for archive in sent)
+            yield sender, len(sent), bad, len(files), len(flaws), sum(flaws), share, last
+
     def export_schema_drift(self):
         for table in SCHEMAS:
             for days in self.successive(table):

@@ -46,7 +46,7 @@ def test_money_sum_without_amounts_is_null_and_can_keep_fractions(spark):
 @pytest.mark.parametrize(
     ("type_name", "fitting", "unfit"),
     [
-        ("bigint", {"01234": 1234, "-7": -7}, ["1.0", "+1", " 1", "1\n", "9223372036854775808", "١"]),
+        ("bigint", {"01234": 1234, "-7": -7}, ["1.0", "+1", " 1", "1\n", str(2**63), "١"]),
         ("double", {"3": 3.0, "-0.50": -0.5, "1.0E7": 1e7}, ["NaN", "1d", "1,5", ".", "1e999"]),
         ("boolean", {"true": True, "false": False}, ["TRUE", "1", "yes"]),
         ("date", {"2016-02-29": date(2016, 2, 29)}, ["2018", "2018-02-29", "2018-01-01 00:00:00"]),
@@ -62,10 +62,11 @@ def test_csv_values_must_be_in_the_form_of_their_type(spark, type_name, fitting,
 
 
 def test_spelling_key_ignores_form_but_not_letters(spark):
-    expected = {" São\t\r\nTal ": "sao tal", "SÃO TAL": "sao tal", "Øre": "øre", " ": ""}
-    assert dict(column(spark, expected).select("value", spelling_key("value")).collect()) == expected
+    expected = {" São\t\r\nTal ": "sao tal", "SA\u0303O TAL": "sao tal", "Øre": "øre", " ": ""}
+    keys = column(spark, expected).select("value", spelling_key("value"))
+    assert dict(keys.collect()) == expected
 
 
 def test_words_ignore_case_and_unicode_form(spark):
-    found = column(spark, ["Ótimo, fim!😀", "óTIMO\nﬁm 😀"]).select(words("value")).collect()
-    assert found == [(["ótimo", "fim", "😀"],)] * 2
+    found = column(spark, ["Ótimo, fim!😀", "o\u0301TIMO\n\ufb01m 😀"]).select(words("value")).collect()
+    assert found == [(["o\u0301timo", "fim", "😀"],)] * 2

@@ -1,8 +1,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import failing, plan_of, rows_of, shop_rows, values_of
+from weirhouse.operators.upsert import KeyedTable
 from weirhouse.plans.changes import merge_updates, refresh_mart, tracked_orders
 from weirhouse.plans.mart import MART_COLUMNS, mart_rows, shop_mart
 from weirhouse.quality.partial_gates import SLICE_SUITE, promote_slices
@@ -70,7 +72,8 @@ def test_the_mart_plan_filters_at_the_scan_and_shuffles_no_more_than_it_must(spa
 def test_a_refresh_rewrites_only_the_years_that_changed(spark, table, tables):
     BY_PURCHASE_YEAR.replace(table, mart_rows(**tables))
     before = set(table.version().folders)
-    changes = updates(spark, (1, 1, "o1", "c1", "delivered", NEW_YEAR), (2, 1, "o7", "c3", "canceled"))
+    moved, canceled = (1, 1, "o1", "c1", "delivered", NEW_YEAR), (2, 1, "o7", "c3", "canceled")
+    changes = updates(spark, moved, canceled)
 
     touched = refresh_mart(table, changes, tables["customers"], tables["payments"])
     assert set(touched) == {2017, 2018, None}
@@ -99,6 +102,15 @@ def test_merges_ignore_arrival_order_replays_and_stops(spark, table):
     ]
 
 
+def test_a_small_change_rewrites_one_bucket(spark, table):
+    keyed = KeyedTable(table, "id")
+    keyed.replace(spark.range(100).withColumn("state", F.lit("old")))
+    before, changed = set(table.version().folders), spark.range(7, 8)
+    keyed.replace_keys(changed, changed.withColumn("state", F.lit("new")))
+    assert len(before - set(table.version().folders)) == 1 < len(before)
+    assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]
+
+
 def test_a_rejected_month_keeps_its_staged_rows(spark, table):
     first = [("jan", "c", "shipped", NEW_YEAR), ("mar", "c", "shipped", SPRING), ("undated",)]
     second = [("jan 2", "c", "shipped", NEW_YEAR), ("mar 2", "c", "lost", SPRING)]

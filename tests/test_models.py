@@ -30,13 +30,15 @@ from weirhouse.shop import BUYER, PURCHASED_AT, SCHEMAS, Shop
 
 def chance_of_right_order(rows):
     """How often a positive row outscores a negative one, from (id, label, score) rows."""
-    positive, negative = (np.array([s for _, label, s in rows if label is x]) for x in (True, False))
+    positive = np.array([score for _, label, score in rows if label])
+    negative = np.array([score for _, label, score in rows if not label])
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
 def test_every_later_delivery_gets_a_risk(spark, any_shop):
     expected = """
-        SELECT order_id, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS late
+        SELECT order_id,
+            order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS late
         FROM shop_orders
         QUALIFY count(*) OVER (PARTITION BY order_id) = 1
             AND late IS NOT NULL AND order_purchase_timestamp >= '2018-07-01'"""
@@ -57,7 +59,9 @@ def test_every_later_message_gets_a_score(spark, any_shop):
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "larger_shop"])
-@pytest.mark.parametrize(("job", "least"), [(late_delivery_risk, 0.6), (review_complaint_scores, 0.7)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(late_delivery_risk, 0.6), (review_complaint_scores, 0.7)]
+)
 def test_classifiers_rank_unseen_rows_well(spark, request, shop, job, least):
     assert chance_of_right_order(rows_of(job(spark, request.getfixturevalue(shop)))) >= least
 
@@ -132,7 +136,8 @@ def test_every_product_gets_a_known_category(spark, any_shop):
 
 
 def test_categories_of_unseen_products_are_mostly_right_in_any_number_of_passes(spark, larger_shop):
-    products = measured_products(Shop(spark, larger_shop)["products"]).dropna(subset="known_category")
+    catalog = Shop(spark, larger_shop)["products"]
+    products = measured_products(catalog).dropna(subset="known_category")
     training, unseen = products.where("product_id < 'c'"), products.where("product_id >= 'c'")
     columns = "product_id", "known_category", "predicted_category"
     found = rows_of(predict_categories(training, unseen).select(*columns))
@@ -142,10 +147,10 @@ def test_categories_of_unseen_products_are_mostly_right_in_any_number_of_passes(
 
 def test_suggestions_equal_scoring_the_whole_catalog(spark, any_shop):
     bought = """
-        SELECT DISTINCT customer_unique_id, product_id, category
-        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
-        JOIN (SELECT product_id, min(product_category_name) AS category FROM shop_products GROUP BY ALL)
-        USING (product_id)"""
+        SELECT customer_unique_id, product_id, min(product_category_name)
+        FROM shop_order_items JOIN shop_products USING (product_id)
+        JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+        GROUP BY ALL"""
     purchases, owned = rows_of(run_sql(bought, any_shop)), defaultdict(dict)
     for buyer, product, category in purchases:
         owned[buyer][product] = category
@@ -155,8 +160,8 @@ def test_suggestions_equal_scoring_the_whole_catalog(spark, any_shop):
     for buyer in {row[BUYER] for row in read_dicts(any_shop, "shop_customers")}:
         taste = Counter(category for category in owned[buyer].values() if category is not None)
         ranked = sorted(
-            (-count * (taste[kind] / category_sizes[kind] + CATALOG_WEIGHT / len(purchases)), product)
-            for (product, kind), count in popularity.items()
+            (-n * (taste[kind] / category_sizes[kind] + CATALOG_WEIGHT / len(purchases)), product)
+            for (product, kind), n in popularity.items()
             if product not in owned[buyer]
         )
         expected += [(buyer, n, product, -loss) for n, (loss, product) in enumerate(ranked[:10], 1)]

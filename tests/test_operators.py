@@ -13,7 +13,7 @@ from weirhouse.operators.candidate_keys import minimal_keys
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.cooccurrence import shared_baskets
 from weirhouse.operators.frames import inline_table
-from weirhouse.operators.quantiles import histogram, percentiles
+from weirhouse.operators.quantiles import percentiles
 from weirhouse.operators.sequences import Preceding, across_ranges, in_window
 from weirhouse.operators.skew import HotKeys, balanced_join, lookup
 from weirhouse.operators.upsert import first_per_key
@@ -35,7 +35,8 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
-    rows, table = skewed(spark, 3000), spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
+    rows = skewed(spark, 3000)
+    table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -64,8 +65,8 @@ def test_first_rows_are_chosen_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_ranges_give_what_one_window_would(spark, group):
-    rng = random.Random(1)
-    data = [(rng.choice(["a", "a", "b", None]), n, rng.choice([None, -3, 8, n])) for n in range(900)]
+    rng, teams = random.Random(1), ["a", "a", "b", None]
+    data = [(rng.choice(teams), n, rng.choice([None, -3, 8, n])) for n in range(900)]
     rows = inline_table(spark, data, "team string, n int, value long")
     kinds = {"total": Preceding.sum, "low": Preceding.min, "high": Preceding.max}
     arguments = rows, group, [F.desc("n")], {name: kind("value") for name, kind in kinds.items()}
@@ -84,9 +85,11 @@ def test_percentiles_are_exact_at_any_block_width(spark, block_width):
     }
     rows = inline_table(spark, [(g, v) for g in groups for v in groups[g]], "g string, v double")
     percents = {f"p{percent}": percent for percent in (0, 1, 25, 50, 99, 100)}
-    known = {g: [v for v in values if v is not None] for g, values in groups.items() if g != "none"}
-    expected = [(g, len(v), *np.percentile(v, [*percents.values()]).tolist()) for g, v in known.items()]
-    assert_same_rows(percentiles(histogram(rows, "g", "v"), ["g"], "v", percents, block_width), expected)
+    expected = [("none", 0, *[None] * len(percents))]
+    for name in groups.keys() - {"none"}:
+        known = [value for value in groups[name] if value is not None]
+        expected.append((name, len(known), *np.percentile(known, [*percents.values()]).tolist()))
+    assert_same_rows(percentiles(rows, ["g"], "v", percents, block_width), expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

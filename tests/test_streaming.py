@@ -59,7 +59,7 @@ def stops(monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkward_shop, stops, name):
+def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, awkward_shop, stops, name):
     job, sql = STREAMING_JOBS[name], equivalent_sql(STREAMING_JOBS[name])
     expected = run_sql(sql, awkward_shop) if sql else list(getattr(Expected(awkward_shop), name)())
     assert_same_rows(job(spark, awkward_shop), expected)

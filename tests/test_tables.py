@@ -86,7 +86,7 @@ def test_a_stale_write_cannot_be_published(spark, table):
 
 
 @pytest.mark.parametrize(("completed", "expected"), [(True, "stopped"), (False, "restarted")])
-def test_a_restart_takes_over_the_stopped_attempt(spark, table, completed, expected):
+def test_a_restart_takes_over_only_a_complete_attempt(spark, table, completed, expected):
     [folder] = table.stage(column(spark, ["stopped"]), run_id="nightly").folders
     if not completed:
         (local_path(table.path) / folder / "_SUCCESS").unlink()
@@ -94,7 +94,7 @@ def test_a_restart_takes_over_the_stopped_attempt(spark, table, completed, expec
     assert not restarted.exists()
     restarted.publish(restarted.stage(column(spark, ["restarted"]), run_id="nightly"))
     assert values_of(restarted.read()) == [expected]
-    assert restarted.unused_folders() == []
+    assert restarted.unused_folders() == ([] if completed else [(table.path / folder).uri])
 
 
 def test_copy_conditions(spark, table):

@@ -11,7 +11,8 @@ from weirhouse.operators.frames import inline_table
 from weirhouse.shop import SCHEMAS
 from weirhouse.sources.archives import ARCHIVE_SCHEMA
 
-ODD_TEXTS = ["", "NA", " padded ", 'say "hi"', "two\r\nlines\nand\rmore", "back\\", "e\u0301\t😀", "007"]
+ODD_TEXTS = ["", "NA", " padded ", 'say "hi"', "a\r\nb\nc\rd", "back\\", "e\u0301\t😀", "007"]
+FLAWS = ["short", "long", "unfit", "blank", "twice", "extra", "less", "none"]
 FITTING = {
     "bigint": ["1", "01234", "-7", "9223372036854775807"],
     "double": ["0", "19.99", "3", "0.50"],
@@ -63,7 +64,7 @@ def _value(rng, field, row):
 def _table(rng, schema):
     """A header and records, with at most one kind of flaw."""
     fields = rng.sample(schema.fields, len(schema)) if rng.random() < 0.4 else list(schema)
-    flaw = rng.choice([None] * 6 + ["short", "long", "unfit", "blank", "twice", "extra", "less", "none"])
+    flaw = rng.choice([None] * 6 + FLAWS)
     if flaw == "less":
         fields.pop(rng.randrange(len(fields)))
     header = [field.name for field in fields]

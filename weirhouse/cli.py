@@ -114,8 +114,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_pairs(parser, flag: str, metavar: str, purpose: str) -> None:
-    parser.add_argument(flag, metavar=metavar, type=_pair, action="append", default=[], help=purpose)
+def _add_pairs(parser, flag: str, metavar: str, about: str) -> None:
+    parser.add_argument(flag, metavar=metavar, type=_pair, action="append", default=[], help=about)
 
 
 def _parser() -> ArgumentParser:

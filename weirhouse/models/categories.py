@@ -47,7 +47,8 @@ def _overall(moments: DataFrame) -> Row:
     """The number of categories, and each measure's mean and its variance within categories."""
 
     def per_value(total: Callable[[int], Column]) -> Column:
-        shares = (F.try_divide(F.sum(total(i)), F.sum(moments.counts[i])) for i in range(len(MEASURES)))
+        measures = range(len(MEASURES))
+        shares = (F.try_divide(F.sum(total(i)), F.sum(moments.counts[i])) for i in measures)
         return F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares))
 
     return moments.agg(

@@ -61,7 +61,7 @@ def _page(place: Column) -> Column:
 
 
 def _stock_shelves(owned: DataFrame) -> DataFrame:
-    """Every product that has buyers, with its `place` (from 0) and `page` on each of its shelves."""
+    """Every product that has buyers, with its `place` (from 0) and `page` on each shelf."""
     popularity = owned.groupBy("product_id", CATEGORY).agg(F.count("*").alias("buyers"))
     order, ahead = [F.desc("buyers"), "product_id"], {"place": Preceding.sum(F.lit(1))}
     placed = across_ranges(_on_shelves(popularity), ["shelf"], order, ahead).fillna({"place": 0})

@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A pass reports at most one row per candidate and subset of columns, which this keeps small.
+# The number of candidates can grow exponentially with the number of columns.
 MAX_COLUMNS = 12
+# Any one clash rules its candidate out. Looking at more of them only saves later passes.
+CLASHES_PER_CANDIDATE = 16
 
 
 class KeyDiscovery(NamedTuple):
@@ -40,47 +42,68 @@ def _smallest_possible(width: int, agreements: Collection[int]) -> set[int]:
     return candidates
 
 
-def _test(rows: DataFrame, candidates: Sequence[int]) -> list[tuple[int, int, int]]:
-    """Group the rows by every candidate in one pass.
+def _fingerprint(rows: DataFrame) -> Column:
+    """A 64-bit hash of the whole row. Spark's hash skips nulls, so their places are added."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
 
-    Returns (candidate, agreed, groups): how many of its groups have a least and a greatest row that
-    agree on exactly the columns `agreed`. They agree on all columns only if the group is one row.
+
+def _test(rows: DataFrame, candidates: Sequence[int]) -> list[Row]:
+    """Group all rows by every candidate in one pass, and find the groups with different rows.
+
+    Returns per candidate its number of `groups`, and the fingerprints of some `clashes`. There is
+    at least one such pair if any group has different rows.
     """
-    candidate = F.col("_candidate")
-    bits = {name: 1 << bit for bit, name in enumerate(rows.columns)}
-    projected = (F.when(candidate.bitwiseAND(bit) != 0, F.col(name)) for name, bit in bits.items())
-    whole_row = F.struct(*rows.columns)
-    agreed = sum(
-        F.col("_least")[name].eqNullSafe(F.col("_greatest")[name]).cast("int") * bit
-        for name, bit in bits.items()
+    candidate, fingerprint = F.col("candidate"), F.col("fingerprint")
+    projected = (
+        F.when(F.getbit(candidate, F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(rows.columns)
     )
+    clash = F.when(F.col("one") != F.col("other"), F.struct("one", "other"))
     return (
-        rows.withColumn("_candidate", F.explode(F.lit(list(candidates))))
+        rows.withColumn("fingerprint", _fingerprint(rows))
+        .withColumn("candidate", F.explode(F.lit(list(candidates))))
         .groupBy(candidate, *projected)
-        .agg(F.min(whole_row).alias("_least"), F.max(whole_row).alias("_greatest"))
-        .groupBy(candidate, agreed)
-        .count()
+        .agg(F.min(fingerprint).alias("one"), F.max(fingerprint).alias("other"))
+        .groupBy(candidate, F.pmod("one", CLASHES_PER_CANDIDATE))
+        .agg(
+            F.count("*").alias("groups"),
+            F.min(clash.one).alias("one"),
+            F.min_by("other", clash.one).alias("other"),
+        )
+        .groupBy(candidate)
+        .agg(F.sum("groups").alias("groups"), F.collect_list(clash).alias("clashes"))
         .collect()
     )
 
 
+def _agreements(rows: DataFrame, clashes: Collection[tuple[int, int]]) -> set[int]:
+    """Fetch the clashing rows, and return the sets of columns on which each pair agrees."""
+    wanted = list({fingerprint for clash in clashes for fingerprint in clash})
+    labelled = rows.select(_fingerprint(rows).alias("fingerprint"), "*")
+    found = labelled.where(F.col("fingerprint").isin(wanted)).distinct().collect()
+    values = {fingerprint: row for fingerprint, *row in found}
+    return {
+        sum((x == y) << bit for bit, (x, y) in enumerate(zip(values[one], values[other])))
+        for one, other in clashes
+    }
+
+
 def minimal_keys(rows: DataFrame) -> KeyDiscovery:
     """All minimal keys of a table's distinct rows, where null equals null. Every row is checked."""
     names, width = rows.columns, len(rows.columns)
     if width > MAX_COLUMNS:
         raise ValueError(f"choose at most {MAX_COLUMNS} columns to search for keys")
     numbered = rows.toDF(*(f"c{bit}" for bit in range(width)))
-    all_columns = (1 << width) - 1
     agreements: set[int] = set()
-    single_row_groups: dict[int, int] = {}
+    group_counts: dict[int, int] = {}
     candidates = _smallest_possible(width, agreements)
-    while untested := sorted(candidates - single_row_groups.keys()):
-        single_row_groups |= dict.fromkeys(untested, 0)
-        for candidate, agreed, groups in _test(numbered, untested):
-            if agreed == all_columns:
-                single_row_groups[candidate] = groups
-            else:
-                agreements.add(agreed)
+    while untested := sorted(candidates - group_counts.keys()):
+        results = _test(numbered, untested)
+        group_counts |= dict.fromkeys(untested, 0)
+        group_counts |= {result.candidate: result.groups for result in results}
+        agreements |= {result.candidate for result in results if result.clashes}
+        if clashes := [clash for result in results for clash in result.clashes]:
+            agreements |= _agreements(numbered, clashes)
         candidates = _smallest_possible(width, agreements)
     keys = [tuple(n for bit, n in enumerate(names) if key >> bit & 1) for key in sorted(candidates)]
-    return KeyDiscovery(keys, distinct_rows=single_row_groups[min(candidates)])
+    return KeyDiscovery(keys, distinct_rows=group_counts[min(candidates)])

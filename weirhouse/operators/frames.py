@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +21,8 @@ def inline_table(
 ) -> DataFrame:
     """A few rows, such as a job's outcomes, as a DataFrame that needs no Python workers."""
     schema = as_schema(schema)
-    columns = [pa.array(values) for values in zip(*rows)]
+    types = to_arrow_schema(schema).types
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
     if not columns:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(1).select(*nulls).limit(0)

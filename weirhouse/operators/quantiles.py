@@ -1,9 +1,9 @@
 """Exact order statistics for groups of any size.
 
 Spark's `percentile` and `median` gather all of a group's distinct values in one task. Here values
-are counted, then cut into blocks of a fixed width. The block totals show which block holds each
-wanted rank, and only those blocks are sorted. One task sees a group's block totals or one block's
-distinct values, never the group.
+are cut into blocks of a fixed width. A first pass counts the blocks, which shows the block that
+holds each wanted rank. A second pass counts and sorts the values of just those blocks. A task sees
+one group's block totals or one block's distinct values, never the group.
 """
 
 from __future__ import annotations
@@ -15,95 +15,88 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.columns import ColumnOrName, whole_quotient
-from weirhouse.operators.frames import join_groups
-
-FREQUENCY = "frequency"
+from weirhouse.functions.columns import whole_quotient
+from weirhouse.operators.skew import lookup
+from weirhouse.sources.workspace import materialize
 
 Rank = Callable[[Column], Column]
 
 
-def histogram(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """Count rows per combination of columns, into the column `frequency`.
-
-    Derive a report's other measures from the same histogram, and Spark computes it only once.
-    """
-    return rows.groupBy(*columns).agg(F.count("*").alias(FREQUENCY))
-
-
 def nearest_rank(numerator: int, denominator: int) -> Rank:
     """The rank at that fraction of the values, rounded up."""
     return lambda count: whole_quotient(count * numerator + (denominator - 1), denominator)
 
 
 def values_at_ranks(
-    counts: DataFrame,
+    rows: DataFrame,
     group: Sequence[str],
     value: str,
     ranks: Mapping[str, Rank],
     block_width: float,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per group of a histogram: `value_count`, and the value at each rank.
+    """One row per group: `value_count`, and the value at each rank, or null if it has no values.
 
-    A rank counts from 1 in ascending order and is computed from the group's number of values.
-    Null values are ignored; a group without values gives no row. `block_width` affects only the
+    A rank counts from 1 in ascending order and is computed from the number of non-null values.
+    `totals` are sums or counts to take per group along the way. `block_width` affects only the
     balance of the work: about the square root of the values' range, in their own steps, is best.
+    `rows` is read twice, so store it first if it is costly to compute.
     """
-    cells = counts.select(
-        *group,
-        value,
-        F.when(F.col(value).isNull(), 0).otherwise(F.col(FREQUENCY)).alias(FREQUENCY),
-        F.floor(F.col(value) / block_width).alias("_block"),
-    )
-    block = [*group, "_block"]
+    totals = totals or {}
+    # Joining on a struct lets groups with a null in them find their blocks too.
+    cell = F.struct(*group, F.floor(F.col(value) / block_width).alias("_block")).alias("_cell")
     in_order = Window.partitionBy(*group).orderBy("_block")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, below = F.col("_size"), F.col("_below")
-    wanted = {name: rank(F.col("value_count")) for name, rank in ranks.items()}
-    wanted_blocks = (
-        cells.groupBy(*block)
-        .agg(F.sum(FREQUENCY).alias("_size"))
-        .withColumns(
-            {
-                "_below": F.sum(size).over(in_order) - size,
-                "value_count": F.sum(size).over(whole_group),
-            }
+    size, below, count = F.col("_size"), F.col("_below"), F.col("value_count")
+    holds_rank = ((rank(count) - below).between(1, size) for rank in ranks.values())
+    wanted_blocks = materialize(
+        rows.groupBy(*group, cell["_block"].alias("_block"))
+        .agg(F.count(value).alias("_size"), *(total.alias(name) for name, total in totals.items()))
+        .select(
+            F.struct(*group, "_block").alias("_cell"),
+            size,
+            (F.sum(size).over(in_order) - size).alias("_below"),
+            F.sum(size).over(whole_group).alias("value_count"),
+            *(F.sum(name).over(whole_group).alias(name) for name in totals),
         )
-        .where(reduce(or_, ((rank - below).between(1, size) for rank in wanted.values())))
+        .where(reduce(or_, holds_rank, count == 0))
     )
-    reached = below + F.sum(FREQUENCY).over(Window.partitionBy(*block).orderBy(value))
+    reached = below + F.sum("_copies").over(Window.partitionBy("_cell").orderBy("_value"))
     first_reaching = (
-        F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name)
-        for name, rank in wanted.items()
+        F.min(F.when(F.col("_reached") >= rank(count), F.col("_value"))).alias(name)
+        for name, rank in ranks.items()
     )
     return (
-        join_groups(cells, wanted_blocks, block)
-        .withColumn("_reached", reached)
-        .groupBy(*group, "value_count")
+        lookup(rows.select(cell, F.col(value).alias("_value")), wanted_blocks, "_cell", "inner")
+        .groupBy(*wanted_blocks.columns, "_value")
+        .agg(F.count("*").alias("_copies"))
+        .select("*", "_cell.*", reached.alias("_reached"))
+        .groupBy(*group, "value_count", *totals)
         .agg(*first_reaching)
     )
 
 
-def _neighbour_rank(percent: int, round_up: bool) -> Rank:
-    return lambda count: whole_quotient((count - 1) * percent + (99 if round_up else 0), 100) + 1
+def _neighbour_rank(percent: int, upper: bool) -> Rank:
+    return lambda count: whole_quotient((count - 1) * percent + (99 if upper else 0), 100) + 1
 
 
 def percentiles(
-    counts: DataFrame,
+    rows: DataFrame,
     group: Sequence[str],
     value: str,
     percents: Mapping[str, int],
     block_width: float,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Like `values_at_ranks`, for percentiles interpolated linearly between neighbouring values.
 
     The 50th is the median, and the 100th is the greatest value.
     """
-    ranks, results = {}, []
+    ranks, results = {}, {}
     for name, percent in percents.items():
         low, high = f"_{name}_low", f"_{name}_high"
         ranks[low], ranks[high] = _neighbour_rank(percent, False), _neighbour_rank(percent, True)
         part = (F.col("value_count") - 1) * percent % 100 / 100
-        results.append((F.col(low) + part * (F.col(high) - F.col(low))).alias(name))
-    neighbours = values_at_ranks(counts, group, value, ranks, block_width)
-    return neighbours.select(*group, "value_count", *results)
+        results[name] = F.col(low) + part * (F.col(high) - F.col(low))
+    neighbours = values_at_ranks(rows, group, value, ranks, block_width, totals)
+    return neighbours.withColumns(results).drop(*ranks)

@@ -12,6 +12,8 @@ from weirhouse.operators.frames import as_schema, task_count
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.tables import Table, Tags
 
+LEAST_BUCKET_BYTES = 1 << 20
+
 _BUCKET = "key_bucket"
 _BUCKET_COUNT_TAG = "bucket_count"
 
@@ -75,15 +77,17 @@ def replace_keys(
 class KeyedTable:
     """A table partitioned by a hash of its key, so that changes name the files they affect.
 
-    The number of buckets is fixed by the first write, and is the session's parallelism unless
-    given. More buckets make small batches cheaper, and large ones write more files.
+    The first write fixes the number of buckets: one per task of the session, or fewer if the rows
+    that the table is `sized_for` would make such buckets tiny.
     """
 
-    def __init__(self, table: Table, key: str, bucket_count: int | None = None) -> None:
+    def __init__(self, table: Table, key: str, sized_for: DataFrame | None = None) -> None:
         self.table = table
         self.key = key
-        stored_count = table.tags().get(_BUCKET_COUNT_TAG)
-        self.bucket_count = int(stored_count or bucket_count or task_count(table.spark))
+        wanted = task_count(table.spark)
+        if sized_for is not None:
+            wanted = min(wanted, estimated_bytes(sized_for) // LEAST_BUCKET_BYTES + 1)
+        self.bucket_count = int(table.tags().get(_BUCKET_COUNT_TAG, wanted))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_BUCKET)

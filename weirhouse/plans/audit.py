@@ -108,7 +108,8 @@ class Gate:
             outcome = Outcome(run_time, requirement.suite.name, export_of(name), name, "superseded")
             staged = self.staging.table(name)
             if not (outcome.export_date and is_superseded(staged, outcome.export_date)):
-                outcome, checked = self._judge(outcome, requirement, read, scratch.table(name))
+                loaded = scratch.table(name)
+                outcome, checked = self._load_and_check(outcome, requirement, read, loaded)
                 results.extend(checked)
             staged_rows = staged.read().count() if staged.exists() else None
             return outcome._replace(staged_export_date=held_export(staged), staged_rows=staged_rows)
@@ -122,7 +123,7 @@ class Gate:
         """Audit the tables that a raw zone holds now."""
         return self.audit(raw.read, lambda name: held_export(raw.table(name)))
 
-    def _judge(
+    def _load_and_check(
         self,
         outcome: Outcome,
         requirement: Requirement,
@@ -142,8 +143,8 @@ class Gate:
             log.warning("%s could not be audited: %s", name, reason)
             return outcome._replace(outcome="error", source_rows=source_rows, reason=reason), []
         failed = sum(not result.success for result in results)
-        verdict = "rejected" if failed else "promoted"
-        return outcome._replace(outcome=verdict, source_rows=source_rows, failed_checks=failed), results
+        checked = outcome._replace(source_rows=source_rows, failed_checks=failed)
+        return checked._replace(outcome="rejected" if failed else "promoted"), results
 
     def _record(self, outcomes: Sequence[Outcome], results: Sequence[tuple]) -> None:
         spark = self.quality.spark

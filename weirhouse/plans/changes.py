@@ -10,14 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.calendar import year_month
+from weirhouse.functions.money import cents
 from weirhouse.operators.sequences import Preceding, Scan, per_key
 from weirhouse.operators.skew import lookup
 from weirhouse.operators.upsert import KeyedTable, latest_per_key, merge_latest, replace_keys
-from weirhouse.plans.mart import MART_COLUMNS, MART_TABLE, mart_rows, shop_mart
-from weirhouse.shop import BY_PURCHASE_YEAR, SCHEMAS, UPDATE_SCHEMA, Shop
+from weirhouse.plans.mart import (
+    MART_COLUMNS,
+    MART_TABLE,
+    mart_rows,
+    order_totals,
+    orders_with_status,
+    shop_mart,
+    with_customers,
+    with_totals,
+)
+from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT, SCHEMAS, UPDATE_SCHEMA, Shop
 from weirhouse.sources.tables import Table, partition_of
 from weirhouse.sources.time_partitions import TimePartitioning
-from weirhouse.sources.workspace import materialized, temporary_folder
+from weirhouse.sources.workspace import materialize, materialized, temporary_folder
 from weirhouse.sources.zones import work_table
 
 VERSION_COLUMNS = ("updated_at", "update_id")
@@ -31,7 +42,7 @@ def tracked_orders(table: Table, orders: DataFrame) -> KeyedTable:
     never_updated = {
         name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in VERSION_COLUMNS
     }
-    target = KeyedTable(table, "order_id")
+    target = KeyedTable(table, "order_id", sized_for=orders)
     if not table.exists():
         target.replace(orders.withColumns(never_updated).select(*TRACKED_ORDER_COLUMNS))
     return target
@@ -40,7 +51,7 @@ def tracked_orders(table: Table, orders: DataFrame) -> KeyedTable:
 def merge_updates(target: KeyedTable, updates: DataFrame) -> None:
     """Upsert one batch. A late update never overwrites a newer one, and replays change nothing."""
     changes = updates.select(*TRACKED_ORDER_COLUMNS)
-    target.rewrite(changes, lambda stored: merge_latest(stored, changes, "order_id", VERSION_COLUMNS))
+    target.rewrite(changes, lambda rows: merge_latest(rows, changes, "order_id", VERSION_COLUMNS))
 
 
 def merge_by_month(target: KeyedTable, updates: DataFrame) -> None:
@@ -48,12 +59,18 @@ def merge_by_month(target: KeyedTable, updates: DataFrame) -> None:
     with temporary_folder(updates.sparkSession, "backlog") as folder:
         # Splitting the backlog once spares each batch a scan of all of it.
         backlog = Table(folder)
-        BY_ARRIVAL_MONTH.replace(backlog, updates)
+        backlog.replace(BY_ARRIVAL_MONTH.label(updates), BY_ARRIVAL_MONTH.column)
         batches = backlog.read()
         for month in sorted(map(partition_of, backlog.version().folders)):
             merge_updates(target, batches.where(F.col(BY_ARRIVAL_MONTH.column) == month))
 
 
+def _latest(updates: DataFrame) -> DataFrame:
+    """What the mart needs of each order's latest update."""
+    latest = latest_per_key(updates, "order_id", VERSION_COLUMNS)
+    return latest.select("order_id", "customer_id", "order_status", PURCHASED_AT)
+
+
 def refresh_mart(
     mart: Table, updates: DataFrame, customers: DataFrame, payments: DataFrame
 ) -> list[int | None]:
@@ -62,8 +79,7 @@ def refresh_mart(
     Orders enter, leave or move to another year as their latest update says, so `updates` must
     include the latest known update of each order that it names.
     """
-    latest = latest_per_key(updates.select(*TRACKED_ORDER_COLUMNS), "order_id", VERSION_COLUMNS)
-    with materialized(latest) as changed:
+    with materialized(_latest(updates)) as changed:
         keys = changed.select("order_id")
         their_payments = lookup(payments, keys, "order_id", "left_semi")
         rows = BY_PURCHASE_YEAR.label(mart_rows(changed, customers, their_payments))
@@ -71,6 +87,30 @@ def refresh_mart(
             return replace_keys(mart, BY_PURCHASE_YEAR.column, keys, new_rows)
 
 
+def restatements(
+    orders: DataFrame, updates: DataFrame, customers: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """By how much applying `updates` would change each purchase month of the mart.
+
+    Only the updated orders are joined: once as they were, and once as they will be.
+    """
+    changed = materialize(_latest(updates))
+    keys = changed.select("order_id")
+    before = lookup(orders_with_status(orders), keys, "order_id", "left_semi")
+    after = orders_with_status(changed).withColumn("sign", F.lit(1))
+    sides = materialize(after.unionByName(before.withColumn("sign", F.lit(-1))))
+    paid = with_totals(sides, order_totals(lookup(payments, keys, "order_id", "left_semi")))
+    return (
+        with_customers(paid, customers, measured_on=sides)
+        .groupBy(year_month(PURCHASED_AT).alias("order_year_month"))
+        .agg(
+            F.sum("sign").alias("row_change"),
+            F.sum(F.col("sign") * cents("total_order_value")).alias("cents_change"),
+        )
+        .where((F.col("row_change") != 0) | (F.col("cents_change") != 0))
+    )
+
+
 def _versions(steps: DataFrame, scan: Scan) -> DataFrame:
     order, forwards = ["order_id"], list(VERSION_COLUMNS)
     previous = Preceding.max(F.struct(*VERSION_COLUMNS, "order_status"))
@@ -115,6 +155,12 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().select(*MART_COLUMNS)
 
 
+def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose published figures the order updates would change, and by how much."""
+    shop = Shop(spark, data_dir)
+    return restatements(shop["orders"], shop.updates, shop["customers"], shop["payments"])
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every order's statuses with the periods in which they held."""
     history = work_table(spark, "order_status_history")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import spelling_key
 from weirhouse.operators.frames import least_per_key
-from weirhouse.operators.quantiles import histogram, percentiles
+from weirhouse.operators.quantiles import percentiles
 from weirhouse.operators.skew import lookup
 from weirhouse.operators.upsert import first_per_key
 from weirhouse.shop import Shop
+from weirhouse.sources.workspace import materialize
 
 ZIP_PREFIX = "zip_code_prefix"
 DEGREES_PER_BLOCK = 0.001
@@ -61,16 +62,15 @@ def prefix_locations(geolocation: DataFrame) -> DataFrame:
 
     The center is the median of its distinct points, which stray or swapped coordinates do not move.
     """
-    points = _usable_points(geolocation).select(ZIP_PREFIX, "latitude", "longitude").distinct()
-    coordinates = points.unpivot(ZIP_PREFIX, ["latitude", "longitude"], "axis", "degrees")
-    group = [ZIP_PREFIX, "axis"]
-    counts = histogram(coordinates, *group, "degrees")
-    medians = percentiles(counts, group, "degrees", {"median": 50}, DEGREES_PER_BLOCK)
+    axes, group = ["latitude", "longitude"], [ZIP_PREFIX, "axis"]
+    points = materialize(_usable_points(geolocation).select(ZIP_PREFIX, *axes).distinct())
+    coordinates = points.unpivot(ZIP_PREFIX, axes, "axis", "degrees")
+    medians = percentiles(coordinates, group, "degrees", {"median": 50}, DEGREES_PER_BLOCK)
     return medians.groupBy(ZIP_PREFIX).agg(
         F.max("value_count").alias("point_count"),
         *(
             F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"center_{axis}")
-            for axis in ("latitude", "longitude")
+            for axis in axes
         ),
     )
 

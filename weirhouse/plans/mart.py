@@ -72,20 +72,10 @@ def with_customers(
     return balanced_join(orders, accounts, "customer_id", measured_on=sources)
 
 
-def _in_mart_form(rows: DataFrame) -> DataFrame:
+def in_mart_form(rows: DataFrame) -> DataFrame:
     return rows.withColumn("order_year_month", year_month(PURCHASED_AT)).select(*MART_COLUMNS)
 
 
-def mart_from_totals(
-    orders: DataFrame, customers: DataFrame, totals: DataFrame, status: str = DELIVERED
-) -> DataFrame:
-    """The mart rows of those orders that `totals` has a row for."""
-    chosen = orders_with_status(orders, status)
-    # Totals come first: they are already partitioned by order, which saves them a shuffle.
-    paid = with_totals(chosen, totals)
-    return _in_mart_form(with_customers(paid, customers, measured_on=chosen))
-
-
 def mart_rows(
     orders: DataFrame, customers: DataFrame, payments: DataFrame, status: str = DELIVERED
 ) -> DataFrame:
@@ -94,7 +84,10 @@ def mart_rows(
     Nothing is deduplicated: repeated orders or customers multiply rows, and repeated payments add
     up. See `deduplicated_mart_rows` for one row per order.
     """
-    return mart_from_totals(orders, customers, order_totals(payments), status)
+    chosen = orders_with_status(orders, status)
+    # Totals come first: they are already partitioned by order, which saves them a shuffle.
+    paid = with_totals(chosen, order_totals(payments))
+    return in_mart_form(with_customers(paid, customers, measured_on=chosen))
 
 
 def deduplicated_mart_rows(
@@ -112,7 +105,7 @@ def deduplicated_mart_rows(
     )
     known = lookup(orders_with_status(orders), accounts, "customer_id", "inner")
     kept = first_per_key(known, "order_id", [F.asc_nulls_last(PURCHASED_AT), F.asc("customer_id")])
-    return _in_mart_form(kept.join(order_totals(payments.distinct()), "order_id"))
+    return in_mart_form(kept.join(order_totals(payments.distinct()), "order_id"))
 
 
 def consolidate(staging: Zone, warehouse: Zone, run_id: str | None = None) -> None:

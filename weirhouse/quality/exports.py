@@ -121,6 +121,20 @@ def order_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def sender_totals(records: DataFrame) -> DataFrame:
+    """Per sender: what they have sent, and how much of it could not be used."""
+    malformed = F.count_if("malformed")
+    return records.groupBy("sender").agg(
+        F.count_if(F.col("table_name").isNull()).alias("archive_count"),
+        F.count("problem").alias("bad_archives"),
+        F.count_if(is_header()).alias("file_count"),
+        F.count_if(is_record()).alias("record_count"),
+        malformed.alias("malformed_records"),
+        F.try_divide(malformed, F.count_if(is_record())).alias("malformed_share"),
+        F.max("export_date").alias("last_export_date"),
+    )
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export has, judged from all of its values."""
     return infer_record_types(read_records(Shop(spark, data_dir).archives, csv_members(SCHEMAS)))
@@ -143,3 +157,8 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that each export adds, removes or changes; the source sends only full dumps."""
     return order_changes(read_records(Shop(spark, data_dir).archives, csv_members(["orders"])))
+
+
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which senders deliver the bad archives and malformed records that hold up landings."""
+    return sender_totals(read_records(Shop(spark, data_dir).archives, csv_members(SCHEMAS)))

@@ -13,14 +13,8 @@ from weirhouse.functions.calendar import SECONDS_PER_HOUR, day_of, seconds_betwe
 from weirhouse.functions.columns import sum_or_zero
 from weirhouse.functions.money import cents
 from weirhouse.operators.checks import Unique
-from weirhouse.operators.frames import join_groups, least_per_key
-from weirhouse.operators.quantiles import (
-    FREQUENCY,
-    histogram,
-    nearest_rank,
-    percentiles,
-    values_at_ranks,
-)
+from weirhouse.operators.frames import least_per_key
+from weirhouse.operators.quantiles import nearest_rank, percentiles, values_at_ranks
 from weirhouse.operators.sequences import Preceding, Scan, per_key
 from weirhouse.operators.skew import lookup
 from weirhouse.operators.validation import evaluate
@@ -33,6 +27,7 @@ SPIKE_FACTOR = 2
 DROP_FACTOR = 0.25
 FENCE_WIDTHS = 3
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
+LAG_BLOCK_SECONDS = 100
 
 
 def feed_incidents(updates: DataFrame) -> DataFrame:
@@ -128,16 +123,11 @@ def value_outliers(payments: DataFrame) -> DataFrame:
         "payment_sequential",
         "payment_type",
         cents("payment_value").alias("value_cents"),
-        # Null is a type of its own, and must find its fences in an ordinary join.
-        F.coalesce(F.concat(F.lit("="), "payment_type"), F.lit("")).alias("type_key"),
-    )
-    quartiles = values_at_ranks(
-        histogram(valued, "type_key", "value_cents"),
-        ["type_key"],
-        "value_cents",
-        {"q1": nearest_rank(1, 4), "q3": nearest_rank(3, 4)},
-        block_width=1000,
+        # Null is a type of its own. Wrapped in a struct, it finds its fences like any other.
+        F.struct("payment_type").alias("type_key"),
     )
+    ranks = {"q1": nearest_rank(1, 4), "q3": nearest_rank(3, 4)}
+    quartiles = values_at_ranks(valued, ["type_key"], "value_cents", ranks, block_width=1000)
     margin = (F.col("q3") - F.col("q1")) * FENCE_WIDTHS
     # Once stored, the fences have a known size, so the payments are not shuffled to meet them.
     fences = materialize(
@@ -151,37 +141,32 @@ def value_outliers(payments: DataFrame) -> DataFrame:
     return lookup(valued, fences, "type_key", "inner").where(~usual).drop("type_key")
 
 
-def _mark_overtaken(updates: DataFrame, scan: Scan) -> DataFrame:
+def _lags(updates: DataFrame, scan: Scan) -> DataFrame:
     # Updates of the same moment precede this one only if they arrived later, so they never count.
     newest_first = [F.desc("updated_at"), F.desc("received_at")]
     scanned = scan(updates, ["order_id"], newest_first, {"first": Preceding.min("received_at")})
-    overtaken = F.coalesce(F.col("first") < F.col("received_at"), F.lit(False))
-    return scanned.select("updated_at", "received_at", overtaken.alias("overtaken"))
+    return scanned.select(
+        day_of("received_at").alias("received_date"),
+        F.floor(seconds_between("updated_at", "received_at")).cast("bigint").alias("lag"),
+        (F.col("first") < F.col("received_at")).alias("overtaken"),
+    )
 
 
 def lateness_by_day(updates: DataFrame) -> DataFrame:
     """Per day of arrival: how late the updates were, and how many a newer one had overtaken."""
     timed = updates.select("update_id", "order_id", "updated_at", "received_at")
-    counts = histogram(
-        per_key(timed.distinct(), "order_id", _mark_overtaken, measured_on=timed),
-        day_of("received_at").alias("received_date"),
-        F.floor(seconds_between("updated_at", "received_at")).cast("bigint").alias("lag"),
-        "overtaken",
-    )
-    day, count = ["received_date"], F.col(FREQUENCY)
-    totals = counts.groupBy(day).agg(
-        F.sum(count).alias("update_count"),
-        sum_or_zero(F.when(F.col("lag") > LATE_AFTER_SECONDS, count)).alias("late_updates"),
-        F.max("lag").alias("max_lag_seconds"),
-        sum_or_zero(F.when(F.col("overtaken"), count)).alias("overtaken_updates"),
-    )
-    medians = percentiles(counts, day, "lag", {"median_lag_seconds": 50}, block_width=1000)
-    return join_groups(totals, medians, day).select(
+    lags = materialize(per_key(timed.distinct(), "order_id", _lags, measured_on=timed))
+    totals = {
+        "late_updates": F.count_if(F.col("lag") > LATE_AFTER_SECONDS),
+        "overtaken_updates": F.count_if("overtaken"),
+    }
+    percents = {"median": 50, "greatest": 100}
+    return percentiles(lags, ["received_date"], "lag", percents, LAG_BLOCK_SECONDS, totals).select(
         "received_date",
-        "update_count",
+        F.col("value_count").alias("update_count"),
         "late_updates",
-        "median_lag_seconds",
-        "max_lag_seconds",
+        F.col("median").alias("median_lag_seconds"),
+        F.col("greatest").cast("bigint").alias("max_lag_seconds"),
         "overtaken_updates",
     )
 

@@ -18,18 +18,9 @@ from pyspark.sql.types import (
 )
 
 from weirhouse.functions.columns import quoted, sum_or_zero
-from weirhouse.operators.candidate_keys import minimal_keys
 from weirhouse.operators.checks import DistinctInSet
 from weirhouse.operators.frames import inline_table, union_all, union_labelled
-from weirhouse.session import run_concurrently
-from weirhouse.shop import (
-    AUDITED_TABLES,
-    SCHEMAS,
-    VALID_PAYMENT_TYPE,
-    VALID_STATUS,
-    Shop,
-    full_name,
-)
+from weirhouse.shop import SCHEMAS, VALID_PAYMENT_TYPE, VALID_STATUS, Shop, full_name
 
 # The columns that are meant to identify a row of each audited table.
 INTENDED_KEYS = {
@@ -144,16 +135,3 @@ def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     checks = {"orders": VALID_STATUS, "payments": VALID_PAYMENT_TYPE}
     return union_all(unexpected_values(shop[name], check) for name, check in checks.items())
-
-
-def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest sets of columns that identify a distinct row of each audited table."""
-    shop = Shop(spark, data_dir)
-    found = run_concurrently(spark, lambda name: minimal_keys(shop[name]), AUDITED_TABLES)
-    report = [
-        (full_name(name), ",".join(key), len(key), discovery.distinct_rows)
-        for name, discovery in zip(AUDITED_TABLES, found)
-        for key in discovery.keys
-    ]
-    schema = "table_name string, key_columns string, column_count int, distinct_rows bigint"
-    return inline_table(spark, report, schema)

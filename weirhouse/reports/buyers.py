@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.calendar import day_of, month_label, month_number
 from weirhouse.functions.money import cents
 from weirhouse.functions.sketches import distinct_sketch
-from weirhouse.operators.quantiles import histogram, nearest_rank, values_at_ranks
+from weirhouse.operators.quantiles import nearest_rank, values_at_ranks
 from weirhouse.operators.sequences import Preceding, across_ranges
 from weirhouse.plans.mart import shop_mart
 from weirhouse.shop import BUYER, BY_PURCHASE_YEAR, PURCHASED_AT, Shop
@@ -131,8 +131,7 @@ def score_buyers(buyers: DataFrame) -> DataFrame:
     }
     stacked = buyers.withColumns(measures).unpivot([], list(measures), "score", "measure")
     ranks = {f"cut_{step}": nearest_rank(step, TOP_SCORE) for step in range(1, TOP_SCORE)}
-    counts = histogram(stacked, "score", "measure")
-    quintiles = values_at_ranks(counts, ["score"], "measure", ranks, block_width=1000)
+    quintiles = values_at_ranks(stacked, ["score"], "measure", ranks, block_width=1000)
     cuts = {row.score: [row[name] for name in ranks] for row in quintiles.collect()}
     return buyers.withColumns(
         {

@@ -12,9 +12,8 @@ from weirhouse.functions.calendar import (
     seconds_between,
     year_month,
 )
-from weirhouse.functions.columns import sum_or_zero
-from weirhouse.operators.frames import join_groups, least_per_key
-from weirhouse.operators.quantiles import FREQUENCY, histogram, percentiles
+from weirhouse.operators.frames import least_per_key
+from weirhouse.operators.quantiles import percentiles
 from weirhouse.operators.skew import lookup
 from weirhouse.operators.upsert import first_per_key
 from weirhouse.plans.dimensions import ZIP_PREFIX, prefix_locations
@@ -38,8 +37,9 @@ def _seconds_after_purchase(time: str) -> Column:
     return F.when(F.col(time) >= F.col(PURCHASED_AT), seconds).alias("seconds")
 
 
-def _median_seconds(counts: DataFrame, group: list[str]) -> DataFrame:
-    return percentiles(counts, group, "seconds", {"median": 50}, block_width=SECONDS_PER_HOUR)
+def _median_seconds(rows: DataFrame, group: list[str], totals: dict[str, Column]) -> DataFrame:
+    stored = materialize(rows)
+    return percentiles(stored, group, "seconds", {"median": 50}, SECONDS_PER_HOUR, totals)
 
 
 def delivery_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -52,26 +52,21 @@ def delivery_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ).select("order_id", *preference)
     kept = first_per_key(delivered, "order_id", [F.asc_nulls_last(name) for name in preference])
     states = least_per_key(customers, "customer_id", "customer_state")
-    counts = histogram(
-        lookup(kept, states, "customer_id", measured_on=delivered),
+    deliveries = lookup(kept, states, "customer_id", measured_on=delivered).select(
         year_month(PURCHASED_AT).alias("purchase_month"),
         "customer_state",
         _seconds_after_purchase(DELIVERED_AT),
         (days_late() > 0).alias("is_late"),
     )
-    group, count = ["purchase_month", "customer_state"], F.col(FREQUENCY)
-    totals = counts.groupBy(group).agg(
-        F.sum(count).alias("order_count"),
-        F.sum(F.col("seconds") * count).alias("seconds"),
-        sum_or_zero(F.when(F.col("is_late"), count)).alias("late_orders"),
-    )
-    return join_groups(totals, _median_seconds(counts, group), group).select(
+    group, count = ["purchase_month", "customer_state"], F.col("value_count")
+    totals = {"total_seconds": F.sum("seconds"), "late_orders": F.count_if("is_late")}
+    return _median_seconds(deliveries, group, totals).select(
         *group,
-        "order_count",
-        (F.col("seconds") / F.col("order_count") / SECONDS_PER_DAY).alias("mean_days"),
+        count.alias("order_count"),
+        (F.col("total_seconds") / count / SECONDS_PER_DAY).alias("mean_days"),
         (F.col("median") / SECONDS_PER_DAY).alias("median_days"),
         "late_orders",
-        (F.col("late_orders") / F.col("order_count")).alias("late_share"),
+        (F.col("late_orders") / count).alias("late_share"),
     )
 
 
@@ -95,13 +90,13 @@ def funnel(orders: DataFrame) -> DataFrame:
         .withColumn("purchase_month", year_month(PURCHASED_AT))
         .select("purchase_month", F.inline(F.array(*stages)))
     )
-    group, counts = ["purchase_month", "stage"], histogram(steps, *steps.columns)
-    reached = sum_or_zero(F.when(F.col("reached"), F.col(FREQUENCY)))
-    totals = counts.groupBy(group).agg(
-        reached.alias("reached_orders"), (reached / F.sum(FREQUENCY)).alias("reached_share")
-    )
-    return join_groups(totals, _median_seconds(counts, group), group, "left").select(
-        *totals.columns, (F.col("median") / SECONDS_PER_HOUR).alias("median_hours")
+    group = ["purchase_month", "stage"]
+    totals = {"orders": F.count("*"), "reached_orders": F.count_if("reached")}
+    return _median_seconds(steps, group, totals).select(
+        *group,
+        "reached_orders",
+        (F.col("reached_orders") / F.col("orders")).alias("reached_share"),
+        (F.col("median") / SECONDS_PER_HOUR).alias("median_hours"),
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.calendar import month_label, month_number
 from weirhouse.functions.money import cents, money_sum
-from weirhouse.operators.quantiles import histogram, percentiles
+from weirhouse.operators.quantiles import percentiles
 from weirhouse.plans.mart import shop_mart
 from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT, Shop
+from weirhouse.sources.workspace import materialize
 
 # The grains of a cube over month and state, in the order of their grouping ids.
 GRAINS = ("month_state", "month", "state", "total")
@@ -63,8 +64,8 @@ def value_distribution(mart: DataFrame) -> DataFrame:
     """Exact percentiles of the known order values per purchase year and state."""
     group = [BY_PURCHASE_YEAR.column, "customer_state"]
     valued = BY_PURCHASE_YEAR.label(mart.dropna(subset="total_order_value"))
-    counts = histogram(valued, *group, "total_order_value")
-    return percentiles(counts, group, "total_order_value", VALUE_PERCENTILES, block_width=10)
+    values = materialize(valued.select(*group, "total_order_value"))
+    return percentiles(values, group, "total_order_value", VALUE_PERCENTILES, block_width=10)
 
 
 def monthly_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

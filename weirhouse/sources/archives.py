@@ -1,7 +1,7 @@
 """Zip archives as a Spark source: one row per archive in, one row per member or record out.
 
 An archive is bad if it is `unreadable` (no zip, cut off, a wrong checksum) or `unsafe` (a member
-path is absolute or has a `..` segment). Bad archives are reported, and none of their content is used.
+path is absolute or has a `..` segment). Bad archives are reported, and nothing in them is used.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def read_zip_files(spark: SparkSession, path: str, export_date: date) -> DataFra
     """The zip files under a path or glob as the archives of one export; `sender` is their path."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     return files.select(
-        F.xxhash64("path").alias("archive_id"),
+        F.xxhash64("path", "content").alias("archive_id"),
         F.lit(export_date).alias("export_date"),
         F.col("path").alias("sender"),
         F.col("content").alias("zip_bytes"),
@@ -70,8 +70,8 @@ def _spread(archives: DataFrame) -> DataFrame:
 def extract_members(archives: DataFrame, destination: str) -> DataFrame:
     """Write every file member to destination/ARCHIVE_ID/PATH as the result is computed.
 
-    The result has a row per written file and one per bad archive. Computing it again rewrites the
-    same files. The destination must be shared by all executors.
+    The result has a row per written file and one per bad archive. Computing it again leaves the
+    same files, and other content is never overwritten. All executors must share the destination.
     """
     folder = StoragePath(archives.sparkSession, destination).absolute().uri
     write_members = unzip.write_members

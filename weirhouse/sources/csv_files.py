@@ -5,24 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.columns import quoted
 from weirhouse.sources.declared import as_declared, enforce
+from weirhouse.sources.exports import UnusableFiles
 from weirhouse.sources.inference import infer_types, with_types
 from weirhouse.sources.tables import Table, Tags
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read files that share one header as text columns. An empty field is the empty string.
+    """Read files with one header and line ending as text columns. An empty field is empty text.
 
     A record with too few or too many fields fails any job that reads all columns. Quoted line
     breaks keep Spark from splitting a file, so pass `multiline=False` for large files without any.
     """
-    text = spark.read.csv(
-        path, header=True, escape='"', multiLine=multiline, mode="FAILFAST", enforceSchema=False
-    )
-    return text.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in map(quoted, text.columns)))
+    # Left to detect CRLF itself, Spark would also rewrite it inside quoted text. It is told to end
+    # records at LF instead, and the CR before that is taken off the last column here.
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    text = reader.csv(path, multiLine=multiline, lineSep="\n")
+    if not text.columns:
+        raise UnusableFiles(f"{path} has no header")
+    *others, last = text.columns
+    ending_removed = F.regexp_replace(quoted(last), r"\r\z", "").alias(last.removesuffix("\r"))
+    return text.select(*map(quoted, others), ending_removed).fillna("")
 
 
 def read_csv(

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import quoted
-from weirhouse.operators.frames import union_all
 from weirhouse.sources.archives import is_header, is_record, is_well_formed, read_records
+from weirhouse.sources.tables import WRITE_COLUMN
 from weirhouse.sources.workspace import temporary_folder
 
 LEAST_RECORDS_PER_TASK = 50_000
@@ -44,14 +44,15 @@ class ExportedTable:
 
     @property
     def has_usable_header(self) -> bool:
-        """Whether Parquet can hold the columns: there are some, and no name is there twice."""
+        """Whether a table can hold the columns: there are some, and every name is free."""
         repeats = any(len(set(header)) < len(header) for header in self.headers.values())
-        return not repeats and 0 < len(self.columns) == len(set(map(str.lower, self.columns)))
+        names = {name.lower() for name in self.columns} - {WRITE_COLUMN}
+        return not repeats and 0 < len(self.columns) == len(names)
 
     @property
     def problem(self) -> str | None:
         if not self.has_usable_header:
-            return "the header is empty or repeats a name"
+            return "the header is empty, or has a repeated or reserved name"
         return f"{self.malformed_count} malformed records" if self.malformed_count else None
 
     def holds_row(self) -> Column:

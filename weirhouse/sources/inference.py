@@ -21,17 +21,18 @@ def _fitting_types_sql(text: str) -> str:
     value rarely meets more than one pattern.
     """
 
-    def fits(type_name: str) -> str:
-        return f"{parse_sql(text, type_name)} IS NOT NULL"
+    def fits(*type_names: str) -> str:
+        bits = sum(_TYPE_BITS[name] for name in type_names)
+        return f"{parse_sql(text, type_names[0])} IS NOT NULL THEN {bits}"
 
     return f"""CASE
         WHEN {missing_sql(text)} THEN NULL
         WHEN {text} IN ('true', 'false') THEN {_TYPE_BITS["boolean"]}
         WHEN {text} < '-' OR {text} >= ':' THEN 0
-        WHEN octet_length({text}) = 19 AND {fits("timestamp_ntz")} THEN {_TYPE_BITS["timestamp_ntz"]}
-        WHEN octet_length({text}) = 10 AND {fits("date")} THEN {_TYPE_BITS["date"]}
-        WHEN {fits("bigint")} THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
-        WHEN {fits("double")} THEN {_TYPE_BITS["double"]}
+        WHEN octet_length({text}) = 19 AND {fits("timestamp_ntz")}
+        WHEN octet_length({text}) = 10 AND {fits("date")}
+        WHEN {fits("bigint", "double")}
+        WHEN {fits("double")}
         ELSE 0 END"""
 
 

@@ -135,7 +135,7 @@ class Table:
         emptied = {NULL_PARTITION if value is None else str(value) for value in values}
         kept = [folder for folder in current.folders if partition_of(folder) not in emptied]
         number = current.number + 1
-        added = self._write(rows, current.partition_by, number, None)
+        added = self._write(rows, current.partition_by, number)
         all_tags = {**current.tags, **(tags or {})}
         self.publish(Version(number, schema, current.partition_by, kept + added, all_tags))
 
@@ -148,8 +148,8 @@ class Table:
     ) -> Version:
         """Write a replacement for the table that nobody sees until it is published.
 
-        Give every attempt at one run the same `run_id`. A restart then takes over the files of the
-        stopped attempt: it keeps them if they are complete and writes them again if not.
+        Give every attempt at one run the same `run_id`. A restart then takes over the files of a
+        stopped attempt that had finished writing, instead of computing them again.
         """
         current = self.version()
         number = current.number + 1 if current else 1
@@ -183,23 +183,23 @@ class Table:
         return [(self.path / name).uri for name in writes if name not in used]
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, number: int, run_id: str | None
+        self, rows: DataFrame, partition_by: str | None, number: int, run_id: str | None = None
     ) -> list[str]:
+        """Write rows to a folder of their own, and return the table folders that this makes."""
         if WRITE_COLUMN in map(str.lower, rows.columns):
             raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
         token = uuid5(NAMESPACE_OID, run_id) if run_id else uuid4()
         write = f"{WRITE_COLUMN}={number:06d}-{token.hex[:16]}"
         folder = self.path / write
-        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         if not folder.exists():
             self._own_writes.add(write)
             try:
-                writer.parquet(folder.uri)
+                rows.write.parquet(folder.uri, partitionBy=partition_by)
             except BaseException:
                 folder.remove()
                 raise
         elif not (folder / "_SUCCESS").exists():
-            writer.option("partitionOverwriteMode", "static").parquet(folder.uri, mode="overwrite")
+            return self._write(rows, partition_by, number)
         return [f"{write}/{name}" for name in folder.names()] if partition_by else [write]
 
     def _schema_after_adding(self, current: Version, added: StructType) -> StructType:

@@ -66,8 +66,8 @@ def update_alerts(batch: Batch, log: Table, alerts: KeyedTable) -> None:
     batch.once(log, lambda tags: log.append(order_steps(batch.rows), tags=tags))
 
     steps, allowed = log.read(), timedelta(hours=HOURS_TO_PROGRESS)
-    just_due = F.col("updated_at").between(wall_clock(before - allowed), wall_clock(clock - allowed))
-    fell_due = steps.where(F.col("is_creation") & just_due)
+    since, until = wall_clock(before - allowed), wall_clock(clock - allowed)
+    fell_due = steps.where(F.col("is_creation") & F.col("updated_at").between(since, until))
     affected = fell_due.select("order_id").union(batch.rows.select("order_id")).distinct()
     with materialized(affected) as orders:
         found = stalled_orders(lookup(steps, orders, "order_id", "left_semi"), clock, steps)
@@ -85,7 +85,8 @@ def alert_on_stalled_orders(
 
 def stream_stalled_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the alerts that stand at the end."""
-    alerts = KeyedTable(work_table(spark, "alerts"), "order_id")
+    updates = Shop(spark, data_dir).updates
+    alerts = KeyedTable(work_table(spark, "alerts"), "order_id", sized_for=updates)
     job = partial(alert_on_stalled_orders, log=work_table(spark, "order_steps"), alerts=alerts)
-    replay([Shop(spark, data_dir).updates], job)
+    replay([updates], job)
     return alerts.read()

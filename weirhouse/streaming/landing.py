@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import inline_table, union_all
+from weirhouse.operators.frames import inline_table
 from weirhouse.plans.landing import BAD_ARCHIVES_TABLE
 from weirhouse.session import run_concurrently
 from weirhouse.shop import SCHEMAS, Shop
 from weirhouse.sources.archives import bad_archives, csv_members, is_record
 from weirhouse.sources.exports import ExportedTable, Exports, unpacked
-from weirhouse.sources.tables import WRITE_COLUMN
 from weirhouse.sources.zones import Zone, work_zone
 from weirhouse.streaming.replay import replay
 from weirhouse.streaming.runner import Batch, run_stream
@@ -28,8 +27,7 @@ LEDGER_SCHEMA = (
 
 
 def _is_storable(table: ExportedTable) -> bool:
-    reserved = {"export_date", WRITE_COLUMN}
-    return table.has_usable_header and reserved.isdisjoint(map(str.lower, table.columns))
+    return table.has_usable_header and "export_date" not in map(str.lower, table.columns)
 
 
 def _raw_rows(exports: Exports, name: str) -> DataFrame:

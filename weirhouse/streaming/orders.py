@@ -112,8 +112,9 @@ def monitor_statuses(
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the current state of every order in them."""
-    current = KeyedTable(work_table(spark, "current_orders"), "order_id")
-    replay([Shop(spark, data_dir).updates], partial(maintain_current_orders, current=current))
+    updates = Shop(spark, data_dir).updates
+    current = KeyedTable(work_table(spark, "current_orders"), "order_id", sized_for=updates)
+    replay([updates], partial(maintain_current_orders, current=current))
     return current.read()
 
 

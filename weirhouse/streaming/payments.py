@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 from weirhouse.functions.money import money_sum
 from weirhouse.operators.frames import union_all
 from weirhouse.operators.upsert import KeyedTable, replace_keys
-from weirhouse.plans.mart import MART_SCHEMA, MART_TABLE, mart_from_totals, order_totals
+from weirhouse.plans.mart import (
+    MART_SCHEMA,
+    MART_TABLE,
+    in_mart_form,
+    order_totals,
+    orders_with_status,
+    with_customers,
+    with_totals,
+)
 from weirhouse.shop import BY_PURCHASE_YEAR, Shop
 from weirhouse.sources.tables import Table
-from weirhouse.sources.workspace import materialized
+from weirhouse.sources.workspace import materialize, materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
 from weirhouse.streaming.runner import Batch, run_stream
@@ -26,23 +34,29 @@ from weirhouse.streaming.runner import Batch, run_stream
 UNMATCHED_SCHEMA = "order_id string, problem string, row_count bigint, paid_value double"
 
 
+def payable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows that enter the mart as soon as a payment for their order arrives, stored."""
+    return materialize(with_customers(orders_with_status(orders), customers))
+
+
 def maintain_mart(
     payments: DataFrame,
     *,
     orders: DataFrame,
-    customers: DataFrame,
     mart: Table,
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Upsert the orders that a stream of payments changes into the year-partitioned mart."""
+    """Upsert the orders that a stream of payments changes into the year-partitioned mart.
+
+    `orders` is `payable_orders`, which is joined up front instead of in every batch.
+    """
     BY_PURCHASE_YEAR.create_if_missing(mart, MART_SCHEMA)
 
     def upsert(batch: Batch) -> None:
         with materialized(batch.rows) as totals:
-            changed = BY_PURCHASE_YEAR.label(mart_from_totals(orders, customers, totals))
-            with materialized(changed) as rows:
-                replace_keys(mart, BY_PURCHASE_YEAR.column, totals.select("order_id"), rows)
+            rows = BY_PURCHASE_YEAR.label(in_mart_form(with_totals(orders, totals)))
+            replace_keys(mart, BY_PURCHASE_YEAR.column, totals.select("order_id"), rows)
 
     run_stream(order_totals(payments), upsert, checkpoint, every)
 
@@ -86,13 +100,14 @@ def track_unmatched(
 def stream_order_value_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's payments into a new mart, and return it."""
     shop, mart = Shop(spark, data_dir), work_table(spark, MART_TABLE)
-    job = partial(maintain_mart, orders=shop["orders"], customers=shop["customers"], mart=mart)
-    replay([shop["payments"]], job)
+    orders = payable_orders(shop["orders"], shop["customers"])
+    replay([shop["payments"]], partial(maintain_mart, orders=orders, mart=mart))
     return mart.read().drop(BY_PURCHASE_YEAR.column)
 
 
 def stream_match_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's orders and payments, and return the ids that never matched."""
-    shop, unmatched = Shop(spark, data_dir), KeyedTable(work_table(spark, "unmatched"), "order_id")
+    shop = Shop(spark, data_dir)
+    unmatched = KeyedTable(work_table(spark, "unmatched"), "order_id", sized_for=shop["payments"])
     replay([shop["orders"], shop["payments"]], partial(track_unmatched, unmatched=unmatched))
     return unmatched.read()
