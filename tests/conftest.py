@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import AwkwardShop, write_tables
-from tests.support import settings
 from tests.zip_builder import awkward_archives
-from weirhouse.session import build_session
+from weirhouse.session import build_session, temporary_settings
 from weirhouse.sources.zones import Zone, work_namespace
 
 # The tests run thousands of tiny plans, which the JVM's optimizing compiler only slows down.
@@ -92,5 +91,5 @@ def at_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield

@@ -1,6 +1,5 @@
 """Helpers shared by the tests."""
 
-from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -13,18 +12,6 @@ from pyspark.sql import functions as F
 from weirhouse.operators.frames import inline_table
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def column(spark, values, type_name="string", name="value"):
     return inline_table(spark, [(value,) for value in values], f"{name} {type_name}")
 

@@ -3,18 +3,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import column, rows_of, settings
+from tests.support import column, rows_of
 from weirhouse.functions import calendar
 from weirhouse.functions.csv_values import parse_sql, unfit_sql
 from weirhouse.functions.money import cents, money_sum
 from weirhouse.functions.text import spelling_key, words
+from weirhouse.session import temporary_settings
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Pacific/Kiritimati"])
 @pytest.mark.parametrize("time", [datetime(2017, 10, 15, 0, 30), datetime(1994, 12, 31, 12, 0, 5)])
 def test_times_that_a_zone_skips_are_not_moved(spark, zone, time):
     day_before = time - timedelta(days=1)
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         found = column(spark, [time], "timestamp_ntz").select(
             calendar.year_month("value"),
             calendar.month_label(calendar.month_number("value")),
@@ -68,5 +69,5 @@ def test_spelling_key_ignores_form_but_not_letters(spark):
 
 
 def test_words_ignore_case_and_unicode_form(spark):
-    found = column(spark, ["Ótimo, fim!😀", "o\u0301TIMO\n\ufb01m 😀"]).select(words("value")).collect()
-    assert found == [(["o\u0301timo", "fim", "😀"],)] * 2
+    texts = column(spark, ["Ótimo, fim!😀", "o\u0301TIMO\n\ufb01m 😀"])
+    assert texts.select(words("value")).collect() == [(["o\u0301timo", "fim", "😀"],)] * 2

@@ -13,8 +13,8 @@ from weirhouse.jobs import all_jobs, equivalent_sql
 from weirhouse.operators.upsert import KeyedTable
 from weirhouse.shop import UPDATE_SCHEMA
 from weirhouse.sources.tables import Table
-from weirhouse.streaming import alerts, landing, orders, payments
-from weirhouse.streaming.runner import read_folder, run_stream
+from weirhouse.streaming.alerts import alert_on_stalled_orders
+from weirhouse.streaming.runner import Runner, read_folder
 
 STREAMING_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -25,7 +25,7 @@ def stops(monkeypatch):
 
     That table is then ahead of the checkpoint, and any other table of the job is not.
     """
-    stopped, publish = [], Table.publish
+    stopped, publish, run = [], Table.publish, Runner.run
 
     def stopping(apply):
         def apply_and_stop(batch):
@@ -46,15 +46,14 @@ def stops(monkeypatch):
 
         return apply_and_stop
 
-    def run_with_restart(stream, apply, checkpoint, every=None):
+    def run_with_restart(runner, stream, apply):
         try:
-            run_stream(stream, stopping(apply), checkpoint, every)
+            run(runner, stream, stopping(apply))
         except StreamingQueryException as error:
             assert "RuntimeError: stopped" in str(error)
-            run_stream(stream, apply, checkpoint, every)
+            run(runner, stream, apply)
 
-    for module in (alerts, landing, orders, payments):
-        monkeypatch.setattr(module, "run_stream", run_with_restart)
+    monkeypatch.setattr(Runner, "run", run_with_restart)
     return stopped
 
 
@@ -73,11 +72,11 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_update(spark, z
     def alerts_after(order_id, status, hour):
         update = next(ids), start + timedelta(hours=hour), start, order_id, "c", status
         shop_rows(spark, UPDATE_SCHEMA, [update]).write.parquet(inbox, mode="append")
-        alerts.alert_on_stalled_orders(
+        alert_on_stalled_orders(
             read_folder(spark, inbox, UPDATE_SCHEMA),
             log=zone.table("log"),
             alerts=standing,
-            checkpoint=str(tmp_path / "checkpoint"),
+            runner=Runner(str(tmp_path / "checkpoint")),
         )
         return rows_of(standing.read().select("order_id", "progressed_at"))
 

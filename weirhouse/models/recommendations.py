@@ -39,14 +39,12 @@ def purchase_histories(
         "order_id",
         measured_on=(items, orders),
     )
-    bought = balanced_join(
-        ordered.drop("order_id"),
-        customers.select("customer_id", BUYER).distinct(),
-        "customer_id",
-        measured_on=(orders, customers),
-    )
-    distinct = bought.select(BUYER, "product_id").distinct()
-    return lookup(distinct, product_categories(products), "product_id", "inner", measured_on=items)
+    # A very large order makes its account a hot key, which shows only after this first join.
+    by_account = materialize(ordered.select("customer_id", "product_id").distinct())
+    known = lookup(by_account, product_categories(products), "product_id", "inner")
+    holders = customers.select("customer_id", BUYER).distinct()
+    bought = balanced_join(known, holders, "customer_id", measured_on=(by_account, customers))
+    return bought.select(BUYER, "product_id", CATEGORY).distinct()
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:

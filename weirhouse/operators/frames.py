@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+LEAST_TASK_BYTES = 1 << 20
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -68,3 +70,8 @@ def task_count(spark: SparkSession) -> int:
     """The number of tasks that a wide stage is spread over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """`task_count`, or fewer if these rows would leave each task next to nothing to do."""
+    return min(task_count(rows.sparkSession), estimated_bytes(rows) // LEAST_TASK_BYTES + 1)

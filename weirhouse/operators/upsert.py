@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from weirhouse.operators.frames import as_schema, task_count
+from weirhouse.operators.frames import as_schema, task_count, tasks_for
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.tables import Table, Tags
 
-LEAST_BUCKET_BYTES = 1 << 20
-
 _BUCKET = "key_bucket"
 _BUCKET_COUNT_TAG = "bucket_count"
 
@@ -84,9 +82,7 @@ class KeyedTable:
     def __init__(self, table: Table, key: str, sized_for: DataFrame | None = None) -> None:
         self.table = table
         self.key = key
-        wanted = task_count(table.spark)
-        if sized_for is not None:
-            wanted = min(wanted, estimated_bytes(sized_for) // LEAST_BUCKET_BYTES + 1)
+        wanted = task_count(table.spark) if sized_for is None else tasks_for(sized_for)
         self.bucket_count = int(table.tags().get(_BUCKET_COUNT_TAG, wanted))
 
     def read(self) -> DataFrame:

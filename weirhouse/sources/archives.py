@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType
 
-from weirhouse.operators.frames import estimated_bytes
+from weirhouse.operators.frames import estimated_bytes, tasks_for
 from weirhouse.sources import unzip
 from weirhouse.sources.filesystem import StoragePath
 
@@ -37,7 +36,6 @@ MEMBER_SCHEMA = (
     "archive_id bigint, member_path string, outcome string, size_bytes bigint, sha256 string"
 )
 
-LEAST_TASK_BYTES = 1 << 20
 FULL_SPLIT_BYTES = 128 << 20
 
 
@@ -61,10 +59,9 @@ def _spread(archives: DataFrame) -> DataFrame:
     """Unzipping is slow, so use more cores than a scan would. Large inputs need no shuffle."""
     archives = archives.select(*ARCHIVE_SCHEMA.names)
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(archives)
-    if not LEAST_TASK_BYTES < size < cores * FULL_SPLIT_BYTES:
+    if estimated_bytes(archives) >= cores * FULL_SPLIT_BYTES:
         return archives
-    return archives.repartition(min(cores, ceil(size / LEAST_TASK_BYTES)), "archive_id")
+    return archives.repartition(min(cores, tasks_for(archives)), "archive_id")
 
 
 def extract_members(archives: DataFrame, destination: str) -> DataFrame:

@@ -21,7 +21,7 @@ from weirhouse.sources.tables import Table
 from weirhouse.sources.workspace import materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, run_stream
+from weirhouse.streaming.runner import Batch, Runner
 
 HOURS_TO_PROGRESS = 24
 STEP_SCHEMA = "order_id string, is_creation boolean, updated_at timestamp_ntz"
@@ -75,12 +75,12 @@ def update_alerts(batch: Batch, log: Table, alerts: KeyedTable) -> None:
 
 
 def alert_on_stalled_orders(
-    updates: DataFrame, *, log: Table, alerts: KeyedTable, checkpoint: str, every: str | None = None
+    updates: DataFrame, *, log: Table, alerts: KeyedTable, runner: Runner
 ) -> None:
     """Keep `alerts` equal to the stalled orders among all updates that have arrived."""
     log.create_if_missing(STEP_SCHEMA)
     alerts.create_if_missing(ALERT_SCHEMA)
-    run_stream(updates, partial(update_alerts, log=log, alerts=alerts), checkpoint, every)
+    runner.run(updates, partial(update_alerts, log=log, alerts=alerts))
 
 
 def stream_stalled_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from weirhouse.sources.archives import bad_archives, csv_members, is_record
 from weirhouse.sources.exports import ExportedTable, Exports, unpacked
 from weirhouse.sources.zones import Zone, work_zone
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, run_stream
+from weirhouse.streaming.runner import Batch, Runner
 
 MALFORMED_TABLE = "malformed_records"
 LEDGER_TABLE = "landing_ledger"
@@ -73,17 +73,12 @@ def land_batch(batch: Batch, raw: Zone, members: Mapping[str, str]) -> None:
 
 
 def land_continuously(
-    archives: DataFrame,
-    *,
-    raw: Zone,
-    checkpoint: str,
-    members: Mapping[str, str] | None = None,
-    every: str | None = None,
+    archives: DataFrame, *, raw: Zone, runner: Runner, members: Mapping[str, str] | None = None
 ) -> None:
-    """Land a stream of archives, each exactly once. See `run_stream` for `every`."""
+    """Land a stream of archives, each exactly once."""
     raw.table(LEDGER_TABLE).create_if_missing(LEDGER_SCHEMA)
     apply = partial(land_batch, raw=raw, members=members or csv_members(SCHEMAS))
-    run_stream(archives, apply, checkpoint, every)
+    runner.run(archives, apply)
 
 
 def landed_totals(raw: Zone) -> DataFrame:

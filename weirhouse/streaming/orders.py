@@ -25,18 +25,16 @@ from weirhouse.sources.time_partitions import TimePartitioning
 from weirhouse.sources.workspace import materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, run_stream
+from weirhouse.streaming.runner import Batch, Runner
 
 WINDOW_MEASURES = ("element_count", "missing_count", "unexpected_count", "success")
 BY_WINDOW_YEAR = TimePartitioning("window_start", "window_year", "year")
 
 
-def maintain_current_orders(
-    updates: DataFrame, *, current: KeyedTable, checkpoint: str, every: str | None = None
-) -> None:
+def maintain_current_orders(updates: DataFrame, *, current: KeyedTable, runner: Runner) -> None:
     """Keep one row per order: that of its latest update, whenever the update arrives."""
     current.create_if_missing(TRACKED_ORDER_SCHEMA)
-    run_stream(updates, lambda batch: merge_updates(current, batch.rows), checkpoint, every)
+    runner.run(updates, lambda batch: merge_updates(current, batch.rows))
 
 
 def route_batch(batch: Batch, customers: DataFrame, staged: Table, quarantine: Table) -> None:
@@ -65,30 +63,23 @@ def route_batch(batch: Batch, customers: DataFrame, staged: Table, quarantine: T
 
 
 def validate_and_route(
-    updates: DataFrame,
-    *,
-    customers: DataFrame,
-    staged: Table,
-    quarantine: Table,
-    checkpoint: str,
-    every: str | None = None,
+    updates: DataFrame, *, customers: DataFrame, staged: Table, quarantine: Table, runner: Runner
 ) -> None:
     """Store each update once: in `staged` if it is sound, else in `quarantine` with the reason."""
     with_reason = StructType(list(UPDATE_SCHEMA)).add("reason", TEXT)
     BY_ARRIVAL_MONTH.create_if_missing(staged, UPDATE_SCHEMA)
     BY_ARRIVAL_MONTH.create_if_missing(quarantine, with_reason)
     route = partial(route_batch, customers=customers, staged=staged, quarantine=quarantine)
-    run_stream(updates, route, checkpoint, every)
+    runner.run(updates, route)
 
 
 def monitor_statuses(
     updates: DataFrame,
     *,
     results: Table,
-    checkpoint: str,
+    runner: Runner,
     length: str = "24 hours",
     step: str = "6 hours",
-    every: str | None = None,
 ) -> None:
     """Keep the status check's result for sliding windows of `updated_at`, corrected by late rows.
 
@@ -107,7 +98,7 @@ def monitor_statuses(
         with materialized(BY_WINDOW_YEAR.label(batch.rows)) as changed:
             replace_keys(results, BY_WINDOW_YEAR.column, changed.select("window_start"), changed)
 
-    run_stream(windows, upsert, checkpoint, every)
+    runner.run(windows, upsert)
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from weirhouse.sources.tables import Table
 from weirhouse.sources.workspace import materialize, materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, run_stream
+from weirhouse.streaming.runner import Batch, Runner
 
 UNMATCHED_SCHEMA = "order_id string, problem string, row_count bigint, paid_value double"
 
@@ -39,14 +39,7 @@ def payable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(with_customers(orders_with_status(orders), customers))
 
 
-def maintain_mart(
-    payments: DataFrame,
-    *,
-    orders: DataFrame,
-    mart: Table,
-    checkpoint: str,
-    every: str | None = None,
-) -> None:
+def maintain_mart(payments: DataFrame, *, orders: DataFrame, mart: Table, runner: Runner) -> None:
     """Upsert the orders that a stream of payments changes into the year-partitioned mart.
 
     `orders` is `payable_orders`, which is joined up front instead of in every batch.
@@ -58,16 +51,11 @@ def maintain_mart(
             rows = BY_PURCHASE_YEAR.label(in_mart_form(with_totals(orders, totals)))
             replace_keys(mart, BY_PURCHASE_YEAR.column, totals.select("order_id"), rows)
 
-    run_stream(order_totals(payments), upsert, checkpoint, every)
+    runner.run(order_totals(payments), upsert)
 
 
 def track_unmatched(
-    orders: DataFrame,
-    payments: DataFrame,
-    *,
-    unmatched: KeyedTable,
-    checkpoint: str,
-    every: str | None = None,
+    orders: DataFrame, payments: DataFrame, *, unmatched: KeyedTable, runner: Runner
 ) -> None:
     """Keep a list of the order ids that only one of the two streams has brought so far.
 
@@ -94,7 +82,7 @@ def track_unmatched(
         with materialized(batch.rows) as changed:
             unmatched.replace_keys(changed, changed.dropna(subset="problem"))
 
-    run_stream(seen, update, checkpoint, every)
+    runner.run(seen, update)
 
 
 def stream_order_value_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.frames import tasks_for
 from weirhouse.sources.workspace import temporary_folder
-from weirhouse.streaming.runner import read_folder
+from weirhouse.streaming.runner import Runner, read_folder
 
 
 def replay(tables: Sequence[DataFrame], job: Callable[..., None], deliveries: int = 3) -> None:
     """Deliver all rows of the tables in several parts, and let the job catch up after each.
 
-    It is called as `job(*streams, checkpoint=...)`, so every delivery is also a restart from saved
+    It is called as `job(*streams, runner=...)`, so every delivery is also a restart from saved
     progress. Rows are dealt by a hash, which makes them arrive late and out of order.
     """
     spark = tables[0].sparkSession
@@ -26,8 +27,9 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., None], deliveries: in
             dealt.write.partitionBy("delivery").parquet(waiting.uri)
             inbox.make_folder()
             streams.append(read_folder(spark, inbox.uri, rows.schema))
+        runner = Runner((folder / "checkpoint").uri, state_partitions=max(map(tasks_for, tables)))
         for number in range(deliveries):
             for waiting, inbox in routes:
                 if (part := waiting / f"delivery={number}").exists():
                     part.move_to(inbox / f"delivery-{number}")
-            job(*streams, checkpoint=(folder / "checkpoint").uri)
+            job(*streams, runner=runner)

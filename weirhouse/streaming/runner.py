@@ -12,8 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weirhouse.session import temporary_settings
 from weirhouse.sources.tables import Table, Tags
 
+# State without a watermark outgrows any heap. These apply unless the session says otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,22 +52,34 @@ def read_folder(
     return reader.parquet(path)
 
 
-def run_stream(
-    stream: DataFrame, apply: Callable[[Batch], None], checkpoint: str, every: str | None = None
-) -> None:
-    """Apply all batches that `checkpoint` has not seen, and return when caught up.
+@dataclass(frozen=True)
+class Runner:
+    """How a streaming job is run.
 
-    With `every`, such as "1 minute", keep looking for new data at that interval instead.
+    It applies all batches that `checkpoint` has not seen, and returns when it has caught up. With
+    `every`, such as "1 minute", it keeps looking for new data at that interval instead. The first
+    start fixes `state_partitions`, which is the session's number of shuffle partitions by default.
     """
 
-    def apply_batch(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(rows, stream_id, number))
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    checkpoint: str
+    every: str | None = None
+    state_partitions: int | None = None
+
+    def run(self, stream: DataFrame, apply: Callable[[Batch], None]) -> None:
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply(Batch(rows, stream_id, number))
+
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        # A query copies the session's settings as it starts, so they can be restored right after.
+        with temporary_settings(spark, settings):
+            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
