@@ -1,15 +1,24 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_shop import AwkwardShop, write_tables
 from tests.zip_builder import awkward_archives
+from weirhouse.jobs import all_jobs
 from weirhouse.session import build_session, temporary_settings
 from weirhouse.sources.zones import Zone, work_namespace
 
-# The tests run thousands of tiny plans, which the JVM's optimizing compiler only slows down.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny jobs. The JVM's optimizing compiler, checksum files and large
+# memory pages only slow those down.
+FOR_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def pytest_addoption(parser):
@@ -22,9 +31,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **FOR_TINY_JOBS,
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -93,3 +102,31 @@ def at_scale(spark):
     }
     with temporary_settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def finished_jobs():
+    return {}
+
+
+@pytest.fixture
+def job_result(spark, request, job_name, any_shop, finished_jobs):
+    """A job's result on one shop, as an Arrow table.
+
+    On tiny tables a job mostly waits for planning, so the first test that asks about a shop runs
+    all selected jobs on it side by side. Each test still gets its own job's result or error.
+    """
+
+    def is_on_this_shop(test):
+        shop = request.node.callspec.params["any_shop"]
+        return "job_result" in test.fixturenames and test.callspec.params["any_shop"] == shop
+
+    def run(name):
+        return jobs[name](spark, any_shop).toArrow()
+
+    if any_shop not in finished_jobs:
+        jobs, tests = all_jobs(), filter(is_on_this_shop, request.session.items)
+        names = [test.callspec.params["job_name"] for test in tests]
+        with ThreadPoolExecutor(4) as pool:
+            finished_jobs[any_shop] = {name: pool.submit(run, name) for name in names}
+    return finished_jobs[any_shop][job_name].result()

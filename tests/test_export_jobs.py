@@ -240,10 +240,6 @@ class Expected:
                     yield days[1], key, change, *statuses
 
 
-JOB_NAMES = [name for name in all_jobs() if hasattr(Expected, name)]
-
-
-@pytest.mark.parametrize("name", JOB_NAMES)
-def test_job_matches_plain_python(spark, name, any_shop):
-    expected = list(getattr(Expected(any_shop), name)())
-    assert_same_rows(all_jobs()[name](spark, any_shop), expected)
+@pytest.mark.parametrize("job_name", [name for name in all_jobs() if hasattr(Expected, name)])
+def test_job_matches_plain_python(job_name, any_shop, job_result):
+    assert_same_rows(job_result, list(getattr(Expected(any_shop), job_name)()))

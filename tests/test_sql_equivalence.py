@@ -5,12 +5,12 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from weirhouse.jobs import all_jobs, equivalent_sql
 
-JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if equivalent_sql(job)]
+STATEMENTS = {name: sql for name, job in all_jobs().items() if (sql := equivalent_sql(job))}
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_sql(spark, job, any_shop):
-    actual, expected = job(spark, any_shop).toArrow(), run_sql(equivalent_sql(job), any_shop)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+@pytest.mark.parametrize("job_name", STATEMENTS)
+def test_job_matches_its_sql(job_name, any_shop, job_result):
+    expected = run_sql(STATEMENTS[job_name], any_shop)
+    assert job_result.schema.names == expected.schema.names
+    assert job_result.schema.types == expected.schema.types
+    assert_same_rows(job_result, expected)

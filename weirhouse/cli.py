@@ -20,7 +20,13 @@ from weirhouse.lake import Lake
 from weirhouse.operators.checks import RowCountBetween
 from weirhouse.operators.frames import inline_table
 from weirhouse.plans.audit import OUTCOME_SCHEMA, Gate, Outcome, shop_requirements
-from weirhouse.plans.landing import LANDING_SCHEMA, Landing, land_archives, land_csv_files
+from weirhouse.plans.landing import (
+    DECLARED_TEXT,
+    LANDING_SCHEMA,
+    Landing,
+    land_archives,
+    land_csv_files,
+)
 from weirhouse.plans.mart import consolidate
 from weirhouse.plans.refresh import refresh
 from weirhouse.quality.history import publish_report
@@ -28,11 +34,9 @@ from weirhouse.quality.suites import read_suite
 from weirhouse.session import build_session
 from weirhouse.shop import PRESET_ROW_COUNT, SCHEMAS
 from weirhouse.sources.archives import csv_members, read_zip_files
-from weirhouse.sources.declared import text_columns
 from weirhouse.sources.tables import MissingTable
 
 SHOWN_ROWS = 50
-DECLARED_TEXT = {name: text_columns(schema) for name, schema in SCHEMAS.items()}
 GOOD_OUTCOMES = {"landed", "promoted", "superseded"}
 
 

@@ -93,6 +93,10 @@ class Gate:
     staging: Zone
     quality: Zone
 
+    @property
+    def table_names(self) -> list[str]:
+        return [requirement.table_name for requirement in self.requirements]
+
     def audit(
         self,
         read: Callable[[str], DataFrame],
@@ -161,8 +165,7 @@ class Gate:
 
 def audit_exports(archives: DataFrame, gate: Gate) -> list[Outcome]:
     """Put one export after another through the gate, oldest first, straight from its CSV files."""
-    members = csv_members(requirement.table_name for requirement in gate.requirements)
-    with unpacked(archives, members) as exports:
+    with unpacked(archives, csv_members(gate.table_names)) as exports:
 
         def audit_export(export_date: date) -> list[Outcome]:
             return gate.audit(lambda name: exports.read(export_date, name), lambda _: export_date)

@@ -6,18 +6,19 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.operators.frames import inline_table
 from weirhouse.plans.audit import Gate, Outcome, shop_requirements
-from weirhouse.plans.landing import Landing, RawLander, held_export
+from weirhouse.plans.landing import DECLARED_TEXT, Landing, RawLander, held_export
 from weirhouse.plans.mart import MART_COLUMNS, MART_SCHEMA, MART_TABLE, consolidate
 from weirhouse.session import run_concurrently
 from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, SCHEMAS, Shop
 from weirhouse.sources.archives import csv_members
 from weirhouse.sources.declared import text_columns
-from weirhouse.sources.exports import UnusableFiles, unpacked
+from weirhouse.sources.exports import Exports, unpacked
 from weirhouse.sources.zones import Zone, work_namespace, work_zone
 
 log = logging.getLogger(__name__)
@@ -33,22 +34,19 @@ class RefreshReport:
     mart_rebuilt: bool
 
 
-def _audit_landed(
-    gate: Gate, raw: Zone, export_date: date, landings: list[Landing]
-) -> list[Outcome]:
-    """Audit what one export left in the raw zone. Earlier raw copies are not audited again."""
-    by_name = {landing.table_name: landing for landing in landings}
+def _land_and_audit(
+    exports: Exports, lander: RawLander, raw: Zone, gate: Gate, export_date: date
+) -> tuple[list[Landing], list[Outcome]]:
+    """Land one export's audited tables, and put them through the gate."""
+    audited = [table for table in exports.of_date(export_date) if table.name in gate.table_names]
+    landings = run_concurrently(raw.spark, lander.land, audited)
+    landed = {landing.table_name for landing in landings if landing.outcome == "landed"}
 
     def read(name: str) -> DataFrame:
-        landing = by_name.get(name)
-        if landing is None or landing.outcome == "failed":
-            raise UnusableFiles(landing.reason if landing else "there is no file")
-        return raw.read(name)
+        # Where the raw zone holds another export, this one's own files are what must be judged.
+        return raw.read(name) if name in landed else exports.read(export_date, name)
 
-    def export_of(name: str) -> date:
-        return max(export_date, held_export(raw.table(name)) or export_date)
-
-    return gate.audit(read, export_of)
+    return landings, gate.audit(read, lambda name: export_date)
 
 
 def refresh(
@@ -67,12 +65,22 @@ def refresh(
     landings, outcomes = [], []
     keep_as_text = {needs.table_name: text_columns(needs.schema) for needs in gate.requirements}
     with unpacked(archives, members or csv_members(SCHEMAS)) as exports:
-        lander = RawLander(exports, raw, keep_as_text)
-        lander.report_bad_archives()
-        for export_date in exports.dates:
-            landed = run_concurrently(raw.spark, lander.land, exports.of_date(export_date))
-            landings += landed
-            outcomes += _audit_landed(gate, raw, export_date, landed)
+        lander = RawLander(exports, raw, DECLARED_TEXT | keep_as_text)
+
+        def audit_in_turn() -> None:
+            for export_date in exports.dates:
+                landed, audited = _land_and_audit(exports, lander, raw, gate, export_date)
+                landings.extend(landed)
+                outcomes.extend(audited)
+
+        def land_newest(name: str) -> None:
+            # Nothing would read the older copies of such a table, so they are not even written.
+            landings.extend([lander.land(table) for table in reversed(exports.of_table(name))])
+
+        raw_only = (name for name in exports.table_names if name not in gate.table_names)
+        steps = [audit_in_turn, lander.report_bad_archives]
+        steps += [partial(land_newest, name) for name in raw_only]
+        run_concurrently(raw.spark, lambda step: step(), steps)
 
     tables = {name: gate.staging.table(name) for name in AUDITED_TABLES}
     staged_exports = {name: held_export(table) for name, table in tables.items()}
@@ -80,7 +88,7 @@ def refresh(
     complete = all(table.exists() for table in tables.values())
     if complete:
         consolidate(gate.staging, warehouse)
-    return RefreshReport(landings, outcomes, staged_exports, mart_rebuilt=complete)
+    return RefreshReport(sorted(landings), outcomes, staged_exports, mart_rebuilt=complete)
 
 
 def archives_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:

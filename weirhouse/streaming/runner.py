@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -77,7 +80,7 @@ class Runner:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
         # A query copies the session's settings as it starts, so they can be restored right after.
-        with temporary_settings(spark, settings):
+        with _starting, temporary_settings(spark, settings):
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
