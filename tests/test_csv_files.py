@@ -7,6 +7,7 @@ from weirhouse.plans.landing import land_csv_files
 from weirhouse.shop import SCHEMAS
 from weirhouse.sources.csv_files import read_csv
 from weirhouse.sources.declared import SchemaViolation
+from weirhouse.sources.exports import UnusableFiles
 
 MIXED = '''id,zip,ts,d,s,v,e,b
 a,01234,2018-01-02 03:04:05,2018-01-02,,1.5,,true
@@ -39,6 +40,15 @@ def test_crlf_ends_records_but_stays_inside_quotes(spark, tmp_path):
     assert rows.columns == ["a.b", "n"] and rows_of(rows) == [("", None), ("x\r\ny", 1)]
 
 
+def test_files_may_differ_in_form_but_not_in_header(spark, tmp_path):
+    csv_file(tmp_path, "id,n\r\na,1\r\n", name="1.csv")
+    csv_file(tmp_path, '"id","n"\nb,2', "utf-8-sig", name="2.csv")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("a", 1), ("b", 2)]
+    csv_file(tmp_path, "n,id\n3,c\n", name="3.csv")
+    with pytest.raises(UnusableFiles, match="different headers"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_one_late_value_changes_the_type(spark, tmp_path):
     path = csv_file(tmp_path, "a,b,id\n" + "1,1,007\n" * 5000 + "1.5,x,008\n")
     rows = read_csv(spark, path, multiline=False, keep_as_text=["id"])

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.jobs import all_jobs
@@ -31,7 +32,7 @@ from weirhouse.plans.mart import consolidate
 from weirhouse.plans.refresh import refresh
 from weirhouse.quality.history import publish_report
 from weirhouse.quality.suites import read_suite
-from weirhouse.session import build_session
+from weirhouse.session import build_session, describe_error
 from weirhouse.shop import PRESET_ROW_COUNT, SCHEMAS
 from weirhouse.sources.archives import csv_members, read_zip_files
 from weirhouse.sources.tables import MissingTable
@@ -173,5 +174,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return 0 if args.stage(Lake(spark, args.root, args.prefix), args) else 1
-    except MissingTable as error:
-        raise SystemExit(str(error)) from error
+    except (MissingTable, AnalysisException) as error:
+        raise SystemExit(describe_error(error)) from error

@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+LONGEST_DESCRIPTION = 2000
 
 # What a Spark job raises when it fails, as opposed to a fault in the calling code.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
@@ -73,5 +74,9 @@ def run_concurrently(
 
 def describe_error(error: Exception) -> str:
     """One line that says what went wrong, without Spark's plans and stack traces."""
-    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return cause.partition("\n")[0]
+    messages = [] if isinstance(error, Py4JJavaError) else [str(error)]
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        messages.append(cause.getMessage() or cause.toString())
+        cause = cause.getCause()
+    return " ".join(message.partition("\n")[0] for message in messages)[:LONGEST_DESCRIPTION]

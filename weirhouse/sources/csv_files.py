@@ -15,18 +15,28 @@ from weirhouse.sources.inference import infer_types, with_types
 from weirhouse.sources.tables import Table, Tags
 
 
+def _share_one_header(spark: SparkSession, path: str) -> bool:
+    """Whether all files start with the same line, apart from quotes, line ending and BOM."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    header = F.first(F.xxhash64(F.translate("value", '"\ufeff', ""))).alias("header")
+    headers = lines.groupBy("_metadata.file_path").agg(header)
+    return headers.select("header").distinct().count() == 1
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read files with one header and line ending as text columns. An empty field is empty text.
+    """Read files that share one header as text columns. An empty field is empty text.
 
     A record with too few or too many fields fails any job that reads all columns. Quoted line
     breaks keep Spark from splitting a file, so pass `multiline=False` for large files without any.
     """
     # Left to detect CRLF itself, Spark would also rewrite it inside quoted text. It is told to end
     # records at LF instead, and the CR before that is taken off the last column here.
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
     text = reader.csv(path, multiLine=multiline, lineSep="\n")
     if not text.columns:
         raise UnusableFiles(f"{path} has no header")
+    if len(text.inputFiles()) > 1 and not _share_one_header(spark, path):
+        raise UnusableFiles(f"the files of {path} have different headers")
     *others, last = text.columns
     ending_removed = F.regexp_replace(quoted(last), r"\r\z", "").alias(last.removesuffix("\r"))
     return text.select(*map(quoted, others), ending_removed).fillna("")
