@@ -147,9 +147,12 @@ def test_categories_of_unseen_products_are_mostly_right_in_any_number_of_passes(
 
 def test_suggestions_equal_scoring_the_whole_catalog(spark, any_shop):
     bought = """
-        SELECT customer_unique_id, product_id, min(product_category_name)
+        WITH accounts AS (SELECT order_id, min(customer_id) AS id FROM shop_orders GROUP BY ALL),
+        buyers (id, buyer) AS (
+            SELECT customer_id, min(customer_unique_id) FROM shop_customers GROUP BY ALL)
+        SELECT buyer, product_id, min(product_category_name)
         FROM shop_order_items JOIN shop_products USING (product_id)
-        JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+        JOIN accounts USING (order_id) JOIN buyers USING (id)
         GROUP BY ALL"""
     purchases, owned = rows_of(run_sql(bought, any_shop)), defaultdict(dict)
     for buyer, product, category in purchases:

@@ -17,6 +17,7 @@ from weirhouse.operators.quantiles import percentiles
 from weirhouse.operators.sequences import Preceding, across_ranges, in_window
 from weirhouse.operators.skew import HotKeys, balanced_join, lookup
 from weirhouse.operators.upsert import first_per_key
+from weirhouse.session import temporary_settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -52,6 +53,13 @@ def test_even_keys_get_an_ordinary_join(spark):
     assert "_salt" not in plan_of(lookup(rows, rows, "key"))
 
 
+def test_a_table_is_broadcast_only_if_its_size_allows(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        small, large = (spark.range(size).toDF("key") for size in (100, 100_000))
+        assert "Exchange hashpartitioning" not in plan_of(lookup(skewed(spark), small, "key"))
+        assert "_salt" in plan_of(lookup(skewed(spark), large, "key"))
+
+
 def test_both_sides_of_a_join_may_be_hot(spark):
     left, right = skewed(spark, 600), skewed(spark, 450).toDF("key", "other")
     assert rows_of(balanced_join(left, right, "key")) == rows_of(left.join(right, "key"))
@@ -68,10 +76,9 @@ def test_ranges_give_what_one_window_would(spark, group):
     rng, teams = random.Random(1), ["a", "a", "b", None]
     data = [(rng.choice(teams), n, rng.choice([None, -3, 8, n])) for n in range(900)]
     rows = inline_table(spark, data, "team string, n int, value long")
-    kinds = {"total": Preceding.sum, "low": Preceding.min, "high": Preceding.max}
-    arguments = rows, group, [F.desc("n")], {name: kind("value") for name, kind in kinds.items()}
-    ranged, plain = across_ranges(*arguments), in_window(*arguments)
-    assert rows_of(ranged.select(plain.columns)) == rows_of(plain)
+    measures = {kind.__name__: Preceding(kind, "value") for kind in (F.sum, F.min, F.max)}
+    arguments = rows, group, [F.desc("n")], measures
+    assert rows_of(across_ranges(*arguments)) == rows_of(in_window(*arguments))
 
 
 @pytest.mark.parametrize("block_width", [0.01, 7, 10**6])

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import union_all
+from weirhouse.operators.frames import least_per_key, union_all
 from weirhouse.operators.sequences import Preceding, across_ranges
-from weirhouse.operators.skew import balanced_join, lookup
+from weirhouse.operators.skew import lookup
 from weirhouse.plans.dimensions import product_categories
 from weirhouse.shop import BUYER, Shop
 from weirhouse.sources.workspace import materialize
@@ -32,19 +32,17 @@ FIRST_PAGE_SIZE = 12
 def purchase_histories(
     items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """The distinct catalog products, with their category, that each buyer has ever ordered."""
-    ordered = balanced_join(
-        items.select("order_id", "product_id"),
-        orders.select("order_id", "customer_id").distinct(),
-        "order_id",
-        measured_on=(items, orders),
-    )
-    # A very large order makes its account a hot key, which shows only after this first join.
-    by_account = materialize(ordered.select("customer_id", "product_id").distinct())
-    known = lookup(by_account, product_categories(products), "product_id", "inner")
-    holders = customers.select("customer_id", BUYER).distinct()
-    bought = balanced_join(known, holders, "customer_id", measured_on=(by_account, customers))
-    return bought.select(BUYER, "product_id", CATEGORY).distinct()
+    """The distinct catalog products, with their category, that each buyer has ever ordered.
+
+    Where rows disagree, an order belongs to its least account and an account to its least buyer.
+    """
+    buyers = least_per_key(customers, "customer_id", BUYER)
+    accounts = least_per_key(orders, "order_id", "customer_id")
+    placed_by = lookup(accounts, buyers, "customer_id", "inner", measured_on=orders)
+    units = items.select("order_id", "product_id")
+    bought = lookup(units, placed_by, "order_id", "inner").select(BUYER, "product_id")
+    known = lookup(bought, product_categories(products), "product_id", "inner", measured_on=units)
+    return known.distinct()
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def _page(place: Column) -> Column:
 def _stock_shelves(owned: DataFrame) -> DataFrame:
     """Every product that has buyers, with its `place` (from 0) and `page` on each shelf."""
     popularity = owned.groupBy("product_id", CATEGORY).agg(F.count("*").alias("buyers"))
-    order, ahead = [F.desc("buyers"), "product_id"], {"place": Preceding.sum(F.lit(1))}
+    order, ahead = [F.desc("buyers"), "product_id"], {"place": Preceding(F.sum, F.lit(1))}
     placed = across_ranges(_on_shelves(popularity), ["shelf"], order, ahead).fillna({"place": 0})
     return materialize(placed.withColumn("page", F.concat_ws(" ", _page(F.col("place")), "shelf")))
 

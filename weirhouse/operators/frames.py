@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 LEAST_TASK_BYTES = 1 << 20
+SHARDS_PER_PARTITION = 4
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -55,6 +56,16 @@ def least_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(*(F.min(name).alias(name) for name in columns))
 
 
+def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Bring each output partition's rows together, so that writing them makes few files.
+
+    A partition is gathered in a few shards, so that a large one never falls to a single task.
+    Adaptive execution then merges the shards that are small and splits those that are not.
+    """
+    sharded = rows.withColumn("_shard", F.spark_partition_id() % SHARDS_PER_PARTITION)
+    return sharded.hint("rebalance", partition_column, "_shard").drop("_shard")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate for a plan. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,55 +10,38 @@ a sum of ones, and the previous row is the maximum of a struct that starts with
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.columns import ColumnOrName
-from weirhouse.operators.frames import join_groups, task_count
+from weirhouse.functions.columns import ColumnOrName, as_column
+from weirhouse.operators.frames import task_count, union_all
 from weirhouse.operators.skew import HotKeys
 from weirhouse.sources.workspace import materialize
 
 _RANGE = "_range"
 
 
-@dataclass(frozen=True)
-class Preceding:
-    """An aggregate of `value` over the rows before the current one; null for the first row."""
+class Preceding(NamedTuple):
+    """`F.sum`, `F.min` or `F.max` of a value over the earlier rows; null for the first row."""
 
-    value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
-
-    @classmethod
-    def sum(cls, value: ColumnOrName) -> Preceding:
-        return cls(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
-
-    @classmethod
-    def min(cls, value: ColumnOrName) -> Preceding:
-        return cls(value, F.min, F.least)
-
-    @classmethod
-    def max(cls, value: ColumnOrName) -> Preceding:
-        return cls(value, F.max, F.greatest)
+    value: ColumnOrName
 
 
 Order = Sequence[ColumnOrName]
 Scan = Callable[[DataFrame, Sequence[str], Order, Mapping[str, Preceding]], DataFrame]
 
 
-def _rows_before(group: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def in_window(
     rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Preceding]
 ) -> DataFrame:
     """Add one column per measure with a plain window, for groups that fit a task."""
-    before = _rows_before(group, order)
-    columns = {name: m.aggregate(m.value).over(before) for name, m in measures.items()}
-    return rows.withColumns(columns)
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: aggregate(value).over(before) for name, (aggregate, value) in measures.items()}
+    )
 
 
 def across_ranges(
@@ -66,24 +49,23 @@ def across_ranges(
 ) -> DataFrame:
     """Add one column per measure, for groups of any size or, with no `group`, a whole table.
 
-    The sorted rows are cut into ranges of equal size. Each range runs its own window and adds what
-    the earlier ranges carry in; only one total per range and group meets in a single task. The
+    The sorted rows are cut into ranges of equal size. Each range runs its own window, led by one
+    extra row that stands for all earlier ranges; only those rows ever meet in a single task. The
     ranges are stored first, because Spark would draw other boundaries for each of the two reads.
     """
     sorted_rows = rows.repartitionByRange(*group, *order)
     ranged = materialize(sorted_rows.withColumn(_RANGE, F.spark_partition_id()))
+    valued = ranged.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
+    by_name = {name: Preceding(aggregate, name) for name, (aggregate, _) in measures.items()}
+
     cell = [*group, _RANGE]
-    totals = ranged.groupBy(*cell).agg(
-        *(m.aggregate(m.value).alias(name) for name, m in measures.items())
-    )
-    carried = {name: f"_carried_{name}" for name in measures}
-    of_totals = {carried[name]: replace(m, value=name) for name, m in measures.items()}
-    carry = in_window(totals, group, [_RANGE], of_totals).drop(*measures)
+    totals = valued.groupBy(*cell).agg(*(total(n).alias(n) for total, n in by_name.values()))
+    leaders = in_window(totals, group, [_RANGE], by_name)
+    both = union_all([leaders, valued.withColumn("_is_row", F.lit(True))])
     # Hashing would put several ranges into some tasks and none into others.
-    one_per_task = ranged.repartitionById(task_count(rows.sparkSession), _RANGE)
-    within = in_window(one_per_task, cell, order, measures)
-    combined = {name: m.combine(F.col(carried[name]), F.col(name)) for name, m in measures.items()}
-    return join_groups(within, carry, cell).withColumns(combined).drop(_RANGE, *carried.values())
+    one_per_task = both.repartitionById(task_count(rows.sparkSession), _RANGE)
+    scanned = in_window(one_per_task, cell, [F.asc_nulls_first("_is_row"), *order], by_name)
+    return scanned.where("_is_row").select(*rows.columns, *measures)
 
 
 def per_key(

@@ -94,9 +94,10 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a copied key")
-    source = rows if measured_on is None else measured_on
-    harmless = is_broadcast_sized(source) or is_broadcast_sized(table)
-    hot = None if harmless else HotKeys.measure(source, key)
+    if is_broadcast_sized(table):
+        # Without the hint, adaptive execution may go back to shuffling `rows`, hot keys and all.
+        return rows.join(F.broadcast(table), key, how)
+    hot = HotKeys.measure(rows if measured_on is None else measured_on, key)
     if hot is None:
         return rows.join(table, key, how)
     rows, table = hot.scatter(rows, "_salt"), hot.replicate(table, "_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from weirhouse.operators.frames import as_schema, task_count, tasks_for
+from weirhouse.operators.frames import as_schema, gathered_by, task_count, tasks_for
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.tables import Table, Tags
 
@@ -115,7 +115,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(self.key), F.lit(self.bucket_count)).cast("int")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        return gathered_by(rows.withColumn(_BUCKET, self._bucket()), _BUCKET)
 
     def _tags(self, tags: Tags | None) -> Tags:
         return {**(tags or {}), _BUCKET_COUNT_TAG: str(self.bucket_count)}

@@ -113,15 +113,15 @@ def restatements(
 
 def _versions(steps: DataFrame, scan: Scan) -> DataFrame:
     order, forwards = ["order_id"], list(VERSION_COLUMNS)
-    previous = Preceding.max(F.struct(*VERSION_COLUMNS, "order_status"))
+    previous = Preceding(F.max, F.struct(*VERSION_COLUMNS, "order_status"))
     changes = (
         scan(steps, order, forwards, {"previous": previous})
         .where(~F.col("order_status").eqNullSafe(F.col("previous.order_status")))
         .drop("previous")
     )
-    numbered = scan(changes, order, forwards, {"earlier": Preceding.sum(F.lit(1))})
+    numbered = scan(changes, order, forwards, {"earlier": Preceding(F.sum, F.lit(1))})
     backwards = [F.desc(name) for name in VERSION_COLUMNS]
-    return scan(numbered, order, backwards, {"valid_to": Preceding.min("updated_at")}).select(
+    return scan(numbered, order, backwards, {"valid_to": Preceding(F.min, "updated_at")}).select(
         "order_id",
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_number"),
         "order_status",

@@ -144,7 +144,7 @@ def value_outliers(payments: DataFrame) -> DataFrame:
 def _lags(updates: DataFrame, scan: Scan) -> DataFrame:
     # Updates of the same moment precede this one only if they arrived later, so they never count.
     newest_first = [F.desc("updated_at"), F.desc("received_at")]
-    scanned = scan(updates, ["order_id"], newest_first, {"first": Preceding.min("received_at")})
+    scanned = scan(updates, ["order_id"], newest_first, {"first": Preceding(F.min, "received_at")})
     return scanned.select(
         day_of("received_at").alias("received_date"),
         F.floor(seconds_between("updated_at", "received_at")).cast("bigint").alias("lag"),

@@ -162,7 +162,7 @@ def rank_by_spend(mart: DataFrame) -> DataFrame:
     """All paying buyers in order of spend, with cumulative revenue and a class of A, B or C."""
     spend = F.col("spend_cents")
     buyers = mart.groupBy(BUYER).agg(_spend_cents()).where(spend > 0)
-    above = {"buyers_above": Preceding.sum(F.lit(1)), "cents_above": Preceding.sum(spend)}
+    above = {"buyers_above": Preceding(F.sum, F.lit(1)), "cents_above": Preceding(F.sum, spend)}
     ranked = across_ranges(buyers, [], [spend.desc(), BUYER], above).fillna(0, list(above))
     total, cumulative = F.col("total"), F.col("cents_above") + spend
     exact = "decimal(30,0)"

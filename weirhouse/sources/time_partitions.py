@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.calendar import time_bucket, wall_clock
-from weirhouse.operators.frames import inline_table
+from weirhouse.operators.frames import gathered_by, inline_table
 from weirhouse.sources.tables import Table, Tags, Version
 
 
@@ -30,11 +30,10 @@ class TimePartitioning:
         """Label rows and lay them out for writing.
 
         There are few years, so each task writes its own share of each and nothing is shuffled.
-        Finer units would scatter into small files that way. They are rebalanced, which gathers
-        each partition's rows but still splits a partition that is too large for one task.
+        Finer units would scatter into small files that way, and are gathered first.
         """
         labelled = self.label(rows)
-        return labelled if self.unit == "year" else labelled.hint("rebalance", self.column)
+        return labelled if self.unit == "year" else gathered_by(labelled, self.column)
 
     def create_if_missing(self, table: Table, schema: StructType) -> None:
         """Make an empty table for rows of this schema, unless it exists."""

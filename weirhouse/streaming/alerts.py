@@ -85,7 +85,7 @@ def alert_on_stalled_orders(
 
 def stream_stalled_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the alerts that stand at the end."""
-    updates = Shop(spark, data_dir).updates
+    updates = Shop(spark, data_dir).updates.select("order_id", "order_status", "updated_at")
     alerts = KeyedTable(work_table(spark, "alerts"), "order_id", sized_for=updates)
     job = partial(alert_on_stalled_orders, log=work_table(spark, "order_steps"), alerts=alerts)
     replay([updates], job)

@@ -123,6 +123,7 @@ def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the status check for every window of a day."""
+    updates = Shop(spark, data_dir).updates.select("order_status", "updated_at")
     results = work_table(spark, "quality_windows")
-    replay([Shop(spark, data_dir).updates], partial(monitor_statuses, results=results))
+    replay([updates], partial(monitor_statuses, results=results))
     return results.read().drop(BY_WINDOW_YEAR.column)

@@ -96,6 +96,8 @@ def stream_order_value_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's orders and payments, and return the ids that never matched."""
     shop = Shop(spark, data_dir)
-    unmatched = KeyedTable(work_table(spark, "unmatched"), "order_id", sized_for=shop["payments"])
-    replay([shop["orders"], shop["payments"]], partial(track_unmatched, unmatched=unmatched))
+    orders = shop["orders"].select("order_id")
+    payments = shop["payments"].select("order_id", "payment_value")
+    unmatched = KeyedTable(work_table(spark, "unmatched"), "order_id", sized_for=payments)
+    replay([orders, payments], partial(track_unmatched, unmatched=unmatched))
     return unmatched.read()

@@ -16,14 +16,14 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., None], deliveries: in
     """Deliver all rows of the tables in several parts, and let the job catch up after each.
 
     It is called as `job(*streams, runner=...)`, so every delivery is also a restart from saved
-    progress. Rows are dealt by a hash, which makes them arrive late and out of order.
+    progress. Rows are dealt in turn, so they arrive out of order and copies arrive apart.
     """
     spark = tables[0].sparkSession
     with temporary_folder(spark, "replay") as folder:
         routes = [(folder / f"waiting-{i}", folder / f"inbox-{i}") for i in range(len(tables))]
         streams = []
         for rows, (waiting, inbox) in zip(tables, routes):
-            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
+            dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
             dealt.write.partitionBy("delivery").parquet(waiting.uri)
             inbox.make_folder()
             streams.append(read_folder(spark, inbox.uri, rows.schema))
