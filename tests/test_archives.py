@@ -1,16 +1,19 @@
 import csv
 import io
+import random
 from datetime import date
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.zip_builder import archive_table, with_wrong_checksum, zipped
 from weirhouse.plans.landing import BAD_ARCHIVES_TABLE, land_archives
 from weirhouse.sources.archives import extract_members, is_record, read_records, read_zip_files
+from weirhouse.sources.workspace import materialize
 
 JANUARY, FEBRUARY = date(2018, 1, 1), date(2018, 2, 1)
 
@@ -77,6 +80,19 @@ def test_large_members_and_values_are_read_whole(spark):
     assert records[-1].fields == ["25000", long_text]
 
 
+def test_a_large_archive_is_shared_between_tasks_without_doubling_anything(spark, tmp_path):
+    noise = random.Random(0).randbytes
+    members = [(f"{n}/t.csv", f"text\n{noise(1_000_000).hex()}") for n in range(3)]
+    archives = materialize(
+        archive_table(spark, (JANUARY, zipped(*members)), (JANUARY, with_wrong_checksum(*members)))
+    )
+    records = read_records(archives, {"t.csv": "t"})
+    assert len(set(records.where(is_record()).select(F.spark_partition_id()).collect())) == 3
+    assert rows_of(records.groupBy("table_name").count()) == [("t", 6), (None, 2)]
+    outcomes = extract_members(archives, str(tmp_path)).groupBy("outcome").count()
+    assert rows_of(outcomes) == [("extracted", 3), ("unreadable", 1)]
+
+
 def test_files_of_one_table_are_matched_by_column_name(spark, zone):
     parts = [("a/orders.csv", "id,n\nx,1\n"), ("b/orders.csv", "n,extra,id\n2,true,y\n")]
     land_archives(archive_table(spark, (JANUARY, zipped(*parts, ("orders.csv", "")))), zone)

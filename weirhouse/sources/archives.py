@@ -37,6 +37,7 @@ MEMBER_SCHEMA = (
 )
 
 FULL_SPLIT_BYTES = 128 << 20
+MAX_PARTS = 8
 
 
 def read_zip_files(spark: SparkSession, path: str, export_date: date) -> DataFrame:
@@ -56,12 +57,25 @@ def csv_members(tables: Iterable[str]) -> dict[str, str]:
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    """Unzipping is slow, so use more cores than a scan would. Large inputs need no shuffle."""
+    """Unzipping is slow, so use more cores than a scan would. Large inputs need no shuffle.
+
+    An archive that exceeds one task's share goes to several, which each take a `part` of its
+    members.
+    """
     archives = archives.select(*ARCHIVE_SCHEMA.names)
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(archives) >= cores * FULL_SPLIT_BYTES:
-        return archives
-    return archives.repartition(min(cores, tasks_for(archives)), "archive_id")
+    size = estimated_bytes(archives)
+    if size >= cores * FULL_SPLIT_BYTES:
+        return archives.withColumns({"parts": F.lit(1), "part": F.lit(0)})
+    tasks = min(cores, tasks_for(archives))
+    shares = F.floor(F.length("zip_bytes") / max(size / tasks, 1))
+    parts = F.least(shares + 1, F.lit(min(tasks, MAX_PARTS)))
+    task = F.pmod(F.hash("archive_id") + F.col("part"), tasks).cast("int")
+    return (
+        archives.withColumn("parts", parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .repartitionById(tasks, task)
+    )
 
 
 def extract_members(archives: DataFrame, destination: str) -> DataFrame:
