@@ -47,6 +47,12 @@ def test_lookup_spreads_copies_and_nulls_over_tasks(spark):
     assert largest_task_share(lookup(rows, table, "key")) < 1 / 4
 
 
+def test_a_retried_task_deals_its_rows_as_before_in_whatever_order_they_come(spark):
+    rows = skewed(spark, 3000)
+    hot, reordered = HotKeys.measure(rows, "key"), rows.sortWithinPartitions(F.desc("number"))
+    assert rows_of(hot.scatter(rows, "salt")) == rows_of(hot.scatter(reordered, "salt"))
+
+
 def test_even_keys_get_an_ordinary_join(spark):
     rows = spark.range(30_000).toDF("key")
     assert HotKeys.measure(rows, "key") is None

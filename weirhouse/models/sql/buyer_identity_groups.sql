@@ -7,7 +7,8 @@ links AS (
 reached (customer_unique_id, other) AS (
     SELECT one, other FROM links
     UNION
-    SELECT reached.customer_unique_id, links.other FROM reached JOIN links ON links.one = reached.other
+    SELECT reached.customer_unique_id, links.other
+    FROM reached JOIN links ON links.one = reached.other
 ),
 identities AS (SELECT customer_unique_id, min(other) AS identity_id FROM reached GROUP BY ALL),
 sizes AS (

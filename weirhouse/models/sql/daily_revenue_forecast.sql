@@ -14,7 +14,8 @@ mart AS (
     WHERE order_status = 'delivered'
 ),
 sales AS (
-    SELECT customer_state, order_purchase_timestamp::DATE - DATE '2016-01-01' AS t, sum(value) AS revenue
+    SELECT customer_state, order_purchase_timestamp::DATE - DATE '2016-01-01' AS t,
+           sum(value) AS revenue
     FROM mart
     WHERE customer_state IS NOT NULL AND year(order_purchase_timestamp) BETWEEN 2016 AND 2018
     GROUP BY ALL
@@ -26,7 +27,11 @@ history AS (
     LEFT JOIN sales USING (customer_state, t)
     WINDOW weekday AS (PARTITION BY customer_state, t % 7)
 ),
-slopes AS (SELECT customer_state, regr_slope(y - mean_y, t - mean_t) AS slope FROM history GROUP BY ALL)
+slopes AS (
+    SELECT customer_state, regr_slope(y - mean_y, t - mean_t) AS slope FROM history GROUP BY ALL
+)
 SELECT customer_state, DATE '2016-01-01' + ahead::INT AS forecast_date,
        mean_y + slope * (ahead - mean_t) AS forecast_revenue
-FROM history JOIN slopes USING (customer_state) JOIN range(1096, 1124) future (ahead) ON t = ahead % 7
+FROM history
+JOIN slopes USING (customer_state)
+JOIN range(1096, 1124) future (ahead) ON t = ahead % 7

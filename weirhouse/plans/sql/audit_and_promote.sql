@@ -5,7 +5,8 @@ WITH judged AS (
            (count(*) NOT BETWEEN 90000 AND 100000)::INT
            + (count(DISTINCT order_id) < count(order_id))::INT
            + (count(*) FILTER (WHERE order_status NOT IN
-               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved')
+               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled',
+                'created', 'approved')
              ) > 0)::INT AS failures
     FROM shop_orders
     UNION ALL
@@ -16,14 +17,16 @@ WITH judged AS (
     FROM shop_customers
     UNION ALL
     SELECT 'payments', count(*),
-           least(count(order_id), count(payment_sequential), count(payment_installments)) < count(*),
+           least(count(order_id), count(payment_sequential),
+               count(payment_installments)) < count(*),
            (min(payment_value) IS DISTINCT FROM 0)::INT
            + (count(*) FILTER (WHERE payment_type NOT IN
                ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')) > 0)::INT
     FROM shop_payments
 )
 SELECT table_name,
-       CASE WHEN refused THEN 'error' WHEN failures = 0 THEN 'promoted' ELSE 'rejected' END AS outcome,
+       CASE WHEN refused THEN 'error' WHEN failures = 0 THEN 'promoted' ELSE 'rejected' END
+           AS outcome,
        source_rows,
        CASE WHEN NOT refused THEN failures END AS failed_checks,
        CASE WHEN NOT refused AND failures = 0 THEN source_rows END AS staged_rows

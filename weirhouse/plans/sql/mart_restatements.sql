@@ -1,6 +1,7 @@
 -- The difference per month between the whole mart after and before the updates.
 WITH both_states AS (
-    SELECT -1 AS sign, order_id, customer_id, order_status, order_purchase_timestamp FROM shop_orders
+    SELECT -1 AS sign, order_id, customer_id, order_status, order_purchase_timestamp
+    FROM shop_orders
     UNION ALL
     SELECT 1, order_id, customer_id, order_status, order_purchase_timestamp
     FROM shop_orders ANTI JOIN order_updates USING (order_id)

@@ -5,9 +5,12 @@ WITH delivered AS (
     FROM shop_orders WHERE order_status = 'delivered' GROUP BY order_id
 ),
 customers AS (
-    SELECT customer_id, min(customer_state) AS customer_state FROM shop_customers GROUP BY customer_id
+    SELECT customer_id, min(customer_state) AS customer_state
+    FROM shop_customers GROUP BY customer_id
+),
+sellers AS (
+    SELECT seller_id, min(seller_state) AS seller_state FROM shop_sellers GROUP BY seller_id
 ),
-sellers AS (SELECT seller_id, min(seller_state) AS seller_state FROM shop_sellers GROUP BY seller_id),
 products AS (
     SELECT product_id, min(product_category_name) AS product_category_name
     FROM shop_products GROUP BY product_id

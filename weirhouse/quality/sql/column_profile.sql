@@ -24,7 +24,8 @@ WITH columns (table_name, column_name, column_type, row_count) AS (
     SELECT 'shop_geolocation', column_name, column_type, (SELECT count(*) FROM shop_geolocation)
     FROM (DESCRIBE shop_geolocation)
     UNION ALL
-    SELECT 'shop_category_names', column_name, column_type, (SELECT count(*) FROM shop_category_names)
+    SELECT 'shop_category_names', column_name, column_type,
+           (SELECT count(*) FROM shop_category_names)
     FROM (DESCRIBE shop_category_names)
 ),
 cells (table_name, column_name, value) AS (

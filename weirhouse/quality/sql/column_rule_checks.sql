@@ -2,7 +2,8 @@
 WITH rules (rule_id, checked_rows, unexpected_rows) AS (
     SELECT 1, count(*), count(*) - count(customer_id) FROM shop_orders
     UNION ALL
-    SELECT 2, count(order_id), count(*) FILTER (WHERE NOT regexp_full_match(order_id, '[0-9a-f]{32}'))
+    SELECT 2, count(order_id),
+           count(*) FILTER (WHERE NOT regexp_full_match(order_id, '[0-9a-f]{32}'))
     FROM shop_orders
     UNION ALL
     SELECT 3, count(customer_state),

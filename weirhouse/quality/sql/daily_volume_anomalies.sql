@@ -4,8 +4,9 @@ WITH daily AS (
     FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY purchase_date
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(purchase_date) - 28, max(purchase_date), INTERVAL 1 DAY))::DATE
-           AS purchase_date
+    SELECT unnest(
+        generate_series(min(purchase_date) - 28, max(purchase_date), INTERVAL 1 DAY)
+    )::DATE AS purchase_date
     FROM daily
 ),
 judged AS (

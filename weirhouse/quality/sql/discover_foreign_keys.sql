@@ -8,7 +8,8 @@ WITH columns (table_name, column_name, column_type) AS (
     UNION ALL SELECT 'shop_reviews', column_name, column_type FROM (DESCRIBE shop_reviews)
     UNION ALL SELECT 'shop_sellers', column_name, column_type FROM (DESCRIBE shop_sellers)
     UNION ALL SELECT 'shop_geolocation', column_name, column_type FROM (DESCRIBE shop_geolocation)
-    UNION ALL SELECT 'shop_category_names', column_name, column_type FROM (DESCRIBE shop_category_names)
+    UNION ALL SELECT 'shop_category_names', column_name, column_type
+    FROM (DESCRIBE shop_category_names)
 ),
 cells (table_name, column_name, value) AS (
     SELECT 'shop_orders', *

@@ -17,13 +17,15 @@ in_mart AS (SELECT order_id, count(*) AS copies, sum(cents) AS counted FROM mart
 delivered AS (SELECT * FROM shop_orders WHERE order_status = 'delivered')
 SELECT CASE WHEN order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'no_order'
             WHEN order_id NOT IN (SELECT order_id FROM delivered) THEN 'not_delivered'
-            WHEN order_id NOT IN (SELECT order_id FROM delivered JOIN shop_customers USING (customer_id))
+            WHEN order_id NOT IN
+                (SELECT order_id FROM delivered JOIN shop_customers USING (customer_id))
                 THEN 'no_customer'
             WHEN cents IS NULL THEN 'no_payment'
             WHEN copies > 1 THEN 'counted_repeatedly'
             ELSE 'counted_once' END AS reason,
        count(*) AS order_count, coalesce(sum(cents), 0)::BIGINT AS paid_cents,
-       coalesce(sum(copies), 0)::BIGINT AS mart_rows, coalesce(sum(counted), 0)::BIGINT AS mart_cents
+       coalesce(sum(copies), 0)::BIGINT AS mart_rows,
+       coalesce(sum(counted), 0)::BIGINT AS mart_cents
 FROM (SELECT order_id FROM shop_orders UNION SELECT order_id FROM shop_payments)
 LEFT JOIN totals USING (order_id)
 LEFT JOIN in_mart USING (order_id)

@@ -5,9 +5,11 @@ WITH sliced AS (
     FROM shop_orders
 ),
 slices AS (
-    SELECT purchase_month, count(*) AS source_rows, count(*) FILTER (WHERE copies > 1) AS duplicate_rows,
+    SELECT purchase_month, count(*) AS source_rows,
+           count(*) FILTER (WHERE copies > 1) AS duplicate_rows,
            count(*) FILTER (WHERE order_status NOT IN
-               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved')
+               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled',
+                'created', 'approved')
            ) AS invalid_status_rows
     FROM sliced
     GROUP BY purchase_month

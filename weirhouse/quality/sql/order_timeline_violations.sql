@@ -1,8 +1,10 @@
 -- Milestones that are too early or missing.
 WITH milestones (order_id, order_status, milestone, reached, latest_before) AS (
-    SELECT order_id, order_status, 'purchase', order_purchase_timestamp, NULL::TIMESTAMP FROM shop_orders
+    SELECT order_id, order_status, 'purchase', order_purchase_timestamp, NULL::TIMESTAMP
+    FROM shop_orders
     UNION ALL
-    SELECT order_id, order_status, 'approval', order_approved_at, order_purchase_timestamp FROM shop_orders
+    SELECT order_id, order_status, 'approval', order_approved_at, order_purchase_timestamp
+    FROM shop_orders
     UNION ALL
     SELECT order_id, order_status, 'handover', order_delivered_carrier_date,
            greatest(order_purchase_timestamp, order_approved_at)

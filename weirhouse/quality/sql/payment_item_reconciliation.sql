@@ -5,7 +5,8 @@ WITH paid AS (
 ),
 due AS (
     SELECT order_id,
-           sum(round(coalesce(price, 0) * 100) + round(coalesce(freight_value, 0) * 100))::BIGINT AS due_cents
+           sum(round(coalesce(price, 0) * 100) + round(coalesce(freight_value, 0) * 100))::BIGINT
+               AS due_cents
     FROM shop_order_items GROUP BY order_id
 )
 SELECT order_id, paid_cents, due_cents,

@@ -3,7 +3,10 @@ WITH purchases AS (
     SELECT order_id, strftime(min(order_purchase_timestamp), '%Y-%m') AS purchase_month
     FROM shop_orders GROUP BY order_id
 ),
-classes AS (SELECT unnest(['credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined', 'other']) AS class),
+classes AS (
+    SELECT unnest(['credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined', 'other'])
+               AS class
+),
 payments AS (
     SELECT purchase_month, coalesce(class, 'other') AS class
     FROM shop_payments JOIN purchases USING (order_id) LEFT JOIN classes ON payment_type = class
@@ -17,7 +20,8 @@ counts AS (
     FROM (SELECT DISTINCT purchase_month FROM payments WHERE purchase_month >= '2018') m, classes c
 ),
 shares AS (
-    SELECT purchase_month, seen, seen / sum(seen) OVER whole AS p, usual / sum(usual) OVER whole AS q
+    SELECT purchase_month, seen, seen / sum(seen) OVER whole AS p,
+           usual / sum(usual) OVER whole AS q
     FROM counts
     WINDOW whole AS (PARTITION BY purchase_month)
 )

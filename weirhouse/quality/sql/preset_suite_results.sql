@@ -1,6 +1,7 @@
 -- The six preset checks with their measurements.
 WITH observed (suite, check_id, check_type, column_name, success, observed_value) AS (
-    SELECT 'orders', 1, 'row_count_between', NULL, count(*) BETWEEN 90000 AND 100000, count(*)::DOUBLE
+    SELECT 'orders', 1, 'row_count_between', NULL, count(*) BETWEEN 90000 AND 100000,
+           count(*)::DOUBLE
     FROM shop_orders
     UNION ALL
     SELECT 'customers', 1, 'row_count_between', NULL, count(*) BETWEEN 90000 AND 100000, count(*)
@@ -10,14 +11,17 @@ WITH observed (suite, check_id, check_type, column_name, success, observed_value
            coalesce(min(payment_value) = 0, false), min(payment_value)
     FROM shop_payments
 ),
-counted (suite, check_id, check_type, column_name, element_count, value_count, unexpected_count) AS (
+counted (
+    suite, check_id, check_type, column_name, element_count, value_count, unexpected_count
+) AS (
     SELECT 'orders', 2, 'values_unique', 'order_id', count(*), count(order_id),
            count(order_id) FILTER (WHERE copies > 1)
     FROM (SELECT order_id, count(*) OVER (PARTITION BY order_id) AS copies FROM shop_orders)
     UNION ALL
     SELECT 'orders', 3, 'distinct_in_set', 'order_status', count(*), count(order_status),
            count(*) FILTER (WHERE order_status NOT IN
-               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved'))
+               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled',
+                'created', 'approved'))
     FROM shop_orders
     UNION ALL
     SELECT 'payments', 2, 'distinct_in_set', 'payment_type', count(*), count(payment_type),

@@ -3,7 +3,8 @@ WITH daily AS (
     SELECT received_at::DATE AS day, count(*) AS row_count,
            count(*) FILTER (WHERE copies > 1) AS repeated_update,
            count(*) FILTER (WHERE order_status NOT IN
-               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved')
+               ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled',
+                'created', 'approved')
            ) AS invalid_status
     FROM (SELECT *, count(*) OVER (PARTITION BY update_id) AS copies FROM order_updates)
     GROUP BY day
@@ -14,6 +15,7 @@ failures AS (
     WHERE unexpected > 0
 )
 SELECT check_name, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS day_count,
-       sum(unexpected)::BIGINT AS unexpected_rows, max(day) = (SELECT max(day) FROM daily) AS ongoing
+       sum(unexpected)::BIGINT AS unexpected_rows,
+       max(day) = (SELECT max(day) FROM daily) AS ongoing
 FROM failures
 GROUP BY check_name, run

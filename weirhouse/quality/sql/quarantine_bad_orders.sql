@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT *, concat_ws(',',
         CASE WHEN count(*) OVER (PARTITION BY order_id) > 1 THEN 'repeated_id' END,
         CASE WHEN order_status NOT IN
-            ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved')
+            ('delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created',
+             'approved')
             THEN 'invalid_status' END,
         CASE WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM shop_customers)
             THEN 'unknown_customer' END,

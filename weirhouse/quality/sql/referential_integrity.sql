@@ -33,7 +33,8 @@ WITH links (child_table, child_column, child_rows, null_rows, orphan_rows, orpha
     SELECT 'shop_products', 'product_category_name', count(*), count(*) - count(id),
            count(id) FILTER (WHERE known IS NULL), count(DISTINCT id) FILTER (WHERE known IS NULL)
     FROM (SELECT product_category_name AS id FROM shop_products)
-    LEFT JOIN (SELECT DISTINCT product_category_name AS known FROM shop_category_names) ON id = known
+    LEFT JOIN (SELECT DISTINCT product_category_name AS known FROM shop_category_names)
+        ON id = known
     UNION ALL
     SELECT 'shop_customers', 'customer_zip_code_prefix', count(*), count(*) - count(id),
            count(id) FILTER (WHERE known IS NULL), count(DISTINCT id) FILTER (WHERE known IS NULL)

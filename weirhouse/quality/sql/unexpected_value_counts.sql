@@ -1,7 +1,8 @@
 -- Statuses and payment types outside their allowed sets.
 WITH cells (column_name, value, allowed) AS (
     SELECT 'order_status', order_status,
-           ['delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created', 'approved']
+           ['delivered', 'invoiced', 'shipped', 'processing', 'unavailable', 'canceled', 'created',
+            'approved']
     FROM shop_orders
     UNION ALL
     SELECT 'payment_type', payment_type,
@@ -10,7 +11,8 @@ WITH cells (column_name, value, allowed) AS (
 ),
 counts AS (
     SELECT *, count(*) AS row_count,
-           translate(trim(value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tidied
+           translate(trim(value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS tidied
     FROM cells
     WHERE value IS NOT NULL
     GROUP BY ALL

@@ -24,6 +24,7 @@ sales AS (
     LEFT JOIN translations USING (product_category_name)
     GROUP BY ALL
 )
-SELECT *, revenue_cents / nullif(sum(revenue_cents) OVER (PARTITION BY purchase_year), 0) AS revenue_share,
+SELECT *, revenue_cents / nullif(sum(revenue_cents) OVER (PARTITION BY purchase_year), 0)
+           AS revenue_share,
        (rank() OVER (PARTITION BY purchase_year ORDER BY revenue_cents DESC))::INT AS revenue_rank
 FROM sales

@@ -14,12 +14,16 @@ mart AS (
     WHERE order_status = 'delivered'
 ),
 dated AS (
-    SELECT *, min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id) AS first_purchase,
+    SELECT *, min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id)
+               AS first_purchase,
            min(order_year_month) OVER (PARTITION BY customer_unique_id) AS cohort_month
     FROM mart WHERE order_purchase_timestamp IS NOT NULL
 ),
-sizes AS (SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM dated GROUP BY ALL)
-SELECT cohort_month, date_diff('month', first_purchase, order_purchase_timestamp)::INT AS months_since,
+sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_size FROM dated GROUP BY ALL
+)
+SELECT cohort_month,
+       date_diff('month', first_purchase, order_purchase_timestamp)::INT AS months_since,
        count(DISTINCT customer_unique_id) AS active_buyers, cohort_size,
        count(DISTINCT customer_unique_id) / cohort_size AS retention, sum(value) AS revenue
 FROM dated JOIN sizes USING (cohort_month)

@@ -10,7 +10,10 @@ centers AS (
     FROM points GROUP BY ALL
 ),
 accounts AS (SELECT order_id, min(customer_id) AS customer_id FROM shop_orders GROUP BY order_id),
-customers AS (SELECT customer_id, min(customer_zip_code_prefix) AS destination FROM shop_customers GROUP BY ALL),
+customers AS (
+    SELECT customer_id, min(customer_zip_code_prefix) AS destination
+    FROM shop_customers GROUP BY ALL
+),
 sellers AS (SELECT seller_id, min(seller_zip_code_prefix) AS origin FROM shop_sellers GROUP BY ALL),
 routes AS (
     SELECT freight_value,

@@ -11,7 +11,9 @@ plans AS (
     FROM shop_payments JOIN delivered USING (order_id)
     WHERE payment_value > 0
 )
-SELECT strftime(start, '%Y-%m') AS purchase_month, strftime(start + to_months(step::INT), '%Y-%m') AS due_month,
-       count(*) AS installment_count, sum(cents // n + if(step = 0, cents % n, 0))::BIGINT AS due_cents
+SELECT strftime(start, '%Y-%m') AS purchase_month,
+       strftime(start + to_months(step::INT), '%Y-%m') AS due_month,
+       count(*) AS installment_count,
+       sum(cents // n + if(step = 0, cents % n, 0))::BIGINT AS due_cents
 FROM (SELECT *, unnest(range(n)) AS step FROM plans)
 GROUP BY ALL

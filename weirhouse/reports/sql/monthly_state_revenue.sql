@@ -14,8 +14,10 @@ mart AS (
     WHERE order_status = 'delivered'
 )
 SELECT CASE grouping(order_year_month, customer_state)
-           WHEN 0 THEN 'month_state' WHEN 1 THEN 'month' WHEN 2 THEN 'state' ELSE 'total' END AS grain,
-       order_year_month, customer_state, count(*) AS mart_rows, count(DISTINCT order_id) AS order_count,
+           WHEN 0 THEN 'month_state' WHEN 1 THEN 'month' WHEN 2 THEN 'state' ELSE 'total' END
+               AS grain,
+       order_year_month, customer_state, count(*) AS mart_rows,
+       count(DISTINCT order_id) AS order_count,
        count(DISTINCT customer_unique_id) AS buyer_count,
        sum(total_order_value) AS revenue, avg(total_order_value) AS average_value
 FROM mart

@@ -1,9 +1,11 @@
 -- Orders opened, closed and still open per day.
 WITH spans AS (
-    SELECT min(order_purchase_timestamp)::DATE AS opened, min(order_delivered_customer_date)::DATE AS delivered
+    SELECT min(order_purchase_timestamp)::DATE AS opened,
+           min(order_delivered_customer_date)::DATE AS delivered
     FROM shop_orders
     GROUP BY order_id
-    HAVING opened IS NOT NULL AND count(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) = 0
+    HAVING opened IS NOT NULL
+        AND count(*) FILTER (WHERE order_status IN ('canceled', 'unavailable')) = 0
 ),
 moves (backlog_date, change) AS (
     SELECT opened, 1 FROM spans

@@ -13,7 +13,8 @@ mart AS (
     JOIN shop_customers USING (customer_id)
     WHERE order_status = 'delivered'
 )
-SELECT year(order_purchase_timestamp)::INT AS purchase_year, customer_state, count(*) AS value_count,
+SELECT year(order_purchase_timestamp)::INT AS purchase_year, customer_state,
+       count(*) AS value_count,
        quantile_cont(total_order_value, 0.25) AS p25, quantile_cont(total_order_value, 0.5) AS p50,
        quantile_cont(total_order_value, 0.9) AS p90, quantile_cont(total_order_value, 0.99) AS p99,
        max(total_order_value) AS max_value

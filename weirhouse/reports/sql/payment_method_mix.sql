@@ -4,7 +4,8 @@ WITH purchases AS (
     FROM shop_orders GROUP BY order_id
 ),
 mix AS (
-    SELECT purchase_month, payment_type, count(*) AS payment_count, count(DISTINCT order_id) AS order_count,
+    SELECT purchase_month, payment_type, count(*) AS payment_count,
+           count(DISTINCT order_id) AS order_count,
            sum(round(coalesce(payment_value, 0) * 100))::BIGINT AS paid_cents,
            avg(payment_installments) AS mean_installments
     FROM shop_payments LEFT JOIN purchases USING (order_id)

@@ -1,5 +1,7 @@
 -- Pairs of products that share at least two orders.
-WITH members AS (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL),
+WITH members AS (
+    SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL
+),
 counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM members)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
        a.baskets AS orders_a, b.baskets AS orders_b,

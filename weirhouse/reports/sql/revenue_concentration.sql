@@ -14,15 +14,18 @@ mart AS (
     WHERE order_status = 'delivered'
 ),
 buyers AS (
-    SELECT customer_unique_id, sum(cents)::BIGINT AS spend_cents FROM mart GROUP BY ALL HAVING sum(cents) > 0
+    SELECT customer_unique_id, sum(cents)::BIGINT AS spend_cents
+    FROM mart GROUP BY ALL HAVING sum(cents) > 0
 ),
 ranked AS (
     SELECT *, row_number() OVER by_spend AS buyer_rank,
-           (sum(spend_cents) OVER by_spend)::BIGINT AS cumulative_cents, sum(spend_cents) OVER () AS total
+           (sum(spend_cents) OVER by_spend)::BIGINT AS cumulative_cents,
+           sum(spend_cents) OVER () AS total
     FROM buyers
     WINDOW by_spend AS (ORDER BY spend_cents DESC, customer_unique_id)
 )
 SELECT * EXCLUDE (total), cumulative_cents / total AS cumulative_share,
        CASE WHEN (cumulative_cents - spend_cents) * 100 < total * 80 THEN 'A'
-            WHEN (cumulative_cents - spend_cents) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+            WHEN (cumulative_cents - spend_cents) * 100 < total * 95 THEN 'B' ELSE 'C' END
+                AS abc_class
 FROM ranked

@@ -14,7 +14,8 @@ mart AS (
     WHERE order_status = 'delivered'
 ),
 monthly AS (
-    SELECT customer_state, date_trunc('month', order_purchase_timestamp) AS start, sum(cents)::BIGINT AS cents
+    SELECT customer_state, date_trunc('month', order_purchase_timestamp) AS start,
+           sum(cents)::BIGINT AS cents
     FROM mart WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
 )
 SELECT m.customer_state, strftime(m.start, '%Y-%m') AS order_year_month, m.cents AS revenue_cents,
@@ -24,6 +25,8 @@ SELECT m.customer_state, strftime(m.start, '%Y-%m') AS order_year_month, m.cents
            AS year_to_date_cents
 FROM monthly m
 LEFT JOIN monthly p
-    ON p.customer_state IS NOT DISTINCT FROM m.customer_state AND p.start = m.start - INTERVAL 1 MONTH
+    ON p.customer_state IS NOT DISTINCT FROM m.customer_state
+    AND p.start = m.start - INTERVAL 1 MONTH
 LEFT JOIN monthly y
-    ON y.customer_state IS NOT DISTINCT FROM m.customer_state AND y.start = m.start - INTERVAL 1 YEAR
+    ON y.customer_state IS NOT DISTINCT FROM m.customer_state
+    AND y.start = m.start - INTERVAL 1 YEAR

@@ -8,11 +8,13 @@ WITH latest AS (
 ),
 delays AS (
     SELECT order_id,
-           min(order_delivered_customer_date)::DATE - min(order_estimated_delivery_date)::DATE AS delay
+           min(order_delivered_customer_date)::DATE - min(order_estimated_delivery_date)::DATE
+               AS delay
     FROM shop_orders GROUP BY order_id
 )
 SELECT CASE WHEN delay IS NULL THEN 'unknown' WHEN delay >= 8 THEN 'late_8_plus'
-            WHEN delay >= 4 THEN 'late_4_7' WHEN delay >= 1 THEN 'late_1_3' ELSE 'on_time' END AS delay_band,
+            WHEN delay >= 4 THEN 'late_4_7' WHEN delay >= 1 THEN 'late_1_3' ELSE 'on_time' END
+                AS delay_band,
        count(*) AS order_count, avg(review_score) AS mean_score,
        avg((review_score <= 2)::INT) AS low_score_share
 FROM latest JOIN delays USING (order_id)

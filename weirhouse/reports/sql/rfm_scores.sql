@@ -21,7 +21,9 @@ buyers AS (
     FROM mart WHERE order_purchase_timestamp IS NOT NULL GROUP BY customer_unique_id
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
-       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+           AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT
+           AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY spend_cents) - 1) // count(*) OVER ())::INT AS spend_score
 FROM buyers

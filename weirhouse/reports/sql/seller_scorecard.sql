@@ -10,10 +10,12 @@ outcomes AS (
     FROM shop_orders GROUP BY ALL
 ),
 scores AS (
-    SELECT order_id, avg(review_score) AS score FROM shop_reviews WHERE review_score BETWEEN 1 AND 5 GROUP BY ALL
+    SELECT order_id, avg(review_score) AS score
+    FROM shop_reviews WHERE review_score BETWEEN 1 AND 5 GROUP BY ALL
 )
 SELECT seller_id, sum(items)::BIGINT AS item_count, sum(sales) AS revenue, count(*) AS order_count,
        count(*) FILTER (WHERE canceled) AS canceled_orders,
-       count(*) FILTER (WHERE handover > deadline) AS late_handover_orders, avg(score) AS mean_review_score
+       count(*) FILTER (WHERE handover > deadline) AS late_handover_orders,
+       avg(score) AS mean_review_score
 FROM seller_orders LEFT JOIN outcomes USING (order_id) LEFT JOIN scores USING (order_id)
 GROUP BY seller_id

@@ -33,7 +33,9 @@ class TimePartitioning:
         Finer units would scatter into small files that way, and are gathered first.
         """
         labelled = self.label(rows)
-        return labelled if self.unit == "year" else gathered_by(labelled, self.column)
+        gathered = labelled if self.unit == "year" else gathered_by(labelled, self.column)
+        # The writer sorts by partition anyway. Adding the time lets range reads skip within files.
+        return gathered.sortWithinPartitions(self.column, self.time_column)
 
     def create_if_missing(self, table: Table, schema: StructType) -> None:
         """Make an empty table for rows of this schema, unless it exists."""

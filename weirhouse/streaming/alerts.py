@@ -21,7 +21,7 @@ from weirhouse.sources.tables import Table
 from weirhouse.sources.workspace import materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, Runner
+from weirhouse.streaming.runner import BATCHES_BEFORE_COMPACTION, Batch, Runner
 
 HOURS_TO_PROGRESS = 24
 STEP_SCHEMA = "order_id string, is_creation boolean, updated_at timestamp_ntz"
@@ -64,6 +64,7 @@ def update_alerts(batch: Batch, log: Table, alerts: KeyedTable) -> None:
     before = datetime.fromisoformat(alerts.table.tags().get(CLOCK_TAG, latest.isoformat()))
     clock = max(before, latest)
     batch.once(log, lambda tags: log.append(order_steps(batch.rows), tags=tags))
+    log.compact_after(BATCHES_BEFORE_COMPACTION)
 
     steps, allowed = log.read(), timedelta(hours=HOURS_TO_PROGRESS)
     since, until = wall_clock(before - allowed), wall_clock(clock - allowed)

@@ -16,7 +16,7 @@ from weirhouse.sources.archives import bad_archives, csv_members, is_record
 from weirhouse.sources.exports import ExportedTable, Exports, unpacked
 from weirhouse.sources.zones import Zone, work_zone
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import Batch, Runner
+from weirhouse.streaming.runner import BATCHES_BEFORE_COMPACTION, Batch, Runner
 
 MALFORMED_TABLE = "malformed_records"
 LEDGER_TABLE = "landing_ledger"
@@ -70,6 +70,7 @@ def land_batch(batch: Batch, raw: Zone, members: Mapping[str, str]) -> None:
             batch.once(raw.table(name), partial(raw.table(name).append, *additions[name]))
 
         run_concurrently(raw.spark, append, additions)
+    raw.table(LEDGER_TABLE).compact_after(BATCHES_BEFORE_COMPACTION)
 
 
 def land_continuously(

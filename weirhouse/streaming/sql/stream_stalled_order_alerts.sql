@@ -6,7 +6,8 @@ WITH created AS (
 followed AS (
     SELECT *, (
         SELECT min(updated_at) FROM order_updates u
-        WHERE u.order_id = created.order_id AND order_status <> 'created' AND updated_at >= created_at
+        WHERE u.order_id = created.order_id AND order_status <> 'created'
+            AND updated_at >= created_at
     ) AS progressed_at
     FROM created
 )
