@@ -7,7 +7,7 @@ from tests.support import failing, plan_of, rows_of, shop_rows, values_of
 from weirhouse.operators.upsert import KeyedTable
 from weirhouse.plans.changes import merge_updates, refresh_mart, tracked_orders
 from weirhouse.plans.mart import MART_COLUMNS, mart_rows, shop_mart
-from weirhouse.quality.partial_gates import SLICE_SUITE, promote_slices
+from weirhouse.quality.partial_gates import SLICE_SUITE, promote_slices, split_orders
 from weirhouse.session import JOB_ERRORS
 from weirhouse.shop import BY_PURCHASE_MONTH, BY_PURCHASE_YEAR, SCHEMAS, UPDATE_SCHEMA, Shop
 
@@ -111,6 +111,13 @@ def test_a_small_change_rewrites_one_bucket(spark, table):
     assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]
 
 
+def test_split_orders_are_stored_whole(spark, zone, tables):
+    split_orders(tables["orders"], tables["customers"], zone.table("sound"), zone.table("faulty"))
+    sound, faulty = zone.read("sound"), zone.read("faulty")
+    assert rows_of(sound.union(faulty.drop("reasons"))) == rows_of(tables["orders"])
+    assert values_of(faulty) == ["o5", "o6", "o7"]
+
+
 def test_a_rejected_month_keeps_its_staged_rows(spark, table):
     first = [("jan", "c", "shipped", NEW_YEAR), ("mar", "c", "shipped", SPRING), ("undated",)]
     second = [("jan 2", "c", "shipped", NEW_YEAR), ("mar 2", "c", "lost", SPRING)]

@@ -53,6 +53,12 @@ def test_a_retried_task_deals_its_rows_as_before_in_whatever_order_they_come(spa
     assert rows_of(hot.scatter(rows, "salt")) == rows_of(hot.scatter(reordered, "salt"))
 
 
+def test_hot_keys_are_found_even_if_the_size_estimate_is_far_too_high(spark):
+    joined = skewed(spark).join(spark.range(30_000).toDF("number"), "number")
+    _, hot_rows = HotKeys.measure(joined, "key").split(joined)
+    assert rows_of(hot_rows.select("key").distinct()) == [(0,), (None,)]
+
+
 def test_even_keys_get_an_ordinary_join(spark):
     rows = spark.range(30_000).toDF("key")
     assert HotKeys.measure(rows, "key") is None

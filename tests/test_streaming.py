@@ -1,8 +1,11 @@
 """Streaming jobs reach the same result when they are stopped at the worst moments."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from threading import Lock
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +14,13 @@ from tests.support import assert_same_rows, rows_of, run_sql, shop_rows
 from tests.test_export_jobs import Expected
 from weirhouse.jobs import all_jobs, equivalent_sql
 from weirhouse.operators.upsert import KeyedTable
-from weirhouse.shop import UPDATE_SCHEMA
+from weirhouse.plans.landing import BAD_ARCHIVES_TABLE
+from weirhouse.shop import UPDATE_SCHEMA, Shop
 from weirhouse.sources.tables import Table
 from weirhouse.streaming.alerts import alert_on_stalled_orders
+from weirhouse.streaming.landing import MALFORMED_TABLE, land_continuously
+from weirhouse.streaming.orders import maintain_current_orders
+from weirhouse.streaming.replay import replay
 from weirhouse.streaming.runner import Runner, read_folder
 
 STREAMING_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -65,6 +72,47 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, awkward_shop, st
     assert stops == [1]
 
 
+def test_landed_records_are_stored_once_under_their_column_names(spark, awkward_shop, stops, zone):
+    replay([Shop(spark, awkward_shop).archives], partial(land_continuously, raw=zone))
+    expected, stored = Expected(awkward_shop), zone.read("orders")
+    records = [
+        (*(row.get(name) for name in stored.columns[:-1]), day)
+        for day in expected.dates
+        for row in expected.text(day, "orders")
+    ]
+    assert_same_rows(stored, records)
+    malformed = sum(expected.malformed(*table) for table in expected.files)
+    assert zone.read(MALFORMED_TABLE).count() == malformed
+    assert zone.read(BAD_ARCHIVES_TABLE).count() == 10
+
+
+def test_a_running_job_keeps_a_named_table_current(spark, namespace, tmp_path):
+    inbox, time = tmp_path / "inbox", datetime(2019, 1, 1)
+    inbox.mkdir()
+    job = partial(
+        maintain_current_orders,
+        read_folder(spark, str(inbox), UPDATE_SCHEMA),
+        current=KeyedTable(namespace.table("orders"), "order_id"),
+        runner=Runner(str(tmp_path / "checkpoint"), every="100 milliseconds"),
+    )
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not (spark.streams.active or running.done()):
+            sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number, status in enumerate(["created", "shipped"]):
+                update = shop_rows(spark, UPDATE_SCHEMA, [(number, time, time, "o", "c", status)])
+                update.write.parquet(str(inbox), mode="append")
+                # The first wait may end with a look at the folder that began before the write.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert rows_of(namespace.read("orders").select("order_status")) == [(status,)]
+        finally:
+            query.stop()
+    running.result()
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_update(spark, zone, tmp_path):
     start, inbox, ids = datetime(2019, 1, 1), str(tmp_path / "inbox"), count()
     standing = KeyedTable(zone.table("alerts"), "order_id")

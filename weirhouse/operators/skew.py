@@ -8,24 +8,36 @@ slice. Without hot keys the plan is an ordinary join. The result is the same eit
 
 from __future__ import annotations
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from weirhouse.operators.frames import inline_table, is_broadcast_sized, task_count
+from weirhouse.operators.frames import estimated_bytes, inline_table, is_broadcast_sized, task_count
+from weirhouse.session import run_concurrently
 
 # A key is hot if it holds a quarter of one task's fair share of the rows. Its slices are much
 # smaller than that, because they are hashed to tasks and a few large ones would collide.
-SAMPLED_ROWS_PER_TASK = 400
 HOT_KEYS_PER_TASK = 4
 SLICES_PER_TASK = 32
+SAMPLED_ROWS_PER_TASK = 400
+# Guessing the number of rows from their size saves a scan. A generous width errs on the safe side.
+GUESSED_KEY_BYTES = 100
 
 _HOT_KEY = "_hot_key"
 _SLICES = "_slices"
 
 
+def _most_frequent(keys: DataFrame, fraction: float, limit: int) -> tuple[int, list[tuple]]:
+    """The size of a sample of keys, and its most frequent keys with their counts."""
+    groups = keys.sample(fraction, seed=0).rollup(_HOT_KEY)
+    counts = groups.agg(F.count("*").alias("rows"), F.grouping(_HOT_KEY).alias("is_total"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(limit + 1)
+    return (top[0].rows if top else 0), [(value, count) for value, count, _ in top[1:]]
+
+
 class HotKeys:
     """The values of one column that are too frequent for one task, and how to split each."""
 
@@ -37,24 +49,24 @@ class HotKeys:
     def measure(cls, rows: DataFrame, key: str) -> HotKeys | None:
         """Find the hot keys, of which null may be one; None if there are none.
 
-        Each holds a fixed share of the sample, so there are at most about `HOT_KEYS_PER_TASK` per
-        task however large the table is. That bounds what is collected and broadcast. The sample
-        only steers the partitioning; it never decides which rows are kept.
+        Each holds a fixed share of the sample, so there are fewer than `HOT_KEYS_PER_TASK` per task
+        however large the table is. That bounds what is collected and broadcast. The sample only
+        steers the partitioning; it never decides which rows are kept.
         """
         if is_broadcast_sized(rows):
             return None
         keys, tasks = rows.select(F.col(key).alias(_HOT_KEY)), task_count(rows.sparkSession)
-        total = max(keys.count(), 1)
-        sample_size = min(total, SAMPLED_ROWS_PER_TASK * tasks)
-        hot_size = max(sample_size / (HOT_KEYS_PER_TASK * tasks), 1)
-        slice_size = max(sample_size / (SLICES_PER_TASK * tasks), 1)
-        counts = keys.sample(sample_size / total, seed=0).groupBy(_HOT_KEY).count()
-        hot = counts.where(F.col("count") > hot_size).collect()
-        if not hot:
-            return None
-        slices = [(value, ceil(count / slice_size)) for value, count in hot]
+        most_keys, wanted = HOT_KEYS_PER_TASK * tasks, SAMPLED_ROWS_PER_TASK * tasks
+        guessed_rows = max(estimated_bytes(keys) // GUESSED_KEY_BYTES, wanted)
+        sampled, counts = _most_frequent(keys, wanted / guessed_rows, most_keys)
+        if sampled < wanted < guessed_rows:
+            sampled, counts = _most_frequent(keys, wanted / max(keys.count(), wanted), most_keys)
+
+        hot_size = max(sampled / most_keys, 1)
+        slice_size = max(sampled / (SLICES_PER_TASK * tasks), 1)
+        slices = [(value, ceil(count / slice_size)) for value, count in counts if count > hot_size]
         schema = keys.schema.toNullable().add(_SLICES, IntegerType())
-        return cls(key, inline_table(rows.sparkSession, slices, schema))
+        return cls(key, inline_table(rows.sparkSession, slices, schema)) if slices else None
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Deal the rows of each hot key into its slices, numbered in the new column `salt`.
@@ -112,7 +124,8 @@ def balanced_join(
     measured_on: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner join in which either side, or both, may have many rows for one key."""
-    left_hot, right_hot = (HotKeys.measure(side, key) for side in measured_on or (left, right))
+    measure = partial(HotKeys.measure, key=key)
+    left_hot, right_hot = run_concurrently(left.sparkSession, measure, measured_on or (left, right))
     salts = []
     if left_hot:
         salts.append("_left_salt")

@@ -132,7 +132,10 @@ def _versions(steps: DataFrame, scan: Scan) -> DataFrame:
 
 
 def status_versions(updates: DataFrame) -> DataFrame:
-    """One row per stretch of time in which an order kept one status, without gaps or overlaps."""
+    """One row per stretch of time in which an order kept one status, without gaps or overlaps.
+
+    A status that returns later starts a new version. Updates without a status are ignored.
+    """
     steps = updates.where(F.col("order_status").isNotNull()).select(
         "order_id", *VERSION_COLUMNS, "order_status"
     )

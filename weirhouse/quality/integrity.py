@@ -109,7 +109,10 @@ def value_bridge(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
 
 
 def unbalanced_orders(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders whose payments differ from their items' price and freight by more than rounding."""
+    """Orders whose payments differ from their items' price and freight by more than rounding.
+
+    An order that only one of the tables knows is always listed, with null for the other side.
+    """
     amounts = [
         payments.select("order_id", cents("payment_value").alias("paid")),
         items.select("order_id", (cents("price") + cents("freight_value")).alias("due")),
@@ -135,7 +138,10 @@ def unbalanced_orders(payments: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def broken_sequences(payments: DataFrame) -> DataFrame:
-    """Orders whose n payment rows are not numbered 1 to n, so that some are lost or repeated."""
+    """Orders whose n payment rows are not numbered 1 to n, so that some are lost or repeated.
+
+    Rows whose number is null or below 1 are `invalid_rows`, and the other measures ignore them.
+    """
     number, copies = F.col("payment_sequential"), F.col("count")
     is_valid = F.coalesce(number >= 1, F.lit(False))
     highest = F.coalesce(F.max(F.when(is_valid, number)), F.lit(0))
@@ -155,7 +161,11 @@ def broken_sequences(payments: DataFrame) -> DataFrame:
 
 
 def timeline_violations(orders: DataFrame) -> DataFrame:
-    """Milestones that come before an earlier one, or that a delivered order never reached."""
+    """Milestones that come before an earlier one, or that a delivered order never reached.
+
+    Each row is checked by itself, and an order reports the greatest gap among its rows. Equal times
+    are fine.
+    """
     findings, latest_so_far = [], F.lit(None).cast("timestamp_ntz")
     for milestone, column in MILESTONES.items():
         time = F.col(column)

@@ -31,7 +31,10 @@ LAG_BLOCK_SECONDS = 100
 
 
 def feed_incidents(updates: DataFrame) -> DataFrame:
-    """One row per unbroken run of days on which one of `INCIDENT_CHECKS` fails."""
+    """One row per unbroken run of days on which one of `INCIDENT_CHECKS` fails.
+
+    A day without rows ends an incident. It is `ongoing` if it reaches the feed's latest day.
+    """
     checks = dict(enumerate(INCIDENT_CHECKS.values()))
     daily = evaluate(updates.withColumn("day", day_of("received_at")), checks, by=["day"])
     per_check = Window.partitionBy("check_id")
@@ -89,7 +92,11 @@ def mix_drift(
 
 
 def volume_verdicts(orders: DataFrame) -> DataFrame:
-    """Judge each day's number of orders against the median of the four weeks before it."""
+    """Judge each day's number of orders against the median of the four weeks before it.
+
+    Days without orders count as 0, and are themselves judged, since a missing day is the worst
+    drop. After mostly empty weeks there is `no_baseline`.
+    """
     purchases = orders.dropna(subset=PURCHASED_AT).withColumn("day", day_of(PURCHASED_AT))
     daily = purchases.groupBy("day").agg(F.count_distinct("order_id").alias("orders"))
     ahead, count = F.col("ahead"), F.col("order_count")
@@ -153,7 +160,11 @@ def _lags(updates: DataFrame, scan: Scan) -> DataFrame:
 
 
 def lateness_by_day(updates: DataFrame) -> DataFrame:
-    """Per day of arrival: how late the updates were, and how many a newer one had overtaken."""
+    """Per day of arrival: how late the updates were, and how many a newer one had overtaken.
+
+    Each update counts once, however often it was delivered. It is overtaken if a later change to
+    the same order arrived before it.
+    """
     timed = updates.select("update_id", "order_id", "updated_at", "received_at")
     lags = materialize(per_key(timed.distinct(), "order_id", _lags, measured_on=timed))
     totals = {

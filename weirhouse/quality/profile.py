@@ -100,7 +100,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def unexpected_values(rows: DataFrame, check: DistinctInSet) -> DataFrame:
-    """The values that fail a set check, with the allowed value that each probably stands for."""
+    """The values that fail a set check, with the allowed value that each probably stands for.
+
+    A value has a `likely_value` if only its case or outer spaces are wrong.
+    """
     checked_rows = rows.agg(F.count(check.value)).scalar()
     tidied = F.translate(F.trim("unexpected_value"), ascii_uppercase, ascii_lowercase)
     return (

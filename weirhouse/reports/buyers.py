@@ -64,7 +64,11 @@ def retention_by_cohort(mart: DataFrame) -> DataFrame:
 
 
 def revenue_by_buyer_type(mart: DataFrame) -> DataFrame:
-    """Each month's buyers and revenue, split into new, retained and reactivated buyers."""
+    """Each month's buyers and revenue, split into new, retained and reactivated buyers.
+
+    A buyer is new in their first month, retained if they also bought in the month before, and
+    reactivated after any longer pause.
+    """
     pause = F.col("month") - F.lag("month").over(Window.partitionBy(BUYER).orderBy("month"))
     buyer_type = F.when(pause.isNull(), "new").when(pause == 1, "retained").otherwise("reactivated")
     return (
@@ -89,7 +93,11 @@ def _median_gap(days: Column) -> Column:
 
 
 def lifetime_records(mart: DataFrame) -> DataFrame:
-    """One record per buyer across all accounts: orders, spend, rhythm and latest state."""
+    """One record per buyer across all accounts: orders, spend, rhythm and latest state.
+
+    The rhythm is the median gap between their distinct purchase days. The state is that of their
+    latest purchase that has one; undated purchases count as the oldest.
+    """
     time, state = F.col(PURCHASED_AT), F.col("customer_state")
     age = F.lit("1970-01-01").cast("timestamp_ntz") - time
     latest_first = F.when(state.isNotNull(), F.struct(time.isNull(), age, state))

@@ -19,7 +19,11 @@ CATEGORY_SET_SCHEMA = "categories string, set_size int, order_count bigint, supp
 
 
 def rank_categories(items: DataFrame, orders: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each year's categories by delivered revenue. `categories` is `english_categories`."""
+    """Each year's categories by delivered revenue. `categories` is `english_categories`.
+
+    Revenue is the price without freight. Equal revenues share a rank, and items without a category
+    are kept as `unknown`, so that the shares of a year add up.
+    """
     year = BY_PURCHASE_YEAR.column
     delivered = BY_PURCHASE_YEAR.label(orders_with_status(orders).dropna(subset=PURCHASED_AT))
     units = items.select("order_id", "product_id", cents("price").alias("cents"))
@@ -40,7 +44,12 @@ def rank_categories(items: DataFrame, orders: DataFrame, categories: DataFrame)
 
 
 def rate_sellers(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each seller's sales, and how their orders went. An order counts for each of its sellers."""
+    """Each seller's sales, and how their orders went. An order counts for each of its sellers.
+
+    Sales include orders of any status. A handover is late if it came after the earliest shipping
+    limit of this seller's items. Each order weighs the same in the review score, however many items
+    or reviews it has.
+    """
     sold = items.dropna(subset="seller_id")
     seller_orders = sold.groupBy("seller_id", "order_id").agg(
         F.count("*").alias("items"),

@@ -43,7 +43,11 @@ def _median_seconds(rows: DataFrame, group: list[str], totals: dict[str, Column]
 
 
 def delivery_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean and median days to delivery, and the late share, by purchase month and state."""
+    """Mean and median days to delivery, and the late share, by purchase month and state.
+
+    A repeated order counts once, by its earliest delivery. Rows that lack a time, or were delivered
+    before they were bought, are left out. Lateness compares days, not times of day.
+    """
     preference = [DELIVERED_AT, PURCHASED_AT, PROMISED_FOR, "customer_id"]
     delivered = orders.where(
         (F.col("order_status") == DELIVERED)
@@ -101,7 +105,11 @@ def funnel(orders: DataFrame) -> DataFrame:
 
 
 def backlog_by_day(orders: DataFrame) -> DataFrame:
-    """For each day with movement: orders opened, orders closed, and orders then still open."""
+    """For each day with movement: orders opened, orders closed, and orders then still open.
+
+    An order opens with its earliest purchase and closes with its earliest delivery, but never
+    before it opens. Canceled and unavailable orders would stay open for ever, and are left out.
+    """
     opened, delivered = F.min(day_of(PURCHASED_AT)), F.min(day_of(DELIVERED_AT))
     spans = orders.groupBy("order_id").agg(
         opened.alias("opened"),
@@ -124,7 +132,10 @@ def backlog_by_day(orders: DataFrame) -> DataFrame:
 
 
 def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The mean of each order's latest review score, by how late the order was delivered."""
+    """The mean of each order's latest review score, by how late the order was delivered.
+
+    Only scores from 1 to 5 count; 1 and 2 are low. Of simultaneous reviews, the lowest is taken.
+    """
     score = F.col("review_score")
     latest = first_per_key(
         reviews.where(score.between(1, 5)),

@@ -35,7 +35,10 @@ def revenue_cube(mart: DataFrame) -> DataFrame:
 
 
 def growth_by_state(mart: DataFrame) -> DataFrame:
-    """Each state's monthly revenue against the month and year before, and for the year so far."""
+    """Each state's monthly revenue against the month and year before, and for the year so far.
+
+    A month without orders counts as 0, and the ratio to such a month is null.
+    """
     monthly = (
         mart.dropna(subset=PURCHASED_AT)
         .groupBy("customer_state", month_number(PURCHASED_AT).alias("month"))
