@@ -72,6 +72,11 @@ def test_any_text_comes_back_exactly(spark, records, ending):
     assert [row.fields for row in records_of(spark, content.getvalue())] == records
 
 
+def test_blank_lines_are_no_records_but_empty_fields_are(spark):
+    records = records_of(spark, 'a,b\r\n\r\n,\r\n""\r\n\r\n')
+    assert [(row.record_number, row.malformed) for row in records] == [(1, False), (2, True)]
+
+
 def test_large_members_and_values_are_read_whole(spark):
     long_text = "word\n" * 100_000
     content = "n,text\n" + "".join(f"{n},x\n" for n in range(1, 25_000)) + f'25000,"{long_text}"'
@@ -101,7 +106,7 @@ def test_files_of_one_table_are_matched_by_column_name(spark, zone):
 
 
 def test_unusable_tables_and_bad_archives_are_reported_and_block_nothing(spark, zone):
-    members = {"orders.csv": "id,ID\n1,2\n", "sellers.csv": "id\n1\n", "reviews.csv": "a,b\n\n"}
+    members = {"orders.csv": "id,ID\n1,2\n", "sellers.csv": "id\n1\n", "reviews.csv": "a,b\n1"}
     archives = archive_table(spark, (JANUARY, zipped(*members.items())), (JANUARY, b"no zip"))
     reasons = {landing.table_name: landing.reason for landing in land_archives(archives, zone)}
     assert reasons == {

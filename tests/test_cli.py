@@ -65,6 +65,8 @@ def test_a_refresh_keeps_the_last_good_copy_and_can_be_repeated(lake, tmp_path,
     flawed = (*export(tmp_path, "2018-02-01", "u2", "cheque", 99), "--min-rows", "1")
     assert run(lake, "refresh", *good) == 0
     assert run(lake, "refresh", *flawed) == 1
+    failures = f"SELECT column_name FROM {lake.prefix}_quality.validation_results WHERE NOT success"
+    assert rows_of(lake.spark.sql(failures)) == [("payment_type",)]
     assert_mart_holds(lake, "u2", 12.5)
     assert run(lake, "refresh", *good) == 0
     assert_mart_holds(lake, "u2", 12.5)

@@ -1,6 +1,10 @@
+import csv
+import io
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import rows_of
 from weirhouse.plans.landing import land_csv_files
@@ -36,10 +40,21 @@ def test_types_are_inferred_from_all_values(spark, tmp_path, encoding):
 
 
 def test_crlf_ends_records_but_stays_inside_quotes(spark, tmp_path):
-    rows = read_csv(spark, csv_file(tmp_path, 'a.b,n\r\n"x\r\ny",1\r\n,\r\n'))
+    rows = read_csv(spark, csv_file(tmp_path, 'a.b,n\r\n"x\r\ny",1\r\n,\r\n\r\n'))
     assert rows.columns == ["a.b", "n"] and rows_of(rows) == [("", None), ("x\r\ny", 1)]
 
 
+@settings(max_examples=15, deadline=None, database=None)
+@given(
+    texts=st.lists(st.text('a ,"\\\r\n\t#é😀'), min_size=1), ending=st.sampled_from(["\n", "\r\n"])
+)
+def test_any_text_comes_back_exactly(spark, tmp_path_factory, texts, ending):
+    content, records = io.StringIO(), [(text, text, n) for n, text in enumerate(texts)]
+    csv.writer(content, lineterminator=ending).writerows([("first", "second", "n"), *records])
+    path = csv_file(tmp_path_factory.mktemp("csv"), content.getvalue())
+    assert rows_of(read_csv(spark, path)) == rows_of(records)
+
+
 def test_files_may_differ_in_form_but_not_in_header(spark, tmp_path):
     csv_file(tmp_path, "id,n\r\na,1\r\n", name="1.csv")
     csv_file(tmp_path, '"id","n"\nb,2', "utf-8-sig", name="2.csv")

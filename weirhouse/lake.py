@@ -12,7 +12,7 @@ ZONE_NAMES = ("raw", "staging", "warehouse", "quality")
 
 
 class Lake:
-    """The zones under `root`. Staging and the warehouse are also the databases PREFIX_ZONE."""
+    """The zones under `root`. All but the raw zone are also catalog databases, PREFIX_ZONE."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "shop") -> None:
         self.spark = spark
@@ -35,9 +35,9 @@ class Lake:
         return Namespace(self.spark, f"{self.prefix}_warehouse", f"{self.root}/warehouse")
 
     @cached_property
-    def quality(self) -> Zone:
+    def quality(self) -> Namespace:
         """Check results and outcomes of all audits so far."""
-        return Zone(self.spark, f"{self.root}/quality")
+        return Namespace(self.spark, f"{self.prefix}_quality", f"{self.root}/quality")
 
     def unused_folders(self) -> list[str]:
         """What a retention job may expire once no job or query is still using it."""

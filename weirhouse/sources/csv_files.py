@@ -30,9 +30,10 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     breaks keep Spark from splitting a file, so pass `multiline=False` for large files without any.
     """
     # Left to detect CRLF itself, Spark would also rewrite it inside quoted text. It is told to end
-    # records at LF instead, and the CR before that is taken off the last column here.
+    # records at LF instead, so the CR is taken off the last column here, and a line that has
+    # nothing before its CR is skipped as blank.
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
-    text = reader.csv(path, multiLine=multiline, lineSep="\n")
+    text = reader.csv(path, multiLine=multiline, lineSep="\n", comment="\r")
     if not text.columns:
         raise UnusableFiles(f"{path} has no header")
     if len(text.inputFiles()) > 1 and not _share_one_header(spark, path):
