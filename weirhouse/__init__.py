@@ -1,3 +1,10 @@
 """Quality-gated landing, auditing and consolidation of marketplace data on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# The code of Python tasks travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -19,12 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.skew import lookup
-from weirhouse.sources.workspace import materialize
+from weirhouse.sources.workspace import materialize, scratch_store
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_MERGE = 100
 
 
+def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node numbered from 0, the least one that the edges held by one task lead to."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        pair = root[left], root[right]
+        np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Link every node to the least node that it reaches through the edges next to it in a task."""
 
@@ -34,17 +45,12 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
             ends = pa.Table.from_batches(chunk).columns
             nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
             left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                pair = root[left], root[right]
-                np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = least_reachable(len(nodes), left, right)
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"node": nodes.take(linked), "parent": nodes.take(root[linked])})
 
     distinct = edges.toDF("node", "parent").distinct()
-    return materialize(distinct.mapInArrow(merge, distinct.schema.toNullable()))
+    return distinct.mapInArrow(merge, distinct.schema.toNullable())
 
 
 def _with_least_parent_of(links: DataFrame, end: str) -> DataFrame:
@@ -77,7 +83,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least nodes themselves, like nodes without edges, have no row.
     """
-    links, steps = _merge_within_tasks(edges), cycle([_large_star, _small_star])
-    while not _is_settled(links):
-        links = _merge_within_tasks(next(steps)(links))
-    return links.toDF("node", "component")
+    with scratch_store(edges.sparkSession) as store:
+        links, steps = store(_merge_within_tasks(edges)), cycle([_large_star, _small_star])
+        while not _is_settled(links):
+            links = store(_merge_within_tasks(next(steps)(links)))
+        return materialize(links.toDF("node", "component"))

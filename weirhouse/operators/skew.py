@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from weirhouse.functions.columns import quoted, unused_name
 from weirhouse.operators.frames import estimated_bytes, inline_table, is_broadcast_sized, task_count
 from weirhouse.session import run_concurrently
 
@@ -74,7 +75,8 @@ class HotKeys:
         A retried task must deal its rows as the lost one did, so the slice is a hash, not a random
         number. Hashing the input partition too separates rows that are exact copies.
         """
-        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(_SLICES))
+        hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+        spread = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(_SLICES))
         return self._join(rows, "left").withColumn(salt, F.coalesce(spread, F.lit(0))).drop(_SLICES)
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -98,22 +100,24 @@ def lookup(
     how: str = "left",
     *,
     measured_on: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `rows`, which may be skewed on `key`, to a table with few rows per key.
 
     `how` is left, inner, left_semi or left_anti. Measuring reads its input again, so where `rows`
     is costly to compute, name the stored table that its keys come from as `measured_on`.
+    `strategy` is a join hint, such as shuffle_hash, for a table that is too large to broadcast.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a copied key")
     if is_broadcast_sized(table):
         # Without the hint, adaptive execution may go back to shuffling `rows`, hot keys and all.
         return rows.join(F.broadcast(table), key, how)
-    hot = HotKeys.measure(rows if measured_on is None else measured_on, key)
-    if hot is None:
-        return rows.join(table, key, how)
-    rows, table = hot.scatter(rows, "_salt"), hot.replicate(table, "_salt")
-    return rows.join(table, [key, "_salt"], how).drop("_salt")
+    salts = []
+    if hot := HotKeys.measure(rows if measured_on is None else measured_on, key):
+        salts = [unused_name(rows, "_salt")]
+        rows, table = hot.scatter(rows, *salts), hot.replicate(table, *salts)
+    return rows.join(table.hint(strategy) if strategy else table, [key, *salts], how).drop(*salts)
 
 
 def balanced_join(

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType
@@ -18,9 +17,6 @@ from weirhouse.operators.frames import estimated_bytes, tasks_for
 from weirhouse.sources import unzip
 from weirhouse.sources.filesystem import StoragePath
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(unzip)
-
 ARCHIVE_SCHEMA = (
     StructType()
     .add("archive_id", LongType(), nullable=False)

@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a Hadoop path, which is not percent-encoded and may say s3a."""
+    scheme, _, rest = uri.partition(":")
+    host = urlsplit(uri).netloc
+    path = rest.removeprefix(f"//{host}")
+    filesystem, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    return filesystem, unquote(root).rstrip("/") + path
+
+
 class StoragePath:
     """A file or folder, reached through the session's Hadoop configuration.
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.session import temporary_settings
 from weirhouse.sources.filesystem import StoragePath
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Spark otherwise keeps a query's shuffle files until its plan happens to be garbage-collected.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
 
@@ -21,10 +27,9 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> StoragePath:
@@ -69,3 +74,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed when the block ends."""
     with temporary_folder(rows.sparkSession, "rows") as folder:
         yield _write_and_read(rows, folder)
+
+
+@contextmanager
+def scratch_store(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps of a long calculation, whose copies go when the block ends.
+
+    Within the block, shuffle files are freed as soon as the step that needed them is stored.
+    """
+    with temporary_folder(spark, "steps") as folder, temporary_settings(spark, FREE_SHUFFLES_EARLY):
+        yield lambda rows: _write_and_read(rows, folder / uuid4().hex[:16])
