@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.frames import task_count, tasks_for
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.workspace import materialize, scratch_store
 
@@ -36,7 +37,7 @@ def least_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
     """Link every node to the least node that it reaches through the edges next to it in a task."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +50,7 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"node": nodes.take(linked), "parent": nodes.take(root[linked])})
 
-    distinct = edges.toDF("node", "parent").distinct()
+    distinct = edges.toDF("node", "parent").distinct().coalesce(tasks)
     return distinct.mapInArrow(merge, distinct.schema.toNullable())
 
 
@@ -84,7 +85,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves, like nodes without edges, have no row.
     """
     with scratch_store(edges.sparkSession) as store:
-        links, steps = store(_merge_within_tasks(edges)), cycle([_large_star, _small_star])
+        links = store(_merge_within_tasks(edges, task_count(edges.sparkSession)))
+        steps = cycle([_large_star, _small_star])
         while not _is_settled(links):
-            links = store(_merge_within_tasks(next(steps)(links)))
+            # The more links a task sees, the more it merges, so they are not spread thin.
+            links = store(_merge_within_tasks(next(steps)(links), tasks_for(links)))
         return materialize(links.toDF("node", "component"))
