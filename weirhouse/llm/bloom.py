@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import ColumnOrName, as_column, unused_name
+from weirhouse.operators.frames import LEAST_TASK_BYTES
 from weirhouse.sources.workspace import materialize
 
 WORDS_PER_BLOCK = 8
@@ -53,7 +54,8 @@ class BloomFilter:
         hashes = keys.toDF("key").select(F.xxhash64("key").alias("hash"))
         words = (F.bit_or(bit).alias(f"word{n}") for n, bit in enumerate(_bits(F.col("hash"))))
         by_block = hashes.groupBy(F.pmod("hash", F.lit(self._block_count)).alias("block"))
-        self._blocks = materialize(by_block.agg(*words))
+        files = ceil(self._block_count * BLOCK_BYTES / LEAST_TASK_BYTES)
+        self._blocks = materialize(by_block.agg(*words).coalesce(files))
 
     def screen(self, rows: DataFrame, key: ColumnOrName) -> Screened:
         """Divide `rows` by their key, without moving any of them."""
