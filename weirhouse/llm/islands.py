@@ -7,9 +7,10 @@ comparing them all. Counting shingles separates them first, and never separates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirhouse.functions.columns import sum_or_zero
 from weirhouse.llm.shingles import Similarity, shingle_set
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.skew import lookup
@@ -17,22 +18,32 @@ from weirhouse.sources.workspace import materialized
 
 # A set shows twice its slack in shingles, and these few more, to prove that it stands alone.
 EXTRA_WITNESSES = 24
+CODES_PER_VALUE = 128
 _SIGN_BIT = -(1 << 63)
 
 
+def _shortened(hashes: Column, count: int) -> Column:
+    """Hashes cut to the bits that tell nearly all of `count` values apart, for a lighter shuffle."""
+    return F.pmod(hashes, F.lit(count * CODES_PER_VALUE + 1))
+
+
 def without_loners(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop from the distinct `sets` (digest, size) of `docs` those that provably have no link.
 
     Every set shows its least hashes. If two sets are linked, each shows all that the other does
     but for that one's slack, plus one for rounding. So a set that is alone in showing more than
-    that has no link. A set that cannot prove as much simply stays.
+    that has no link. A set that cannot prove as much simply stays, so colliding hashes can only
+    cost a proof, never a link.
     """
     times, over = (2 * similarity.radius).as_integer_ratio()
     shown = shingle_set(similarity.width, lambda size: size * times // over + EXTRA_WITNESSES)
+    set_count, shingle_count = sets.agg(F.count("*"), sum_or_zero("size")).first()
+    owner = _shortened(F.xxhash64("digest"), set_count)
     unshared = (
         docs.select(shown.alias("set"))
-        .select(F.xxhash64("set.digest").alias("owner"), F.explode("set.shingles").alias("shingle"))
-        .groupBy("shingle")
+        .select("set.*")
+        .select(owner.alias("owner"), F.explode("shingles").alias("shingle"))
+        .groupBy(_shortened(F.col("shingle"), shingle_count))
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
         .groupBy("owner")
@@ -41,7 +52,7 @@ def without_loners(sets: DataFrame, docs: DataFrame, similarity: Similarity) ->
     is_only_owner = F.count("*").over(Window.partitionBy("owner")) == 1
     has_proof = F.coalesce("unshared", F.lit(0)) > similarity.slack(F.col("size")) + 1
     return (
-        sets.withColumn("owner", F.xxhash64("digest"))
+        sets.withColumn("owner", owner)
         .join(unshared, "owner", "left")
         .withColumn("is_loner", is_only_owner & has_proof)
         .where(~F.col("is_loner"))
