@@ -38,9 +38,14 @@ def test_exactly_the_oversized_buckets_split(spark, at_scale):
 
 
 def test_growth_only_splits_the_shards_that_it_overfills(spark):
-    before, after = (shards_of(documents(spark, rows), 9000) for rows in (ROWS[:1400], ROWS))
+    before, after = (shards_of(documents(spark, rows), 9000) for rows in (ROWS[:1100], ROWS))
+    grown = {
+        shard: sum(len(text) for doc_id, text in ROWS if after[doc_id].startswith(shard))
+        for shard in set(before.values())
+    }
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
-    assert 0 < sum(after[doc_id] != shard for doc_id, shard in before.items()) < 400
+    split = {shard for doc_id, shard in before.items() if after[doc_id] != shard}
+    assert set() < split == {shard for shard, size in grown.items() if size > 9000} < set(grown)
 
 
 def test_odd_rows_are_all_stored_and_every_shard_fits(spark, tmp_path):
