@@ -46,7 +46,8 @@ def faulty_records(records: DataFrame, schemas: Mapping[str, StructType]) -> Dat
     reason = (
         F.when(~malformed, "bad_value")
         .when(F.size("fields") < F.size("header"), "too_few_fields")
-        .otherwise("too_many_fields")
+        .when(F.size("fields") > F.size("header"), "too_many_fields")
+        .otherwise("bad_encoding")
     )
     return (
         records.where(is_record())

@@ -6,16 +6,17 @@ path is absolute or has a `..` segment). Bad archives are reported, and nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType
 
 from weirhouse.operators.frames import estimated_bytes, tasks_for
-from weirhouse.sources import unzip
 from weirhouse.sources.filesystem import StoragePath
+from weirhouse.sources.unzip import PART, cut_into_parts, split_records, write_members
 
 ARCHIVE_SCHEMA = (
     StructType()
@@ -26,14 +27,14 @@ ARCHIVE_SCHEMA = (
 )
 RECORD_SCHEMA = (
     "archive_id bigint, export_date date, sender string, problem string, member_path string, "
-    "table_name string, header array<string>, record_number bigint, fields array<string>"
+    "table_name string, header array<string>, record_number bigint, fields array<string>, "
+    "undecodable boolean"
 )
 MEMBER_SCHEMA = (
     "archive_id bigint, member_path string, outcome string, size_bytes bigint, sha256 string"
 )
 
-FULL_SPLIT_BYTES = 128 << 20
-MAX_PARTS = 8
+PART_BYTES = 16 << 20
 
 
 def read_zip_files(spark: SparkSession, path: str, export_date: date) -> DataFrame:
@@ -52,26 +53,21 @@ def csv_members(tables: Iterable[str]) -> dict[str, str]:
     return {f"{table}.csv": table for table in tables}
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """Unzipping is slow, so use more cores than a scan would. Large inputs need no shuffle.
+def _spread(archives: DataFrame, wanted: Container[str] | None = None) -> DataFrame:
+    """Verify each archive once, where it lies, and deal its members out in parts of bounded size.
 
-    An archive that exceeds one task's share goes to several, which each take a `part` of its
-    members.
+    Parsing takes ten times as long as verifying, so a large archive must not stay with one task.
+    Only the compressed bytes of the `wanted` members are shuffled.
     """
     archives = archives.select(*ARCHIVE_SCHEMA.names)
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(archives)
-    if size >= cores * FULL_SPLIT_BYTES:
-        return archives.withColumns({"parts": F.lit(1), "part": F.lit(0)})
-    tasks = min(cores, tasks_for(archives))
-    shares = F.floor(F.length("zip_bytes") / max(size / tasks, 1))
-    parts = F.least(shares + 1, F.lit(min(tasks, MAX_PARTS)))
-    task = F.pmod(F.hash("archive_id") + F.col("part"), tasks).cast("int")
-    return (
-        archives.withColumn("parts", parts)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartitionById(tasks, task)
+    size, cores = estimated_bytes(archives), archives.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, size // PART_BYTES), tasks_for(archives))
+    part_bytes = min(size // tasks, PART_BYTES)
+    parts = archives.mapInArrow(
+        lambda rows: cut_into_parts(rows, part_bytes, wanted), from_arrow_schema(PART)
     )
+    task = F.pmod(F.hash("archive_id").cast("long") + F.col("part"), tasks).cast("int")
+    return parts.repartitionById(tasks, task)
 
 
 def extract_members(archives: DataFrame, destination: str) -> DataFrame:
@@ -81,7 +77,6 @@ def extract_members(archives: DataFrame, destination: str) -> DataFrame:
     same files, and other content is never overwritten. All executors must share the destination.
     """
     folder = StoragePath(archives.sparkSession, destination).absolute().uri
-    write_members = unzip.write_members
     return _spread(archives).mapInArrow(lambda rows: write_members(rows, folder), MEMBER_SCHEMA)
 
 
@@ -96,14 +91,14 @@ def read_records(
     - one per file, with `record_number` 0 and the header as its `fields`;
     - one per record, numbered from 1. A quoted line break starts no record.
 
-    A record is `malformed` if it has more or fewer fields than its `header`, and `layout` is a
-    short stand-in for that header.
+    A record is `malformed` if it has more or fewer fields than its `header`, or if it is
+    `undecodable` as UTF-8; its bad bytes are then spelled out. `layout` stands in for the header.
     """
-    split_records, members = unzip.split_records, dict(members)
-    records = _spread(archives).mapInArrow(
+    members = dict(members)
+    records = _spread(archives, members).mapInArrow(
         lambda rows: split_records(rows, members, headers_only), RECORD_SCHEMA
     )
-    malformed = is_record() & (F.size("fields") != F.size("header"))
+    malformed = is_record() & ((F.size("fields") != F.size("header")) | F.col("undecodable"))
     return records.withColumns({"malformed": malformed, "layout": F.xxhash64("header")})
 
 

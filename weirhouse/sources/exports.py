@@ -146,6 +146,5 @@ def unpacked(archives: DataFrame, members: Mapping[str, str]) -> Iterator[Export
         .drop("header")
     )
     with temporary_folder(spark, "records") as folder:
-        in_date_order = records.sortWithinPartitions("table_name", "export_date")
-        in_date_order.write.partitionBy("table_name").parquet(folder.uri)
+        records.write.partitionBy("table_name", "export_date").parquet(folder.uri)
         yield Exports(spark.read.schema(records.schema).parquet(folder.uri))
