@@ -112,6 +112,13 @@ def test_suites_are_read_from_json_in_either_layout(spark, tmp_path):
     )
 
 
+def test_mostly_becomes_a_tolerance():
+    kind, arguments = "expect_column_values_to_not_be_null", {"column": "name", "mostly": 0.95}
+    expectations = [{"expectation_type": kind, "kwargs": arguments}]
+    suite = suite_from_dict({"expectation_suite_name": "names", "expectations": expectations})
+    assert suite.checks == [NotNull("name", tolerance=0.05)]
+
+
 @pytest.mark.parametrize("checks", [[], [{"type": "tidy"}], [{"type": "values_unique", "on": "a"}]])
 def test_faulty_suites_are_refused_when_built(checks):
     with pytest.raises(InvalidCheck):

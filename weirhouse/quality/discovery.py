@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import quoted
@@ -15,20 +16,17 @@ from weirhouse.quality.profile import profile_columns
 from weirhouse.session import run_concurrently
 from weirhouse.shop import AUDITED_TABLES, CHECK_DEFINITION_SCHEMA, SCHEMAS, Shop, full_name
 
-# A column with up to this many values holds codes or counters: a set to check, but not an id.
-FEW_VALUES = 40
 ID_TYPES = ("string", "bigint")
 # Each id column takes one bit of a 64-bit number.
 MAX_ID_COLUMNS = 63
 
 
-def likely_links(
-    tables: Mapping[str, DataFrame], least_found: float = 0.9, least_used: float = 0.1
-) -> DataFrame:
-    """Columns that seem to refer to a column of another table, judged by all their values.
+def likely_links(tables: Mapping[str, DataFrame], least_found: float = 0.9) -> DataFrame:
+    """Every two columns of different tables where `least_found` of one's values are in the other.
 
     `found_share` of the child's distinct values occur in the parent, and make up `used_share` of
-    the parent's. One shuffle notes for each value which columns hold it, and counting those
+    the parent's. Small counters fit into one another by chance, so weigh a link by these and by its
+    `child_values`. One shuffle notes for each value which columns hold it, and counting those
     combinations compares all columns at once, without joining any two.
     """
     columns = [(t, c) for t, rows in tables.items() for c, kind in rows.dtypes if kind in ID_TYPES]
@@ -68,15 +66,41 @@ def likely_links(
             (shared / parent_size).alias("used_share"),
         )
         .where(F.col("child_table") != F.col("parent_table"))
-        .where(F.col("child_values") > FEW_VALUES)
-        .where((F.col("found_share") >= least_found) & (F.col("used_share") >= least_used))
+        .where(F.col("found_share") >= least_found)
     )
 
 
-def draft_checks(rows: DataFrame) -> Iterator[Check]:
+@dataclass(frozen=True)
+class DraftingRules:
+    """How a column's role is told. The last word of its name comes first, then how it repeats.
+
+    Ids are checked for uniqueness if they have it. Ids and free text take new values all the time,
+    so they never get a closed list, however few they have today. Other text gets one if each value
+    is used `least_uses` times on average, and a person could review it: `longest_list` at most.
+    """
+
+    id_words: Collection[str] = ("id", "key", "uuid", "sku")
+    free_text_words: Collection[str] = ("title", "message", "text", "comment", "name", "city")
+    least_uses: float = 10
+    longest_list: int = 1000
+
+    def is_id(self, name: str) -> bool:
+        return _last_word(name) in self.id_words
+
+    def is_code(self, profile: Row) -> bool:
+        is_open = _last_word(profile.column_name) in (*self.id_words, *self.free_text_words)
+        most = min((profile.row_count - profile.null_count) / self.least_uses, self.longest_list)
+        return not is_open and profile.max_length is not None and profile.distinct_count <= most
+
+
+def _last_word(name: str) -> str:
+    return name.lower().rpartition("_")[2]
+
+
+def draft_checks(rows: DataFrame, rules: DraftingRules = DraftingRules()) -> Iterator[Check]:
     """Checks that a table passes today, and that would catch it shrinking or changing character."""
     profile = sorted(profile_columns(rows).collect(), key=lambda c: rows.columns.index(c[0]))
-    coded = [c.column_name for c in profile if c.max_length and c.distinct_count <= FEW_VALUES]
+    coded = [column.column_name for column in profile if rules.is_code(column)]
     # The profile has just shown that these sets are small.
     sets = (F.sort_array(F.collect_set(quoted(name))).alias(name) for name in coded)
     value_sets = rows.agg(*sets).first().asDict() if coded else {}
@@ -84,7 +108,7 @@ def draft_checks(rows: DataFrame) -> Iterator[Check]:
     yield RowCountBetween(float(profile[0].row_count * 9 // 10))
     for column in profile:
         name = column.column_name
-        if FEW_VALUES < column.distinct_count == column.row_count - column.null_count:
+        if rules.is_id(name) and 0 < column.distinct_count == column.row_count - column.null_count:
             yield Unique(name)
         if name in value_sets:
             yield DistinctInSet(name, value_sets[name])

@@ -49,4 +49,4 @@ SELECT c.table_name AS child_table, c.column_name AS child_column,
        c.size AS child_values, count(*) / c.size AS found_share, count(*) / p.size AS used_share
 FROM ids c JOIN ids p ON c.value = p.value AND c.table_name <> p.table_name
 GROUP BY c.table_name, c.column_name, p.table_name, p.column_name, c.size, p.size
-HAVING c.size > 40 AND found_share >= 0.9 AND used_share >= 0.1
+HAVING found_share >= 0.9

@@ -56,14 +56,21 @@ EXPECTATION_TYPES = {
 }
 
 
+def _from_expectation(entry: Mapping[str, Any]) -> Check:
+    kind, arguments = entry["expectation_type"], dict(entry["kwargs"])
+    if "mostly" in arguments:
+        arguments["tolerance"] = round(1 - arguments.pop("mostly"), 12)
+    return build_check(EXPECTATION_TYPES.get(kind, kind), arguments)
+
+
 def suite_from_dict(declared: Mapping[str, Any]) -> Suite:
     """Build a suite from `{"name": ..., "checks": [{"type": ..., ARGUMENT: ...}, ...]}`.
 
-    Suites that list `expectations` are accepted as they are, so existing files need no rewriting.
+    Suites that list `expectations` of the types above are accepted too, with `mostly` as the share
+    of rows that must keep a rule. Other types and arguments are refused rather than ignored.
     """
     if "expectations" in declared:
-        entries = ((e["expectation_type"], e["kwargs"]) for e in declared["expectations"])
-        checks = [build_check(EXPECTATION_TYPES.get(kind, kind), given) for kind, given in entries]
+        checks = [_from_expectation(entry) for entry in declared["expectations"]]
         return Suite(declared["expectation_suite_name"], checks)
     entries = map(dict, declared["checks"])
     return Suite(declared["name"], [build_check(entry.pop("type"), entry) for entry in entries])
