@@ -19,9 +19,7 @@ from weirhouse.shop import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, Shop
 from weirhouse.sources.workspace import materialize, materialized
 
 # All of these are known when the order is placed.
-FEATURES = ["promised_weeks", "purchase_month", "customer_state"]
-# Longer promises come from misdated purchases, and would dominate the fit.
-LONGEST_PROMISE_DAYS = 60
+FEATURES = ["log_promised_days", "purchase_month", "customer_state"]
 # How strongly coefficients are drawn to 0. States with few orders stay near the overall rate.
 PRIOR_PRECISION = 3.0
 HASHED_FEATURES = 4096
@@ -41,7 +39,8 @@ def delivery_examples(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(single, states, "customer_id", measured_on=orders).select(
         "order_id",
         day_of(PURCHASED_AT).alias("purchase_date"),
-        (F.least(promised_days, F.lit(LONGEST_PROMISE_DAYS)) / 7).alias("promised_weeks"),
+        # The logarithm keeps the decades promised to misdated purchases from dominating the fit.
+        F.log1p(promised_days).alias("log_promised_days"),
         F.month(day_of(PURCHASED_AT)).cast("string").alias("purchase_month"),
         "customer_state",
         (days_late() > 0).alias("is_late"),
