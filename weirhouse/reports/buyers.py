@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.calendar import day_of, month_label, month_number
 from weirhouse.functions.money import cents
 from weirhouse.functions.sketches import distinct_sketch
+from weirhouse.operators.frames import union_all
 from weirhouse.operators.quantiles import nearest_rank, values_at_ranks
 from weirhouse.operators.sequences import Preceding, across_ranges
 from weirhouse.plans.mart import shop_mart
@@ -96,26 +97,33 @@ def lifetime_records(mart: DataFrame) -> DataFrame:
     """One record per buyer across all accounts: orders, spend, rhythm and latest state.
 
     The rhythm is the median gap between their distinct purchase days. The state is that of their
-    latest purchase that has one; undated purchases count as the oldest.
+    latest purchase that has one; undated purchases count as the oldest. The mart is read three
+    times, a few columns each, so give it stored.
     """
-    time, state = F.col(PURCHASED_AT), F.col("customer_state")
+    time, state = F.col("last_purchase"), F.col("customer_state")
     age = F.lit("1970-01-01").cast("timestamp_ntz") - time
     latest_first = F.when(state.isNotNull(), F.struct(time.isNull(), age, state))
-    buyers = mart.groupBy(BUYER).agg(
-        _order_count(),
-        F.count_distinct("customer_id").alias("account_count"),
-        (F.sum(cents("total_order_value")) / 100).alias("lifetime_value"),
-        F.min(time).alias("first_purchase"),
-        F.max(time).alias("last_purchase"),
-        # A set of dates is bounded by the calendar, however many orders the buyer has.
-        F.sort_array(F.collect_set(day_of(time))).alias("days"),
-        F.min(latest_first).alias("latest"),
+    by_day = mart.groupBy(BUYER, state, day_of(PURCHASED_AT).alias("day")).agg(
+        _spend_cents(),
+        F.min(PURCHASED_AT).alias("first_purchase"),
+        F.max(PURCHASED_AT).alias("last_purchase"),
+    )
+    # In one aggregation, the two distinct counts would have Spark copy every mart row for each.
+    orders = mart.groupBy(BUYER).agg(_order_count())
+    accounts = mart.groupBy(BUYER).agg(F.count_distinct("customer_id").alias("account_count"))
+    return (
+        union_all([by_day, orders, accounts])
+        .groupBy(BUYER)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("order_count", "account_count")),
+            (F.sum("spend_cents") / 100).alias("lifetime_value"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max(time).alias("last_purchase"),
+            # A set of dates is bounded by the calendar, however many orders the buyer has.
+            _median_gap(F.sort_array(F.collect_set("day"))).alias("median_gap_days"),
+            F.min(latest_first)["customer_state"].alias("latest_state"),
+        )
     )
-    derived = {
-        "median_gap_days": _median_gap(F.col("days")),
-        "latest_state": F.col("latest.customer_state"),
-    }
-    return buyers.withColumns(derived).drop("days", "latest")
 
 
 def recency_frequency_spend(mart: DataFrame) -> DataFrame:
@@ -217,7 +225,7 @@ def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer has ordered and spent over all their accounts."""
-    return lifetime_records(shop_mart(Shop(spark, data_dir)))
+    return lifetime_records(materialize(shop_mart(Shop(spark, data_dir))))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,32 +6,64 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.calendar import month_label, month_number
-from weirhouse.functions.money import cents, money_sum
+from weirhouse.functions.columns import sum_or_zero
+from weirhouse.functions.money import cents
+from weirhouse.operators.frames import union_all
 from weirhouse.operators.quantiles import percentiles
 from weirhouse.plans.mart import shop_mart
-from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT, Shop
+from weirhouse.shop import BUYER, BY_PURCHASE_YEAR, PURCHASED_AT, Shop
 from weirhouse.sources.workspace import materialize
 
-# The grains of a cube over month and state, in the order of their grouping ids.
-GRAINS = ("month_state", "month", "state", "total")
+MONTH, STATE = "order_year_month", "customer_state"
+GRAINS = {"month_state": (MONTH, STATE), "month": (MONTH,), "state": (STATE,), "total": ()}
 VALUE_PERCENTILES = {"p25": 25, "p50": 50, "p90": 90, "p99": 99, "max_value": 100}
 
 
+def _groups_above(cell: Column) -> Column:
+    """The group of each grain that a cell of month and state belongs to."""
+
+    def group(grain: str) -> Column:
+        kept = (F.when(F.lit(name in GRAINS[grain]), cell[name]).alias(name) for name in (MONTH, STATE))
+        return F.struct(F.lit(grain).alias("grain"), *kept)
+
+    return F.array(*map(group, GRAINS))
+
+
+def _ids_by_cells(mart: DataFrame, id_column: str, count: str) -> DataFrame:
+    """How many ids occur in each set of `cells`. A set is bounded by the months and states."""
+    cells = F.sort_array(F.collect_set(F.struct(MONTH, STATE))).alias("cells")
+    per_id = mart.dropna(subset=id_column).groupBy(id_column).agg(cells)
+    return per_id.groupBy("cells").agg(F.count("*").alias(count))
+
+
 def revenue_cube(mart: DataFrame) -> DataFrame:
     """Revenue, orders and buyers by month and state, by each alone, and overall.
 
-    `grain` tells a subtotal from a group whose month or state is unknown.
+    `grain` tells a subtotal from a group whose month or state is unknown. The mart is read three
+    times, a few columns each, so give it stored. Each measure is reduced first, and only those few
+    rows are copied to the groups that they count in.
     """
-    revenue = money_sum("total_order_value")
-    cube = mart.cube("order_year_month", "customer_state").agg(
-        F.lit(list(GRAINS))[F.grouping_id()].alias("grain"),
+    sums = mart.groupBy(MONTH, STATE).agg(
         F.count("*").alias("mart_rows"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_unique_id").alias("buyer_count"),
-        revenue.alias("revenue"),
-        F.try_divide(revenue, F.count("total_order_value")).alias("average_value"),
+        F.count("total_order_value").alias("values"),
+        F.sum(cents("total_order_value")).alias("cents"),
+    )
+    reduced = [
+        sums.withColumn("cells", F.array(F.struct(MONTH, STATE))).drop(MONTH, STATE),
+        _ids_by_cells(mart, "order_id", "order_count"),
+        _ids_by_cells(mart, BUYER, "buyer_count"),
+    ]
+    revenue = F.when(F.sum("values") > 0, F.sum("cents") / 100)
+    return (
+        union_all(reduced)
+        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", _groups_above)))))
+        .groupBy("grain", MONTH, STATE)
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in ("mart_rows", "order_count", "buyer_count")),
+            revenue.alias("revenue"),
+            F.try_divide(revenue, F.sum("values")).alias("average_value"),
+        )
     )
-    return cube.select("grain", *(name for name in cube.columns if name != "grain"))
 
 
 def growth_by_state(mart: DataFrame) -> DataFrame:
@@ -73,7 +105,8 @@ def value_distribution(mart: DataFrame) -> DataFrame:
 
 def monthly_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by month and customer state, with subtotals and a grand total."""
-    return revenue_cube(shop_mart(Shop(spark, data_dir)))
+    mart = shop_mart(Shop(spark, data_dir)).drop("customer_id", PURCHASED_AT)
+    return revenue_cube(materialize(mart))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
