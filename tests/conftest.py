@@ -47,14 +47,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def small_shop() -> str:
+    return data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -28,6 +28,11 @@ def failing(rows):
     return rows.withColumn(first.name, F.raise_error(F.lit("lost")).cast(first.dataType))
 
 
+def stop(*arguments, **options):
+    """Stands in for any step, to end the job there as a kill would."""
+    raise KeyboardInterrupt
+
+
 def local_path(path):
     return Path(path.uri.removeprefix("file:"))
 

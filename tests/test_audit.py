@@ -1,10 +1,15 @@
+from datetime import date
+
 import pytest
 
-from tests.support import failing, rows_of, values_of
+from tests.support import failing, rows_of, stop, values_of
 from weirhouse.operators.frames import inline_table
-from weirhouse.plans.audit import OUTCOMES_TABLE, Gate, shop_requirements
-from weirhouse.quality.history import HISTORY_TABLE
+from weirhouse.plans import audit
+from weirhouse.plans.audit import Gate, shop_requirements
+from weirhouse.quality.history import HISTORY_TABLE, REPORT_TABLE
+from weirhouse.session import JOB_ERRORS
 from weirhouse.shop import ANY_ROWS, SCHEMAS
+from weirhouse.sources.zones import Zone
 
 
 def export(spark, label, **changed):
@@ -39,29 +44,55 @@ def test_tables_are_judged_independently_and_every_run_is_recorded(spark, gate):
     ]
     assert staged_labels(gate) == ["old", "new", "old"]
 
-    history, recorded = gate.quality.read(HISTORY_TABLE), gate.quality.read(OUTCOMES_TABLE)
-    assert values_of(history.groupBy("run_time").count().select("count")) == [3, 6]
-    reasons = recorded.select("table_name", "reason").dropna()
-    assert rows_of(reasons) == [("orders", "1 nulls in required column order_id")]
+    checks = gate.quality.read(HISTORY_TABLE).dropna(subset="check_id")
+    assert values_of(checks.groupBy("run_time").count().select("count")) == [3, 6]
+    refused = gate.quality.read(REPORT_TABLE).where("NOT success")
+    assert rows_of(refused.select("table_name", "verdict", "failed_checks", "reason")) == [
+        ("orders", "error", 0, "1 nulls in required column order_id"),
+        ("payments", "failed", 2, None),
+    ]
 
 
-def test_a_crashing_load_fails_closed(spark, gate):
+def test_a_crash_is_recorded_and_raised_once_the_other_tables_have_finished(spark, gate):
     tables = export(spark, "new")
     tables["customers"] = failing(tables["customers"])
-    assert [o.outcome for o in gate.audit(tables.get)] == ["promoted", "error", "promoted"]
+    with pytest.raises(JOB_ERRORS):
+        gate.audit(tables.get)
     assert staged_labels(gate) == ["new", "old", "new"]
+    [error] = gate.quality.read(REPORT_TABLE).where("verdict = 'error'").collect()
+    assert error.table_name == "customers" and "lost" in error.reason
 
 
 def test_a_stop_leaves_staging_alone_and_drops_scratch(spark, gate):
-    def stop(name):
-        raise KeyboardInterrupt
-
     with pytest.raises(KeyboardInterrupt):
         gate.audit(stop)
     assert staged_labels(gate) == ["old"] * 3
     assert spark.catalog.listDatabases("scratch*") == []
 
 
+@pytest.mark.parametrize("step", ["append_runs", "publish_report", "copy_table"])
+def test_no_stop_promotes_unrecorded_or_records_twice(spark, gate, monkeypatch, step):
+    source = export(spark, "new").get, lambda name: date(2018, 1, 1)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(audit, step, stop)
+        gate.audit(*source)
+    assert staged_labels(gate) == ["old"] * 3
+    assert gate.quality.read(REPORT_TABLE).count() == (6 if step == "copy_table" else 3)
+
+    quality = Zone(spark, gate.quality.path.uri)
+    Gate(shop_requirements(ANY_ROWS), gate.staging, quality).audit(*source)
+    assert staged_labels(gate) == ["new"] * 3
+    assert (quality.read(HISTORY_TABLE).count(), quality.read(REPORT_TABLE).count()) == (12, 6)
+
+
+def test_a_long_reason_is_stored_whole(spark, gate):
+    tables, names = export(spark, "new"), [f"column_{'x' * 90}_{number}" for number in range(40)]
+    tables["orders"] = tables["orders"].selectExpr("*", *(f"1 AS {name}" for name in names))
+    gate.audit(tables.get)
+    [reason] = values_of(gate.quality.read(REPORT_TABLE).select("reason").dropna())
+    assert all(name in reason for name in names)
+
+
 def test_the_preset_row_range_applies_by_default(spark, namespace, zone):
     outcomes = Gate(shop_requirements(), namespace, zone).audit(export(spark, "small").get)
     assert [(o.outcome, o.staged_rows) for o in outcomes] == [

@@ -11,9 +11,16 @@ from tests.test_operators import brute_force_keys
 from weirhouse.jobs import equivalent_sql
 from weirhouse.operators.checks import DistinctInSet, MinBetween, RowCountBetween, Unique
 from weirhouse.plans.dimensions import standardize_city_names
+from weirhouse.plans.drills import compact_appended_table
 from weirhouse.plans.mart import order_value_mart
 from weirhouse.quality import screens
-from weirhouse.quality.discovery import discover_candidate_keys, draft_checks, suggest_checks
+from weirhouse.quality.discovery import (
+    discover_candidate_keys,
+    discover_foreign_keys,
+    draft_checks,
+    likely_links,
+    suggest_checks,
+)
 from weirhouse.quality.suites import run_defined_checks
 from weirhouse.reports.buyers import approx_distinct_buyers
 from weirhouse.shop import AUDITED_TABLES, BUYER, SCHEMAS, Shop, full_name
@@ -101,6 +108,35 @@ def test_drafted_checks_suit_each_kind_of_column(spark):
     ]
 
 
+def test_ids_free_text_and_rarely_repeated_values_get_no_closed_list(spark):
+    columns = "'s1' AS seller_id", "'good' AS review_title", "string(id % 50) AS colour"
+    assert list(draft_checks(spark.range(100).selectExpr(*columns))) == [RowCountBetween(90)]
+
+
+def test_a_small_child_of_a_large_parent_is_a_link(spark):
+    tables = {"nine of ten": spark.range(-1, 9), "eight of ten": spark.range(992, 1002)}
+    found = likely_links({"parent": spark.range(1000), **tables})
+    assert rows_of(found) == [("nine of ten", "id", "parent", "id", 10, 0.9, 0.009)]
+
+
+def test_links_are_found_in_a_small_shop(spark, small_shop):
+    assert {row[:3] for row in rows_of(discover_foreign_keys(spark, small_shop))} >= {
+        ("shop_order_items", "seller_id", "shop_sellers"),
+        ("shop_products", "product_category_name", "shop_category_names"),
+    }
+
+
+def test_weekly_appends_are_compacted_into_one_file_per_month(spark, any_shop):
+    counts = """
+        SELECT strftime(updated_at, '%Y-%m'), count(*), count(DISTINCT update_id),
+            count(DISTINCT order_id), count(DISTINCT date_trunc('week', received_at))
+        FROM order_updates GROUP BY ALL"""
+    found = compact_appended_table(spark, any_shop).collect()
+    assert rows_of([row[:5] for row in found]) == rows_of(run_sql(counts, any_shop))
+    assert all(row.files_before >= row.week_count and row.files_after == 1 for row in found)
+    assert all(0 < row.largest_file_bytes == row.bytes_after for row in found)
+
+
 def test_city_spellings_map_to_the_most_used_one(spark, any_shop):
     def key(city):
         letters = (c for c in unicodedata.normalize("NFD", city) if unicodedata.category(c) != "Mn")

@@ -24,7 +24,7 @@ PARSERS = {
     "boolean": ("true|false", lambda text: text == "true"),
     "date": (r"\d{4}-\d\d-\d\d", date.fromisoformat),
     "timestamp_ntz": (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", datetime.fromisoformat),
-    "double": (r"-?\d+(\.\d+)?", float),
+    "double": (r"-?(\d+\.?\d*|\.\d+)([eE][-+]?\d\d?)?", float),
 }
 
 
@@ -167,6 +167,28 @@ class Expected:
                 staged = (day, len(rows)) if outcome == "promoted" else staged
                 yield day, table, outcome, *staged
 
+    def promotion_audit_trail(self):
+        checks, copies = defaultdict(list), defaultdict(lambda: (None, None))
+        for day, table, outcome, *staged in self.audit_successive_exports():
+            checks[table] += [] if outcome == "error" else verdicts(table, self.loaded(day, table))
+            verdict = {"promoted": "passed", "rejected": "failed"}.get(outcome, outcome)
+            trail = table, verdict, len(checks[table]), checks[table].count(False)
+            yield day, "stopped", *trail, *copies[table]
+            yield day, "resumed", *trail, *staged
+            copies[table] = staged
+
+    def reconcile_raw_zone(self):
+        held = {table: day for day, table in self.files if not self.malformed(day, table)}
+        for table, day in held.items():
+            rows = self.text(day, table)
+            for name in self.header(day, table):
+                values = [row[name] for row in rows if row[name] not in ("", "NA")]
+                kind, numbers = kinds_of(table).get(name), [parse(v, "double") for v in values]
+                length = sum(map(len, values)) if values and kind == "string" else None
+                is_summed = values and kind in ("bigint", "double") and UNFIT not in numbers
+                sizes = len(rows), len(rows), len(rows) - len(values)
+                yield table, name, day, *sizes, length, sum(numbers) if is_summed else None, True
+
     def archives_to_mart(self):
         held = {table: day for _, table, _, day, _ in self.audit_successive_exports()}
         orders, customers, payments = (self.typed(held.get(t), t) for t in AUDITED_TABLES)

@@ -111,6 +111,21 @@ def test_a_small_change_rewrites_one_bucket(spark, table):
     assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]
 
 
+def test_a_thousand_recent_updates_rewrite_no_old_month(spark, at_scale, table):
+    bought = F.expr("CAST(date_sub(DATE '2018-12-31', CAST(id / 100 AS int)) AS timestamp_ntz)")
+    known = {"order_id": F.col("id"), "update_id": F.col("id"), "order_purchase_timestamp": bought}
+    rows = spark.range(36_000).select(
+        *(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in UPDATE_SCHEMA)
+    )
+    target = tracked_orders(table, rows.select(*SCHEMAS["orders"].names))
+    before = set(table.version().folders)
+    rows = rows.withColumn("updated_at", F.col("order_purchase_timestamp"))
+    merge_updates(target, rows.where("update_id < 1000"))
+    rewritten = table.read(set(table.version().folders) - before)
+    assert tuple(rewritten.agg(F.count("*"), F.count("update_id")).first()) == (31 * 100, 1000)
+    assert target.read().count() == 36_000
+
+
 def test_split_orders_are_stored_whole(spark, zone, tables):
     split_orders(tables["orders"], tables["customers"], zone.table("sound"), zone.table("faulty"))
     sound, faulty = zone.read("sound"), zone.read("faulty")

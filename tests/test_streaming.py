@@ -10,16 +10,18 @@ from time import sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, rows_of, run_sql, shop_rows
+from tests.support import assert_same_rows, rows_of, run_sql, shop_rows, values_of
 from tests.test_export_jobs import Expected
 from weirhouse.jobs import all_jobs, equivalent_sql
 from weirhouse.operators.upsert import KeyedTable
 from weirhouse.plans.landing import BAD_ARCHIVES_TABLE
-from weirhouse.shop import UPDATE_SCHEMA, Shop
+from weirhouse.shop import SCHEMAS, UPDATE_SCHEMA, Shop
+from weirhouse.sources import compaction
 from weirhouse.sources.tables import Table
 from weirhouse.streaming.alerts import alert_on_stalled_orders
 from weirhouse.streaming.landing import MALFORMED_TABLE, land_continuously
-from weirhouse.streaming.orders import maintain_current_orders
+from weirhouse.streaming.orders import maintain_current_orders, validate_and_route
+from weirhouse.streaming.payments import maintain_mart, payable_orders
 from weirhouse.streaming.replay import replay
 from weirhouse.streaming.runner import Runner, read_folder
 
@@ -115,7 +117,7 @@ def test_a_running_job_keeps_a_named_table_current(spark, namespace, tmp_path):
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_update(spark, zone, tmp_path):
     start, inbox, ids = datetime(2019, 1, 1), str(tmp_path / "inbox"), count()
-    standing = KeyedTable(zone.table("alerts"), "order_id")
+    standing = KeyedTable(zone.table("alerts"), "order_id", by_month_of="created_at")
 
     def alerts_after(order_id, status, hour):
         update = next(ids), start + timedelta(hours=hour), start, order_id, "c", status
@@ -123,6 +125,7 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_update(spark, z
         alert_on_stalled_orders(
             read_folder(spark, inbox, UPDATE_SCHEMA),
             log=zone.table("log"),
+            waiting=zone.table("waiting"),
             alerts=standing,
             runner=Runner(str(tmp_path / "checkpoint")),
         )
@@ -133,3 +136,38 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_update(spark, z
     assert alerts_after("other", None, 25) == [("slow", None)]
     assert alerts_after("slow", "shipped", 30) == [("slow", start + timedelta(hours=30))]
     assert alerts_after("slow", "approved", 24) == []
+    assert alerts_after("misdated", "shipped", -90) == []
+    assert alerts_after("misdated", "created", -80) == [("misdated", None)]
+    assert alerts_after("misdated", "approved", -70) == []
+
+
+def test_routed_tables_stay_in_few_folders_over_many_batches(spark, zone, monkeypatch):
+    monkeypatch.setattr(compaction, "WRITES_BETWEEN_COMPACTIONS", 4)
+    time, folder_counts = datetime(2019, 1, 1), []
+    updates = [(number, time, time, "o", "c", "created", time) for number in range(9)]
+    tables = {"staged": zone.table("staged"), "quarantine": zone.table("quarantine")}
+    customers = shop_rows(spark, SCHEMAS["customers"], [("c", "buyer")])
+
+    def route_and_count(stream, runner):
+        validate_and_route(stream, customers=customers, runner=runner, **tables)
+        folder_counts.append(len(tables["staged"].version().folders))
+
+    replay([shop_rows(spark, UPDATE_SCHEMA, updates)], route_and_count, deliveries=9)
+    assert max(folder_counts) <= 4 and zone.read("staged").count() == 9
+
+
+def test_a_payment_rewrites_only_the_month_of_its_order(spark, table, tmp_path):
+    orders = [(f"o{month}", "c", "delivered", datetime(2018, month, 1)) for month in (1, 2, 3)]
+    customers, inbox = shop_rows(spark, SCHEMAS["customers"], [("c", "u")]), str(tmp_path / "inbox")
+    payable = payable_orders(shop_rows(spark, SCHEMAS["orders"], orders), customers)
+
+    def folders_after_paying(*order_ids):
+        payments = [(order_id, 1, "voucher", 1, 5.0) for order_id in order_ids]
+        shop_rows(spark, SCHEMAS["payments"], payments).write.parquet(inbox, mode="append")
+        stream, runner = read_folder(spark, inbox, SCHEMAS["payments"]), Runner(f"{inbox}-progress")
+        maintain_mart(stream, orders=payable, mart=table, runner=runner)
+        return set(table.version().folders)
+
+    [rewritten] = folders_after_paying("o1", "o2", "o3") - folders_after_paying("o2")
+    assert rewritten.endswith("/purchase_year=2018/purchase_month=2018-02")
+    assert values_of(table.read().select("total_order_value")) == [5.0, 5.0, 10.0]

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, failing, local_path, plan_of, rows_of, values_of
+from tests.support import column, failing, local_path, plan_of, rows_of, stop, values_of
 from weirhouse.operators.frames import inline_table
 from weirhouse.session import JOB_ERRORS
+from weirhouse.sources.compaction import compact, partition_usage
 from weirhouse.sources.tables import CopyRefused, Disposition, MissingTable, Table, copy_table
 from weirhouse.sources.time_partitions import TimePartitioning
 from weirhouse.sources.workspace import materialized, work_folder
@@ -55,12 +56,47 @@ def test_appends_match_columns_by_name_but_cannot_change_types(spark, table):
     assert rows_of(table.read()) == [(1, "a", None), (None, "b", True)]
 
 
-def test_compaction_keeps_rows_and_tags(spark, table):
+def test_compaction_keeps_rows_and_tags_and_leaves_compact_partitions_alone(spark, table):
+    table.append(labelled(spark, (9, "compact")), "part")
+    untouched = set(table.read().inputFiles())
     for number in range(3):
-        table.append(labelled(spark, (number, "a")), "part", {"last": str(number)})
-        table.compact_after(2)
-    assert rows_of(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
-    assert len(table.read().inputFiles()) == 1 and table.tags() == {"last": "2"}
+        table.append(labelled(spark, (number, "a"), (7, None)), "part", {"last": str(number)})
+    compact(table)
+    assert rows_of(table.read()) == [(0, "a"), (1, "a"), (2, "a"), *[(7, None)] * 3, (9, "compact")]
+    files, version = set(table.read().inputFiles()), table.version()
+    assert len(files) == 3 and untouched < files and table.tags() == {"last": "2"}
+    compact(table)
+    assert table.version() == version
+
+
+def test_compaction_makes_files_of_the_wanted_size_and_never_rewrites_those(spark, table):
+    sizes = {"small_bytes": 50_000, "file_bytes": 200_000}
+    table.append(spark.range(0, 100_000, 1, 40).select(F.xxhash64("id").alias("id")))
+    compact(table, **sizes)
+    [usage], merged = partition_usage(table).values(), set(table.read().inputFiles())
+    assert usage.files == 5 and usage.largest <= 200_000
+    table.append(spark.range(0, 30, 1, 30))
+    compact(table, **sizes)
+    assert len(set(table.read().inputFiles()) - merged) == 1 and table.row_count() == 100_030
+
+
+def test_a_stopped_compaction_leaves_every_row_once(spark, table, monkeypatch):
+    for number in range(2):
+        table.append(labelled(spark, (number, "a")), "part")
+    monkeypatch.setattr(Table, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        compact(table)
+    assert rows_of(Table(table.path).read()) == [(0, "a"), (1, "a")]
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [["01234", "00007", "55555"], ["1.50", "1e3", None], ["2018-01-01 00:00:00"], ["a+b 5%25 é"]],
+)
+def test_reading_by_name_keeps_text_partitions_as_written(spark, namespace, parts):
+    namespace.table("parts").replace(labelled(spark, *enumerate(parts)), "part")
+    assert rows_of(namespace.read("parts")) == list(enumerate(parts))
+    assert values_of(namespace.read("parts").where(F.col("part") == parts[0])) == [0]
 
 
 def test_a_writer_clears_only_its_own_superseded_folders(spark, table):
@@ -85,16 +121,17 @@ def test_a_stale_write_cannot_be_published(spark, table):
     assert values_of(table.read()) == ["newer"]
 
 
-@pytest.mark.parametrize(("completed", "expected"), [(True, "stopped"), (False, "restarted")])
-def test_a_restart_takes_over_only_a_complete_attempt(spark, table, completed, expected):
+@pytest.mark.parametrize("completed", [True, False])
+def test_a_restart_clears_the_stopped_attempt_and_uses_the_present_input(spark, table, completed):
     [folder] = table.stage(column(spark, ["stopped"]), run_id="nightly").folders
+    stopped_files = list((local_path(table.path) / folder).glob("*.parquet"))
     if not completed:
         (local_path(table.path) / folder / "_SUCCESS").unlink()
     restarted = Table(table.path)
     assert not restarted.exists()
     restarted.publish(restarted.stage(column(spark, ["restarted"]), run_id="nightly"))
-    assert values_of(restarted.read()) == [expected]
-    assert restarted.unused_folders() == ([] if completed else [(table.path / folder).uri])
+    assert values_of(restarted.read()) == ["restarted"]
+    assert restarted.unused_folders() == [] and not any(map(Path.exists, stopped_files))
 
 
 def test_copy_conditions(spark, table):

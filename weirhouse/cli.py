@@ -21,21 +21,18 @@ from weirhouse.lake import Lake
 from weirhouse.operators.checks import RowCountBetween
 from weirhouse.operators.frames import inline_table
 from weirhouse.plans.audit import OUTCOME_SCHEMA, Gate, Outcome, shop_requirements
-from weirhouse.plans.landing import (
-    DECLARED_TEXT,
-    LANDING_SCHEMA,
-    Landing,
-    land_archives,
-    land_csv_files,
-)
+from weirhouse.plans.landing import LANDING_SCHEMA, Landing, land_archives, land_csv_files
 from weirhouse.plans.mart import consolidate
 from weirhouse.plans.refresh import refresh
+from weirhouse.quality.control_totals import reconcile
 from weirhouse.quality.history import publish_report
 from weirhouse.quality.suites import read_suite
 from weirhouse.session import build_session, describe_error
 from weirhouse.shop import PRESET_ROW_COUNT, SCHEMAS
 from weirhouse.sources.archives import csv_members, read_zip_files
-from weirhouse.sources.tables import MissingTable
+from weirhouse.sources.compaction import compact
+from weirhouse.sources.filesystem import StoragePath
+from weirhouse.sources.tables import MissingTable, Table
 
 SHOWN_ROWS = 50
 GOOD_OUTCOMES = {"landed", "promoted", "superseded"}
@@ -72,10 +69,10 @@ def _show(spark: SparkSession, steps: Sequence[Landing | Outcome], schema: str)
 def _land(lake: Lake, args: Namespace) -> bool:
     """Convert CSV exports to Parquet in the raw zone."""
     if args.csv:
-        landings = land_csv_files(dict(args.csv), lake.raw, args.export_date, DECLARED_TEXT)
+        landings = land_csv_files(dict(args.csv), lake.raw, args.export_date)
     else:
         archives = _archives(lake.spark, args)
-        landings = land_archives(archives, lake.raw, _members(args), DECLARED_TEXT)
+        landings = land_archives(archives, lake.raw, _members(args))
     return _show(lake.spark, landings, LANDING_SCHEMA)
 
 
@@ -101,10 +98,18 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
 
 def _report(lake: Lake, args: Namespace) -> bool:
     """Summarize all audits so far, store the summary and show its latest runs."""
-    publish_report(lake.quality).orderBy("run_name", ascending=False).show(SHOWN_ROWS)
+    publish_report(lake.quality).read().orderBy("run_name", ascending=False).show(SHOWN_ROWS)
     return True
 
 
+def _reconcile(lake: Lake, args: Namespace) -> bool:
+    """Compare the raw zone with the archives that it came from, and show what disagrees."""
+    totals = reconcile(_archives(lake.spark, args), lake.raw.path.uri, _members(args))
+    disagreeing = totals.where("NOT agrees")
+    disagreeing.show(SHOWN_ROWS, truncate=False)
+    return disagreeing.isEmpty()
+
+
 def _unused(lake: Lake, args: Namespace) -> bool:
     """List the folders of superseded writes, for a retention job to expire."""
     for folder in lake.unused_folders():
@@ -133,14 +138,16 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the result to this new Parquet folder")
+    merge = commands.add_parser("compact", help="Merge the small files of a table.")
+    merge.add_argument("table_dir")
 
     stages = {}
-    for stage in (_land, _audit, _consolidate, _refresh, _report, _unused):
+    for stage in (_land, _audit, _consolidate, _refresh, _reconcile, _report, _unused):
         stages[stage] = commands.add_parser(stage.__name__.lstrip("_"), help=stage.__doc__)
         stages[stage].add_argument("root", help="the folder that holds the zones")
         stages[stage].add_argument("--prefix", default="shop", help="of the catalog databases")
         stages[stage].set_defaults(stage=stage)
-    for stage in (_land, _refresh):
+    for stage in (_land, _refresh, _reconcile):
         source = stages[stage].add_mutually_exclusive_group(required=True)
         source.add_argument("--archives", help="a Parquet table of archives")
         source.add_argument("--zips", help="a folder or glob of zip files that form one export")
@@ -173,6 +180,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.show(SHOWN_ROWS, truncate=False)
         return 0
     try:
+        if args.command == "compact":
+            compact(Table(StoragePath(spark, args.table_dir).absolute()))
+            return 0
         return 0 if args.stage(Lake(spark, args.root, args.prefix), args) else 1
     except (MissingTable, AnalysisException) as error:
         raise SystemExit(describe_error(error)) from error

@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from weirhouse.sources.zones import Namespace, Zone
+from weirhouse.sources.zones import Namespace, RawZone, Zone
 
-ZONE_NAMES = ("raw", "staging", "warehouse", "quality")
+NAMESPACES = ("staging", "warehouse", "quality")
 
 
 class Lake:
@@ -20,9 +20,9 @@ class Lake:
         self.prefix = prefix
 
     @cached_property
-    def raw(self) -> Zone:
+    def raw(self) -> RawZone:
         """The latest export of each table that could be read, typed but not yet checked."""
-        return Zone(self.spark, f"{self.root}/raw")
+        return RawZone(self.spark, f"{self.root}/raw")
 
     @cached_property
     def staging(self) -> Namespace:
@@ -36,11 +36,11 @@ class Lake:
 
     @cached_property
     def quality(self) -> Namespace:
-        """Check results and outcomes of all audits so far."""
+        """The check results of all audits so far, and the report on them."""
         return Namespace(self.spark, f"{self.prefix}_quality", f"{self.root}/quality")
 
     def unused_folders(self) -> list[str]:
         """What a retention job may expire once no job or query is still using it."""
-        zones = (Zone(self.spark, f"{self.root}/{name}") for name in ZONE_NAMES)
+        zones = self.raw, *(Zone(self.spark, f"{self.root}/{name}") for name in NAMESPACES)
         tables = (zone.table(name) for zone in zones for name in zone.table_names())
         return [folder for table in tables for folder in table.unused_folders()]

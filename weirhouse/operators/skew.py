@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -31,6 +31,16 @@ _HOT_KEY = "_hot_key"
 _SLICES = "_slices"
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to deal rows out evenly.
+
+    A retried task must deal its rows as the lost one did, so it is a hash, not a random number.
+    Hashing the input partition too separates rows that are exact copies.
+    """
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return F.hash(*hashable, F.spark_partition_id())
+
+
 def _most_frequent(keys: DataFrame, fraction: float, limit: int) -> tuple[int, list[tuple]]:
     """The size of a sample of keys, and its most frequent keys with their counts."""
     groups = keys.sample(fraction, seed=0).rollup(_HOT_KEY)
@@ -70,27 +80,23 @@ class HotKeys:
         return cls(key, inline_table(rows.sparkSession, slices, schema)) if slices else None
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Deal the rows of each hot key into its slices, numbered in the new column `salt`.
-
-        A retried task must deal its rows as the lost one did, so the slice is a hash, not a random
-        number. Hashing the input partition too separates rows that are exact copies.
-        """
-        hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
-        spread = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(_SLICES))
-        return self._join(rows, "left").withColumn(salt, F.coalesce(spread, F.lit(0))).drop(_SLICES)
+        """Deal the rows of each hot key into its slices, numbered in the new column `salt`."""
+        own_slice = F.coalesce(F.pmod(row_hash(rows), F.col(salt)), F.lit(0))
+        return self._join(rows, "left", salt).withColumn(salt, own_slice)
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy the rows of each hot key to every one of its slices."""
-        every_slice = F.sequence(F.lit(0), F.coalesce(F.col(_SLICES) - 1, F.lit(0)))
-        return self._join(rows, "left").withColumn(salt, F.explode(every_slice)).drop(_SLICES)
+        every_slice = F.sequence(F.lit(0), F.coalesce(F.col(salt) - 1, F.lit(0)))
+        return self._join(rows, "left", salt).withColumn(salt, F.explode(every_slice))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and those of hot keys."""
         return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        same_key = F.col(self.key).eqNullSafe(F.col(_HOT_KEY))
-        return rows.join(F.broadcast(self._slices), same_key, how).drop(_HOT_KEY)
+    def _join(self, rows: DataFrame, how: str, slices: str = _SLICES) -> DataFrame:
+        hot_key = unused_name(rows, _HOT_KEY)
+        same_key = F.col(self.key).eqNullSafe(F.col(hot_key))
+        return rows.join(F.broadcast(self._slices.toDF(hot_key, slices)), same_key, how).drop(hot_key)
 
 
 def lookup(

@@ -6,14 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import LongType, StructType
 
+from weirhouse.functions.calendar import month_number
 from weirhouse.operators.frames import as_schema, gathered_by, task_count, tasks_for
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.tables import Table, Tags
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT_TAG = "bucket_count"
+_MONTH_TAG = "buckets_by_month_of"
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -50,72 +52,104 @@ def _distinct_values(partitions: DataFrame) -> list:
 
 
 def in_partitions(column: str, values: Sequence) -> Column:
-    """A filter that prunes to these partitions, of which null may be one."""
+    """A filter for the rows of these partitions, of which null may be one."""
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def _partitions_holding(table: Table, partition_by: str, keys: DataFrame) -> DataFrame:
+    """Where some distinct keys are stored. Only the key column of the table is read for this."""
+    [key] = keys.columns
+    holding = lookup(table.read().select(key, partition_by), keys, key, "left_semi")
+    return holding.select(partition_by)
+
+
 def replace_keys(
-    table: Table, partition_by: str, keys: DataFrame, rows: DataFrame, tags: Tags | None = None
+    table: Table, partition_by: str, keys: DataFrame, rows: DataFrame, *, may_leave: bool = True
 ) -> list:
     """Delete the stored rows of `keys` (one column, distinct) and insert `rows`, in one step.
 
     Only partitions that hold one of the keys before or after are rewritten, and they are returned.
-    A partition that ends up empty disappears. Both inputs are read twice, so store them first.
+    A partition that ends up empty disappears. Both inputs are read twice, so store them first. If
+    no key `may_leave` a partition, the table need not be searched for them.
     """
-    [key] = keys.columns
-    stored = table.read()
-    before = lookup(stored.select(key, partition_by), keys, key, "left_semi")
-    touched = _distinct_values(before.select(partition_by).union(rows.select(partition_by)))
-    kept = lookup(stored.where(in_partitions(partition_by, touched)), keys, key, "left_anti")
-    table.replace_partitions(rows.unionByName(kept), partition_by, touched, tags)
+    touched = rows.select(partition_by)
+    if may_leave:
+        touched = touched.union(_partitions_holding(table, partition_by, keys))
+    touched = _distinct_values(touched)
+    kept = lookup(table.read_partitions(touched), keys, *keys.columns, "left_anti")
+    table.replace_partitions(gathered_by(rows.unionByName(kept), partition_by), partition_by, touched)
     return touched
 
 
 class KeyedTable:
-    """A table partitioned by a hash of its key, so that changes name the files they affect.
+    """A table that takes changes by key, and rewrites only the buckets that they affect.
 
-    The first write fixes the number of buckets: one per task of the session, or fewer if the rows
-    that the table is `sized_for` would make such buckets tiny.
+    Rows are hashed into buckets by their key. Changes mostly concern recent rows, which that alone
+    would scatter over the whole table; so with `by_month_of`, a time column that seldom changes,
+    each month has buckets of its own. The first write fixes their number: one per task of the
+    session, or fewer if the rows that the table is `sized_for` would make such buckets tiny.
     """
 
-    def __init__(self, table: Table, key: str, sized_for: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        table: Table,
+        key: str,
+        sized_for: DataFrame | None = None,
+        by_month_of: str | None = None,
+    ) -> None:
         self.table = table
         self.key = key
         wanted = task_count(table.spark) if sized_for is None else tasks_for(sized_for)
-        self.bucket_count = int(table.tags().get(_BUCKET_COUNT_TAG, wanted))
+        layout = {_BUCKET_COUNT_TAG: str(wanted), _MONTH_TAG: by_month_of or ""}
+        self._layout = {tag: table.tags().get(tag, "") for tag in layout} if table.exists() else layout
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_BUCKET)
 
     def replace(self, rows: DataFrame) -> None:
-        self.table.replace(self._arranged(rows), _BUCKET, self._tags(None))
+        self.table.replace(self._arranged(rows), _BUCKET, self._layout)
 
     def create_if_missing(self, schema: StructType | str) -> None:
-        stored = StructType(list(as_schema(schema))).add(_BUCKET, IntegerType())
-        self.table.create_if_missing(stored, _BUCKET, self._tags(None))
+        stored = StructType(list(as_schema(schema))).add(_BUCKET, LongType())
+        self.table.create_if_missing(stored, _BUCKET, self._layout)
 
     def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], tags: Tags | None = None
+        self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], tags: Tags | None = None
     ) -> None:
-        """Replace the buckets that hold `keys` with what `change` makes of their stored rows."""
-        touched = _distinct_values(keys.select(self._bucket()))
-        stored = self.table.read().where(in_partitions(_BUCKET, touched)).drop(_BUCKET)
-        changed = self._arranged(change(stored))
-        self.table.replace_partitions(changed, _BUCKET, touched, self._tags(tags))
+        """Replace the buckets that `changes` affect with what `apply` makes of their rows."""
+        self._rewrite(changes.select(self.key).distinct(), changes, apply, tags)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, tags: Tags | None = None) -> None:
         """Delete the stored rows of the distinct `keys` and insert `rows`, which have such keys."""
         keys = keys.select(self.key)
-        self.rewrite(
-            keys, lambda stored: rows.unionByName(lookup(stored, keys, self.key, "left_anti")), tags
-        )
+
+        def apply(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(lookup(stored, keys, self.key, "left_anti"))
+
+        self._rewrite(keys, rows, apply, tags)
+
+    def _rewrite(
+        self,
+        keys: DataFrame,
+        new_rows: DataFrame,
+        apply: Callable[[DataFrame], DataFrame],
+        tags: Tags | None,
+    ) -> None:
+        if self._layout[_MONTH_TAG]:
+            holding = _partitions_holding(self.table, _BUCKET, keys)
+            touched = _distinct_values(holding.union(new_rows.select(self._bucket())))
+        else:
+            touched = _distinct_values(keys.select(self._bucket()))
+        changed = self._arranged(apply(self.table.read_partitions(touched).drop(_BUCKET)))
+        self.table.replace_partitions(changed, _BUCKET, touched, tags)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.bucket_count)).cast("int")
+        count = int(self._layout[_BUCKET_COUNT_TAG])
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(count))
+        if time := self._layout[_MONTH_TAG]:
+            return F.coalesce(month_number(time), F.lit(0)).cast("long") * count + bucket
+        return bucket
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return gathered_by(rows.withColumn(_BUCKET, self._bucket()), _BUCKET)
-
-    def _tags(self, tags: Tags | None) -> Tags:
-        return {**(tags or {}), _BUCKET_COUNT_TAG: str(self.bucket_count)}

@@ -1,15 +1,19 @@
 """The quality gate: a table reaches staging only if it fits its schema and passes all its checks.
 
 Each table is loaded into a scratch namespace, checked there and copied from there, so the rows that
-are promoted are the rows that were checked. Tables are judged whole and independently. Whatever
-goes wrong with one, staging keeps its last good copy.
+are promoted are the rows that were checked. Between checking and copying, the results are stored and
+the quality report is refreshed, so no stop leaves a promotion that the history does not explain.
+Tables are judged whole and independently. Whatever goes wrong with one, staging keeps its last good
+copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
 from typing import NamedTuple
 
@@ -17,11 +21,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from weirhouse.operators.checks import InvalidCheck, RowCountBetween, Suite
-from weirhouse.operators.frames import inline_table
+from weirhouse.operators.frames import as_schema, inline_table
 from weirhouse.operators.validation import RESULT_SCHEMA, validate
 from weirhouse.plans.landing import export_tags, held_export, is_superseded
-from weirhouse.quality.history import HISTORY_TABLE, append_runs
-from weirhouse.session import JOB_ERRORS, describe_error, run_concurrently
+from weirhouse.quality.history import HISTORY_TABLE, append_runs, publish_report
+from weirhouse.session import JOB_ERRORS, describe_error, is_input_fault, run_concurrently
 from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, PRESET_ROW_COUNT, SCHEMAS, Shop, preset_suites
 from weirhouse.sources.archives import csv_members
 from weirhouse.sources.declared import SchemaViolation, load_table
@@ -31,7 +35,16 @@ from weirhouse.sources.zones import Zone, scratch_namespace, work_namespace, wor
 
 log = logging.getLogger(__name__)
 
-OUTCOMES_TABLE = "audit_outcomes"
+ReadTable = Callable[[str], DataFrame]
+ExportOf = Callable[[str], date | None]
+
+REFUSALS = (SchemaViolation, UnusableFiles, MissingTable, InvalidCheck)
+OUTCOME_OF_VERDICT = {"passed": "promoted", "failed": "rejected"}
+RECORDED_TAG = "recorded_findings"
+ENTRY_SCHEMA = (
+    "run_time timestamp_ntz, export_date date, table_name string, verdict string, "
+    f"source_rows bigint, reason string, {RESULT_SCHEMA}"
+)
 
 
 @dataclass(frozen=True)
@@ -85,9 +98,63 @@ def promote_if_valid(
     return results
 
 
+@dataclass(frozen=True)
+class Finding:
+    """What an audit found in one table: `passed`, `failed`, `error` or `superseded`.
+
+    A `failure` is an error that was not the data's fault.
+    """
+
+    requirement: Requirement
+    export_date: date | None
+    run_time: datetime = field(repr=False)
+    loaded: Table = field(repr=False)
+    verdict: str = "superseded"
+    source_rows: int | None = None
+    results: Sequence[Row] = ()
+    reason: str | None = None
+    failure: Exception | None = field(default=None, repr=False)
+
+    @property
+    def table_name(self) -> str:
+        return self.requirement.table_name
+
+    @property
+    def identity(self) -> str:
+        """The same for every audit that finds the same in this table of this export."""
+        digest = hashlib.sha256(repr(self).encode()).hexdigest()[:16]
+        return f"{self.table_name}/{self.export_date}/{digest}"
+
+    def entries(self) -> list[tuple]:
+        """A row of `ENTRY_SCHEMA` per check, or a single one if it never came to the checks."""
+        about = self.export_date, self.table_name, self.verdict, self.source_rows, self.reason
+        results = self.results or [
+            (self.requirement.suite.name, *[None] * (len(as_schema(RESULT_SCHEMA)) - 1))
+        ]
+        return [(self.run_time, *about, *result) for result in results]
+
+
+def _examine(finding: Finding, read: ReadTable) -> Finding:
+    """Load a table into scratch and run its suite there."""
+    requirement, source_rows = finding.requirement, None
+    try:
+        source_rows = load_table(read(finding.table_name), finding.loaded, requirement.schema)
+        results = sorted(validate(finding.loaded.read(), requirement.suite).collect())
+    except (*REFUSALS, *JOB_ERRORS) as error:
+        if isinstance(error, SchemaViolation):
+            source_rows = error.row_count
+        if not (isinstance(error, REFUSALS) or is_input_fault(error)):
+            finding = replace(finding, failure=error)
+        reason = describe_error(error)
+        log.warning("%s could not be audited: %s", finding.table_name, reason)
+        return replace(finding, verdict="error", source_rows=source_rows, reason=reason)
+    verdict = "passed" if all(result.success for result in results) else "failed"
+    return replace(finding, verdict=verdict, source_rows=source_rows, results=results)
+
+
 @dataclass(frozen=True)
 class Gate:
-    """Guards `staging`, and keeps every run's check results and outcomes in `quality`."""
+    """Guards `staging`, and keeps every run's results and the report on them in `quality`."""
 
     requirements: Sequence[Requirement]
     staging: Zone
@@ -97,70 +164,76 @@ class Gate:
     def table_names(self) -> list[str]:
         return [requirement.table_name for requirement in self.requirements]
 
-    def audit(
-        self,
-        read: Callable[[str], DataFrame],
-        export_of: Callable[[str], date | None] = lambda name: None,
-    ) -> list[Outcome]:
-        """One run over all tables. `read` gives a table's rows, and `export_of` their export."""
-        spark = self.staging.spark
-        run_time = datetime.now(timezone.utc).replace(tzinfo=None)
-        results: list[Row] = []
-
-        def audit_table(requirement: Requirement) -> Outcome:
-            name = requirement.table_name
-            outcome = Outcome(run_time, requirement.suite.name, export_of(name), name, "superseded")
-            staged = self.staging.table(name)
-            if not (outcome.export_date and is_superseded(staged, outcome.export_date)):
-                loaded = scratch.table(name)
-                outcome, checked = self._load_and_check(outcome, requirement, read, loaded)
-                results.extend(checked)
-            staged_rows = staged.read().count() if staged.exists() else None
-            return outcome._replace(staged_export_date=held_export(staged), staged_rows=staged_rows)
-
-        with scratch_namespace(spark) as scratch:
-            outcomes = run_concurrently(spark, audit_table, self.requirements)
-        self._record(outcomes, [(run_time, *result) for result in results])
+    def audit(self, read: ReadTable, export_of: ExportOf = lambda name: None) -> list[Outcome]:
+        """One run over all tables. `read` gives a table's rows, and `export_of` their export.
+
+        If the cluster or the storage fails for one table, that is recorded as its error, the others
+        finish, and then it is raised.
+        """
+        with self.examined(read, export_of) as findings:
+            outcomes = run_concurrently(self.staging.spark, self._conclude, findings)
+        for finding in findings:
+            if finding.failure:
+                raise finding.failure
         return outcomes
 
     def audit_zone(self, raw: Zone) -> list[Outcome]:
         """Audit the tables that a raw zone holds now."""
         return self.audit(raw.read, lambda name: held_export(raw.table(name)))
 
-    def _load_and_check(
-        self,
-        outcome: Outcome,
-        requirement: Requirement,
-        read: Callable[[str], DataFrame],
-        loaded: Table,
-    ) -> tuple[Outcome, list[Row]]:
-        name, source_rows = requirement.table_name, None
-        tags = export_tags(outcome.export_date) if outcome.export_date else None
-        try:
-            source_rows = load_table(read(name), loaded, requirement.schema)
-            staged = self.staging.table(name)
-            results = promote_if_valid(loaded.read(), staged, requirement.suite, tags)
-        except (SchemaViolation, UnusableFiles, MissingTable, InvalidCheck, *JOB_ERRORS) as error:
-            if isinstance(error, SchemaViolation):
-                source_rows = error.row_count
-            reason = describe_error(error)
-            log.warning("%s could not be audited: %s", name, reason)
-            return outcome._replace(outcome="error", source_rows=source_rows, reason=reason), []
-        failed = sum(not result.success for result in results)
-        checked = outcome._replace(source_rows=source_rows, failed_checks=failed)
-        return checked._replace(outcome="rejected" if failed else "promoted"), results
-
-    def _record(self, outcomes: Sequence[Outcome], results: Sequence[tuple]) -> None:
-        spark = self.quality.spark
-        entries = {
-            OUTCOMES_TABLE: inline_table(spark, outcomes, OUTCOME_SCHEMA),
-            HISTORY_TABLE: inline_table(spark, results, f"run_time timestamp_ntz, {RESULT_SCHEMA}"),
-        }
-
-        def append(name: str) -> None:
-            append_runs(self.quality.table(name), entries[name])
-
-        run_concurrently(spark, append, entries)
+    @contextmanager
+    def examined(self, read: ReadTable, export_of: ExportOf) -> Iterator[list[Finding]]:
+        """All of an audit but the promotions: load, check, record and report.
+
+        The loaded tables last until the block ends.
+        """
+        run_time = datetime.now(timezone.utc).replace(tzinfo=None)
+
+        def examine(requirement: Requirement) -> Finding:
+            name = requirement.table_name
+            finding = Finding(requirement, export_of(name), run_time, scratch.table(name))
+            if finding.export_date and is_superseded(self.staging.table(name), finding.export_date):
+                return finding
+            return _examine(finding, read)
+
+        with scratch_namespace(self.staging.spark) as scratch:
+            findings = run_concurrently(scratch.spark, examine, self.requirements)
+            self._record([finding for finding in findings if finding.verdict != "superseded"])
+            yield findings
+
+    def _record(self, findings: Sequence[Finding]) -> None:
+        """Add the findings to the history, but for those that a stopped attempt has put there."""
+        history = self.quality.table(HISTORY_TABLE)
+        recorded = history.tags().get(RECORDED_TAG, "").split()
+        if new := [finding for finding in findings if finding.identity not in recorded]:
+            recorded += [finding.identity for finding in new if finding.export_date]
+            entries = [entry for finding in new for entry in finding.entries()]
+            tags = {RECORDED_TAG: " ".join(filter(self._may_recur, recorded))}
+            append_runs(history, inline_table(history.spark, entries, ENTRY_SCHEMA), tags)
+        if history.exists():
+            publish_report(self.quality)
+
+    def _may_recur(self, identity: str) -> bool:
+        name, export_date, _ = identity.split("/")
+        return not is_superseded(self.staging.table(name), date.fromisoformat(export_date))
+
+    def _conclude(self, finding: Finding) -> Outcome:
+        staged = self.staging.table(finding.table_name)
+        if finding.verdict == "passed":
+            tags = export_tags(finding.export_date) if finding.export_date else None
+            copy_table(finding.loaded.read(), staged, tags=tags)
+        return Outcome(
+            finding.run_time,
+            finding.requirement.suite.name,
+            finding.export_date,
+            finding.table_name,
+            OUTCOME_OF_VERDICT.get(finding.verdict, finding.verdict),
+            finding.source_rows,
+            sum(not result.success for result in finding.results) if finding.results else None,
+            finding.reason,
+            held_export(staged),
+            staged.row_count(),
+        )
 
 
 def audit_exports(archives: DataFrame, gate: Gate) -> list[Outcome]:

@@ -42,7 +42,7 @@ def tracked_orders(table: Table, orders: DataFrame) -> KeyedTable:
     never_updated = {
         name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in VERSION_COLUMNS
     }
-    target = KeyedTable(table, "order_id", sized_for=orders)
+    target = KeyedTable(table, "order_id", sized_for=orders, by_month_of=PURCHASED_AT)
     if not table.exists():
         target.replace(orders.withColumns(never_updated).select(*TRACKED_ORDER_COLUMNS))
     return target

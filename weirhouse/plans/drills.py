@@ -1,4 +1,4 @@
-"""Storage drills: rehearse copies, replacements and a stopped refresh on real tables.
+"""Storage drills: rehearse copies, replacements, compaction and stops on real tables.
 
 Run them when moving to a new cluster or file system. Each works on tables of its own and reports
 what a reader found after every step.
@@ -6,18 +6,37 @@ what a reader found after every step.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.calendar import day_of, wall_clock
 from weirhouse.functions.money import money_sum
 from weirhouse.operators.frames import inline_table, union_all
+from weirhouse.plans.audit import Gate, shop_requirements
+from weirhouse.plans.landing import held_export
 from weirhouse.plans.mart import MART_TABLE, attach_shop, consolidate, mart_rows
-from weirhouse.shop import BY_PURCHASE_YEAR, PURCHASED_AT, Shop
+from weirhouse.quality.history import HISTORY_TABLE, REPORT_TABLE
+from weirhouse.session import run_concurrently
+from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, BY_PURCHASE_YEAR, PURCHASED_AT, Shop
+from weirhouse.sources.archives import csv_members
+from weirhouse.sources.compaction import compact, partition_usage
+from weirhouse.sources.exports import unpacked
 from weirhouse.sources.tables import CopyRefused, Disposition, copy_table
+from weirhouse.sources.time_partitions import TimePartitioning
 from weirhouse.sources.zones import Zone, work_namespace, work_table, work_zone
 
+BY_UPDATE_MONTH = TimePartitioning("updated_at", "update_month", "month")
+TRAIL_SCHEMA = (
+    "export_date date, phase string, table_name string, verdict string, recorded_checks bigint, "
+    "failed_checks bigint, staged_export_date date, staged_rows bigint"
+)
+FILES_SCHEMA = (
+    "update_month string, files_before bigint, files_after bigint, bytes_after bigint, "
+    "largest_file_bytes bigint"
+)
 CUTOVER_YEAR = 2018
 
 
@@ -98,11 +117,75 @@ def resume_stopped_refresh(
     BY_PURCHASE_YEAR.replace(mart, mart_rows(earlier_orders, customers, payments))
     phases = [look("before")]
 
-    # This is what a killed job leaves: all files written, nothing published, nothing cleaned up.
-    BY_PURCHASE_YEAR.stage(mart, mart_rows(orders, customers, payments), run_id=run_id)
+    # This is what a job leaves that is killed in mid-write: some of the new files, unpublished.
+    written_so_far = orders.where(F.year(PURCHASED_AT) >= first_new_year)
+    BY_PURCHASE_YEAR.stage(mart, mart_rows(written_so_far, customers, payments), run_id=run_id)
     phases.append(look("stopped"))
 
     with work_namespace(spark, "staging") as staging:
         attach_shop(staging, shop)
         consolidate(staging, Zone(spark, warehouse.path.uri), run_id)
     return union_all([*phases, look("resumed")])
+
+
+def _audit_trail(gate: Gate) -> list[tuple]:
+    """Per table: the report's latest verdict, the checks in the history, and the staged copy."""
+
+    def look(name: str) -> tuple:
+        own, staged = F.col("table_name") == name, gate.staging.table(name)
+        verdict = gate.quality.read(REPORT_TABLE).where(own).agg(F.max_by("verdict", "export_date"))
+        results = gate.quality.read(HISTORY_TABLE).where(own)
+        checks = results.agg(F.count("check_id"), F.count_if(~F.col("success")))
+        return name, *verdict.first(), *checks.first(), held_export(staged), staged.row_count()
+
+    return run_concurrently(gate.staging.spark, look, gate.table_names)
+
+
+def promotion_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop each export's audit just before it promotes, and restart it; one row per phase and table.
+
+    History and report are already complete in the phase `stopped`. In the phase `resumed` they are
+    the same, and staging has caught up with them.
+    """
+    folders, trail = [work_zone(spark, name).path.uri for name in ("staging", "quality")], []
+
+    def reopened() -> Gate:
+        return Gate(shop_requirements(ANY_ROWS), *(Zone(spark, folder) for folder in folders))
+
+    def audit_in_two_attempts(export_date: date) -> None:
+        source = partial(exports.read, export_date), lambda name: export_date
+        with reopened().examined(*source):
+            trail.extend((export_date, "stopped", *row) for row in _audit_trail(reopened()))
+        reopened().audit(*source)
+        trail.extend((export_date, "resumed", *row) for row in _audit_trail(reopened()))
+
+    with unpacked(Shop(spark, data_dir).archives, csv_members(AUDITED_TABLES)) as exports:
+        for export_date in exports.dates:
+            audit_in_two_attempts(export_date)
+    return inline_table(spark, trail, TRAIL_SCHEMA)
+
+
+def compact_appended_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the order updates week by week and compact them; rows and files per stored month."""
+    updates, table = Shop(spark, data_dir).updates, work_table(spark, "updates")
+    week, month = F.trunc(day_of("received_at"), "week"), BY_UPDATE_MONTH.column
+    BY_UPDATE_MONTH.create_if_missing(table, updates.schema)
+    for (monday,) in sorted(updates.select(week).distinct().collect()):
+        start, end = (wall_clock(datetime.combine(monday + timedelta(d), time())) for d in (0, 7))
+        arrived = updates.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        table.append(BY_UPDATE_MONTH.label(arrived))
+    before = partition_usage(table)
+    compact(table)
+    files = [(name, before[name].files, *after) for name, after in partition_usage(table).items()]
+
+    report, months = inline_table(spark, files, FILES_SCHEMA), table.read().groupBy(month)
+    counts = {
+        "row_count": F.count("*"),
+        "update_count": F.count_distinct("update_id"),
+        "order_count": F.count_distinct("order_id"),
+        "week_count": F.count_distinct(week),
+    }
+    # Taken together, the distinct counts would have Spark copy every row once for each.
+    for name in reversed(counts):
+        report = months.agg(counts[name].alias(name)).join(report, month)
+    return report

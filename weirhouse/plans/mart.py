@@ -112,7 +112,7 @@ def consolidate(staging: Zone, warehouse: Zone, run_id: str | None = None) -> No
     """Rebuild the warehouse's mart from staging, partitioned by year of purchase.
 
     The earlier mart stays readable until the new one is complete. A restart with the same `run_id`
-    takes over what a stopped attempt had written.
+    clears what a stopped attempt had written, and builds the mart from staging as it is then.
     """
     rows = mart_rows(*(staging.read(name) for name in AUDITED_TABLES))
     BY_PURCHASE_YEAR.replace(warehouse.table(MART_TABLE), rows, run_id=run_id)

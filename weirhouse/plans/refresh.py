@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, SCHEMAS, Shop
 from weirhouse.sources.archives import csv_members
 from weirhouse.sources.declared import text_columns
 from weirhouse.sources.exports import Exports, unpacked
-from weirhouse.sources.zones import Zone, work_namespace, work_zone
+from weirhouse.sources.zones import Zone, work_namespace, work_raw_zone, work_zone
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +38,17 @@ def _land_and_audit(
     exports: Exports, lander: RawLander, raw: Zone, gate: Gate, export_date: date
 ) -> tuple[list[Landing], list[Outcome]]:
     """Land one export's audited tables, and put them through the gate."""
-    audited = [table for table in exports.of_date(export_date) if table.name in gate.table_names]
-    landings = run_concurrently(raw.spark, lander.land, audited)
-    landed = {landing.table_name for landing in landings if landing.outcome == "landed"}
+    own = {table.name: table for table in exports.of_date(export_date)}
+    # The gate lands each table as it asks for it, so that none waits for another or fails with it.
+    land = cache(lambda name: lander.land(own[name]))
 
     def read(name: str) -> DataFrame:
         # Where the raw zone holds another export, this one's own files are what must be judged.
-        return raw.read(name) if name in landed else exports.read(export_date, name)
+        is_landed = name in own and land(name).outcome == "landed"
+        return raw.read(name) if is_landed else exports.read(export_date, name)
 
-    return landings, gate.audit(read, lambda name: export_date)
+    outcomes = gate.audit(read, lambda name: export_date)
+    return [land(name) for name in gate.table_names if name in own], outcomes
 
 
 def refresh(
@@ -61,6 +63,9 @@ def refresh(
     Every step replaces a table whole or not at all, and none sets a table back to an older export.
     After a stop, running the refresh again therefore ends with the same tables. The stages can also
     be run alone: `land_archives`, `Gate.audit_zone` and `consolidate`.
+
+    A failure of the cluster or the storage is raised, so it never passes for a bad export and the
+    mart is not rebuilt from an older one.
     """
     landings, outcomes = [], []
     keep_as_text = {needs.table_name: text_columns(needs.schema) for needs in gate.requirements}
@@ -73,13 +78,12 @@ def refresh(
                 landings.extend(landed)
                 outcomes.extend(audited)
 
-        def land_newest(name: str) -> None:
-            # Nothing would read the older copies of such a table, so they are not even written.
-            landings.extend([lander.land(table) for table in reversed(exports.of_table(name))])
+        def land_in_turn(name: str) -> None:
+            landings.extend(map(lander.land, exports.of_table(name)))
 
         raw_only = (name for name in exports.table_names if name not in gate.table_names)
         steps = [audit_in_turn, lander.report_bad_archives]
-        steps += [partial(land_newest, name) for name in raw_only]
+        steps += [partial(land_in_turn, name) for name in raw_only]
         run_concurrently(raw.spark, lambda step: step(), steps)
 
     tables = {name: gate.staging.table(name) for name in AUDITED_TABLES}
@@ -98,7 +102,7 @@ def archives_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with work_namespace(spark, "staging") as staging, work_namespace(spark, "mart") as warehouse:
         gate = Gate(shop_requirements(ANY_ROWS), staging, work_zone(spark, "quality"))
-        report = refresh(Shop(spark, data_dir).archives, work_zone(spark, "raw"), gate, warehouse)
+        report = refresh(Shop(spark, data_dir).archives, work_raw_zone(spark), gate, warehouse)
         if not report.mart_rebuilt:
             return inline_table(spark, [], MART_SCHEMA)
         return warehouse.read(MART_TABLE).select(*MART_COLUMNS)

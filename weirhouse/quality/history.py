@@ -10,27 +10,27 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.calendar import day_of, run_name
 from weirhouse.operators.checks import RowCountBetween, Suite, Unique
-from weirhouse.operators.frames import union_all
-from weirhouse.operators.validation import validate
+from weirhouse.operators.frames import as_schema, tasks_for, union_all
+from weirhouse.operators.validation import RESULT_SCHEMA, validate
 from weirhouse.shop import ANY_ROWS, AUDITED_TABLES, SCHEMAS, VALID_STATUS, Shop, preset_suites
 from weirhouse.sources.archives import csv_members, field_named, is_well_formed, read_records
+from weirhouse.sources.compaction import compact_when_due
 from weirhouse.sources.inference import with_types
-from weirhouse.sources.tables import Table
+from weirhouse.sources.tables import Table, Tags
 from weirhouse.sources.workspace import materialize, materialized
 from weirhouse.sources.zones import Zone, work_table, work_zone
 
 HISTORY_TABLE = "validation_results"
 REPORT_TABLE = "quality_report"
-APPENDS_BEFORE_COMPACTION = 16
 
 DAILY_FEED_SUITE = Suite("order_updates", [RowCountBetween(20), Unique("update_id"), VALID_STATUS])
 BACKFILLED_UNTIL = date(2019, 3, 1)
 
 
-def append_runs(history: Table, results: DataFrame) -> None:
+def append_runs(history: Table, results: DataFrame, tags: Tags | None = None) -> None:
     """Append results that carry a `run_time`, naming each run after it."""
-    history.append(results.select(run_name("run_time").alias("run_name"), "*"))
-    history.compact_after(APPENDS_BEFORE_COMPACTION)
+    history.append(results.select(run_name("run_time").alias("run_name"), "*"), tags=tags)
+    compact_when_due(history)
 
 
 def record_results(history: Table, results: DataFrame) -> None:
@@ -42,23 +42,30 @@ def record_results(history: Table, results: DataFrame) -> None:
 
 
 def summarize_runs(history: DataFrame) -> DataFrame:
-    """Per run and suite: checks, columns covered, passes, failures and the last run that passed."""
-    runs = history.groupBy("run_time", "run_name", "suite").agg(
-        F.count("*").cast("int").alias("check_count"),
+    """Per run and suite: checks, columns covered, passes, failures and the last run that passed.
+
+    What else the history says about a run, such as an audit's table and verdict, is kept. A run
+    that ended before its checks has none, and is no success.
+    """
+    per_check = {"run_time", "run_name", *as_schema(RESULT_SCHEMA).names}
+    about_run = [name for name in history.columns if name not in per_check]
+    runs = history.groupBy("run_time", "run_name", "suite", *about_run).agg(
+        F.count("check_id").cast("int").alias("check_count"),
         F.count_distinct("column_name").cast("int").alias("column_count"),
         F.count_if("success").cast("int").alias("passed_checks"),
         F.count_if(~F.col("success")).cast("int").alias("failed_checks"),
-        F.bool_and("success").alias("success"),
+        F.coalesce(F.bool_and("success"), F.lit(False)).alias("success"),
     )
     so_far = Window.partitionBy("suite").orderBy("run_time")
     last_good = F.max(F.when(F.col("success"), F.col("run_name"))).over(so_far)
     return runs.withColumn("last_good_run", last_good).drop("run_time")
 
 
-def publish_report(quality: Zone) -> DataFrame:
-    """Store the summary of a zone's history next to it, and return it."""
-    quality.table(REPORT_TABLE).replace(summarize_runs(quality.read(HISTORY_TABLE)))
-    return quality.read(REPORT_TABLE)
+def publish_report(quality: Zone) -> Table:
+    """Store the summary of a zone's history next to it."""
+    history, report = quality.table(HISTORY_TABLE).read(), quality.table(REPORT_TABLE)
+    report.replace(summarize_runs(history.coalesce(tasks_for(history))))
+    return report
 
 
 def _midnight(time: str) -> Column:
@@ -113,4 +120,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = work_zone(spark, "quality")
     records = read_records(Shop(spark, data_dir).archives, csv_members(AUDITED_TABLES))
     record_results(quality.table(HISTORY_TABLE), validate_exports(records, preset_suites(ANY_ROWS)))
-    return publish_report(quality)
+    return publish_report(quality).read()

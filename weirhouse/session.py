@@ -16,10 +16,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
-LONGEST_DESCRIPTION = 2000
 
 # What a Spark job raises when it fails, as opposed to a fault in the calling code.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
+# Spark's error conditions for input that is absent or damaged. Running again would not help.
+INPUT_FAULTS = (
+    "PATH_NOT_FOUND",
+    "UNABLE_TO_INFER_SCHEMA",
+    "COLUMN_ALREADY_EXISTS",
+    "MALFORMED_RECORD_IN_PARSING",
+    "MALFORMED_CSV_RECORD",
+    "FAILED_READ_FILE.PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+)
 
 # Results do not depend on any of these; every job also runs on a session made elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -79,4 +87,10 @@ def describe_error(error: Exception) -> str:
     while cause is not None:
         messages.append(cause.getMessage() or cause.toString())
         cause = cause.getCause()
-    return " ".join(message.partition("\n")[0] for message in messages)[:LONGEST_DESCRIPTION]
+    return " ".join(message.partition("\n")[0] for message in messages)
+
+
+def is_input_fault(error: Exception) -> bool:
+    """Whether a Spark job failed because of its input, rather than the cluster or the storage."""
+    description = describe_error(error)
+    return any(f"[{condition}" in description for condition in INPUT_FAULTS)

@@ -12,7 +12,7 @@ from weirhouse.functions.columns import quoted
 from weirhouse.sources.declared import as_declared, enforce
 from weirhouse.sources.exports import UnusableFiles
 from weirhouse.sources.inference import infer_types, with_types
-from weirhouse.sources.tables import Table, Tags
+from weirhouse.sources.tables import StoredTable, Tags
 
 
 def _share_one_header(spark: SparkSession, path: str) -> bool:
@@ -61,7 +61,7 @@ def read_csv(
 
 def csv_to_parquet(
     path: str,
-    table: Table,
+    table: StoredTable,
     *,
     multiline: bool = True,
     keep_as_text: Sequence[str] = (),

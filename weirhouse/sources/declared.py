@@ -10,16 +10,16 @@ columns with nulls and casts 1.5 to 1. The rules here are stricter:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.columns import quoted
 from weirhouse.functions.csv_values import parse_sql, unfit_sql
-from weirhouse.sources.tables import Table, Tags
+from weirhouse.sources.tables import StoredTable, Tags
 
 # The stored types that each declared type accepts besides itself and text.
 NARROWER_TYPES = {
@@ -71,27 +71,42 @@ def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"{to.value} AS {quoted(name)}" for name, to in conversions))
 
 
+class _Faults:
+    """What can be wrong with some rows: `problems` of their columns, and faults to be counted."""
+
+    def __init__(self, rows: DataFrame, schema: StructType) -> None:
+        undeclared = (name for name in rows.columns if name not in schema.names)
+        self.problems = [f"undeclared column {name}" for name in undeclared]
+        self._conditions = {}
+        for name, to in _conversions(rows, schema).items():
+            field = schema[name]
+            self._conditions[f"values of {name} are not {field.dataType.simpleString()}"] = to.unfit
+            if not field.nullable and name in rows.columns:
+                is_null = f"{to.value} IS NULL AND NOT {to.unfit}"
+                self._conditions[f"nulls in required column {name}"] = is_null
+            elif not field.nullable:
+                self.problems.append(f"required column {name} is absent")
+
+    def tallies(self) -> list[Column]:
+        """Aggregates for the number of rows, and of each fault under its number."""
+        conditions = {"rows": "true", **dict(enumerate(self._conditions.values()))}
+        return [F.expr(f"count_if({holds}) AS `{name}`") for name, holds in conditions.items()]
+
+    def judge(self, tallies: Mapping[str, int]) -> int:
+        counts = ((tallies[str(number)], fault) for number, fault in enumerate(self._conditions))
+        if problems := self.problems + [f"{count} {fault}" for count, fault in counts if count]:
+            raise SchemaViolation(problems, tallies["rows"])
+        return tallies["rows"]
+
+
 def enforce(rows: DataFrame, schema: StructType) -> int:
     """Return the number of rows, or raise `SchemaViolation`.
 
     It takes one pass that reads only required columns and those stored with another type.
     """
-    problems = [f"undeclared column {name}" for name in rows.columns if name not in schema.names]
-    faults = {}
-    for name, to in _conversions(rows, schema).items():
-        faults[f"values of {name} are not {schema[name].dataType.simpleString()}"] = to.unfit
-        if schema[name].nullable:
-            continue
-        if name in rows.columns:
-            faults[f"nulls in required column {name}"] = f"{to.value} IS NULL AND NOT {to.unfit}"
-        else:
-            problems.append(f"required column {name} is absent")
-    tallies = (f"count_if({condition})" for condition in faults.values())
-    [(row_count, *counts)] = rows.selectExpr("count(*)", *tallies).collect()
-    problems += [f"{count} {fault}" for fault, count in zip(faults, counts) if count]
-    if problems:
-        raise SchemaViolation(problems, row_count)
-    return row_count
+    faults = _Faults(rows, schema)
+    [tallies] = rows.select(*faults.tallies()).collect()
+    return faults.judge(tallies.asDict())
 
 
 def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -101,13 +116,24 @@ def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return as_declared(rows, schema)
 
 
-def load_table(rows: DataFrame, table: Table, schema: StructType, tags: Tags | None = None) -> int:
+def load_table(
+    rows: DataFrame, table: StoredTable, schema: StructType, tags: Tags | None = None
+) -> int:
     """Replace all rows of a table, creating it if needed, and return their number.
 
-    Rows that break the schema raise `SchemaViolation` before anything is written.
+    Faults are counted while the rows are written, so they are read once. If there is any, the write
+    is discarded unpublished and `SchemaViolation` is raised.
     """
-    row_count = enforce(rows, schema)
-    table.replace(as_declared(rows, schema), tags=tags)
+    faults, seen = _Faults(rows, schema), Observation()
+    if faults.problems:
+        return enforce(rows, schema)
+    staged = table.stage(as_declared(rows.observe(seen, *faults.tallies()), schema), tags=tags)
+    try:
+        row_count = faults.judge(seen.get)
+    except SchemaViolation:
+        table.discard(staged)
+        raise
+    table.publish(staged)
     return row_count
 
 

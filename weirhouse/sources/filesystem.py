@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+HIDDEN = (".", "_")
+
 
 def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """How a Python task reaches a Hadoop path, which is not percent-encoded and may say s3a."""
@@ -51,7 +53,12 @@ class StoragePath:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def file_sizes(self) -> list[int]:
+        """The sizes in bytes of the files in this folder, without hidden ones."""
+        entries = self._filesystem.listStatus(self._path)
+        return [e.getLen() for e in entries if not e.getPath().getName().startswith(HIDDEN)]
 
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)

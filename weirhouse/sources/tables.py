@@ -14,7 +14,8 @@ are left to the storage's retention policy, and `unused_folders` lists them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from urllib.parse import unquote
@@ -27,6 +28,8 @@ from weirhouse.operators.frames import as_schema, inline_table
 from weirhouse.sources.filesystem import StoragePath
 
 Tags = Mapping[str, str]
+# No column, one, or several from coarse to fine. The last one's value names a partition by itself.
+Partitioning = str | Sequence[str] | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_COLUMN = "write_id"
@@ -42,8 +45,12 @@ def write_of(folder: str) -> str:
 
 
 def partition_of(folder: str) -> str:
-    """The partition value, as text, of a partitioned table's folder."""
-    return unquote(folder.rpartition("=")[2])
+    """The partition value of a table's folder, as text; empty if the table is not partitioned."""
+    return unquote(folder.partition("/")[2].rpartition("=")[2])
+
+
+def _levels(partition_by: Partitioning) -> tuple[str, ...]:
+    return (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class Version:
 
     number: int
     schema: StructType
-    partition_by: str | None
+    partition_by: tuple[str, ...]
     folders: Sequence[str]
     tags: Tags
 
@@ -60,81 +67,166 @@ class Version:
     def writes(self) -> set[str]:
         return {write_of(folder) for folder in self.folders}
 
+    def folders_of(self, values: Iterable) -> list[str]:
+        """The folders of the partitions with these values, of which None may be one."""
+        names = {NULL_PARTITION if value is None else str(value) for value in values}
+        return [folder for folder in self.folders if partition_of(folder) in names]
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> Version:
         fields = json.loads(text)
-        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"])})
+        schema, levels = StructType.fromJson(fields["schema"]), _levels(fields["partition_by"])
+        return cls(**{**fields, "schema": schema, "partition_by": levels})
 
 
-class Table:
-    """A folder of Parquet files whose content changes in single, all-or-nothing steps."""
+class StoredTable(ABC):
+    """A table that is replaced whole or not at all."""
 
     def __init__(self, path: StoragePath) -> None:
         self.path = path
         self.spark = path.spark
-        self._notes = path / "_versions"
-        self._own_writes: set[str] = set()
-        self._own_notes: list[str] = []
+        self._counted: tuple[Version | None, int | None] = None, None
 
+    @abstractmethod
     def version(self) -> Version | None:
         """The published state, read from storage; None before the first write."""
-        notes = self._notes.names()
-        return Version.from_json((self._notes / notes[-1]).read_text()) if notes else None
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The published rows, or raise `MissingTable`."""
+
+    @abstractmethod
+    def stage(
+        self, rows: DataFrame, partition_by: Partitioning = None, tags: Tags | None = None
+    ) -> Version:
+        """Write a replacement for the table that nobody sees until it is published."""
+
+    @abstractmethod
+    def publish(self, version: Version) -> None:
+        """Make a staged version current. Fails if another one was published in the meantime."""
+
+    @abstractmethod
+    def discard(self, version: Version) -> None:
+        """Remove the files of a version that this writer has staged and will not publish."""
+
+    @abstractmethod
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or abandoned writes, for a retention job to expire."""
 
     def exists(self) -> bool:
-        return bool(self._notes.names())
+        return self.version() is not None
 
     def tags(self) -> Tags:
         version = self.version()
         return version.tags if version else {}
 
-    def read(self) -> DataFrame:
-        version = self.version()
-        if version is None:
+    def row_count(self) -> int | None:
+        """The number of rows in the stored files, counted once per version; None without any."""
+        if (version := self.version()) != self._counted[0]:
+            self._counted = version, self.read().count()
+        return self._counted[1]
+
+    def replace(
+        self, rows: DataFrame, partition_by: Partitioning = None, tags: Tags | None = None
+    ) -> None:
+        """Replace all rows, creating the table if needed."""
+        self.publish(self.stage(rows, partition_by, tags))
+
+    def published(self) -> Version:
+        """Like `version`, but raise `MissingTable` before the first write."""
+        if (version := self.version()) is None:
             raise MissingTable(f"no table has been written to {self.path.uri}")
-        if not version.folders:
+        return version
+
+    def _next_number(self) -> int:
+        current = self.version()
+        return current.number + 1 if current else 1
+
+    def _predecessor_of(self, version: Version) -> Version | None:
+        previous = self.version()
+        if previous and previous.number >= version.number:
+            raise FileExistsError(f"{self.path.uri} was changed by another writer")
+        return previous
+
+    @staticmethod
+    def _write_new_folder(rows: DataFrame, folder: StoragePath, levels: Sequence[str]) -> None:
+        try:
+            rows.write.parquet(folder.uri, partitionBy=list(levels) or None)
+        except BaseException:
+            folder.remove()
+            raise
+
+
+class Table(StoredTable):
+    """A table of several writes' folders, which can also be appended to or changed in parts."""
+
+    def __init__(self, path: StoragePath) -> None:
+        super().__init__(path)
+        self._notes = path / "_versions"
+        self._own_writes: set[str] = set()
+        self._own_notes: list[str] = []
+        self._last_read: tuple[str, Version | None] = "", None
+
+    def version(self) -> Version | None:
+        if not (notes := self._notes.names()):
+            return None
+        if notes[-1] != self._last_read[0]:
+            self._last_read = notes[-1], Version.from_json((self._notes / notes[-1]).read_text())
+        return self._last_read[1]
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The published rows, or those in some of its `folders`. No other folder is even listed."""
+        version = self.published()
+        paths = [(self.path / f).uri for f in (version.folders if folders is None else folders)]
+        if not paths:
             return inline_table(self.spark, [], version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.path.uri)
-        folders = [(self.path / folder).uri for folder in version.folders]
-        return reader.parquet(*folders).drop(WRITE_COLUMN)
+        return reader.parquet(*paths).drop(WRITE_COLUMN)
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        return self.read(self.published().folders_of(values))
 
     def create_if_missing(
-        self, schema: StructType | str, partition_by: str | None = None, tags: Tags | None = None
+        self, schema: StructType | str, partition_by: Partitioning = None, tags: Tags | None = None
     ) -> None:
         """Make an empty table, unless it exists."""
         if not self.exists():
-            stored = _with_last(as_schema(schema).toNullable(), partition_by)
-            self.publish(Version(1, stored, partition_by, [], dict(tags or {})))
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, tags: Tags | None = None
-    ) -> None:
-        """Replace all rows, creating the table if needed."""
-        self.publish(self.stage(rows, partition_by, tags))
+            levels = _levels(partition_by)
+            stored = _with_last(as_schema(schema).toNullable(), levels)
+            self.publish(Version(1, stored, levels, [], dict(tags or {})))
 
     def append(
-        self, rows: DataFrame, partition_by: str | None = None, tags: Tags | None = None
+        self, rows: DataFrame, partition_by: Partitioning = None, tags: Tags | None = None
     ) -> None:
         """Add rows, matching columns by name. A column is null in rows that lack it."""
         self.replace_partitions(rows, partition_by, (), tags)
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str | None, values: Iterable, tags: Tags | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Partitioning,
+        values: Iterable,
+        tags: Tags | None = None,
     ) -> None:
         """Empty the partitions with these values and add `rows`. Other files are not touched."""
         current = self.version()
         if current is None:
             self.replace(rows, partition_by, tags)
-            return
-        if partition_by not in (None, current.partition_by):
+        elif partition_by and _levels(partition_by)[-1:] != current.partition_by[-1:]:
             raise ValueError(f"{self.path.uri} is not partitioned by {partition_by}")
+        else:
+            self.replace_folders(rows, current.folders_of(values), tags)
+
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[str], tags: Tags | None = None
+    ) -> None:
+        """Take some of its folders out of the table and add `rows`, in one step."""
+        current = self.published()
         schema = self._schema_after_adding(current, rows.schema.toNullable())
-        emptied = {NULL_PARTITION if value is None else str(value) for value in values}
-        kept = [folder for folder in current.folders if partition_of(folder) not in emptied]
-        number = current.number + 1
+        kept, number = sorted(set(current.folders) - set(folders)), current.number + 1
         added = self._write(rows, current.partition_by, number)
         all_tags = {**current.tags, **(tags or {})}
         self.publish(Version(number, schema, current.partition_by, kept + added, all_tags))
@@ -142,65 +234,54 @@ class Table:
     def stage(
         self,
         rows: DataFrame,
-        partition_by: str | None = None,
+        partition_by: Partitioning = None,
         tags: Tags | None = None,
         run_id: str | None = None,
     ) -> Version:
         """Write a replacement for the table that nobody sees until it is published.
 
-        Give every attempt at one run the same `run_id`. A restart then takes over the files of a
-        stopped attempt that had finished writing, instead of computing them again.
+        Give every attempt at one run the same `run_id`. A restart then clears what the stopped
+        attempt had written, however far it came, and writes from the input as it is now.
         """
-        current = self.version()
-        number = current.number + 1 if current else 1
-        folders = self._write(rows, partition_by, number, run_id)
-        schema = _with_last(rows.schema.toNullable(), partition_by)
-        return Version(number, schema, partition_by, folders, dict(tags or {}))
+        number, levels = self._next_number(), _levels(partition_by)
+        folders = self._write(rows, levels, number, run_id)
+        schema = _with_last(rows.schema.toNullable(), levels)
+        return Version(number, schema, levels, folders, dict(tags or {}))
 
     def publish(self, version: Version) -> None:
-        """Make a staged version current. Fails if another one was published in the meantime."""
-        previous = self.version()
-        if previous and previous.number >= version.number:
-            raise FileExistsError(f"{self.path.uri} was changed by another writer")
-        note = f"{version.number:010d}.json"
+        previous, note = self._predecessor_of(version), f"{version.number:010d}.json"
         self._notes.add_text_file(note, version.to_json())
         self._own_notes.append(note)
         # The previous version stays whole for queries that are still reading it.
         self._remove_own_files(keep=version.writes | (previous.writes if previous else set()))
 
-    def compact_after(self, appends: int) -> None:
-        """Rewrite the table if it is scattered over more writes than this. Rows do not change."""
-        version = self.version()
-        if version and len(version.writes) > appends:
-            rows = self.read().hint("rebalance", *filter(None, [version.partition_by]))
-            self.replace(rows, version.partition_by, version.tags)
+    def discard(self, version: Version) -> None:
+        self._predecessor_of(version)
+        self._remove_own_files(keep=self._own_writes - version.writes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, for a retention job to expire."""
         version = self.version()
         used = version.writes if version else set()
         writes = (name for name in self.path.names() if name.startswith(f"{WRITE_COLUMN}="))
         return [(self.path / name).uri for name in writes if name not in used]
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, number: int, run_id: str | None = None
+        self, rows: DataFrame, levels: Sequence[str], number: int, run_id: str | None = None
     ) -> list[str]:
         """Write rows to a folder of their own, and return the table folders that this makes."""
         if WRITE_COLUMN in map(str.lower, rows.columns):
             raise ValueError(f"the column name {WRITE_COLUMN} is reserved")
         token = uuid5(NAMESPACE_OID, run_id) if run_id else uuid4()
         write = f"{WRITE_COLUMN}={number:06d}-{token.hex[:16]}"
-        folder = self.path / write
-        if not folder.exists():
-            self._own_writes.add(write)
-            try:
-                rows.write.parquet(folder.uri, partitionBy=partition_by)
-            except BaseException:
-                folder.remove()
-                raise
-        elif not (folder / "_SUCCESS").exists():
-            return self._write(rows, partition_by, number)
-        return [f"{write}/{name}" for name in folder.names()] if partition_by else [write]
+        if run_id:
+            # Only this run can have made a folder of this name, and its number is not published.
+            (self.path / write).remove()
+        self._own_writes.add(write)
+        self._write_new_folder(rows, self.path / write, levels)
+        folders = [write]
+        for _ in levels:
+            folders = [f"{outer}/{name}" for outer in folders for name in (self.path / outer).names()]
+        return folders
 
     def _schema_after_adding(self, current: Version, added: StructType) -> StructType:
         fields = {field.name.lower(): field for field in current.schema}
@@ -218,9 +299,10 @@ class Table:
             (self._notes / self._own_notes.pop(0)).remove()
 
 
-def _with_last(schema: StructType, name: str | None) -> StructType:
-    """Spark returns the partition column after all others."""
-    return StructType(sorted(schema.fields, key=lambda field: field.name == name))
+def _with_last(schema: StructType, levels: Sequence[str]) -> StructType:
+    """Spark returns the partition columns after all others."""
+    others = [field for field in schema if field.name not in levels]
+    return StructType(others + [schema[name] for name in levels])
 
 
 class Disposition(Enum):

@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.calendar import time_bucket, wall_clock
 from weirhouse.operators.frames import gathered_by, inline_table
-from weirhouse.sources.tables import Table, Tags, Version
+from weirhouse.sources.tables import Table, Tags, Version, partition_of
+
+# A partition is named by the start of its first day, written as yyyy-MM-dd.
+LABEL_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class TimePartitioning:
         # The writer sorts by partition anyway. Adding the time lets range reads skip within files.
         return gathered.sortWithinPartitions(self.column, self.time_column)
 
-    def create_if_missing(self, table: Table, schema: StructType) -> None:
+    def create_if_missing(self, table: Table, schema: StructType | str) -> None:
         """Make an empty table for rows of this schema, unless it exists."""
         labelled = self.label(inline_table(table.spark, [], schema))
         table.create_if_missing(labelled.schema, self.column)
@@ -66,3 +69,9 @@ class TimePartitioning:
             .where(F.col(self.time_column).between(first, last))
             .drop(self.column)
         )
+
+    def read_since(self, table: Table, start: datetime) -> DataFrame:
+        """Rows from `start` on. The folders of earlier partitions are not even listed."""
+        first = start.date().isoformat()[: LABEL_LENGTHS[self.unit]]
+        folders = [f for f in table.published().folders if partition_of(f).zfill(4) >= first]
+        return table.read(folders).where(F.col(self.time_column) >= wall_clock(start))

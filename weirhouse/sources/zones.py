@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from weirhouse.functions.columns import quoted, string_literal
 from weirhouse.sources.filesystem import StoragePath
+from weirhouse.sources.plain_tables import PlainTable
 from weirhouse.sources.tables import (
     NULL_PARTITION,
     MissingTable,
@@ -37,7 +38,7 @@ class Zone:
         return self._tables.setdefault(name, self._open(name))
 
     def table_names(self) -> list[str]:
-        return [name for name in self.path.names() if Table(self.path / name).exists()]
+        return [name for name in self.path.names() if self._open(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -46,6 +47,13 @@ class Zone:
         return Table(self.path / name)
 
 
+class RawZone(Zone):
+    """A zone of plain Parquet folders, which other tools can read by their path alone."""
+
+    def _open(self, name: str) -> PlainTable:
+        return PlainTable(self.path / name, aside=self.path / "_aside" / name)
+
+
 class Namespace(Zone):
     """A zone that is also a catalog database, so that SQL can read `namespace.table`.
 
@@ -108,7 +116,8 @@ class NamedTable(Table):
         if not version.folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return f"SELECT {nulls} WHERE false"
-        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        values = zip((_stored_value(version, field.name) for field in version.schema), types.items())
+        columns = ", ".join(f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in values)
         return " UNION ALL ".join(
             f"SELECT {columns} FROM parquet.{quoted((self.path / write).uri)} "
             f"WHERE {_live_partitions(version, write)}"
@@ -116,13 +125,27 @@ class NamedTable(Table):
         )
 
 
+def _stored_value(version: Version, name: str) -> str:
+    """SQL for a column of files that are read by path, and so without the table's schema.
+
+    Spark then guesses the type of a partition column, and takes 01234 for 1234. Unless its guess is
+    sure to be harmless, the value is read from the file's URI, where it is escaped twice.
+    """
+    is_guessed_right = isinstance(version.schema[name].dataType, (IntegralType, DateType))
+    if name not in version.partition_by or is_guessed_right:
+        return quoted(name)
+    from_end = version.partition_by.index(name) - len(version.partition_by) - 1
+    escaped = f"split_part(split_part(_metadata.file_path, '/', {from_end}), '=', 2)"
+    return f"nullif(url_decode(url_decode(replace({escaped}, '+', '%252B'))), '{NULL_PARTITION}')"
+
+
 def _live_partitions(version: Version, write: str) -> str:
     """A condition for the partitions of one write that no later write has replaced."""
-    if version.partition_by is None:
+    if not version.partition_by:
         return "true"
     live = (partition_of(folder) for folder in version.folders if write_of(folder) == write)
-    value = f"coalesce(CAST({quoted(version.partition_by)} AS string), '{NULL_PARTITION}')"
-    return f"{value} IN ({', '.join(map(string_literal, live))})"
+    value = f"CAST({_stored_value(version, version.partition_by[-1])} AS string)"
+    return f"coalesce({value}, '{NULL_PARTITION}') IN ({', '.join(map(string_literal, live))})"
 
 
 def work_table(spark: SparkSession, name: str) -> Table:
@@ -135,6 +158,11 @@ def work_zone(spark: SparkSession, name: str) -> Zone:
     return Zone(spark, (work_folder(spark, "zone") / name).uri)
 
 
+def work_raw_zone(spark: SparkSession) -> RawZone:
+    """A new raw zone that lasts until the application ends."""
+    return RawZone(spark, (work_folder(spark, "zone") / "raw").uri)
+
+
 @contextmanager
 def _registered(spark: SparkSession, purpose: str, folder: StoragePath) -> Iterator[Namespace]:
     name = f"{purpose}_{uuid4().hex[:16]}"

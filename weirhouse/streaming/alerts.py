@@ -1,93 +1,112 @@
 """Alert on new orders that make no progress within a day, and withdraw alerts that prove wrong.
 
-The feed's own clock decides when a deadline has passed: it is the greatest `updated_at` seen. A
-late update can move an order's creation or show that it did progress, so the job keeps a narrow log
-of when each order was created or moved on, and judges an order again whenever that may change.
+The feed's own clock decides when a deadline has passed: it is the greatest `updated_at` seen.
+Spark's state store holds when each order was created and when it first had another status, so a
+batch judges only the orders that it changes. Those that would be stalled, but whose deadline is
+still ahead, wait in a table that therefore never holds more than one day's orders.
+
+Now and then another status is dated before the creation, and does not count as progress. Only for
+such orders is a log of all steps searched, and only from their creation on.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.calendar import wall_clock
+from weirhouse.operators.frames import union_all
 from weirhouse.operators.skew import lookup
 from weirhouse.operators.upsert import KeyedTable
 from weirhouse.shop import Shop
+from weirhouse.sources.compaction import compact_when_due
 from weirhouse.sources.tables import Table
+from weirhouse.sources.time_partitions import TimePartitioning
 from weirhouse.sources.workspace import materialized
 from weirhouse.sources.zones import work_table
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import BATCHES_BEFORE_COMPACTION, Batch, Runner
+from weirhouse.streaming.runner import Batch, Runner
 
 HOURS_TO_PROGRESS = 24
-STEP_SCHEMA = "order_id string, is_creation boolean, updated_at timestamp_ntz"
+BY_STEP_MONTH = TimePartitioning("updated_at", "step_month", "month")
+STEP_SCHEMA = "order_id string, updated_at timestamp_ntz"
 ALERT_SCHEMA = (
     "order_id string, created_at timestamp_ntz, deadline timestamp_ntz, progressed_at timestamp_ntz"
 )
 CLOCK_TAG = "feed_clock"
 
 
-def order_steps(updates: DataFrame) -> DataFrame:
-    """When each order was created, and when it had any other status."""
-    is_creation = (F.col("order_status") == "created").alias("is_creation")
-    return updates.select("order_id", is_creation, "updated_at").dropna().distinct()
-
-
-def stalled_orders(steps: DataFrame, clock: datetime, measured_on: DataFrame) -> DataFrame:
-    """The orders whose deadline is before `clock`, and that had not moved on by then."""
-    time, deadline = F.col("updated_at"), F.col("deadline")
-    allowed = F.make_dt_interval(hours=F.lit(HOURS_TO_PROGRESS))
-    overdue = (
-        steps.where("is_creation")
-        .groupBy("order_id")
-        .agg(F.min(time).alias("created_at"), (F.min(time) + allowed).alias("deadline"))
-        .where(deadline < wall_clock(clock))
+def _orders_and_steps(updates: DataFrame) -> DataFrame:
+    """A stream of the state of each changed order, mixed with the new steps for the log."""
+    time, is_creation = F.col("updated_at"), F.col("order_status") == "created"
+    orders = updates.groupBy("order_id").agg(
+        F.min(F.when(is_creation, time)).alias("created_at"),
+        F.min(F.when(~is_creation, time)).alias("first_step"),
+        F.max(time).alias("last_update"),
     )
-    is_progress = ~F.col("is_creation") & (time >= F.col("created_at"))
-    return (
-        lookup(steps, overdue, "order_id", "inner", measured_on=measured_on)
-        .groupBy("order_id", "created_at", deadline)
-        .agg(F.min(F.when(is_progress, time)).alias("progressed_at"))
-        .where(F.coalesce(F.col("progressed_at") > deadline, F.lit(True)))
+    return union_all([orders, updates.where(~is_creation).select("order_id", time)])
+
+
+def _with_progress(orders: DataFrame, log: Table) -> DataFrame:
+    """Created orders in the form of alerts, whether they are stalled or not."""
+    created_at, first_step = F.col("created_at"), F.col("first_step")
+    progressed_at = F.when(first_step >= created_at, first_step)
+    misdated = orders.where(first_step < created_at).select("order_id", created_at)
+    [(earliest,)] = misdated.agg(F.min(created_at)).collect()
+    if earliest:
+        steps = lookup(BY_STEP_MONTH.read_since(log, earliest), misdated, "order_id", "inner")
+        later = steps.where(F.col("updated_at") >= created_at).groupBy("order_id")
+        orders = orders.join(later.agg(F.min("updated_at").alias("later_step")), "order_id", "left")
+        progressed_at = F.coalesce(progressed_at, "later_step")
+    deadline = created_at + F.make_dt_interval(hours=F.lit(HOURS_TO_PROGRESS))
+    return orders.select(
+        "order_id", created_at, deadline.alias("deadline"), progressed_at.alias("progressed_at")
     )
 
 
-def update_alerts(batch: Batch, log: Table, alerts: KeyedTable) -> None:
+def _raise_alerts(orders: DataFrame, clock: datetime, waiting: Table, alerts: KeyedTable) -> None:
+    is_late = F.coalesce(F.col("progressed_at") > F.col("deadline"), F.lit(True))
+    is_due = F.col("deadline") < wall_clock(clock)
+    late = waiting.read().join(orders, "order_id", "left_anti").unionByName(orders.where(is_late))
+    # A deadline only ever moves back, so an order that is not due cannot have an alert.
+    decided = orders.unionByName(waiting.read()).where(is_due).select("order_id").distinct()
+    # Alerts come first: if the job stops in between, the same orders are still waiting.
+    alerts.replace_keys(decided, late.where(is_due), {CLOCK_TAG: clock.isoformat()})
+    waiting.replace(late.where(~is_due))
+
+
+def update_alerts(batch: Batch, log: Table, waiting: Table, alerts: KeyedTable) -> None:
     """Judge the batch's orders again, and those whose deadline the clock has just passed."""
-    [(latest,)] = batch.rows.agg(F.max("updated_at")).collect()
-    if latest is None:
-        return
-    before = datetime.fromisoformat(alerts.table.tags().get(CLOCK_TAG, latest.isoformat()))
-    clock = max(before, latest)
-    batch.once(log, lambda tags: log.append(order_steps(batch.rows), tags=tags))
-    log.compact_after(BATCHES_BEFORE_COMPACTION)
-
-    steps, allowed = log.read(), timedelta(hours=HOURS_TO_PROGRESS)
-    since, until = wall_clock(before - allowed), wall_clock(clock - allowed)
-    fell_due = steps.where(F.col("is_creation") & F.col("updated_at").between(since, until))
-    affected = fell_due.select("order_id").union(batch.rows.select("order_id")).distinct()
-    with materialized(affected) as orders:
-        found = stalled_orders(lookup(steps, orders, "order_id", "left_semi"), clock, steps)
-        alerts.replace_keys(orders, found, {CLOCK_TAG: clock.isoformat()})
+    with materialized(batch.rows) as rows:
+        [(latest,)] = rows.agg(F.max("last_update")).collect()
+        if latest is None:
+            return
+        before = datetime.fromisoformat(alerts.table.tags().get(CLOCK_TAG, latest.isoformat()))
+        steps = BY_STEP_MONTH.label(rows.select("order_id", "updated_at").dropna())
+        batch.once(log, lambda tags: log.append(steps, tags=tags))
+        compact_when_due(log)
+        with materialized(_with_progress(rows.dropna(subset="created_at"), log)) as orders:
+            _raise_alerts(orders, max(before, latest), waiting, alerts)
 
 
 def alert_on_stalled_orders(
-    updates: DataFrame, *, log: Table, alerts: KeyedTable, runner: Runner
+    updates: DataFrame, *, log: Table, waiting: Table, alerts: KeyedTable, runner: Runner
 ) -> None:
     """Keep `alerts` equal to the stalled orders among all updates that have arrived."""
-    log.create_if_missing(STEP_SCHEMA)
+    BY_STEP_MONTH.create_if_missing(log, STEP_SCHEMA)
+    waiting.create_if_missing(ALERT_SCHEMA)
     alerts.create_if_missing(ALERT_SCHEMA)
-    runner.run(updates, partial(update_alerts, log=log, alerts=alerts))
+    update = partial(update_alerts, log=log, waiting=waiting, alerts=alerts)
+    runner.run(_orders_and_steps(updates), update)
 
 
 def stream_stalled_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the alerts that stand at the end."""
     updates = Shop(spark, data_dir).updates.select("order_id", "order_status", "updated_at")
-    alerts = KeyedTable(work_table(spark, "alerts"), "order_id", sized_for=updates)
-    job = partial(alert_on_stalled_orders, log=work_table(spark, "order_steps"), alerts=alerts)
-    replay([updates], job)
+    log, waiting, table = (work_table(spark, name) for name in ("steps", "waiting", "alerts"))
+    alerts = KeyedTable(table, "order_id", sized_for=updates, by_month_of="created_at")
+    replay([updates], partial(alert_on_stalled_orders, log=log, waiting=waiting, alerts=alerts))
     return alerts.read()

@@ -5,25 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import inline_table
+from weirhouse.functions.columns import sum_or_zero
+from weirhouse.operators.frames import inline_table, union_all
 from weirhouse.plans.landing import BAD_ARCHIVES_TABLE
 from weirhouse.session import run_concurrently
 from weirhouse.shop import SCHEMAS, Shop
 from weirhouse.sources.archives import bad_archives, csv_members, is_record
+from weirhouse.sources.compaction import compact_when_due
 from weirhouse.sources.exports import ExportedTable, Exports, unpacked
 from weirhouse.sources.zones import Zone, work_zone
 from weirhouse.streaming.replay import replay
-from weirhouse.streaming.runner import BATCHES_BEFORE_COMPACTION, Batch, Runner
+from weirhouse.streaming.runner import Batch, Runner
 
 MALFORMED_TABLE = "malformed_records"
 LEDGER_TABLE = "landing_ledger"
-LEDGER_SCHEMA = (
-    "export_date date, table_name string, file_count bigint, landed_rows bigint, "
-    "malformed_rows bigint"
-)
+LEDGER_SCHEMA = "export_date date, table_name string, file_count bigint"
 
 
 def _is_storable(table: ExportedTable) -> bool:
@@ -44,9 +43,8 @@ def _set_aside(exports: Exports) -> DataFrame:
     return exports.records.where(refused).select(*origin, "table_name", "fields")
 
 
-def _ledger_entry(table: ExportedTable) -> tuple:
-    refused = table.malformed_count if _is_storable(table) else table.record_count
-    return table.export_date, table.name, table.file_count, table.record_count - refused, refused
+def _has_refused_records(table: ExportedTable) -> bool:
+    return (table.malformed_count if _is_storable(table) else table.record_count) > 0
 
 
 def land_batch(batch: Batch, raw: Zone, members: Mapping[str, str]) -> None:
@@ -56,21 +54,21 @@ def land_batch(batch: Batch, raw: Zone, members: Mapping[str, str]) -> None:
     remembers the batch by itself, so after a stop only those that missed it are written.
     """
     with unpacked(batch.rows, members) as exports:
-        entries = [_ledger_entry(table) for table in exports.tables]
+        entries = [(table.export_date, table.name, table.file_count) for table in exports.tables]
         ledger = inline_table(raw.spark, entries, LEDGER_SCHEMA)
         names = {table.name for table in exports.tables if _is_storable(table)}
         additions = {name: (_raw_rows(exports, name), "export_date") for name in sorted(names)}
         additions[LEDGER_TABLE] = ledger, None
-        if any(refused for *_, refused in entries):
+        if any(map(_has_refused_records, exports.tables)):
             additions[MALFORMED_TABLE] = _set_aside(exports), None
         if exports.bad_archive_count:
             additions[BAD_ARCHIVES_TABLE] = bad_archives(exports.records), None
 
         def append(name: str) -> None:
             batch.once(raw.table(name), partial(raw.table(name).append, *additions[name]))
+            compact_when_due(raw.table(name))
 
         run_concurrently(raw.spark, append, additions)
-    raw.table(LEDGER_TABLE).compact_after(BATCHES_BEFORE_COMPACTION)
 
 
 def land_continuously(
@@ -83,9 +81,20 @@ def land_continuously(
 
 
 def landed_totals(raw: Zone) -> DataFrame:
-    """Per export and table: the files seen, the records stored and the records set aside."""
-    totals = (F.sum(name).alias(name) for name in ("file_count", "landed_rows", "malformed_rows"))
-    return raw.read(LEDGER_TABLE).groupBy("export_date", "table_name").agg(*totals)
+    """Per export and table: the files seen, and the records found stored and found set aside."""
+    place, stored = ["export_date", "table_name"], raw.table_names()
+
+    def counted(name: str, owner: Column, measure: str) -> DataFrame:
+        return raw.read(name).groupBy("export_date", owner).count().toDF(*place, measure)
+
+    nothing = dict.fromkeys(["landed_rows", "malformed_rows"], F.lit(0))
+    tables = set(stored) - {LEDGER_TABLE, MALFORMED_TABLE, BAD_ARCHIVES_TABLE}
+    counts = [counted(name, F.lit(name), "landed_rows") for name in sorted(tables)]
+    if MALFORMED_TABLE in stored:
+        counts.append(counted(MALFORMED_TABLE, F.col("table_name"), "malformed_rows"))
+    totals = (sum_or_zero(name).alias(name) for name in ("file_count", *nothing))
+    ledger = raw.read(LEDGER_TABLE).withColumns(nothing)
+    return union_all([ledger, *counts]).groupBy(*place).agg(*totals)
 
 
 def stream_archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:

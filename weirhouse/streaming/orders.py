@@ -6,20 +6,21 @@ must remember per order or update lives in their tables, not in executor memory.
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.calendar import wall_clock
 from weirhouse.operators.checks import WEIGHT
 from weirhouse.operators.frames import union_all, union_labelled
 from weirhouse.operators.upsert import KeyedTable, replace_keys
 from weirhouse.plans.changes import BY_ARRIVAL_MONTH, TRACKED_ORDER_SCHEMA, merge_updates
 from weirhouse.quality.partial_gates import order_faults, with_known_customer
 from weirhouse.session import run_concurrently
-from weirhouse.shop import TEXT, UPDATE_SCHEMA, VALID_STATUS, Shop
+from weirhouse.shop import PURCHASED_AT, TEXT, UPDATE_SCHEMA, VALID_STATUS, Shop
+from weirhouse.sources.compaction import compact_when_due
 from weirhouse.sources.tables import Table
 from weirhouse.sources.time_partitions import TimePartitioning
 from weirhouse.sources.workspace import materialized
@@ -46,8 +47,8 @@ def route_batch(batch: Batch, customers: DataFrame, staged: Table, quarantine: T
     [(first, last)] = batch.rows.agg(F.min("received_at"), F.max("received_at")).collect()
     if first is None:
         return
-    stored = union_all([staged.read(), quarantine.read()])
-    known = BY_ARRIVAL_MONTH.read_range(stored, first, last + timedelta(microseconds=1))
+    stored = union_all(BY_ARRIVAL_MONTH.read_since(table, first) for table in (staged, quarantine))
+    known = stored.where(F.col("received_at") <= wall_clock(last))
     new = batch.rows.distinct().join(known, "update_id", "left_anti")
     judged = with_known_customer(new, customers, measured_on=batch.rows).select(
         *UPDATE_SCHEMA.names, F.coalesce(*order_faults()).alias("reason")
@@ -58,6 +59,7 @@ def route_batch(batch: Batch, customers: DataFrame, staged: Table, quarantine: T
 
         def append(table: Table) -> None:
             table.append(BY_ARRIVAL_MONTH.label(parts[table]), BY_ARRIVAL_MONTH.column)
+            compact_when_due(table)
 
         run_concurrently(staged.spark, append, parts)
 
@@ -103,8 +105,8 @@ def monitor_statuses(
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's updates, and return the current state of every order in them."""
-    updates = Shop(spark, data_dir).updates
-    current = KeyedTable(work_table(spark, "current_orders"), "order_id", sized_for=updates)
+    updates, table = Shop(spark, data_dir).updates, work_table(spark, "current_orders")
+    current = KeyedTable(table, "order_id", sized_for=updates, by_month_of=PURCHASED_AT)
     replay([updates], partial(maintain_current_orders, current=current))
     return current.read()
 

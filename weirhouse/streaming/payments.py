@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.money import money_sum
-from weirhouse.operators.frames import union_all
+from weirhouse.operators.frames import inline_table, union_all
 from weirhouse.operators.upsert import KeyedTable, replace_keys
 from weirhouse.plans.mart import (
     MART_SCHEMA,
@@ -24,7 +24,7 @@ from weirhouse.plans.mart import (
     with_customers,
     with_totals,
 )
-from weirhouse.shop import BY_PURCHASE_YEAR, Shop
+from weirhouse.shop import BY_PURCHASE_MONTH, BY_PURCHASE_YEAR, Shop
 from weirhouse.sources.tables import Table
 from weirhouse.sources.workspace import materialize, materialized
 from weirhouse.sources.zones import work_table
@@ -39,17 +39,23 @@ def payable_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(with_customers(orders_with_status(orders), customers))
 
 
+def _labelled(rows: DataFrame) -> DataFrame:
+    return BY_PURCHASE_MONTH.label(BY_PURCHASE_YEAR.label(rows))
+
+
 def maintain_mart(payments: DataFrame, *, orders: DataFrame, mart: Table, runner: Runner) -> None:
     """Upsert the orders that a stream of payments changes into the year-partitioned mart.
 
-    `orders` is `payable_orders`, which is joined up front instead of in every batch.
+    `orders` is `payable_orders`, which is joined up front instead of in every batch. Each year is
+    divided into months, and a batch reads and rewrites only the months of the orders that it pays.
     """
-    BY_PURCHASE_YEAR.create_if_missing(mart, MART_SCHEMA)
+    levels = BY_PURCHASE_YEAR.column, BY_PURCHASE_MONTH.column
+    mart.create_if_missing(_labelled(inline_table(mart.spark, [], MART_SCHEMA)).schema, levels)
 
     def upsert(batch: Batch) -> None:
         with materialized(batch.rows) as totals:
-            rows = BY_PURCHASE_YEAR.label(in_mart_form(with_totals(orders, totals)))
-            replace_keys(mart, BY_PURCHASE_YEAR.column, totals.select("order_id"), rows)
+            with materialized(_labelled(in_mart_form(with_totals(orders, totals)))) as rows:
+                replace_keys(mart, levels[-1], totals.select("order_id"), rows, may_leave=False)
 
     runner.run(order_totals(payments), upsert)
 
@@ -90,7 +96,7 @@ def stream_order_value_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, mart = Shop(spark, data_dir), work_table(spark, MART_TABLE)
     orders = payable_orders(shop["orders"], shop["customers"])
     replay([shop["payments"]], partial(maintain_mart, orders=orders, mart=mart))
-    return mart.read().drop(BY_PURCHASE_YEAR.column)
+    return mart.read().select(*MART_SCHEMA.names)
 
 
 def stream_match_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:

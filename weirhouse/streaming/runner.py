@@ -16,9 +16,6 @@ from pyspark.sql.types import StructType
 from weirhouse.session import temporary_settings
 from weirhouse.sources.tables import Table, Tags
 
-# How many batches a job's own small log or ledger may be scattered over.
-BATCHES_BEFORE_COMPACTION = 64
-
 # State without a watermark outgrows any heap. These apply unless the session says otherwise.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
