@@ -9,14 +9,14 @@ from weirhouse.operators.frames import inline_table
 # Names that operators use for their own working columns, and names that need quoting.
 CLASHING_NAMES = (
     "row _row Hash block word0 cell digest set size count document address slot bucket depth "
-    "matches edits rules profile statistics label payload entry _salt a.b"
+    "matches edits rules profile statistics label payload entry _salt _hot_key _slices a.b"
 ).split()
 
 
 def prose(seed, words=80, vocabulary=5000):
     draw = random.Random(seed)
     numbers = (int(vocabulary ** draw.random()) for _ in range(words))
-    return " ".join(str(number).translate(str.maketrans("0123456789", "anetirosul")) for number in numbers)
+    return " ".join(map(str, numbers)).translate(str.maketrans("0123456789", "anetirosul"))
 
 
 def with_edits(text, edits, seed):

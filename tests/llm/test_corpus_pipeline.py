@@ -9,7 +9,7 @@ from weirhouse.llm.corpus import read_table
 from weirhouse.sources.workspace import materialize
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_shop):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_shop, tmp_path):
     results = [read_table(spark, sample_shop, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], sample_shop)))
@@ -24,7 +24,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_shop)
     items = [item["text"] for item in read_dicts(sample_shop, "benchmark")]
     assert not any(item in row[1] for row in clean for item in items)
     assert_same_rows(results[-1].drop("shard", "shard_depth"), mixed)
-    assert_same_rows(corpus_pipeline.run(spark, sample_shop), results[-1])
+
+    corpus_pipeline.main([sample_shop, str(tmp_path / "shards")])
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.select(results[-1].columns), results[-1])
 
 
 @pytest.mark.parametrize("is_empty", [False, True])

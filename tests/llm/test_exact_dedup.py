@@ -55,7 +55,8 @@ def test_decisions_equal_brute_force(spark, at_scale, monkeypatch, history_size)
 
 
 def test_colliding_digests_remove_no_different_text(spark):
-    history, rows = [(1, "aa"), (2, "bbb")], [(3, "aa"), (4, "ab"), (5, "ab"), (6, "ccc"), (7, "ba")]
+    history = [(1, "aa"), (2, "bbb")]
+    rows = [(3, "aa"), (4, "ab"), (5, "ab"), (6, "ccc"), (7, "ba")]
     earlier = documents(spark, history)
     index = build_index(earlier, digest_of_length)
     found = find_repeats(documents(spark, rows), earlier, index, digest_of_length)

@@ -35,7 +35,8 @@ SMALL_TASKS = 60 * LEAST_WEIGHT
 
 def shingles_of(text, width):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)) - {()}
+    starts = range(max(len(words) - width, 0) + 1) if words else ()
+    return frozenset(tuple(words[start : start + width]) for start in starts)
 
 
 def are_linked(one, other, threshold):
@@ -99,6 +100,12 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(found) == [(0, 1000, 0, 1), (1, 900, 0, 1), (2, 1000, 2, 0), (3, 899, 3, 0)]
 
 
+def test_sets_larger_than_a_task_are_still_compared(spark):
+    rows = [(number, with_edits(prose("huge", 50_000), 100, number)) for number in range(6)]
+    found = similarity_classes(documents(spark, rows), task_shingles=SMALL_TASKS)
+    assert rows_of(found.select("component_id", "n_links")) == [(0, 5)] * 6
+
+
 def test_the_sample_corpus_matches_its_sql(spark, sample_shop):
     expected = run_sql(equivalent_sql(near_duplicate_classes), sample_shop)
     assert_same_rows(near_duplicate_classes(spark, sample_shop), expected)

@@ -92,7 +92,8 @@ def test_taking_everything_keeps_every_odd_row(spark):
 
 def test_the_sample_corpus_gets_square_root_shares(spark, sample_shop):
     drawn = balanced_mixture(spark, sample_shop)
-    words = [(doc["doc_id"], len(doc["text"].split())) for doc in read_dicts(sample_shop, "documents")]
+    docs = read_dicts(sample_shop, "documents")
+    words = [(doc["doc_id"], len(doc["text"].split())) for doc in docs]
     assert_same_rows(drawn.select("doc_id", "n_tokens"), words)
     for attribute in ("source", "lang", "topic"):
         roots = {value: share**0.5 for value, share in shares(drawn, attribute, "n_tokens").items()}

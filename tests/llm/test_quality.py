@@ -46,7 +46,8 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_levels_pool_by_weight():
-    assert isotonic_levels([0, 0.9, 0.6, 0.1, 1], [5, 1, 1, 3, 2]) == pytest.approx([0, *[0.36] * 3, 1])
+    levels = isotonic_levels(means=[0, 0.9, 0.6, 0.1, 1], counts=[5, 1, 1, 3, 2])
+    assert levels == pytest.approx([0, 0.36, 0.36, 0.36, 1])
 
 
 def test_statistics_depend_on_no_other_text_of_the_batch():
@@ -71,7 +72,8 @@ def test_unlabelled_junk_goes_and_prose_stays_with_its_columns(spark, at_scale):
 
 
 def test_odd_rows_get_probabilities(spark):
-    docs, labels = documents(spark, EXAMPLES + odd_rows()), LABELS + [(9001, 0), (9008, 1), (9008, 0)]
+    docs = documents(spark, EXAMPLES + odd_rows())
+    labels = LABELS + [(9001, 0), (9008, 1), (9008, 0)]
     scored = docs.select("doc_id", fit_quality_model(docs, labels_table(spark, labels)).score())
     scores = scored.collect()
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)

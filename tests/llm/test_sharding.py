@@ -50,8 +50,8 @@ def test_growth_only_splits_the_shards_that_it_overfills(spark):
 
 def test_odd_rows_are_all_stored_and_every_shard_fits(spark, tmp_path):
     rows = odd_rows() + ROWS[:20] + [(7, "é" * 50)] * 95
-    stored = write_shards(with_clashing_columns(documents(spark, rows)), str(tmp_path / "s"), 2000)
-    stored = stored.toArrow()
+    sharded = assign_shards(with_clashing_columns(documents(spark, rows)), 2000)
+    stored = write_shards(sharded, str(tmp_path / "s")).toArrow()
     assert_extra_columns_survive(stored)
     assert_same_rows(stored.select(["doc_id", "text"]), rows)
     sizes, counts = Counter(), Counter(stored["shard"].to_pylist())
@@ -63,9 +63,10 @@ def test_odd_rows_are_all_stored_and_every_shard_fits(spark, tmp_path):
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
-    assert write_shards(documents(spark, []), str(tmp_path / "s")).count() == 0
+    assert write_shards(assign_shards(documents(spark, [])), str(tmp_path / "s")).count() == 0
 
 
 def test_the_sample_corpus_is_stored_whole(spark, sample_shop):
-    sizes = [(doc["doc_id"], len(doc["text"].encode())) for doc in read_dicts(sample_shop, "documents")]
+    docs = read_dicts(sample_shop, "documents")
+    sizes = [(doc["doc_id"], len(doc["text"].encode())) for doc in docs]
     assert_same_rows(document_shards(spark, sample_shop).select("doc_id", "text_bytes"), sizes)

@@ -84,7 +84,8 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert russian[0].lower() in CYRILLIC.female_names.split()
     assert russian[3].lower() in CYRILLIC.male_names.split()
     assert re.fullmatch("[А-Я][а-я]+ова", russian[1]) and re.fullmatch("[А-Я][а-я]+ов", russian[4])
-    assert greek[0].lower() in GREEK.female_names.split() and re.fullmatch("[Α-Ω][α-ω]+ου", greek[1])
+    assert greek[0].lower() in GREEK.female_names.split()
+    assert re.fullmatch("[Α-Ω][α-ω]+ου", greek[1])
     assert unlisted[1].lower() in LATIN.female_names.split() and unlisted[2] != "O'Dowd"
 
 
@@ -97,7 +98,8 @@ def test_all_known_names_at_once_stay_distinct(spark):
 
 def test_a_crowded_kind_gets_distinct_surrogates_that_are_no_real_value(spark, at_scale):
     value = (F.col("id") + 2000).cast("string").alias("value")
-    entities = spark.range(1000).select(F.struct(F.lit("phone").alias("kind"), value).alias("entity"))
+    entity = F.struct(F.lit("phone").alias("kind"), value)
+    entities = spark.range(1000).select(entity.alias("entity"))
     surrogates = [row.surrogate for row in assign_surrogates(entities, "key").collect()]
     assert len(set(surrogates)) == len(surrogates) == 1000
     assert all(re.fullmatch(r"[3-8]\d{3}", surrogate) for surrogate in surrogates)
@@ -121,7 +123,8 @@ def test_null_ids_repeated_rows_and_many_mentions(spark, at_scale):
     rows = [(None, "a@example.org"), (None, "10.0.0.1"), *[(1, "😀 a@example.org " * 3000)] * 2]
     result = pseudonymize(with_clashing_columns(documents(spark, rows)), "key").toArrow()
     assert_extra_columns_survive(result)
-    email, address, *long = sorted(result["text"].to_pylist(), key=lambda t: ("😀" in t, "@" not in t))
+    texts = result["text"].to_pylist()
+    email, address, *long = sorted(texts, key=lambda text: ("😀" in text, "@" not in text))
     assert long == [f"😀 {email} " * 3000] * 2 and "example" not in email and address != "10.0.0.1"
     assert sorted(result["n_replaced"].to_pylist()) == [1, 1, 3000, 3000]
 

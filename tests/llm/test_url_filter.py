@@ -28,7 +28,8 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
     ]
     others = ["http://example.org/A/b", "http://example.org:8080", "example.org", "x:///a", None]
     found = urls(spark, spellings + others).select(canonical_url(F.col("url")))
-    expected = [*["example.org/a/b?x=1&y=2"] * 2, "example.org/A/b", "example.org:8080", *[None] * 3]
+    expected = ["example.org/a/b?x=1&y=2"] * len(spellings)
+    expected += ["example.org/A/b", "example.org:8080", None, None, None]
     assert_same_rows(found, zip(expected))
 
 
@@ -38,7 +39,7 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         ("http://net/", "net", "/", "net/", "block"),
         ("http://a.net?q=/", "a.net", "", None, "allow"),
         ("http://internet/", "internet", "/", None, "allow"),
-        ("http://m.example.net/en/listed#x", "m.example.net", "/en/listed", "example.net/en/", "allow"),
+        ("http://m.example.net/en/bad#x", "m.example.net", "/en/bad", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://a.org/x/tie", "a.org", "/x/tie", "org/x/", "block"),
         ("https://www.É.com/listed/", "www.É.com", "/listed/", None, "block"),
@@ -49,7 +50,7 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    blocklist = urls(spark, ["http://m.example.net/en/listed", *["ftp://É.com/listed"] * 2, "", None])
+    blocklist = urls(spark, ["http://m.example.net/en/bad", *["ftp://É.com/listed"] * 2, "", None])
     pages = with_clashing_columns(urls(spark, [row[0] for row in expected]))
     judged = judge_urls(pages, RULES, blocklist)
     assert_runs_no_python(judged)

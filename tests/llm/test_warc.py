@@ -40,7 +40,8 @@ def summaries_by_brute_force(pages, revisit_from_bytes=0):
         first = min(i for i, _, other in pages if (other or "") == (html or "") and i is not None)
         revisits = page_id != first and len(payload) >= revisit_from_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", first) if revisits else ("response", None))
+        record = ("revisit", first) if revisits else ("response", None)
+        yield page_id, len(payload), digest, *record
 
 
 @pytest.mark.parametrize("revisit_from_bytes", [0, 6])

@@ -54,7 +54,8 @@ def signatures(sequences: np.ndarray, walks: int) -> np.ndarray:
 def _edited(sequence: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """A window of the same length that starts with a randomly edited copy of the sequence."""
     new_words = random.integers(1, 1 << 64, (2, edits), np.uint64)
-    places, kinds = random.choice(len(sequence), edits, replace=False), random.integers(3, size=edits)
+    places = random.choice(len(sequence), edits, replace=False)
+    kinds = random.integers(3, size=edits)
     # A word is deleted, replaced, or followed by an inserted one: it leaves 0, 1 or 2 words.
     leaves = np.ones(len(sequence), np.int64)
     leaves[places] = kinds

@@ -86,7 +86,8 @@ def _closest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int
     edit = len(words) + 1
     row, insertions = np.arange(edit), np.arange(edit) * edit
     for word in item:
-        row = np.append(row[0] + edit, np.minimum(row[:-1] + edit * (words != word), row[1:] + edit))
+        aligned, skipped = row[:-1] + edit * (words != word), row + edit
+        row = np.append(skipped[0], np.minimum(aligned, skipped[1:]))
         row = np.minimum.accumulate(row - insertions) + insertions
     return *divmod(int(row.min()), edit), int(row.argmin())
 

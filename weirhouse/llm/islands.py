@@ -23,7 +23,7 @@ _SIGN_BIT = -(1 << 63)
 
 
 def _shortened(hashes: Column, count: int) -> Column:
-    """Hashes cut to the bits that tell nearly all of `count` values apart, for a lighter shuffle."""
+    """Hashes cut to the bits that tell nearly all of `count` values apart, to shuffle less."""
     return F.pmod(hashes, F.lit(count * CODES_PER_VALUE + 1))
 
 

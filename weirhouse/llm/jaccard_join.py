@@ -43,7 +43,9 @@ class SimilarPairs(NamedTuple):
 class _Space:
     """A corpus laid out for the join. A set is known by the least `row` key that has it."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, capacity: int, store: Store) -> None:
+    def __init__(
+        self, docs: DataFrame, similarity: Similarity, capacity: int, store: Store
+    ) -> None:
         docs = docs.select(row_key().alias("row"), "text")
         outlines = docs.withColumn("set", shingle_set(similarity.width, lambda size: 0))
         self.rows = store(outlines.select("row", "set.size", "set.digest"))

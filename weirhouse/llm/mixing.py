@@ -24,7 +24,7 @@ from weirhouse.llm.words import from_text, split_words
 from weirhouse.operators.frames import inline_table
 from weirhouse.sources.workspace import materialized
 
-# For each attribute, the relative weight of each value. None stands for null and all unnamed values.
+# For each attribute, the relative weight of each value. None stands for null and unnamed values.
 Targets = Mapping[str, Mapping[str | None, float]]
 
 # The targets name every cell, so this bounds what is gathered and broadcast whatever the data.
@@ -81,7 +81,8 @@ def _cell(targets: Targets) -> Column:
     cell = F.lit(0).cast("long")
     for attribute, weights in targets.items():
         _, *named = _categories(weights)
-        place = F.array_position(F.lit(named).cast("array<string>"), F.col(attribute).cast("string"))
+        value = F.col(attribute).cast("string")
+        place = F.array_position(F.lit(named).cast("array<string>"), value)
         cell = cell * (len(named) + 1) + F.coalesce(place, F.lit(0))
     return cell
 

@@ -44,7 +44,7 @@ def _split(members: DataFrame, radius: Fraction, level: int, capacity: int) -> D
     def place(members: pa.Table, pivots: pa.Table) -> pa.Table:
         rows = cells = home = np.empty(0, np.int64)
         if len(members):
-            shingles = members["shingles"].chunks + pivots.sort_by("rank")["shingles"].chunks
+            shingles = members["shingles"].chunks + pivots.sort_by("rank")["pivot"].chunks
             numbers = np.split(np.arange(len(members) + len(pivots)), [len(members)])
             home, is_in = assign(Sets(pa.concat_arrays(shingles)).distances(*numbers), radius)
             rows, cells = np.nonzero(is_in)
@@ -57,13 +57,13 @@ def _split(members: DataFrame, radius: Fraction, level: int, capacity: int) -> D
         members.withColumn("rank", F.row_number().over(at_random))
         .where(F.col("rank") <= PIVOTS)
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select(F.col("region").alias("pivot_region"), "slice", "rank", "shingles")
+        .selectExpr("region AS pivot_region", "slice", "rank", "shingles AS pivot")
     )
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
     placed = (
         sliced.groupBy("region", "slice")
-        .cogroup(pivots.toDF(*pivots.columns).groupBy("pivot_region", "slice"))
-        .applyInArrow(place, members.drop("shingles").schema.add("cell", "long").add("home", "long"))
+        .cogroup(pivots.groupBy("pivot_region", "slice"))
+        .applyInArrow(place, f"{members.drop('shingles').schema.toDDL()}, cell long, home long")
     )
     guest_bit = F.when(F.col("cell") != F.col("home"), 1 << level).otherwise(0)
     return placed.select(
@@ -100,7 +100,8 @@ def task_sized_regions(
     roots = islands.join(sets, "set_id").select(
         F.col("island").cast("string").alias("region"),
         "set_id",
-        F.greatest("size", F.lit(LEAST_WEIGHT)).alias("weight"),
+        # However long they are, a few sets must share a task in order to be compared at all.
+        F.least(F.greatest("size", F.lit(LEAST_WEIGHT)), F.lit(capacity // 4)).alias("weight"),
         F.lit(0).cast("long").alias("guest_levels"),
     )
     members, finished = store(_with_load(store(roots))), []

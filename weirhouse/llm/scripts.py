@@ -55,7 +55,7 @@ GREEK = Script(
 SCRIPTS = (LATIN, CYRILLIC, GREEK)
 
 # Forms of address that introduce a name.
-FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа госпожа Κυρία κυρία".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Госпожа госпожа Κυρία κυρία".split()
 MALE_TITLES = "Mr Herr Herrn Monsieur Señor Sr Господин господин Κύριος κύριος".split()
 NEUTRAL_TITLES = "Dr Prof Mx".split()
 

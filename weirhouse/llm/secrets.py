@@ -23,7 +23,8 @@ from weirhouse.sources.workspace import materialize, scratch_store
 from weirhouse.sources.zones import work_table
 
 LEDGER_SCHEMA = (
-    "blob_id string, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
+    "blob_id string, rules array<string>, "
+    "findings array<struct<rule: string, start: long, end: long>>"
 )
 
 

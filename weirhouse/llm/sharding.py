@@ -1,6 +1,6 @@
 """Deal documents into shards of bounded size by extendible hashing (Fagin et al., 1979).
 
-A bucket holds the documents whose hash starts with its bits. Only a bucket above the limit is split,
+A bucket holds the documents whose hash starts with its bits. Only a bucket above the limit splits,
 on the next bit, so when a corpus grows all other shards keep their name and their documents. A
 directory, indexed by as many bits as the deepest bucket has, leads from a hash to its bucket.
 
@@ -135,15 +135,15 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return rows.select(document.alias("document")).select("document.*")
 
 
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard under a new folder, and return the rows as stored."""
-    sharded = assign_shards(docs, max_bytes)
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write one Parquet file per `shard` under a new folder, and return the rows as stored."""
     sharded.repartition("shard").write.parquet(folder, partitionBy="shard", compression="zstd")
-    return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards, and list where each one is stored."""
-    stored = write_shards(read_table(spark, data_dir, "documents"), work_folder(spark, "shards").uri)
+    sharded = assign_shards(read_table(spark, data_dir, "documents"))
+    stored = write_shards(sharded, work_folder(spark, "shards").uri)
     size = F.octet_length(text_or_empty()).cast("long").alias("text_bytes")
     return stored.select("doc_id", "shard", "shard_depth", size)

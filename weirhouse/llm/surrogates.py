@@ -1,6 +1,6 @@
 """Replace personal data with made-up data of the same type, so that texts stay natural.
 
-Each entity draws its surrogate from an HMAC of itself under a secret key. So all its mentions agree,
+Each entity draws its surrogate from an HMAC of itself under a secret key. So its mentions agree,
 in every document, and nobody without the key can test a guess. A draw is refused if another entity
 has it or if it is a real value from the corpus, and the entity draws again; different entities thus
 stay different. Each mention then takes the surrogate in its own format.
@@ -106,7 +106,8 @@ def _proposal(draw: int) -> Column:
     # A card keeps the digit that names its network, and gets the check digit that it needs.
     card = F.concat(F.substring(value, 1, 1), _scrambled(F.substr(value, F.lit(3))))
     check_digit = F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10)).cast("string")
-    surname = F.concat(_syllables(value, 3 + draw // 2), F.regexp_extract(value, _SURNAME_ENDING, 0))
+    ending = F.regexp_extract(value, _SURNAME_ENDING, 0)
+    surname = F.concat(_syllables(value, 3 + draw // 2), ending)
     return (
         F.when(kind == "email", F.concat(mailbox, F.regexp_extract(value, last_label, 0)))
         .when(kind == "ip", F.concat_ws(".", *octets))

@@ -41,7 +41,8 @@ class Sets:
         """The size of the intersection of each left set with each right set."""
         (left_rows, left_codes), (right_rows, right_codes) = map(self._entries, (left, right))
         columns = np.intersect1d(left_codes, right_codes)
-        rows, codes = np.append(left_rows, right_rows + len(left)), np.append(left_codes, right_codes)
+        rows = np.append(left_rows, right_rows + len(left))
+        codes = np.append(left_codes, right_codes)
         overlaps = np.zeros((len(left), len(right)), np.int32)
         width = MATRIX_CELLS // (len(left) + len(right))
         for start in range(0, len(columns), width):

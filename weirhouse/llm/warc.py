@@ -1,7 +1,7 @@
 """Write web pages as WARC archives, and read any selection of them through an index.
 
 The index has each record's file, offset, length, URL and digest. It is an ordinary table, so a
-selection is a filter or a join. The selected entries are sorted by place, and neighbours are fetched
+selection is a filter or a join. Selected entries are sorted by place, and neighbours are fetched
 in one byte-range read; the rest of an archive is never touched, and a large one is shared by tasks.
 """
 
@@ -71,7 +71,8 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, limit: int) -> I
         with filesystem.open_output_stream(f"{root}/.{name}", compression=None) as output:
             for page in chain([first], pages):
                 record, summary = encode(page, date)
-                yield summary | dict(file=f"{folder}/{name}", offset=output.tell(), length=len(record))
+                place = f"{folder}/{name}", output.tell(), len(record)
+                yield summary | dict(zip(_PLACE, place))
                 output.write(record)
                 if output.tell() >= limit:
                     break
@@ -145,9 +146,10 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
     """Build the index of the .warc.gz files under a path or glob that came without one."""
 
     def scan(batches: Batches) -> Batches:
-        return _index_batches(chain.from_iterable(_scan_file(row["path"]) for row in _rows(batches)))
+        return _index_batches(entry for row in _rows(batches) for entry in _scan_file(row["path"]))
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
     return files.select("path").mapInArrow(scan, from_arrow_schema(INDEX))
 
 

@@ -59,7 +59,7 @@ def _summary(fields: dict[str, str]) -> dict:
 
 
 def encode(page: dict, date: str) -> tuple[bytes, dict]:
-    """A page's record and its summary. It is a revisit, without payload, if it has an `original`."""
+    """A page's record and its summary. With an `original`, it is a revisit without payload."""
     payload, original = page["payload"], page["original"]
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
