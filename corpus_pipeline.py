@@ -2,10 +2,14 @@
 
 Each stage is a function of (spark, docs, sf_dir) that works on all rows its predecessor kept. The
 folder also supplies the quality labels and the benchmark.
+
+    spark-submit corpus_pipeline.py DATA_DIR SHARD_DIR
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.llm.corpus import read_table
@@ -13,8 +17,9 @@ from weirhouse.llm.decontamination import drop_contaminated
 from weirhouse.llm.jaccard_join import drop_near_duplicates
 from weirhouse.llm.mixing import balance
 from weirhouse.llm.quality import drop_low_quality, is_held_out
-from weirhouse.llm.sharding import assign_shards
+from weirhouse.llm.sharding import assign_shards, write_shards
 from weirhouse.llm.shingles import Similarity
+from weirhouse.session import build_session
 from weirhouse.sources.workspace import materialize, scratch_store
 
 
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("shard_dir", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data_dir), args.shard_dir)
+
+
+if __name__ == "__main__":
+    main()
