@@ -10,11 +10,14 @@ from weirhouse.jobs import all_jobs
 from weirhouse.session import build_session, temporary_settings
 from weirhouse.sources.zones import Zone, work_namespace
 
-# The tests run thousands of tiny jobs. The JVM's optimizing compiler, checksum files and large
-# memory pages only slow those down.
+# The tests run thousands of tiny jobs. The JVM's optimizing compiler, checksum files, large
+# memory pages and a helper process for every change of permissions only slow those down.
 FOR_TINY_JOBS = {
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

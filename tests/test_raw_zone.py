@@ -26,7 +26,8 @@ def raw(spark, tmp_path):
 
 def monthly_exports(spark, *exports):
     months = enumerate(exports, start=1)
-    return archive_table(spark, *((date(2018, n, 1), zipped(*files.items())) for n, files in months))
+    dated = ((date(2018, month, 1), zipped(*files.items())) for month, files in months)
+    return archive_table(spark, *dated)
 
 
 def found_by_path(raw, name):

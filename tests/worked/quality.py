@@ -131,7 +131,7 @@ QUALITY = {
             ("shop_reviews", "review_score", 2, 0, 2, 1.0, 4.0, 2.5, *[None] * 4),
             ("shop_reviews", "review_title", 2, 0, 2, *[None] * 5, 0, 2),
             ("shop_reviews", "review_message", 2, 2, 0, *[None] * 5, 0, None),
-            ("shop_reviews", "review_creation_date", 2, 1, 1, *[None] * 3, at(0), at(0), None, None),
+            ("shop_reviews", "review_creation_date", 2, 1, 1, *[None] * 3, at(), at(), None, None),
             ("shop_reviews", "review_answer_timestamp", 2, 2, 0, *[None] * 7),
         ],
         where="row_count > 0",
@@ -215,7 +215,7 @@ QUALITY = {
     ),
     "quarantine_bad_orders": Example(
         {
-            "shop_orders": [("o1", "c", None, JANUARY), ("o2", "c", None, JANUARY), ("o2", None, "")],
+            "shop_orders": [("o1", "c", None, at(0)), ("o2", "c", None, at(0)), ("o2", None, "")],
             "shop_customers": [("c", "u")] * 2,
         },
         [
@@ -235,7 +235,8 @@ QUALITY = {
             ]
         },
         [
-            *(("20190228-000000", LAST_BACKFILLED, *run, True) for run in [(1, 20), (2, 0), (3, 0)]),
+            ("20190228-000000", LAST_BACKFILLED, 1, 20, True),
+            *(("20190228-000000", LAST_BACKFILLED, check_id, 0, True) for check_id in (2, 3)),
             *(("20190301-000000", FIRST_APPENDED, check_id, 19, False) for check_id in (1, 2, 3)),
         ],
     ),

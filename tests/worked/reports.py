@@ -36,7 +36,11 @@ ELEVEN_TIED_BUYERS = {
 CATALOG = {
     "shop_orders": [("o", "c", "delivered", JANUARY), ("o", "c", "delivered", at(400))],
     "shop_customers": [customer("c", "u", "SP")],
-    "shop_order_items": [*[item("o", "p1", "s", 10.0)] * 2, item("o", "p2", "s", 20.0, 1.5), item("o")],
+    "shop_order_items": [
+        *[item("o", "p1", "s", 10.0)] * 2,
+        item("o", "p2", "s", 20.0, 1.5),
+        item("o"),
+    ],
     "shop_sellers": [("s", None, None, "MG"), ("s", None, None, "AC")],
     "shop_products": [("p1", "mesa"), ("p1", "cama"), ("p2", "raro")],
     "shop_category_names": [("cama", "cot"), ("cama", "bed"), ("raro", None)],
@@ -209,7 +213,7 @@ REPORTS = {
     ),
     "review_score_by_delay": Example(
         {
-            "shop_orders": [*(delivery(f"{d}", at(d + 0.9), JANUARY) for d in (0, 3, 4, 8)), ("?",)],
+            "shop_orders": [*(delivery(f"{d}", at(d + 0.9), at(0)) for d in (0, 3, 4, 8)), ("?",)],
             "shop_reviews": [
                 *(review("0", 5, JANUARY), review("0", 1)),
                 *(review("3", 4, JANUARY), review("3", 2, JANUARY)),
@@ -258,6 +262,10 @@ REPORTS = {
             "shop_orders": [("o", "c", "delivered", at(-1))],
             "shop_payments": [payment("o", v, None, n) for v, n in [(1.0, 3), (2.0, 25), (0.0, 2)]],
         },
-        [("2017-12", "2017-12", 2, 234), ("2017-12", "2018-01", 1, 33), ("2017-12", "2018-02", 1, 33)],
+        [
+            ("2017-12", "2017-12", 2, 200 + 34),
+            ("2017-12", "2018-01", 1, 33),
+            ("2017-12", "2018-02", 1, 33),
+        ],
     ),
 }

@@ -96,7 +96,8 @@ class HotKeys:
     def _join(self, rows: DataFrame, how: str, slices: str = _SLICES) -> DataFrame:
         hot_key = unused_name(rows, _HOT_KEY)
         same_key = F.col(self.key).eqNullSafe(F.col(hot_key))
-        return rows.join(F.broadcast(self._slices.toDF(hot_key, slices)), same_key, how).drop(hot_key)
+        hot_keys = F.broadcast(self._slices.toDF(hot_key, slices))
+        return rows.join(hot_keys, same_key, how).drop(hot_key)
 
 
 def lookup(

@@ -78,7 +78,8 @@ def replace_keys(
         touched = touched.union(_partitions_holding(table, partition_by, keys))
     touched = _distinct_values(touched)
     kept = lookup(table.read_partitions(touched), keys, *keys.columns, "left_anti")
-    table.replace_partitions(gathered_by(rows.unionByName(kept), partition_by), partition_by, touched)
+    changed = gathered_by(rows.unionByName(kept), partition_by)
+    table.replace_partitions(changed, partition_by, touched)
     return touched
 
 
@@ -102,7 +103,8 @@ class KeyedTable:
         self.key = key
         wanted = task_count(table.spark) if sized_for is None else tasks_for(sized_for)
         layout = {_BUCKET_COUNT_TAG: str(wanted), _MONTH_TAG: by_month_of or ""}
-        self._layout = {tag: table.tags().get(tag, "") for tag in layout} if table.exists() else layout
+        stored = table.tags()
+        self._layout = {tag: stored.get(tag, "") for tag in layout} if stored else layout
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_BUCKET)

@@ -1,7 +1,7 @@
 """The quality gate: a table reaches staging only if it fits its schema and passes all its checks.
 
 Each table is loaded into a scratch namespace, checked there and copied from there, so the rows that
-are promoted are the rows that were checked. Between checking and copying, the results are stored and
+are promoted are the rows that were checked. Between checking and copying, results are stored and
 the quality report is refreshed, so no stop leaves a promotion that the history does not explain.
 Tables are judged whole and independently. Whatever goes wrong with one, staging keeps its last good
 copy.

@@ -142,7 +142,7 @@ def _audit_trail(gate: Gate) -> list[tuple]:
 
 
 def promotion_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop each export's audit just before it promotes, and restart it; one row per phase and table.
+    """Stop each export's audit just before it promotes, and restart it; a row per phase and table.
 
     History and report are already complete in the phase `stopped`. In the phase `resumed` they are
     the same, and staging has caught up with them.

@@ -23,7 +23,7 @@ def _groups_above(cell: Column) -> Column:
     """The group of each grain that a cell of month and state belongs to."""
 
     def group(grain: str) -> Column:
-        kept = (F.when(F.lit(name in GRAINS[grain]), cell[name]).alias(name) for name in (MONTH, STATE))
+        kept = (F.when(F.lit(key in GRAINS[grain]), cell[key]).alias(key) for key in (MONTH, STATE))
         return F.struct(F.lit(grain).alias("grain"), *kept)
 
     return F.array(*map(group, GRAINS))
@@ -59,7 +59,7 @@ def revenue_cube(mart: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", _groups_above)))))
         .groupBy("grain", MONTH, STATE)
         .agg(
-            *(sum_or_zero(name).alias(name) for name in ("mart_rows", "order_count", "buyer_count")),
+            *(sum_or_zero(n).alias(n) for n in ("mart_rows", "order_count", "buyer_count")),
             revenue.alias("revenue"),
             F.try_divide(revenue, F.sum("values")).alias("average_value"),
         )

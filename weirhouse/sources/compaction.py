@@ -1,4 +1,4 @@
-"""Merge the small files that appends leave in a table, so that reads do not slow down as it ages."""
+"""Merge the small files that appends leave in a table, so that reads stay fast as it ages."""
 
 from __future__ import annotations
 

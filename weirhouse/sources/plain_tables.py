@@ -8,7 +8,7 @@ written elsewhere and swapped in when they are complete:
     raw/_aside/orders/          unfinished and replaced copies
 
 The price is that the table is only ever replaced whole, and that a query which is reading it during
-the swap fails and must be run again. On an object store the swap copies the files, and takes a while.
+the swap fails and must be run again. On an object store the swap copies files, and takes a while.
 """
 
 from __future__ import annotations

@@ -280,7 +280,7 @@ class Table(StoredTable):
         self._write_new_folder(rows, self.path / write, levels)
         folders = [write]
         for _ in levels:
-            folders = [f"{outer}/{name}" for outer in folders for name in (self.path / outer).names()]
+            folders = [f"{top}/{name}" for top in folders for name in (self.path / top).names()]
         return folders
 
     def _schema_after_adding(self, current: Version, added: StructType) -> StructType:

@@ -116,7 +116,7 @@ class NamedTable(Table):
         if not version.folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return f"SELECT {nulls} WHERE false"
-        values = zip((_stored_value(version, field.name) for field in version.schema), types.items())
+        values = zip((_stored_value(version, name) for name in version.schema.names), types.items())
         columns = ", ".join(f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in values)
         return " UNION ALL ".join(
             f"SELECT {columns} FROM parquet.{quoted((self.path / write).uri)} "
