@@ -99,14 +99,17 @@ def shared_baskets(
     and `basket_count` all baskets. Nulls and repeated rows are ignored.
     """
     members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-    wide = _wide_baskets(members, small_basket)
+    items = materialize(members.groupBy("item").count().where(F.col("count") >= 2))
+    # An item that is in a single basket can be in no pair, so it is not paired at all.
+    pairable = materialize(lookup(members, items, "item", "left_semi"))
+    wide = _wide_baskets(pairable, small_basket)
     if wide is None:
-        counts = _ordinary_counts(members)
+        counts = _ordinary_counts(pairable)
     else:
-        ordinary = _ordinary_counts(lookup(members, wide, "basket", "left_anti"))
-        counts = _add_wide_counts(ordinary, lookup(members, wide, "basket", "left_semi"))
+        ordinary = _ordinary_counts(lookup(pairable, wide, "basket", "left_anti"))
+        counts = _add_wide_counts(ordinary, lookup(pairable, wide, "basket", "left_semi"))
     pairs = materialize(counts.where(F.col("shared") >= 2))
     basket_count = members.agg(F.count_distinct("basket")).scalar().alias("basket_count")
-    return _with_both_items(pairs, members.groupBy("item").count(), "inner").select(
+    return _with_both_items(pairs, items, "inner").select(
         "item_a", "item_b", "shared", "baskets_a", "baskets_b", basket_count
     )
