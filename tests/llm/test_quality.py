@@ -40,7 +40,7 @@ LABELS = [(number, int(number % 4 > 0)) for number in range(200)]
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 4))
-    features = FourierMap.draw(np.zeros(4), np.ones(4), 20_000)(points)[:, :-1]
+    features = FourierMap.draw(np.zeros(4), np.full(4, 2.0), 20_000)(points)[:, :-1]
     squared_distances = ((points[:, None] - points) ** 2).sum(axis=2)
     assert features @ features.T == pytest.approx(np.exp(-squared_distances / 8), abs=0.03)
 

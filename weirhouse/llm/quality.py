@@ -24,7 +24,9 @@ from weirhouse.llm.words import from_text
 from weirhouse.sources.workspace import scratch_store
 
 FOURIER_FEATURES = 256
-RIDGE = 0.1
+# The width of the kernel, in typical distances of a text from the average one.
+BANDWIDTH = 3.0
+RIDGE = 0.01
 FOLDS = 5
 # Ridge scores are rounded to steps of this size for calibration, which bounds what is gathered.
 SCORE_STEP = 0.002
@@ -34,17 +36,17 @@ ACCEPT_FROM = 0.3
 
 @dataclass(frozen=True)
 class FourierMap:
-    """Features whose dot products approximate a Gaussian kernel of standardized statistics."""
+    """Features whose dot products approximate a Gaussian kernel of text statistics."""
 
     center: np.ndarray
     frequencies: np.ndarray
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, center: np.ndarray, spread: np.ndarray, features: int) -> FourierMap:
-        """The kernel's variance is the number of statistics, near a typical squared distance."""
-        random, bandwidth = np.random.default_rng(0), spread[:, None] * np.sqrt(len(spread))
-        frequencies = random.normal(size=(len(center), features)) / bandwidth
+    def draw(cls, center: np.ndarray, widths: np.ndarray, features: int) -> FourierMap:
+        """Features for a kernel with these standard deviations along the statistics."""
+        random = np.random.default_rng(0)
+        frequencies = random.normal(size=(len(center), features)) / widths[:, None]
         return cls(center, frequencies, random.uniform(0, 2 * np.pi, features))
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
@@ -81,11 +83,12 @@ def _as_matrix(statistics: pa.Array) -> np.ndarray:
 
 
 def _standardized_map(examples: DataFrame, features: int) -> FourierMap:
-    width = text_statistics(pa.array([""])).shape[1]
-    each = [F.col("statistics")[number] for number in range(width)]
+    count = text_statistics(pa.array([""])).shape[1]
+    each = [F.col("statistics")[number] for number in range(count)]
     moments = examples.agg(F.array(*map(F.avg, each)), F.array(*map(F.stddev_pop, each))).first()
     center, spread = np.nan_to_num(np.array(moments, float))
-    return FourierMap.draw(center, np.maximum(spread, LEAST_SPREAD), features)
+    widths = BANDWIDTH * np.sqrt(count) * np.maximum(spread, LEAST_SPREAD)
+    return FourierMap.draw(center, widths, features)
 
 
 def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:

@@ -37,12 +37,9 @@ def _repetition(hashes: np.ndarray, owners: np.ndarray, texts: int) -> list[np.n
     return [np.bincount(owners[firsts], repeats, texts) / entries, most / entries]
 
 
-def _byte_statistics(texts: pa.Array) -> list[np.ndarray]:
+def _byte_counts(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
-    counts = np.stack([np.bincount(data[a:b], minlength=256) for a, b in pairwise(offsets)])
-    shares = counts / np.diff(offsets)[:, None]
-    entropy = -(shares * np.log(np.where(counts > 0, shares, 1))).sum(axis=1)
-    return [np.log(np.diff(offsets)), entropy, *(shares @ _CHARACTER_CLASSES).T]
+    return np.stack([np.bincount(data[a:b], minlength=256) for a, b in pairwise(offsets)])
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -50,19 +47,23 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     They measure its size and entropy; its shares of capitals, digits, punctuation, symbols and
     non-ASCII bytes; the length of its words and lines; and how words, triples and lines repeat.
+    Sizes are given as logarithms and shares as square roots, which evens out their noise.
     """
     words, lines, count = split_words(texts), split_words(texts, _LINE_BREAK), len(texts)
     owners, word_counts = words.owners(), np.maximum(np.diff(words.bounds), 1)
-    in_one_text = owners[2:] == owners[:-2]
-    triples = ngram_hashes(words.hashes, 3)[in_one_text]
-    return np.column_stack(
-        [
-            *_byte_statistics(texts),
-            np.log1p(np.bincount(owners, words.byte_lengths, count) / word_counts),
-            np.bincount(owners, words.byte_lengths <= SHORT_WORD, count) / word_counts,
-            np.log(word_counts / np.maximum(np.diff(lines.bounds), 1)),
-            *_repetition(words.hashes, owners, count),
-            *_repetition(triples, owners[2:][in_one_text], count),
-            *_repetition(lines.hashes, lines.owners(), count),
-        ]
-    )
+    in_one_text, byte_counts = owners[2:] == owners[:-2], _byte_counts(texts)
+    byte_shares = byte_counts / byte_counts.sum(axis=1, keepdims=True)
+    entropy = -(byte_shares * np.log(np.where(byte_counts > 0, byte_shares, 1))).sum(axis=1)
+    sizes = [
+        byte_counts.sum(axis=1),
+        np.bincount(owners, words.byte_lengths, count) / word_counts,
+        word_counts / np.maximum(np.diff(lines.bounds), 1),
+    ]
+    shares = [
+        *(byte_shares @ _CHARACTER_CLASSES).T,
+        np.bincount(owners, words.byte_lengths <= SHORT_WORD, count) / word_counts,
+        *_repetition(words.hashes, owners, count),
+        *_repetition(ngram_hashes(words.hashes, 3)[in_one_text], owners[2:][in_one_text], count),
+        *_repetition(lines.hashes, lines.owners(), count),
+    ]
+    return np.column_stack([entropy, *np.log1p(sizes), *np.sqrt(shares)])
