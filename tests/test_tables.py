@@ -126,7 +126,7 @@ def test_a_restart_clears_the_stopped_attempt_and_uses_the_present_input(spark,
     [folder] = table.stage(column(spark, ["stopped"]), run_id="nightly").folders
     stopped_files = list((local_path(table.path) / folder).glob("*.parquet"))
     if not completed:
-        (local_path(table.path) / folder / "_SUCCESS").unlink()
+        stopped_files[0].write_bytes(b"cut off on purpose")
     restarted = Table(table.path)
     assert not restarted.exists()
     restarted.publish(restarted.stage(column(spark, ["restarted"]), run_id="nightly"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import quoted
+from weirhouse.operators.frames import is_broadcast_sized
 from weirhouse.sources.archives import is_header, is_record, is_well_formed, read_records
 from weirhouse.sources.tables import WRITE_COLUMN
 from weirhouse.sources.workspace import temporary_folder
@@ -145,6 +146,9 @@ def unpacked(archives: DataFrame, members: Mapping[str, str]) -> Iterator[Export
         .withColumn("file_header", F.when(is_header(), F.col("header")))
         .drop("header")
     )
+    # Each export gets folders of its own, unless all of them would be slivers of a few kilobytes.
+    place = ["table_name", "export_date"]
+    levels = place[:1] if is_broadcast_sized(archives) else place
     with temporary_folder(spark, "records") as folder:
-        records.write.partitionBy("table_name", "export_date").parquet(folder.uri)
+        records.sortWithinPartitions(*place).write.partitionBy(*levels).parquet(folder.uri)
         yield Exports(spark.read.schema(records.schema).parquet(folder.uri))

@@ -10,6 +10,8 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 HIDDEN = (".", "_")
+# A write option for folders that nobody is told about before they are complete.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -27,19 +29,27 @@ class StoragePath:
     This is for folder listings and small notes. Table data only ever moves through Spark.
     """
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
+    def __init__(self, spark: SparkSession, uri: str, top: StoragePath | None = None) -> None:
         self.spark = spark
         self.uri = uri.rstrip("/")
+        # Calls into the JVM are slow, so the paths under a folder share what it has looked up.
+        self._top = top
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.uri}/{name}")
+        return StoragePath(self.spark, f"{self.uri}/{name}", self._top or self)
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return (self._top or self)._path_class(self.uri)
 
     @cached_property
     def _filesystem(self):
+        if self._top:
+            return self._top._filesystem
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> StoragePath:

@@ -24,8 +24,8 @@ from uuid import NAMESPACE_OID, uuid4, uuid5
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from weirhouse.operators.frames import as_schema, inline_table
-from weirhouse.sources.filesystem import StoragePath
+from weirhouse.operators.frames import as_schema, inline_table, tasks_for
+from weirhouse.sources.filesystem import NO_SUCCESS_MARKER, StoragePath
 
 Tags = Mapping[str, str]
 # No column, one, or several from coarse to fine. The last one's value names a partition by itself.
@@ -126,7 +126,8 @@ class StoredTable(ABC):
     def row_count(self) -> int | None:
         """The number of rows in the stored files, counted once per version; None without any."""
         if (version := self.version()) != self._counted[0]:
-            self._counted = version, self.read().count()
+            rows = self.read()
+            self._counted = version, rows.coalesce(tasks_for(rows)).count()
         return self._counted[1]
 
     def replace(
@@ -154,7 +155,7 @@ class StoredTable(ABC):
     @staticmethod
     def _write_new_folder(rows: DataFrame, folder: StoragePath, levels: Sequence[str]) -> None:
         try:
-            rows.write.parquet(folder.uri, partitionBy=list(levels) or None)
+            rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*levels).parquet(folder.uri)
         except BaseException:
             folder.remove()
             raise

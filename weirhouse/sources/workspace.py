@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.session import temporary_settings
-from weirhouse.sources.filesystem import StoragePath
+from weirhouse.sources.filesystem import NO_SUCCESS_MARKER, StoragePath
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -56,7 +56,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[StoragePath]
 
 
 def _write_and_read(rows: DataFrame, folder: StoragePath) -> DataFrame:
-    rows.write.parquet(folder.uri)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
