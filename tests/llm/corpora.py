@@ -8,7 +8,7 @@ from weirhouse.operators.frames import inline_table
 
 # Names that operators use for their own working columns, and names that need quoting.
 CLASHING_NAMES = (
-    "row _row Hash block word0 cell digest set size count document address slot bucket depth "
+    "row key _key _row Hash block word0 cell digest set size count document address slot bucket depth "
     "matches edits rules profile statistics label payload entry _salt _hot_key _slices a.b"
 ).split()
 

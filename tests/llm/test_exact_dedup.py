@@ -5,10 +5,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import (
+    assert_extra_columns_survive,
+    documents,
+    odd_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, rows_of
 from weirhouse.llm import exact_dedup
-from weirhouse.llm.exact_dedup import build_index, find_repeats, sha256
+from weirhouse.llm.exact_dedup import build_index, drop_repeats, extend_index, find_repeats, sha256
 from weirhouse.llm.perfect_hash import build_levels, find_slots
 
 
@@ -70,3 +75,13 @@ def test_a_stored_index_serves_a_later_batch(spark, tmp_path):
     found = find_repeats(documents(spark, [(7, "é")]), history, index)
     assert rows_of(found) == [(7, 2, 1, False, hashlib.sha256("é".encode()).hexdigest(), True)]
     assert find_repeats(documents(spark, []), history, index).count() == 0
+
+
+def test_an_extended_index_removes_the_repeats_of_all_earlier_batches(spark):
+    first, second = documents(spark, [(1, "a")]), documents(spark, [(2, "a"), (3, "b")])
+    index = extend_index(build_index(first), second)
+    history = documents(spark, [(1, "a"), (3, "b")])
+    third = [(4, "a"), (5, "b"), (6, "c"), (6, "c"), (None, "d"), (7, None), (8, "")]
+    kept = drop_repeats(with_clashing_columns(documents(spark, third)), history, index).toArrow()
+    assert_extra_columns_survive(kept)
+    assert rows_of(kept.select(["doc_id", "text"])) == [(6, "c"), (8, ""), (None, "d")]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from weirhouse.llm.bloom import BloomFilter
 from weirhouse.llm.corpus import text_or_empty
 from weirhouse.llm.perfect_hash import NO_SLOT, build_levels, find_slots
+from weirhouse.llm.verdicts import keep_one_per_key
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.workspace import materialize, materialized, scratch_store
 
@@ -43,12 +44,7 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(buckets))
 
 
-def build_index(history: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """Index the distinct texts of `history`; the row with the largest id wins each.
-
-    The result has one row per bucket, and can be stored and read back like any other table.
-    """
-
+def _index_of(winners: DataFrame) -> DataFrame:
     def fill_slots(winners: pa.Table) -> pa.Table:
         levels = build_levels(winners["digest"])
         in_slots = winners.take(find_slots(levels, winners["digest"]).argsort())
@@ -57,14 +53,32 @@ def build_index(history: DataFrame, digest: Digest = sha256) -> DataFrame:
         names = ["bucket", "levels", "digests", "winner_ids"]
         return pa.table([winners["bucket"][:1], [levels], *lists], names)
 
-    by_digest = _digested(history, digest).groupBy("digest")
-    with materialized(by_digest.agg(F.max("doc_id").alias("winner_id"))) as winners:
+    with materialized(winners) as winners:
         buckets = winners.count() // DIGESTS_PER_BUCKET + 1
         by_bucket = winners.withColumn("bucket", _bucket(buckets)).groupBy("bucket")
         index = by_bucket.applyInArrow(fill_slots, INDEX_SCHEMA)
         return materialize(index.withColumn("buckets", F.lit(buckets)))
 
 
+def _winners(docs: DataFrame, digest: Digest) -> DataFrame:
+    return _digested(docs, digest).groupBy("digest").agg(F.max("doc_id").alias("winner_id"))
+
+
+def build_index(history: DataFrame, digest: Digest = sha256) -> DataFrame:
+    """Index the distinct texts of `history`; the row with the largest id wins each.
+
+    The result has one row per bucket, and can be stored and read back like any other table.
+    """
+    return _index_of(_winners(history, digest))
+
+
+def extend_index(index: DataFrame, docs: DataFrame, digest: Digest = sha256) -> DataFrame:
+    """The index after `docs` have joined the history, whose winners stay and are not read again."""
+    known = index.select(F.inline(F.arrays_zip("digests", "winner_ids")))
+    known = known.toDF("digest", "winner_id")
+    return _index_of(known.union(_winners(docs, digest).join(known, "digest", "left_anti")))
+
+
 def _probe(groups: DataFrame, index: DataFrame) -> DataFrame:
     """Look up distinct digests. A slot counts only if it holds the very same digest."""
 
@@ -147,3 +161,11 @@ def find_repeats(
         winners = earlier.join(locators, F.struct("digest", "doc_id") == F.col("at"), "left_semi")
         decided = _compare_bytes(rivals, winners.select("digest", "text").distinct())
         return materialize(unique.select(*columns).unionByName(decided.select(*columns)))
+
+
+def drop_repeats(docs: DataFrame, history: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `find_repeats` keeps."""
+    verdicts = find_repeats(docs, history, index).select(F.struct("doc_id", "digest"), "kept")
+    doc_id, digest = F.col("doc_id").cast("long"), F.sha2(text_or_empty(), 256)
+    key = F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
+    return keep_one_per_key(docs, key, verdicts)

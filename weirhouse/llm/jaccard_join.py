@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.columns import unused_name
 from weirhouse.llm.bloom import BloomFilter
 from weirhouse.llm.corpus import read_table, row_key
 from weirhouse.llm.islands import islands, without_loners
 from weirhouse.llm.regions import TASK_SHINGLES, task_sized_regions
 from weirhouse.llm.shingles import Similarity, shingle_set
+from weirhouse.llm.verdicts import keep_one_per_key
 from weirhouse.llm.voronoi import Sets, links
 from weirhouse.operators.components import connected_components, least_reachable
 from weirhouse.operators.skew import lookup
@@ -160,13 +160,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null and wordless texts link with nothing, so they stay. Of rows that repeat both id and text,
     one stays at most.
     """
-    verdicts = _classify(docs, similarity, TASK_SHINGLES).groupBy("row", "first_row").count()
-    goes, key = F.col("row") != F.col("first_row"), unused_name(docs, "row")
-    affected = materialize(verdicts.where(goes | (F.col("count") > 1)))
-    untouched, doubtful = BloomFilter(affected.select("row")).screen(docs, row_key())
-    dropped = affected.where(goes).select(F.col("row").alias(key))
-    kept = doubtful.withColumn(key, row_key()).dropDuplicates([key]).join(dropped, key, "left_anti")
-    return untouched.unionByName(kept.drop(key))
+    classes = _classify(docs, similarity, TASK_SHINGLES)
+    verdicts = classes.select("row", F.col("row") == F.col("first_row"))
+    return keep_one_per_key(docs, row_key(), verdicts)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,8 +209,8 @@ def read_pages(index: DataFrame, selected: Column) -> DataFrame:
     wanted = index.where(selected & F.col("record_type").isin("response", "revisit")).select(
         "page_id", "url", F.coalesce("refers_to_record", "record_id").alias("record_id")
     )
-    responses = index.dropDuplicates(["record_id"])
-    responses = responses.join(wanted.select("record_id").distinct(), "record_id")
+    responses = lookup(index, wanted.select("record_id").distinct(), "record_id", "left_semi")
+    responses = responses.dropDuplicates(["record_id"])
     payloads = materialize(read_records(responses).select("record_id", "payload"))
     return lookup(wanted, payloads, "record_id").drop("record_id")
 
