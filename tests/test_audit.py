@@ -1,9 +1,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import failing, rows_of, stop, values_of
 from weirhouse.operators.frames import inline_table
+from weirhouse.operators.validation import validate
 from weirhouse.plans import audit
 from weirhouse.plans.audit import Gate, shop_requirements
 from weirhouse.quality.history import HISTORY_TABLE, REPORT_TABLE
@@ -100,3 +102,12 @@ def test_the_preset_row_range_applies_by_default(spark, namespace, zone):
         ("rejected", None),
         ("promoted", 1),
     ]
+
+
+def test_a_history_of_bare_check_results_is_continued(spark, zone, namespace):
+    tables, [orders, *_] = export(spark, "new"), shop_requirements(ANY_ROWS)
+    earlier = validate(tables["orders"], orders.suite).withColumn("run_time", F.localtimestamp())
+    audit.append_runs(namespace.table(HISTORY_TABLE), earlier)
+    Gate([orders], zone, namespace).audit(tables.get)
+    verdicts = namespace.read(HISTORY_TABLE).groupBy("verdict").count()
+    assert rows_of(verdicts) == [("passed", 3), (None, 3)]

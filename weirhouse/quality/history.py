@@ -29,8 +29,13 @@ BACKFILLED_UNTIL = date(2019, 3, 1)
 
 def append_runs(history: Table, results: DataFrame, tags: Tags | None = None) -> None:
     """Append results that carry a `run_time`, naming each run after it."""
-    history.append(results.select(run_name("run_time").alias("run_name"), "*"), tags=tags)
-    compact_when_due(history)
+    runs = results.select(run_name("run_time").alias("run_name"), "*")
+    if history.exists() and set(runs.columns) - set(history.published().schema.names):
+        # Queries by name need the same columns in all files, so earlier runs get the new ones too.
+        history.replace(union_all([runs, history.read()]), tags={**history.tags(), **(tags or {})})
+    else:
+        history.append(runs, tags=tags)
+        compact_when_due(history)
 
 
 def record_results(history: Table, results: DataFrame) -> None:

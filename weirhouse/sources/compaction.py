@@ -16,6 +16,7 @@ from weirhouse.sources.tables import NULL_PARTITION, Table, partition_of
 SMALL_FILE_BYTES = 32 << 20
 MERGED_FILE_BYTES = 128 << 20
 WRITES_BETWEEN_COMPACTIONS = 16
+MAX_PASSES = 3
 
 
 class Usage(NamedTuple):
@@ -82,12 +83,13 @@ def compact(
     if file_bytes < 2 * small_bytes:
         raise ValueError("file_bytes must be at least twice small_bytes")
     # Merged files compress better, and now and then so much that they are small again.
-    while folders := _scattered_folders(table, small_bytes):
+    for _ in range(MAX_PASSES):
+        if not (folders := _scattered_folders(table, small_bytes)):
+            return
         table.replace_folders(_dealt_into_files(table, folders, file_bytes), folders)
 
 
 def compact_when_due(table: Table) -> None:
     """Call this after every append. The table's folders then grow with its size, not its age."""
-    version = table.version()
-    if version.number % WRITES_BETWEEN_COMPACTIONS == 0:
+    if table.published().number % WRITES_BETWEEN_COMPACTIONS == 0:
         compact(table)

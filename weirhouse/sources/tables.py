@@ -174,9 +174,11 @@ class Table(StoredTable):
     def version(self) -> Version | None:
         if not (notes := self._notes.names()):
             return None
-        if notes[-1] != self._last_read[0]:
-            self._last_read = notes[-1], Version.from_json((self._notes / notes[-1]).read_text())
-        return self._last_read[1]
+        note, version = self._last_read
+        if note != notes[-1]:
+            version = Version.from_json((self._notes / notes[-1]).read_text())
+            self._last_read = notes[-1], version
+        return version
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The published rows, or those in some of its `folders`. No other folder is even listed."""
