@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import sum_or_zero, whole_quotient
 from weirhouse.llm.corpus import read_table, text_or_empty
+from weirhouse.operators.frames import task_count
 from weirhouse.operators.sequences import Preceding, across_ranges
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.workspace import Store, materialize, scratch_store, work_folder
@@ -136,8 +137,14 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet file per `shard` under a new folder, and return the rows as stored."""
-    sharded.repartition("shard").write.parquet(folder, partitionBy="shard", compression="zstd")
+    """Write the result of `assign_shards` to a new folder, a file per shard, and read it back."""
+    # Bucket numbers are nearly consecutive, so unlike hashes they deal the shards out evenly.
+    bits, page = (F.split_part("shard", F.lit("-"), F.lit(part)) for part in (1, 2))
+    bucket = F.conv(F.translate(bits, "h", "1"), 2, 10).cast("long")
+    tasks = task_count(sharded.sparkSession)
+    task = (bucket % tasks + F.coalesce(page.try_cast("long"), F.lit(0))).cast("int")
+    writer = sharded.repartitionById(tasks, task).write
+    writer.parquet(folder, partitionBy="shard", compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
