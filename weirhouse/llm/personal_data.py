@@ -34,7 +34,7 @@ NUMBERS = {
     ),
 }
 COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
-IDENTIFIER = rf"{EMAIL}|(?=[\d+(])(?<!\w)(?<!\d\.){_any_of(NUMBERS.values())}(?!\w|\.\d)"
+NUMBER = rf"(?=[\d+(])(?<!\w)(?<!\d\.){_any_of(NUMBERS.values())}(?!\w|\.\d)"
 
 FEMALE_NAMES = [name.title() for script in SCRIPTS for name in script.female_names.split()]
 MALE_NAMES = [name.title() for script in SCRIPTS for name in script.male_names.split()]
@@ -42,9 +42,10 @@ _WORD_START = r"(?=\p{Lu})(?<![\p{L}\p{N}])"
 NAME_WORD = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?(?![\p{L}\p{N}@])"
 _TITLE = _any_of(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 _GIVEN_NAME = _any_of(FEMALE_NAMES + MALE_NAMES)
-# The lookahead turns nearly every word away before the long lists are tried on it.
+_SMALL_INITIALS = "".join(title[0] for title in FEMALE_TITLES + MALE_TITLES if title.islower())
+# The lookaheads turn nearly every place away before the long lists are tried on it.
 PERSON = (
-    rf"(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? \p{{Lu}})"
+    rf"(?=[\p{{Lu}}{_SMALL_INITIALS}])(?<![\p{{L}}\p{{N}}])(?=\p{{L}}++\.? \p{{Lu}})"
     rf"(?:{_TITLE}\.? (?:{_TITLE}\.? ){{0,2}}(?:{NAME_WORD} )?|(?:{_GIVEN_NAME} ){{1,2}})"
     rf"(?:\p{{Lu}}\. )?{NAME_WORD}"
 )
@@ -85,8 +86,12 @@ def _name_parts(person: Column) -> Column:
 
 
 def candidate_pattern(names_someone: Column) -> Column:
-    """What may be a mention: identifiers, and in a text that names someone, capitalized words."""
-    return F.when(names_someone, f"{IDENTIFIER}|{_WORD_START}{NAME_WORD}").otherwise(IDENTIFIER)
+    """What may be a mention in `text`. The costly patterns are tried only where they can match.
+
+    Those are addresses, if it has an @, and capitalized words, if it names someone.
+    """
+    emails = F.when(F.col("text").contains("@"), EMAIL)
+    return F.concat_ws("|", emails, F.lit(NUMBER), F.when(names_someone, _WORD_START + NAME_WORD))
 
 
 def _entity(surface: Column, name_kind: Column) -> Column:
