@@ -81,12 +81,12 @@ def test_small_values_are_pooled_rather_than_dropped(spark):
     assert targets == {"source": {"a": 10, "b": 3, None: 4}}
 
 
-def test_taking_everything_keeps_every_odd_row(spark):
+def test_taking_all_tokens_keeps_odd_rows_but_no_source_without_tokens(spark):
     rows = [(*row, None, "web") for row in odd_rows()] + [(1, "", "en", "only empty texts")]
     docs = documents(spark, rows, "doc_id bigint, text string, lang string, source string")
     kept = balance(with_clashing_columns(docs), exponent=1, token_share=1).toArrow()
     assert_extra_columns_survive(kept)
-    assert_same_rows(kept.select(docs.columns), rows)
+    assert_same_rows(kept.select(docs.columns), [row for row in rows if row[3] == "web"])
     assert balance(docs.limit(0)).count() == 0
 
 

@@ -191,7 +191,8 @@ def balance(
     """A sample of `docs`, with all their columns, that evens out sources, languages and topics.
 
     A null source or language is a value like any other. Null and empty texts have no tokens, and
-    are drawn like the other documents of their combination.
+    are drawn like the other documents of their combination; if it has no others, they are left out.
+    Repeated rows are drawn together or not at all.
     """
     drawn = _draw_balanced(docs, exponent, token_share, seed)
     return drawn.where("sampled").select("document.*")
