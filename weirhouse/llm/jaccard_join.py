@@ -13,6 +13,8 @@ Every link is found, exactly once. Only the texts of documents that may have one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -30,8 +32,12 @@ from weirhouse.llm.verdicts import keep_one_per_key
 from weirhouse.llm.voronoi import Sets, links
 from weirhouse.operators.components import connected_components, least_reachable
 from weirhouse.operators.skew import lookup
+from weirhouse.session import temporary_settings
 from weirhouse.sources.workspace import Store, materialize, scratch_store
 
+# Counting shingles fills the heap, so the batches that are held outside it are kept small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class SimilarPairs(NamedTuple):
     """`pairs` (left_id, right_id) of representatives, and the `members` that each stands for."""
@@ -69,6 +75,16 @@ class _Space:
         return self._members.join(sets, "set_id").groupBy("region")
 
 
+@contextmanager
+def _laid_out(
+    docs: DataFrame, similarity: Similarity, capacity: int
+) -> Iterator[tuple[_Space, Store]]:
+    with scratch_store(docs.sparkSession) as store:
+        with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+            space = _Space(docs, similarity, capacity, store)
+        yield space, store
+
+
 def _links_in(region: pa.Table, radius: Fraction) -> tuple[np.ndarray, np.ndarray]:
     guest_levels = region["guest_levels"].to_numpy()
     is_open = (guest_levels[:, None] & guest_levels) == 0
@@ -89,8 +105,7 @@ def similar_pairs(
         left, right = (region["doc_id"].take(end) for end in _links_in(region, similarity.radius))
         return pa.table({"one": left, "other": right})
 
-    with scratch_store(docs.sparkSession) as store:
-        space = _Space(docs, similarity, task_shingles, store)
+    with _laid_out(docs, similarity, task_shingles) as (space, store):
         ends = docs.select("doc_id", "doc_id").toDF("one", "other").schema
         pairs = space.by_region("row.doc_id").applyInArrow(list_links, ends)
         pairs = pairs.select(F.least(*ends.names), F.greatest(*ends.names))
@@ -113,8 +128,7 @@ def _classify(docs: DataFrame, similarity: Similarity, task_shingles: int) -> Da
         summary = {"set_id": region["set_id"], "reached": reached, "partners": partners.astype(int)}
         return pa.table(summary).filter(partners > 0)
 
-    with scratch_store(docs.sparkSession) as store:
-        space = _Space(docs, similarity, task_shingles, store)
+    with _laid_out(docs, similarity, task_shingles) as (space, store):
         regions = space.by_region("copies")
         found = store(regions.applyInArrow(summarize, "set_id long, reached long, partners long"))
         classes = connected_components(found.select("set_id", "reached")).toDF("set_id", "class")
