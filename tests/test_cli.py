@@ -76,6 +76,21 @@ def test_a_refresh_keeps_the_last_good_copy_and_can_be_repeated(lake, tmp_path,
     assert f"{MART_TABLE}/write_id=000001" in capsys.readouterr().out
 
 
+def test_reconciling_fails_against_another_export(lake, tmp_path):
+    landed = export(tmp_path, "2018-01-01", "u1", "boleto", 12.5)
+    assert run(lake, "land", *landed) == 0
+    assert run(lake, "reconcile", *landed) == 0
+    assert run(lake, "reconcile", *export(tmp_path, "2018-02-01", "u1", "boleto", 99)) == 1
+
+
+def test_a_table_is_compacted_by_its_path(spark, table):
+    with pytest.raises(SystemExit, match="no table has been written"):
+        main(["compact", table.path.uri])
+    table.append(spark.range(0, 3, 1, 3))
+    assert main(["compact", table.path.uri]) == 0
+    assert len(table.read().inputFiles()) == 1 and table.row_count() == 3
+
+
 def test_jobs_are_listed_and_run_by_name(spark, sample_shop, tmp_path, capsys):
     assert main(["jobs"]) == 0 and "preset_suite_results" in capsys.readouterr().out
     output = str(tmp_path / "results")

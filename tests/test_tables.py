@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import column, failing, local_path, plan_of, rows_of, stop, values_of
 from weirhouse.operators.frames import inline_table
 from weirhouse.session import JOB_ERRORS
+from weirhouse.sources import workspace
 from weirhouse.sources.compaction import compact, partition_usage
 from weirhouse.sources.tables import CopyRefused, Disposition, MissingTable, Table, copy_table
 from weirhouse.sources.time_partitions import TimePartitioning
@@ -195,6 +196,11 @@ def test_working_files_live_in_the_shared_checkpoint_folder(spark):
     assert not Path(file.removeprefix("file:")).exists()
 
 
+def test_local_mode_needs_no_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(workspace._shared_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
