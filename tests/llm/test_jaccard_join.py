@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -127,11 +128,71 @@ def test_regions_within_a_task_lose_no_link(seed):
 def test_pivots_cut_a_chain_into_regions_that_spare_most_comparisons(spark):
     sets = stored_sets(spark, drifting_texts(240))
     one_island = sets.select("set_id", F.lit(0).alias("island"))
-    members = task_sized_regions(one_island, sets, Fraction(1, 10), SMALL_TASKS, materialize)
+    members, _ = task_sized_regions(one_island, sets, Fraction(1, 10), SMALL_TASKS, materialize)
     sizes = [size for _, size in members.groupBy("region").count().collect()]
     assert max(sizes) <= 80 and sum(size**2 for size in sizes) < 0.5 * 240**2
 
 
+def test_close_variants_are_linked_without_comparing_them(spark):
+    original = prose("original", 300, vocabulary=10**9)
+    texts = [with_edits(original, 1, number) for number in range(400)]
+    sets = stored_sets(spark, [*texts, with_edits(original, 5, "further out")])
+    one_island = sets.select("set_id", F.lit(0).alias("island"))
+    members, cores = task_sized_regions(
+        one_island, sets, Fraction(1, 10), SMALL_TASKS, materialize, find_cores=True
+    )
+    assert sorted(row.set_id for row in cores.collect()) == list(range(400))
+    # Each of them goes to a single task, to meet the one set outside.
+    assert members.where("set_id < 400").count() == 400
+
+
+def variants_of(originals, count):
+    return [with_edits(text, 1 + n % 4 // 2, n) for text in originals for n in range(count)]
+
+
+def test_cores_with_rims_and_copies_equal_brute_force(spark):
+    variants = variants_of([*drifting_texts(2), prose("elsewhere", 200)], 70)
+    rows = list(enumerate(variants + variants[::7]))
+    found = similarity_classes(documents(spark, rows), Similarity(), SMALL_TASKS)
+    assert_same_rows(found, classes_by_brute_force(rows, Similarity()))
+
+
+def test_a_link_outside_cores_meets_in_exactly_one_region(spark):
+    chain = drifting_texts(150)
+    texts = chain + variants_of(chain[15::30], 70)
+    sets = stored_sets(spark, texts)
+    one_island = sets.select("set_id", F.lit(0).alias("island"))
+    members, cores = task_sized_regions(
+        one_island, sets, Fraction(1, 5), SMALL_TASKS, materialize, find_cores=True
+    )
+    core_of, by_region = dict(cores.collect()), defaultdict(list)
+    for member in sorted(members.collect(), key=lambda member: member.set_id):
+        by_region[member.region].append(member)
+    meetings = Counter(
+        (one.set_id, other.set_id)
+        for region in by_region.values()
+        for one, other in combinations(region, 2)
+        if not one.guest_levels & other.guest_levels
+    )
+    shingles = [shingles_of(text, 3) for text in texts]
+    assert len(set(core_of.values())) > 1
+    for i, j in combinations(range(len(texts)), 2):
+        if core_of.get(i, i) == core_of.get(j, j):
+            assert are_linked(shingles[i], shingles[j], 0.8)
+        elif are_linked(shingles[i], shingles[j], 0.8):
+            assert meetings[i, j] == 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_all_sets_of_a_core_link(seed):
+    draw = random.Random(seed)
+    radius = Fraction(draw.choice([0, 10, 20, 35, 90]), 100)
+    sets = [set(draw.sample(range(40), draw.randint(33, 40))) for _ in range(100)]
+    shingles = pa.array(map(sorted, sets))
+    core = np.flatnonzero(voronoi.in_core(shingles, shingles[: voronoi.PIVOTS], radius))
+    assert all(are_linked(sets[i], sets[j], 1 - radius) for i, j in combinations(core, 2))
+
+
 def test_shared_boilerplate_makes_no_island(spark):
     texts = [f"{prose('boilerplate', 150)} {prose(number, 50, 10**9)}" for number in range(30)]
     found = islands(stored_sets(spark, [*texts, f"{texts[0]} more"]), Similarity(3, 0.9))

@@ -7,6 +7,7 @@ Space Similarity Joins" (2008):
 2. Pivots divide each island into Voronoi regions, and sets near a boundary are copied across it.
    This recurs over the cluster until a region fits a task (`regions`), and then within the task
    until comparing is cheaper than dividing (`voronoi`).
+3. In a region too dense to divide, the triangle inequality proves the links around its center.
 
 Every link is found, exactly once. Only the texts of documents that may have one are shuffled.
 """
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ class _Space:
     """A corpus laid out for the join. A set is known by the least `row` key that has it."""
 
     def __init__(
-        self, docs: DataFrame, similarity: Similarity, capacity: int, store: Store
+        self, docs: DataFrame, similarity: Similarity, capacity: int, store: Store, find_cores: bool
     ) -> None:
         docs = docs.select(row_key().alias("row"), "text")
         outlines = docs.withColumn("set", shingle_set(similarity.width, lambda size: 0))
@@ -68,26 +70,39 @@ class _Space:
             .drop("text")
         )
         roots = islands(self.sets, similarity)
-        self._members = task_sized_regions(roots, self.sets, similarity.radius, capacity, store)
+        self._members, self._cores = task_sized_regions(
+            roots, self.sets, similarity.radius, capacity, store, find_cores
+        )
 
     def by_region(self, *columns: str) -> GroupedData:
         sets = self.sets.select("set_id", "shingles", *columns)
         return self._members.join(sets, "set_id").groupBy("region")
 
+    def core_links(self) -> DataFrame:
+        """Each `set_id` in a core, the least set `reached` there, and its number of `partners`."""
+        members = self._cores.join(self.sets.select("set_id", "copies"), "set_id")
+        totals = members.groupBy("core").agg(
+            F.min("set_id").alias("reached"), F.sum("copies").alias("rows")
+        )
+        members = lookup(members, totals, "core", measured_on=self._cores)
+        return members.selectExpr("set_id", "reached", "rows - copies AS partners")
+
 
 @contextmanager
 def _laid_out(
-    docs: DataFrame, similarity: Similarity, capacity: int
+    docs: DataFrame, similarity: Similarity, capacity: int, find_cores: bool
 ) -> Iterator[tuple[_Space, Store]]:
     with scratch_store(docs.sparkSession) as store:
         with temporary_settings(docs.sparkSession, SMALL_BATCHES):
-            space = _Space(docs, similarity, capacity, store)
+            space = _Space(docs, similarity, capacity, store, find_cores)
         yield space, store
 
 
 def _links_in(region: pa.Table, radius: Fraction) -> tuple[np.ndarray, np.ndarray]:
     guest_levels = region["guest_levels"].to_numpy()
-    is_open = (guest_levels[:, None] & guest_levels) == 0
+    first_of_core = pc.index_in(region["core"], region["core"], skip_nulls=True)
+    cores = pc.coalesce(first_of_core, np.arange(len(region), dtype=np.int32)).to_numpy()
+    is_open = ((guest_levels[:, None] & guest_levels) == 0) & (cores[:, None] != cores)
     return links(Sets(region["shingles"].combine_chunks()), is_open, radius)
 
 
@@ -105,7 +120,7 @@ def similar_pairs(
         left, right = (region["doc_id"].take(end) for end in _links_in(region, similarity.radius))
         return pa.table({"one": left, "other": right})
 
-    with _laid_out(docs, similarity, task_shingles) as (space, store):
+    with _laid_out(docs, similarity, task_shingles, find_cores=False) as (space, store):
         ends = docs.select("doc_id", "doc_id").toDF("one", "other").schema
         pairs = space.by_region("row.doc_id").applyInArrow(list_links, ends)
         pairs = pairs.select(F.least(*ends.names), F.greatest(*ends.names))
@@ -128,9 +143,10 @@ def _classify(docs: DataFrame, similarity: Similarity, task_shingles: int) -> Da
         summary = {"set_id": region["set_id"], "reached": reached, "partners": partners.astype(int)}
         return pa.table(summary).filter(partners > 0)
 
-    with _laid_out(docs, similarity, task_shingles) as (space, store):
+    with _laid_out(docs, similarity, task_shingles, find_cores=True) as (space, store):
         regions = space.by_region("copies")
-        found = store(regions.applyInArrow(summarize, "set_id long, reached long, partners long"))
+        compared = regions.applyInArrow(summarize, "set_id long, reached long, partners long")
+        found = store(compared.unionByName(space.core_links()))
         classes = connected_components(found.select("set_id", "reached")).toDF("set_id", "class")
         linked = store(
             found.groupBy("set_id")

@@ -3,22 +3,26 @@
 A member is a narrow row (region, set_id, weight, guest_levels); its shingles are fetched only where
 distances are measured. Bit `n` of `guest_levels` says that the split at level `n` copied the member
 in as a guest. Members that share such a bit are compared in another region, not in this one.
+
+A core is a ball of half the radius. By the triangle inequality all its sets link with one another,
+so a large group of close variants costs one distance per set instead of one per pair.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from weirhouse.llm.voronoi import PIVOTS, PROGRESS, Sets, assign
-from weirhouse.operators.frames import union_all
+from weirhouse.llm.voronoi import PIVOTS, PROGRESS, Sets, assign, in_core
+from weirhouse.operators.frames import inline_table, union_all
 from weirhouse.operators.skew import lookup
-from weirhouse.sources.workspace import Store
+from weirhouse.sources.workspace import Store, materialize
 
 # A task holds about this many shingles. Small sets count for more, which bounds their number too.
 TASK_SHINGLES = 1 << 19
@@ -28,6 +32,13 @@ LEAST_WEIGHT = 1 << 9
 _ROW_BLOCK, _COLUMN_BLOCK = 1 << 61, 1 << 62
 
 
+class Layout(NamedTuple):
+    """The `members` (region, set_id, guest_levels, core) to compare, and `cores` (set_id, core)."""
+
+    members: DataFrame
+    cores: DataFrame
+
+
 def _child(*parts: Column | str) -> Column:
     return F.concat_ws("/", "region", *parts)
 
@@ -38,8 +49,22 @@ def _with_load(members: DataFrame) -> DataFrame:
     return lookup(members, loads.where(F.col("sets") > 1).drop("sets"), "region", "inner")
 
 
+def _beside_pivots(members: DataFrame, capacity: int) -> PandasCogroupedOps:
+    """Slices of members with shingles that fit a task, each with the pivots of its region."""
+    slices = F.ceil(F.col("load") / capacity)
+    at_random = Window.partitionBy("region").orderBy(F.xxhash64("region", "set_id"), "set_id")
+    pivots = (
+        members.withColumn("rank", F.row_number().over(at_random))
+        .where(F.col("rank") <= PIVOTS)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .selectExpr("region AS pivot_region", "slice", "rank", "shingles AS pivot")
+    )
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
+    return sliced.groupBy("region", "slice").cogroup(pivots.groupBy("pivot_region", "slice"))
+
+
 def _split(members: DataFrame, radius: Fraction, level: int, capacity: int) -> DataFrame:
-    """Deal members with shingles into Voronoi regions; each slice gets its region's pivots."""
+    """Deal members with shingles into the Voronoi regions of their region's pivots."""
 
     def place(members: pa.Table, pivots: pa.Table) -> pa.Table:
         rows = cells = home = np.empty(0, np.int64)
@@ -51,20 +76,8 @@ def _split(members: DataFrame, radius: Fraction, level: int, capacity: int) -> D
         placed = members.drop_columns(["shingles", "slice"]).take(rows)
         return placed.append_column("cell", [cells]).append_column("home", [home[rows]])
 
-    slices = F.ceil(F.col("load") / capacity)
-    at_random = Window.partitionBy("region").orderBy(F.xxhash64("region", "set_id"), "set_id")
-    pivots = (
-        members.withColumn("rank", F.row_number().over(at_random))
-        .where(F.col("rank") <= PIVOTS)
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .selectExpr("region AS pivot_region", "slice", "rank", "shingles AS pivot")
-    )
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
-    placed = (
-        sliced.groupBy("region", "slice")
-        .cogroup(pivots.groupBy("pivot_region", "slice"))
-        .applyInArrow(place, f"{members.drop('shingles').schema.toDDL()}, cell long, home long")
-    )
+    schema = f"{members.drop('shingles').schema.toDDL()}, cell long, home long"
+    placed = _beside_pivots(members, capacity).applyInArrow(place, schema)
     guest_bit = F.when(F.col("cell") != F.col("home"), 1 << level).otherwise(0)
     return placed.select(
         _child("cell").alias("region"),
@@ -76,26 +89,73 @@ def _split(members: DataFrame, radius: Fraction, level: int, capacity: int) -> D
     )
 
 
+def _cores(members: DataFrame, radius: Fraction, capacity: int) -> DataFrame:
+    """The `core` of each set near the center of a region; of several regions, the first counts."""
+
+    def near_center(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        if len(members):
+            ranked = pivots.sort_by("rank")["pivot"].combine_chunks()
+            members = members.filter(in_core(members["shingles"].combine_chunks(), ranked, radius))
+        return members.select(["region", "set_id"])
+
+    near = _beside_pivots(members, capacity).applyInArrow(near_center, "region string, set_id long")
+    return near.groupBy("set_id").agg(F.min("region").alias("core"))
+
+
+def _with_largest_core(members: DataFrame, cores: DataFrame, capacity: int) -> DataFrame:
+    """Add each member's `core`, and in regions above capacity the `largest` (load, core)."""
+    labelled = members.join(cores, "set_id", "left")
+    largest = (
+        labelled.where((F.col("load") > capacity) & F.col("core").isNotNull())
+        .groupBy("region", "core")
+        .agg(F.sum("weight").alias("load"))
+        .groupBy("region")
+        .agg(F.max(F.struct("load", "core")).alias("largest"))
+    )
+    return lookup(labelled, materialize(largest), "region", measured_on=members)
+
+
 def _tiled(members: DataFrame, capacity: int) -> DataFrame:
-    """Cut regions that are still too large into blocks, with one small region for each two."""
-    blocks = F.when(F.col("load") > capacity, F.ceil(2 * F.col("load") / capacity)).otherwise(1)
-    own, other = F.pmod(F.xxhash64("set_id"), blocks), F.col("other_block")
+    """Cut regions that are still too large into blocks, with one small region for each two.
+
+    The largest core has blocks of its own, which meet those of its rim but not each other.
+    """
+    is_inner = F.col("core") == F.col("largest.core")
+    core_load = F.coalesce("largest.load", F.lit(0))
+    core_blocks = F.ceil(2 * core_load / capacity)
+    rim_blocks = F.ceil(2 * (F.col("load") - core_load) / capacity)
+    rim_blocks = F.when(F.col("load") > capacity, rim_blocks).otherwise(1)
+    choices = F.when(is_inner, core_blocks).otherwise(rim_blocks)
+    own = F.when(is_inner, rim_blocks).otherwise(0) + F.pmod(F.xxhash64("set_id"), choices)
+    blocks_met = rim_blocks + F.when(is_inner, 0).otherwise(core_blocks)
+    other = F.col("other_block")
     side = F.when(own < other, _ROW_BLOCK).when(own > other, _COLUMN_BLOCK).otherwise(0)
-    return members.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        _child(F.least(own, other), F.greatest(own, other)).alias("region"),
-        "set_id",
-        F.col("guest_levels").bitwiseOR(side).alias("guest_levels"),
+    return (
+        members.where(blocks_met > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+        .select(
+            _child(F.least(own, other), F.greatest(own, other)).alias("region"),
+            "set_id",
+            F.col("guest_levels").bitwiseOR(side).alias("guest_levels"),
+            "core",
+        )
     )
 
 
 def task_sized_regions(
-    islands: DataFrame, sets: DataFrame, radius: Fraction, capacity: int, store: Store
-) -> DataFrame:
-    """Members (region, set_id, guest_levels) such that every linked pair meets exactly once.
+    islands: DataFrame,
+    sets: DataFrame,
+    radius: Fraction,
+    capacity: int,
+    store: Store,
+    find_cores: bool = False,
+) -> Layout:
+    """Lay out the sets so that every linked pair either meets exactly once or shares a core.
 
     Regions above `capacity` are split around pivots for as long as that pays. Where the windows
-    cover nearly everything, as among thousands of variants of one text, it does not. Such a region
-    is tiled, which spreads its comparisons evenly and loses none.
+    cover nearly everything, as among thousands of variants of one text, it does not. The core of
+    such a region, if `find_cores`, needs no comparisons within itself. All other pairs are tiled,
+    which spreads their comparisons evenly and loses none.
     """
     roots = islands.join(sets, "set_id").select(
         F.col("island").cast("string").alias("region"),
@@ -117,4 +177,12 @@ def task_sized_regions(
         paid_off = store(work_left.where(F.col("share") <= PROGRESS).select("parent"))
         finished.append(lookup(members, paid_off.toDF("region"), "region", "left_anti"))
         members = lookup(children, paid_off, "parent", "left_semi").drop("parent", "parent_load")
-    return _tiled(union_all([*finished, members]), capacity)
+
+    members = union_all([*finished, members])
+    cores = inline_table(sets.sparkSession, [], "set_id long, core string")
+    if find_cores and finished:
+        members = store(members)
+        large = members.where(F.col("load") > capacity)
+        large = large.join(sets.select("set_id", "shingles"), "set_id")
+        cores = store(_cores(large, radius, capacity))
+    return Layout(_tiled(_with_largest_core(members, cores, capacity), capacity), cores)

@@ -74,6 +74,21 @@ def assign(distances: np.ndarray, radius: Fraction) -> tuple[np.ndarray, np.ndar
     return home, np.pad(is_guest, ((0, 0), (0, 1))) | (np.arange(outer + 1) == home[:, None])
 
 
+def in_core(shingles: pa.ListArray, pivots: pa.ListArray, radius: Fraction) -> np.ndarray:
+    """Which sets are within half the radius of one center, and so all link with one another.
+
+    The center has the shingles that most pivots in their densest cluster hold. Among variants of a
+    text that comes close to the original, which is half as far from each as they are apart.
+    """
+    numbers = np.arange(len(pivots))
+    are_close = Sets(pivots).within(numbers, numbers, radius)
+    cluster = pivots.filter(are_close[are_close.sum(axis=1).argmax()])
+    values, holders = np.unique(cluster.flatten().to_numpy(), return_counts=True)
+    center = pa.array([values[2 * holders > len(cluster)]], shingles.type)
+    sets = Sets(pa.concat_arrays([shingles, center]))
+    return sets.within(np.arange(len(shingles)), np.array([len(shingles)]), radius / 2)[:, 0]
+
+
 def links(sets: Sets, is_open: np.ndarray, radius: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Both ends of every link among the pairs that the symmetric matrix `is_open` marks."""
 
