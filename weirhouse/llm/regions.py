@@ -49,6 +49,11 @@ def _with_load(members: DataFrame) -> DataFrame:
     return lookup(members, loads.where(F.col("sets") > 1).drop("sets"), "region", "inner")
 
 
+def _with_shingles(members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """Stored members have a known size, so if they are few, Spark need not shuffle the sets."""
+    return store(members).join(sets.select("set_id", "shingles"), "set_id")
+
+
 def _beside_pivots(members: DataFrame, capacity: int) -> PandasCogroupedOps:
     """Slices of members with shingles that fit a task, each with the pivots of its region."""
     slices = F.ceil(F.col("load") / capacity)
@@ -169,7 +174,7 @@ def task_sized_regions(
         large = members.where(F.col("load") > capacity)
         if large.isEmpty():
             break
-        large = large.join(sets.select("set_id", "shingles"), "set_id")
+        large = _with_shingles(large, sets, store)
         children = store(_with_load(store(_split(large, radius, level, capacity))))
         # The work of a region is the square of its load.
         share = F.col("weight") / F.col("parent_load") * F.col("load") / F.col("parent_load")
@@ -183,6 +188,6 @@ def task_sized_regions(
     if find_cores and finished:
         members = store(members)
         large = members.where(F.col("load") > capacity)
-        large = large.join(sets.select("set_id", "shingles"), "set_id")
+        large = _with_shingles(large, sets, store)
         cores = store(_cores(large, radius, capacity))
-    return Layout(_tiled(_with_largest_core(members, cores, capacity), capacity), cores)
+    return Layout(store(_tiled(_with_largest_core(members, cores, capacity), capacity)), cores)
