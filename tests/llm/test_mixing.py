@@ -11,6 +11,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, plan_of, read_dicts, rows_of
+from weirhouse.llm import mixing
 from weirhouse.llm.mixing import balance, balanced_mixture, calibrate, rake, tempered_targets
 
 SCHEMA = "doc_id bigint, source string, lang string, topic int, n_tokens bigint"
@@ -75,10 +76,53 @@ def test_a_target_beyond_the_corpus_shows_in_the_marginals(spark):
     assert_same_rows(mixture.marginals.drop("attribute"), expected)
 
 
-def test_small_values_are_pooled_rather_than_dropped(spark):
+def test_small_values_and_null_each_have_their_own_weight(spark):
     rows = [(1, source, "en", 0, n) for source, n in [("a", 100), ("b", 9), ("c", 9), (None, 7)]]
-    targets = tempered_targets(documents(spark, rows, SCHEMA), ["source"], 0.5, named_values=2)
-    assert targets == {"source": {"a": 10, "b": 3, None: 4}}
+    targets = tempered_targets(documents(spark, rows, SCHEMA), ["source"], 0.5)
+    assert_same_rows(targets["source"], [("a", 10.0), ("b", 3.0), ("c", 3.0), (None, 7**0.5)])
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_hundreds_of_sources_beside_a_hot_one_get_square_root_shares(
+    spark, request, monkeypatch, is_large
+):
+    if is_large:
+        request.getfixturevalue("at_scale")
+        monkeypatch.setattr(mixing, "CELLS_FOR_ONE_TASK", 0)
+    sources = ["hot"] * 400 + [None, *(f"site {number}" for number in range(400))]
+    rows = [
+        (2 * place + side, source, lang, 0, 100 + place % 97 + 150 * side)
+        for place, source in enumerate(sources)
+        for side, lang in enumerate([None, "en"])
+    ]
+    docs = documents(spark, rows, SCHEMA)
+    mixture = calibrate(docs, tempered_targets(docs, ["source", "lang"], 0.5), token_share=0.3)
+    drawn = mixture.draw(docs, F.col("doc_id"))
+    assert_same_rows(drawn.select(docs.columns), rows)
+    for attribute in ("source", "lang"):
+        roots = {value: share**0.5 for value, share in shares(docs, attribute, "n_tokens").items()}
+        wanted = {value: root / sum(roots.values()) for value, root in roots.items()}
+        found = shares(drawn, attribute, F.col("n_tokens") * F.col("probability"))
+        assert found == pytest.approx(wanted, rel=1e-6)
+
+
+def test_balancing_keeps_all_of_the_sources_that_are_smaller_than_their_share(spark):
+    sources = [f"site {number}" for number in range(300)] + ["hot"] * 900
+    rows = [(doc_id, "three short words", "en", source) for doc_id, source in enumerate(sources)]
+    docs = documents(spark, rows, "doc_id bigint, text string, lang string, source string")
+    assert_same_rows(balance(docs).where(F.col("source") != "hot"), rows[:300])
+
+
+def test_raking_across_tasks_agrees_with_one_task_where_cells_are_used_up(spark, monkeypatch):
+    sizes = {"web": 900, "books": 5, "forum": 150, None: 150}
+    langs = {"en": 3, "de": 2, "fr": 1}
+    rows = [(1, each, lang, 0, sizes[each] * langs[lang]) for each in sizes for lang in langs]
+    alone = calibrate(documents(spark, rows, SCHEMA), TARGETS, 0.3)
+    monkeypatch.setattr(mixing, "CELLS_FOR_ONE_TASK", 0)
+    spread = calibrate(documents(spark, rows, SCHEMA), TARGETS, 0.3)
+    assert {0.0, 1.0} < {probability for _, probability in rows_of(spread.probabilities)}
+    assert_same_rows(spread.probabilities, alone.probabilities)
+    assert_same_rows(spread.marginals, alone.marginals)
 
 
 def test_taking_all_tokens_keeps_odd_rows_but_no_source_without_tokens(spark):

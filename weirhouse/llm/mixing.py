@@ -3,14 +3,17 @@
 Weighting by source alone would upset the languages, and the other way round. Iterative proportional
 fitting (Deming and Stephan, 1940) rakes the token totals of each combination of attributes to one
 marginal after another until all hold. A combination's raked weight is the probability with which
-its documents are drawn. Only those totals are gathered, and no document is shuffled.
+its documents are drawn. Totals and targets stay tables, so an attribute may have any number of
+values. Documents are shuffled only if there are too many combinations to broadcast.
+
+A cell is a combination that has tokens. It belongs to one category of each attribute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,17 @@ from pyspark.sql import functions as F
 from weirhouse.functions.columns import sum_or_zero, unused_name
 from weirhouse.llm.corpus import read_table
 from weirhouse.llm.words import from_text, split_words
-from weirhouse.operators.frames import inline_table
-from weirhouse.sources.workspace import materialized
+from weirhouse.operators.frames import inline_table, union_all, union_labelled
+from weirhouse.operators.skew import lookup
+from weirhouse.sources.workspace import materialize, materialized, scratch_store
 
-# For each attribute, the relative weight of each value. None stands for null and unnamed values.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The relative weight of each value of an attribute: a table of `value` and `weight`, in which null
+# is a value like any other, or a mapping, in which None stands for null and unnamed values.
+Weights = DataFrame | Mapping[str | None, float]
+Targets = Mapping[str, Weights]
 
-# The targets name every cell, so this bounds what is gathered and broadcast whatever the data.
-MAX_CELLS = 1_000_000
-NAMED_VALUES = 90
+# So many cells are raked in one task's memory, and more by joins. The result is the same.
+CELLS_FOR_ONE_TASK = 1_000_000
 MAX_SWEEPS = 500
 PRECISION = 1e-9
 TOPICS = 8
@@ -55,36 +60,58 @@ def tokens_and_topic(topics: int = TOPICS) -> Column:
     return from_text(measure, "struct<n_tokens: bigint, topic: bigint>")
 
 
-def tempered_targets(
-    rows: DataFrame, attributes: Sequence[str], exponent: float, named_values: int = NAMED_VALUES
-) -> Targets:
+def tempered_targets(rows: DataFrame, attributes: Sequence[str], exponent: float) -> Targets:
     """Weigh each value by its `n_tokens` to the power `exponent`: 1 changes nothing, 0 levels all.
 
-    The largest `named_values` of an attribute get a weight each, and all others one together.
+    Every value that has tokens gets a weight of its own, and so does null.
     """
-    total, targets = rows.agg(sum_or_zero("n_tokens")).first()[0], {}
+    targets = {}
     for attribute in attributes:
         by_value = rows.groupBy(F.col(attribute).cast("string").alias("value"))
-        sizes = by_value.agg(sum_or_zero("n_tokens").alias("tokens")).dropna()
-        tokens = dict(sizes.orderBy(F.desc("tokens"), "value").take(named_values))
-        tokens[None] = total - sum(tokens.values())
-        targets[attribute] = {value: count**exponent for value, count in tokens.items() if count}
+        sizes = by_value.agg(F.sum("n_tokens").alias("tokens")).where(F.col("tokens") > 0)
+        targets[attribute] = sizes.select("value", (F.col("tokens") ** exponent).alias("weight"))
     return targets
 
 
-def _categories(weights: Mapping[str | None, float]) -> list[str | None]:
-    return [None, *(value for value in weights if value is not None)]
+def _category(value: Column) -> Column:
+    """A value as a join key. Within a struct, null matches null."""
+    return F.struct(value.cast("string").alias("value"))
+
+
+def _keys(targets: Targets) -> list[str]:
+    return [f"category_{place}" for place in range(len(targets))]
 
 
 def _cell(targets: Targets) -> Column:
-    """The place of a row's combination of categories in the flattened table of all of them."""
-    cell = F.lit(0).cast("long")
-    for attribute, weights in targets.items():
-        _, *named = _categories(weights)
+    """A row's combination of categories."""
+    categories = []
+    for key, (attribute, weights) in zip(_keys(targets), targets.items()):
         value = F.col(attribute).cast("string")
-        place = F.array_position(F.lit(named).cast("array<string>"), value)
-        cell = cell * (len(named) + 1) + F.coalesce(place, F.lit(0))
-    return cell
+        if isinstance(weights, Mapping):
+            named = F.lit([each for each in weights if each is not None]).cast("array<string>")
+            value = F.when(F.array_contains(named, value), value)
+        categories.append(_category(value).alias(key))
+    return F.struct(*categories)
+
+
+def _goals(cells: DataFrame, key: str, weights: Weights, token_share: float) -> DataFrame:
+    """The `available` and `wanted` tokens of each category of one attribute."""
+    if isinstance(weights, Mapping):
+        named = [(str(value), weight) for value, weight in weights.items() if value is not None]
+        pairs = [(None, weights.get(None, 0)), *named]
+        weights = inline_table(cells.sparkSession, pairs, "value string, weight double")
+    weights = weights.select(_category(F.col("value")).alias(key), "weight")
+    sums = sum_or_zero("tokens").cast("double"), sum_or_zero("weight").cast("double")
+    sizes = union_all([cells.select(key, "tokens"), weights]).groupBy(key).agg(*sums)
+    sizes = materialize(sizes.toDF(key, "available", "weight"))
+    weight = F.when(F.col("available") > 0, F.col("weight")).otherwise(0.0)
+    all_tokens, all_weights, has_negative = sizes.agg(
+        sum_or_zero("available"), sum_or_zero(weight), F.bool_or(F.col("weight") < 0)
+    ).first()
+    if has_negative:
+        raise ValueError("no weight may be negative")
+    wanted = weight / (all_weights or 1) * token_share * all_tokens
+    return sizes.select(key, "available", wanted.alias("wanted"))
 
 
 def rake(
@@ -93,22 +120,66 @@ def rake(
     """The share of each cell's tokens to take, so that each category gets its `wanted` tokens.
 
     No share exceeds 1; the other cells of a category make up for those that are used up. Where even
-    that is not enough, a category gets less than it wants.
+    that is not enough, a category gets less than it wants. Raking is settled once another sweep
+    would repeat the last: each weight is as before, or only grows in a cell that stays used up.
     """
     weights, shares = np.ones(len(tokens)), np.ones(len(tokens))
     for _ in range(MAX_SWEEPS):
-        largest_step = 0.0
+        before, used_up = weights, weights >= 1
         for category, goal in zip(categories, wanted):
             reached = np.bincount(category, tokens * shares, len(goal))
             factor = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
             weights = np.minimum(weights * factor[category], 1 / PRECISION)
             shares = np.minimum(weights, 1)
-            largest_step = max(largest_step, np.abs(factor - 1).max())
-        if largest_step < PRECISION:
+            used_up &= weights >= 1
+        change = np.where(used_up, before - weights, np.abs(before - weights))
+        if (change <= PRECISION * before).all():
             break
     return shares
 
 
+def _rake_in_one_task(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the cells with their `probability`. Each comes with what its categories want."""
+
+    def rake_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table, categories, wanted = pa.Table.from_batches(batches), [], []
+        for key in keys:
+            values = pc.struct_field(table[key], "value")
+            categories.append(pc.index_in(values, pc.unique(values)).to_numpy())
+            _, first_cells = np.unique(categories[-1], return_index=True)
+            wanted.append(table[f"{key}_wanted"].to_numpy()[first_cells])
+        shares = rake(table["tokens"].to_numpy(), categories, wanted)
+        yield from table.append_column("probability", pa.array(shares)).to_batches()
+
+    schema = cells.withColumn("probability", F.lit(0.0)).schema.toNullable()
+    return materialize(cells.repartition(1).sortWithinPartitions(keys).mapInArrow(rake_all, schema))
+
+
+def _rake_across_tasks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for any number of cells: each step of `rake` is one aggregation and one join."""
+    columns, weight, before = cells.columns, F.col("weight"), F.col("before")
+    share = F.least(weight, F.lit(1.0))
+    scaled = F.least(weight * F.coalesce("factor", F.lit(1.0)), F.lit(1 / PRECISION))
+    change = F.when(F.col("used_up"), before - weight).otherwise(F.abs(before - weight))
+    with ExitStack() as copies:
+        cells = copies.enter_context(materialized(cells.withColumn("weight", F.lit(1.0))))
+        for _ in range(MAX_SWEEPS):
+            cells = cells.withColumns({"before": weight, "used_up": weight >= 1})
+            for key in keys:
+                factor = F.try_divide(F.max(f"{key}_wanted"), F.sum(F.col("tokens") * share))
+                factors = cells.groupBy(key).agg(factor.alias("factor"))
+                # Each copy of the cells goes as soon as the next one is stored.
+                with copies.pop_all(), materialized(factors) as factors:
+                    cells = lookup(cells, factors, key).withColumn("weight", scaled).drop("factor")
+                    cells = cells.withColumn("used_up", F.col("used_up") & (weight >= 1))
+                    cells = copies.enter_context(materialized(cells))
+            if cells.where(change > PRECISION * before).isEmpty():
+                break
+        return materialize(cells.select(*columns, share.alias("probability")))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Calibrated sampling probabilities.
@@ -129,7 +200,7 @@ class Mixture:
         """
         cell = unused_name(rows, "cell")
         rows = rows.withColumn(cell, _cell(self.targets)).drop("probability")
-        rows = rows.join(F.broadcast(self.probabilities.toDF(cell, "probability")), cell, "left")
+        rows = lookup(rows, self.probabilities.toDF(cell, "probability"), cell)
         rows = rows.withColumn("probability", F.coalesce("probability", F.lit(0.0))).drop(cell)
         uniform = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 11) / 2.0**53
         return rows.withColumn("sampled", uniform < F.col("probability"))
@@ -141,36 +212,29 @@ def calibrate(rows: DataFrame, targets: Targets, token_share: float) -> Mixture:
     A value without a weight is left out of the sample. The weight of a value that has no tokens
     goes to the others in proportion. Null token counts are 0.
     """
-    values = {attribute: _categories(weights) for attribute, weights in targets.items()}
-    shape = [len(each) for each in values.values()]
-    if not targets or prod(shape) > MAX_CELLS:
-        raise ValueError(f"the targets must name from 1 to {MAX_CELLS} combinations")
-    if not 0 < token_share <= 1 or any(w < 0 for each in targets.values() for w in each.values()):
-        raise ValueError("token_share must be above 0 and at most 1, and no weight negative")
+    if not targets:
+        raise ValueError("the targets must name at least one attribute")
+    if not 0 < token_share <= 1:
+        raise ValueError("token_share must be above 0 and at most 1")
+    keys, goals = _keys(targets), {}
     totals = rows.groupBy(_cell(targets).alias("cell")).agg(F.sum("n_tokens").alias("tokens"))
-    totals = totals.where(F.col("tokens") > 0).toArrow().sort_by("cell")
-    cells, tokens = (column.to_numpy() for column in totals.columns)
-    categories = np.unravel_index(cells, shape)
-
-    available = [np.bincount(each, tokens, size) for each, size in zip(categories, shape)]
-    wanted = []
-    for attribute, has in zip(targets, available):
-        weights = (has > 0) * [targets[attribute].get(value, 0) for value in values[attribute]]
-        wanted.append(weights / (weights.sum() or 1) * token_share * tokens.sum())
-    shares = rake(tokens, categories, wanted)
-
-    expected = [np.bincount(each, tokens * shares, size) for each, size in zip(categories, shape)]
-    marginals = [
-        (attribute, *figures)
-        for attribute, *columns in zip(targets, values.values(), available, wanted, expected)
-        for figures in zip(*columns)
-    ]
-    spark, schema = rows.sparkSession, "available double, wanted double, expected double"
-    return Mixture(
-        targets,
-        inline_table(spark, zip(cells, shares), "cell long, probability double"),
-        inline_table(spark, marginals, f"attribute string, value string, {schema}"),
-    )
+    with scratch_store(rows.sparkSession) as store:
+        cells = totals = store(totals.where(F.col("tokens") > 0).select("cell.*", "tokens"))
+        for key, weights in zip(keys, targets.values()):
+            goals[key] = _goals(totals, key, weights, token_share)
+            wanted = goals[key].select(key, F.col("wanted").alias(f"{key}_wanted"))
+            cells = lookup(cells, wanted, key, measured_on=totals)
+        fits_one_task = totals.count() <= CELLS_FOR_ONE_TASK
+        cells = (_rake_in_one_task if fits_one_task else _rake_across_tasks)(cells, keys)
+
+    marginals = {}
+    figures = [sum_or_zero(name).alias(name) for name in ("available", "wanted", "expected")]
+    for key, attribute in zip(keys, targets):
+        taken = cells.select(key, (F.col("tokens") * F.col("probability")).alias("expected"))
+        by_value = union_all([goals[key], taken]).groupBy(F.col(key)["value"].alias("value"))
+        marginals[attribute] = by_value.agg(*figures)
+    probabilities = cells.select(F.struct(*keys).alias("cell"), "probability")
+    return Mixture(targets, probabilities, union_labelled("attribute", marginals))
 
 
 def _draw_balanced(docs: DataFrame, exponent: float, token_share: float, seed: int) -> DataFrame:
