@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, read_dicts, rows_of, run_sql, shop_rows
@@ -16,7 +17,7 @@ from weirhouse.models.categories import (
 )
 from weirhouse.models.complaints import review_complaint_scores, score_messages
 from weirhouse.models.forecast import forecast_by_state
-from weirhouse.models.late_delivery import late_delivery_risk
+from weirhouse.models.late_delivery import late_delivery_risk, predict_late
 from weirhouse.models.recommendations import (
     CATALOG_WEIGHT,
     product_recommendations,
@@ -47,6 +48,16 @@ def test_every_later_delivery_gets_a_risk(spark, any_shop):
     assert all(0 < risk < 1 for *_, risk in found)
 
 
+def test_risks_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    schema = "log_promised_days double, purchase_month string, customer_state string"
+    examples = [(1.0, "1", "SP", True), (3.0, "1", "SP", False)]
+    orders = inline_table(session, examples * 10, f"{schema}, is_late boolean")
+    risks = dict(rows_of(predict_late(orders, orders).select("is_late", "risk")))
+    assert 0 < risks[False] < 0.5 < risks[True] < 1
+
+
 def test_every_later_message_gets_a_score(spark, any_shop):
     expected = """
         SELECT review_id, review_score <= 2

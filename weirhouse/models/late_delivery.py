@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from weirhouse.operators.frames import least_per_key
 from weirhouse.operators.skew import lookup
 from weirhouse.reports.fulfillment import days_late
 from weirhouse.shop import DELIVERED_AT, PROMISED_FOR, PURCHASED_AT, Shop
-from weirhouse.sources.workspace import materialize, materialized
+from weirhouse.sources.workspace import materialize, materialized, temporary_folder
 
 # All of these are known when the order is placed.
 FEATURES = ["log_promised_days", "purchase_month", "customer_state"]
@@ -47,6 +47,19 @@ def delivery_examples(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, in a form that can be sent to tasks.
+
+    A fitted model holds the session through its training summary, and a session that has observed
+    metrics cannot be serialized. Saving keeps the coefficients and leaves the summary behind.
+    """
+    with temporary_folder(spark, "model") as folder:
+        model.write().session(spark).save(folder.uri)
+        return LogisticRegressionModel.read().session(spark).load(folder.uri)
+
+
 def predict_late(training: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `risk`, the probability of a late delivery, to `orders` by logistic regression.
 
@@ -63,7 +76,7 @@ def predict_late(training: DataFrame, orders: DataFrame) -> DataFrame:
         regression = LogisticRegression(
             weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-4
         )
-        model = regression.fit(hasher.transform(cells))
+        model = _without_summary(cells.sparkSession, regression.fit(hasher.transform(cells)))
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
     return model.transform(hasher.transform(orders)).select(*orders.columns, risk)
 
