@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import failing, plan_of, rows_of, shop_rows, values_of
+from weirhouse.operators import upsert
+from weirhouse.operators.frames import estimated_bytes
 from weirhouse.operators.upsert import KeyedTable
 from weirhouse.plans.changes import merge_updates, refresh_mart, tracked_orders
 from weirhouse.plans.mart import MART_COLUMNS, mart_rows, shop_mart
@@ -111,6 +113,25 @@ def test_a_small_change_rewrites_one_bucket(spark, table):
     assert rows_of(keyed.read().groupBy("state").count()) == [("new", 1), ("old", 99)]
 
 
+def dated_rows(spark, count, months):
+    day = F.add_months(F.lit(NEW_YEAR.date()), (F.col("id") % months).cast("int"))
+    return spark.range(count).withColumn("time", day.cast("timestamp_ntz"))
+
+
+def test_a_few_megabytes_take_one_folder_per_month(spark, table):
+    rows = dated_rows(spark, 400_000, months=12)
+    KeyedTable(table, "id", sized_for=rows, by_month_of="time").replace(rows)
+    assert len(table.version().folders) == 12 and table.row_count() == 400_000
+
+
+@pytest.mark.parametrize("months", [1, 2, 6])
+def test_buckets_are_sized_for_one_month(spark, table, monkeypatch, months):
+    rows = dated_rows(spark, 6000, months)
+    monkeypatch.setattr(upsert, "BUCKET_BYTES", estimated_bytes(rows) // 6 + 1)
+    KeyedTable(table, "id", sized_for=rows, by_month_of="time").replace(rows)
+    assert len(table.version().folders) == 6
+
+
 def test_a_thousand_recent_updates_rewrite_no_old_month(spark, at_scale, table):
     bought = F.expr("CAST(date_sub(DATE '2018-12-31', CAST(id / 100 AS int)) AS timestamp_ntz)")
     known = {"order_id": F.col("id"), "update_id": F.col("id"), "order_purchase_timestamp": bought}

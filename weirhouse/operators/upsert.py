@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from weirhouse.functions.calendar import month_number
-from weirhouse.operators.frames import as_schema, gathered_by, task_count, tasks_for
+from weirhouse.operators.frames import as_schema, estimated_bytes, gathered_by, task_count
 from weirhouse.operators.skew import lookup
 from weirhouse.sources.tables import Table, Tags
 
+# A bucket is a folder that merges list, open and rewrite, which small ones are not worth.
+BUCKET_BYTES = 128 << 20
+
 _BUCKET = "key_bucket"
 _BUCKET_COUNT_TAG = "bucket_count"
 _MONTH_TAG = "buckets_by_month_of"
@@ -83,13 +86,23 @@ def replace_keys(
     return touched
 
 
+def _buckets_for(rows: DataFrame, by_month_of: str | None) -> int:
+    """How many buckets these rows fill; if they have the time column, how many one month fills."""
+    size = estimated_bytes(rows)
+    if size >= BUCKET_BYTES and by_month_of in rows.columns:
+        months = rows.groupBy(month_number(by_month_of)).count()
+        fullest, total = months.agg(F.max("count"), F.sum("count")).first()
+        size = size * fullest // total if total else 0
+    return min(task_count(rows.sparkSession), size // BUCKET_BYTES + 1)
+
+
 class KeyedTable:
     """A table that takes changes by key, and rewrites only the buckets that they affect.
 
     Rows are hashed into buckets by their key. Changes mostly concern recent rows, which that alone
     would scatter over the whole table; so with `by_month_of`, a time column that seldom changes,
     each month has buckets of its own. The first write fixes their number: one per task of the
-    session, or fewer if the rows that the table is `sized_for` would make such buckets tiny.
+    session, or fewer if the rows that the table is `sized_for` would not fill that many.
     """
 
     def __init__(
@@ -101,10 +114,13 @@ class KeyedTable:
     ) -> None:
         self.table = table
         self.key = key
-        wanted = task_count(table.spark) if sized_for is None else tasks_for(sized_for)
-        layout = {_BUCKET_COUNT_TAG: str(wanted), _MONTH_TAG: by_month_of or ""}
-        stored = table.tags()
-        self._layout = {tag: stored.get(tag, "") for tag in layout} if stored else layout
+        if stored := table.tags():
+            count, by_month_of = stored.get(_BUCKET_COUNT_TAG, ""), stored.get(_MONTH_TAG)
+        elif sized_for is None:
+            count = task_count(table.spark)
+        else:
+            count = _buckets_for(sized_for, by_month_of)
+        self._layout = {_BUCKET_COUNT_TAG: str(count), _MONTH_TAG: by_month_of or ""}
 
     def read(self) -> DataFrame:
         return self.table.read().drop(_BUCKET)
