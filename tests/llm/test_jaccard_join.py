@@ -17,10 +17,10 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_edits,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 from weirhouse.jobs import equivalent_sql
 from weirhouse.llm import voronoi
-from weirhouse.llm.islands import islands
+from weirhouse.llm.islands import islands, without_loners
 from weirhouse.llm.jaccard_join import (
     drop_near_duplicates,
     near_duplicate_classes,
@@ -193,6 +193,16 @@ def test_all_sets_of_a_core_link(seed):
     assert all(are_linked(sets[i], sets[j], 1 - radius) for i, j in combinations(core, 2))
 
 
+def test_loners_are_found_with_one_python_worker_per_task(spark):
+    text = prose("original", 300, vocabulary=10**9)
+    texts = [text, f"{text} more", prose("alone", 300, vocabulary=10**9), "", None]
+    docs = materialize(documents(spark, enumerate(texts)))
+    outlines = docs.withColumn("set", shingle_set(3)).select("doc_id", "set.size", "set.digest")
+    linkable = without_loners(materialize(outlines).where("size > 0"), docs, Similarity(3, 0.9))
+    assert values_of(linkable) == [0, 1]
+    assert plan_of(linkable).count("ArrowEvalPython") == 1
+
+
 def test_shared_boilerplate_makes_no_island(spark):
     texts = [f"{prose('boilerplate', 150)} {prose(number, 50, 10**9)}" for number in range(30)]
     found = islands(stored_sets(spark, [*texts, f"{texts[0]} more"]), Similarity(3, 0.9))

@@ -42,7 +42,9 @@ def without_loners(sets: DataFrame, docs: DataFrame, similarity: Similarity) ->
     unshared = (
         docs.select(shown.alias("set"))
         .select("set.*")
-        .select(owner.alias("owner"), F.explode("shingles").alias("shingle"))
+        # For a plain explode, Spark shingles each text again in a second worker to skip empty sets.
+        .select(owner.alias("owner"), F.explode_outer("shingles").alias("shingle"))
+        .where(F.col("shingle").isNotNull())
         .groupBy(_shortened(F.col("shingle"), shingle_count))
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
