@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 from weirhouse.jobs import equivalent_sql
 from weirhouse.llm import voronoi
-from weirhouse.llm.islands import islands, without_loners
+from weirhouse.llm.islands import islands, islands_for_tasks, without_loners
 from weirhouse.llm.jaccard_join import (
     drop_near_duplicates,
     near_duplicate_classes,
@@ -29,6 +29,7 @@ from weirhouse.llm.jaccard_join import (
 )
 from weirhouse.llm.regions import LEAST_WEIGHT, task_sized_regions
 from weirhouse.llm.shingles import Similarity, shingle_set
+from weirhouse.llm.witnesses import Witnesses
 from weirhouse.sources.workspace import materialize
 
 SMALL_TASKS = 60 * LEAST_WEIGHT
@@ -209,6 +210,47 @@ def test_shared_boilerplate_makes_no_island(spark):
     assert sorted(row.set_id for row in found.collect()) == [0, 30]
 
 
+def test_unrelated_texts_of_common_phrases_are_loners(spark):
+    # With so few words, every shingle is in many texts.
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdefghijkl", k=250)) for _ in range(100)]
+    docs = materialize(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    outlines = docs.withColumn("set", shingle_set(3)).select("doc_id", "set.size", "set.digest")
+    assert values_of(without_loners(materialize(outlines), docs, Similarity(3, 0.9))) == [0, 100]
+
+
+def test_only_islands_above_capacity_are_cut_by_all_their_shingles(spark):
+    similarity, template = Similarity(3, 0.9), prose("template", 200, 10**9)
+    texts = [f"{template} {prose(number, 24, 10**9)}" for number in range(100)]
+    texts += [f"{texts[0]} more", prose("other", 200), prose("other", 201)]
+    whole = shingle_set(3, witnesses=Witnesses(similarity).of).alias("set")
+    sets = documents(spark, enumerate(texts)).select(F.col("doc_id").alias("set_id"), whole)
+    sets = materialize(sets.select("set_id", "set.*"))
+    assert islands_for_tasks(sets, similarity, 2 * SMALL_TASKS, materialize).count() > 60
+    found = islands_for_tasks(sets, similarity, SMALL_TASKS, materialize)
+    members = found.groupBy("island").agg(F.sort_array(F.collect_list("set_id")))
+    assert sorted(ids for _, ids in members.collect()) == [[0, 100], [101, 102]]
+
+
+def test_only_texts_that_may_link_are_shingled_again(spark, monkeypatch):
+    shingled, witnesses_of = spark.sparkContext.accumulator(0), Witnesses(Similarity()).of
+
+    def counted(shingles):
+        shingled.add(1)
+        return witnesses_of(shingles)
+
+    monkeypatch.setattr(Witnesses, "of", staticmethod(counted))
+    texts = [prose(number, 200, 10**9) for number in range(20)]
+    similarity_classes(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert shingled.value == 21 + 2
+
+
+def test_odd_rows_that_all_come_twice_equal_brute_force(spark):
+    rows, similarity = odd_rows() * 2 + [(None, prose("repeated", 81))] * 2, Similarity(3, 0.9)
+    found = similarity_classes(documents(spark, rows), similarity)
+    assert_same_rows(found, classes_by_brute_force(rows, similarity))
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose("original", 300)
     rows = [(3, text), (1, with_edits(text, 2, 0)), (2, text.upper()), *odd_rows()]

jaccard_join (op1): find candidates from a few witnesses per text

Symptom: Grouping near duplicates took 385 CPU seconds a GB on 0.51 GB (JVM 272, Python 105, GC 7), most of it before any pair was compared.
Evidence: The search for candidates shingled every text twice and shuffled 27.9 million single shingles. It then shuffled the texts of 32,815 candidates twice, and counted and joined all their 17 million shingles.
Fix: One pass now stores each text's witnesses, which are sums over parts of its set that a linked text must share. They rule out loners and form the islands; all shingles are counted only in islands too large for a task. Candidate texts are shuffled once. The Voronoi join still finds every link, and the pipeline shares the change.
Effect: at 0.6 GB of input CPU 565 -> 465 s, shuffle 1.86 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.84 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 8436 -> 1904 s, shuffle 67.29 -> 10.09 GB, spill 3.32 -> 0.00 GB, read 33.75 -> 24.42 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 1040 -> 570 MB; with hot keys, at 0.6 GB of input CPU 523 -> 438 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 143 -> 110 MB.

@@ -2,7 +2,8 @@
 
 Unrelated documents are all at a Jaccard distance of about 1 from one another, and so from any
 pivot. They would fall into the window of every Voronoi region, and pivots alone would end up
-comparing them all. Counting shingles separates them first, and never separates a linked pair.
+comparing them all. Counting hashes separates them first, and never separates a linked pair. The few
+`witnesses` of each set do most of that; all shingles are counted only where an island stays large.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.columns import sum_or_zero
+from weirhouse.llm.regions import weight
 from weirhouse.llm.shingles import Similarity, shingle_set
+from weirhouse.llm.witnesses import Witnesses
 from weirhouse.operators.components import connected_components
 from weirhouse.operators.skew import lookup
-from weirhouse.sources.workspace import materialized
+from weirhouse.sources.workspace import Store, materialized
 
-# A set shows twice its slack in shingles, and these few more, to prove that it stands alone.
-EXTRA_WITNESSES = 24
 CODES_PER_VALUE = 128
 _SIGN_BIT = -(1 << 63)
 
@@ -27,32 +28,36 @@ def _shortened(hashes: Column, count: int) -> Column:
     return F.pmod(hashes, F.lit(count * CODES_PER_VALUE + 1))
 
 
+def outlined(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each text by the size, the digest and the witnesses of its `set`."""
+    outline = shingle_set(similarity.width, lambda size: 0, Witnesses(similarity).of)
+    return docs.withColumn("set", outline).drop("text")
+
+
 def without_loners(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop from the distinct `sets` (digest, size) of `docs` those that provably have no link.
 
-    Every set shows its least hashes. If two sets are linked, each shows all that the other does
-    but for that one's slack, plus one for rounding. So a set that is alone in showing more than
-    that has no link. A set that cannot prove as much simply stays, so colliding hashes can only
-    cost a proof, never a link.
+    A set that is alone in showing more witnesses than a linked set may lack has no link. A set that
+    cannot prove as much simply stays, so colliding hashes can only cost a proof, never a link.
+    Documents that are already `outlined` are not shingled again.
     """
-    times, over = (2 * similarity.radius).as_integer_ratio()
-    shown = shingle_set(similarity.width, lambda size: size * times // over + EXTRA_WITNESSES)
+    outlines = outlined(docs, similarity) if "text" in docs.columns else docs
     set_count, shingle_count = sets.agg(F.count("*"), sum_or_zero("size")).first()
     owner = _shortened(F.xxhash64("digest"), set_count)
     unshared = (
-        docs.select(shown.alias("set"))
-        .select("set.*")
+        outlines.select("set.digest", "set.witnesses")
+        .select(owner.alias("owner"), "witnesses")
         # For a plain explode, Spark shingles each text again in a second worker to skip empty sets.
-        .select(owner.alias("owner"), F.explode_outer("shingles").alias("shingle"))
-        .where(F.col("shingle").isNotNull())
-        .groupBy(_shortened(F.col("shingle"), shingle_count))
+        .select("owner", F.explode_outer("witnesses").alias("witness"))
+        .where(F.col("witness").isNotNull())
+        .groupBy(_shortened(F.col("witness"), shingle_count))
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
         .groupBy("owner")
         .agg(F.count("*").alias("unshared"))
     )
     is_only_owner = F.count("*").over(Window.partitionBy("owner")) == 1
-    has_proof = F.coalesce("unshared", F.lit(0)) > similarity.slack(F.col("size")) + 1
+    has_proof = F.coalesce("unshared", F.lit(0)) > Witnesses(similarity).most_lacking(F.col("size"))
     return (
         sets.withColumn("owner", owner)
         .join(unshared, "owner", "left")
@@ -62,15 +67,20 @@ def without_loners(sets: DataFrame, docs: DataFrame, similarity: Similarity) ->
     )
 
 
-def islands(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def islands(sets: DataFrame, similarity: Similarity, by_witnesses: bool = False) -> DataFrame:
     """The `island` of each stored set (set_id, size, shingles) that may have a link.
 
     With shingles ranked from rare to common, linked sets share one of their first slack + 1.
     Islands are what such shared shingles connect, so boilerplate alone joins nothing. Shingles with
     the same number of holders and the same first holder are ranked and connected as one class.
+
+    `by_witnesses` does the same with the column `witnesses`, which is cheaper but separates less.
     """
-    overlap = (F.col("size") - similarity.slack(F.col("size"))).alias("least_overlap")
-    held = sets.select("set_id", overlap, F.explode("shingles").alias("shingle"))
+    hashes, slack = "shingles", similarity.slack(F.col("size"))
+    if by_witnesses:
+        hashes, slack = "witnesses", Witnesses(similarity).most_lacking(F.col("size"))
+    sets = sets.withColumn("least_overlap", F.size(hashes) - slack)
+    held = sets.select("set_id", "least_overlap", F.explode(hashes).alias("shingle"))
     classes = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("set_id").alias("first_holder")
     )
@@ -87,3 +97,19 @@ def islands(sets: DataFrame, similarity: Similarity) -> DataFrame:
         class_node = F.xxhash64("holders", "first_holder").bitwiseOR(_SIGN_BIT)
         nodes = connected_components(rarest.select("set_id", class_node))
     return nodes.where(F.col("node") >= 0).toDF("set_id", "island")
+
+
+def islands_for_tasks(
+    sets: DataFrame, similarity: Similarity, capacity: int, store: Store
+) -> DataFrame:
+    """Islands by witnesses, of which those above `capacity` are cut again by all their shingles."""
+    rough = islands(sets, similarity, by_witnesses=True)
+    rough = store(rough.join(sets.select("set_id", weight(capacity)), "set_id"))
+    loads = rough.groupBy("island").agg(F.sum("weight").alias("load"))
+    large = store(loads.where(F.col("load") > capacity).select("island"))
+    rough = rough.drop("weight")
+    if large.isEmpty():
+        return rough
+    crowded = store(lookup(rough, large, "island", "left_semi").select("set_id"))
+    crowded = store(crowded.join(sets.select("set_id", "size", "shingles"), "set_id"))
+    return islands(crowded, similarity).unionByName(lookup(rough, large, "island", "left_anti"))

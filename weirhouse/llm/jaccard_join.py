@@ -27,18 +27,21 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.bloom import BloomFilter
 from weirhouse.llm.corpus import read_table, row_key
-from weirhouse.llm.islands import islands, without_loners
+from weirhouse.llm.islands import islands_for_tasks, outlined, without_loners
 from weirhouse.llm.regions import TASK_SHINGLES, task_sized_regions
 from weirhouse.llm.shingles import Similarity, shingle_set
 from weirhouse.llm.verdicts import keep_one_per_key
 from weirhouse.llm.voronoi import Sets, links
+from weirhouse.llm.witnesses import Witnesses
 from weirhouse.operators.components import connected_components, least_reachable
 from weirhouse.operators.skew import lookup
 from weirhouse.session import temporary_settings
-from weirhouse.sources.workspace import Store, materialize, scratch_store
+from weirhouse.sources.workspace import Store, materialize, materialized, scratch_store
 
 # Counting shingles fills the heap, so the batches that are held outside it are kept small.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Witnesses are smaller than their texts when stored but not when counted, so files are not merged.
+ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "2g"}
 
 
 class SimilarPairs(NamedTuple):
@@ -55,21 +58,24 @@ class _Space:
         self, docs: DataFrame, similarity: Similarity, capacity: int, store: Store, find_cores: bool
     ) -> None:
         docs = docs.select(row_key().alias("row"), "text")
-        outlines = docs.withColumn("set", shingle_set(similarity.width, lambda size: 0))
-        self.rows = store(outlines.select("row", "set.size", "set.digest"))
-        by_set = self.rows.where(F.col("size") > 0).groupBy("digest", "size")
-        self.all_sets = store(by_set.agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+        with materialized(outlined(docs, similarity)) as outlines:
+            self.rows = store(outlines.select("row", "set.size", "set.digest"))
+            by_set = self.rows.where(F.col("size") > 0).groupBy("digest", "size")
+            distinct = by_set.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+            self.all_sets = store(distinct)
+            with temporary_settings(docs.sparkSession, ONE_FILE_PER_TASK):
+                linkable = store(without_loners(self.all_sets, outlines, similarity))
 
-        linkable = store(without_loners(self.all_sets, docs, similarity))
         texts = BloomFilter(linkable.select("row")).screen(docs, "row").possible
         self.sets = store(
-            texts.dropDuplicates(["row"])
-            .join(linkable, "row")
-            .withColumn("shingles", shingle_set(similarity.width)["shingles"])
+            # In this order, the texts are shuffled once for both the join and the repeats.
+            linkable.join(texts, "row")
+            .dropDuplicates(["row"])
+            .withColumn("set", shingle_set(similarity.width, witnesses=Witnesses(similarity).of))
+            .select(*linkable.columns, "set.shingles", "set.witnesses")
             .withColumn("set_id", F.monotonically_increasing_id())
-            .drop("text")
         )
-        roots = islands(self.sets, similarity)
+        roots = islands_for_tasks(self.sets, similarity, capacity, store)
         self._members, self._cores = task_sized_regions(
             roots, self.sets, similarity.radius, capacity, store, find_cores
         )

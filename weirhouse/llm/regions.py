@@ -39,6 +39,12 @@ class Layout(NamedTuple):
     cores: DataFrame
 
 
+def weight(capacity: int) -> Column:
+    """What a set of this `size` adds to the load of a task."""
+    # However long they are, a few sets must share a task in order to be compared at all.
+    return F.least(F.greatest("size", F.lit(LEAST_WEIGHT)), F.lit(capacity // 4)).alias("weight")
+
+
 def _child(*parts: Column | str) -> Column:
     return F.concat_ws("/", "region", *parts)
 
@@ -165,8 +171,7 @@ def task_sized_regions(
     roots = islands.join(sets, "set_id").select(
         F.col("island").cast("string").alias("region"),
         "set_id",
-        # However long they are, a few sets must share a task in order to be compared at all.
-        F.least(F.greatest("size", F.lit(LEAST_WEIGHT)), F.lit(capacity // 4)).alias("weight"),
+        weight(capacity),
         F.lit(0).cast("long").alias("guest_levels"),
     )
     members, finished = store(_with_load(store(roots))), []

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from weirhouse.functions.columns import whole_quotient
 from weirhouse.llm.words import from_text, ngram_hashes, split_words
 
-SET_TYPE = "struct<size: bigint, digest: binary, shingles: array<bigint>>"
+SET_TYPE = "struct<size: bigint, digest: binary, shingles: array<bigint>, witnesses: array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,15 @@ def _sorted_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def shingle_set(width: int, listed: Callable[[int], int] = lambda size: size) -> Column:
+def shingle_set(
+    width: int,
+    listed: Callable[[int], int] = lambda size: size,
+    witnesses: Callable[[np.ndarray], np.ndarray] = lambda shingles: shingles[:0],
+) -> Column:
     """The `size`, a 128-bit `digest` and the sorted `shingles` of the set of each whole text.
 
     `listed` says how many shingles to return for a set of a given size, least hashes first.
+    `witnesses` makes the field of that name from all sorted shingles of a set.
     """
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -68,6 +73,7 @@ def shingle_set(width: int, listed: Callable[[int], int] = lambda size: size) ->
             "size": pa.array([len(one) for one in sets], pa.int64()),
             "digest": pa.array([xxhash.xxh3_128_digest(one) for one in sets], pa.binary()),
             "shingles": pa.array([one[: listed(len(one))] for one in sets], pa.list_(pa.int64())),
+            "witnesses": pa.array([witnesses(one) for one in sets], pa.list_(pa.int64())),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
