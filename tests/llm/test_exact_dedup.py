@@ -11,7 +11,7 @@ from tests.llm.corpora import (
     odd_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from weirhouse.llm import exact_dedup
 from weirhouse.llm.exact_dedup import build_index, drop_repeats, extend_index, find_repeats, sha256
 from weirhouse.llm.perfect_hash import build_levels, find_slots
@@ -68,6 +68,38 @@ def test_colliding_digests_remove_no_different_text(spark):
     assert_same_rows(found.drop("digest"), repeats_by_brute_force(rows, history))
 
 
+def test_null_and_reused_ids_are_found_in_both_tables(spark):
+    history = [*odd_rows(), (None, "only without an id"), (1, "first"), (1, "second")]
+    rows = odd_rows() * 2 + [(2, "only without an id"), (1, "third"), (None, "second")]
+    earlier = documents(spark, history)
+    found = find_repeats(documents(spark, rows), earlier, build_index(earlier))
+    assert_same_rows(found.drop("digest"), repeats_by_brute_force(rows, history))
+
+
+def test_only_nominated_texts_are_digested_again(spark):
+    digested = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(text):
+        digested.add(1)
+        return hashlib.sha256(text.encode()).digest()
+
+    history = [(n, f"text {n}") for n in range(500)]
+    rows = [(1000 + n, f"text {495 + n % 995}") for n in range(1000)]
+    earlier = documents(spark, history)
+    found = find_repeats(documents(spark, rows), earlier, build_index(earlier), counted)
+    assert_same_rows(found.drop("digest"), repeats_by_brute_force(rows, history))
+    assert len(rows) < digested.value < 1.1 * len(rows)
+
+
+def test_rows_get_their_verdicts_without_their_texts(spark, at_scale, monkeypatch):
+    history = documents(spark, [(1, "a")])
+    index = build_index(history)
+    monkeypatch.setattr(exact_dedup, "materialize", plan_of)
+    plan = find_repeats(documents(spark, [(2, "a"), (3, "b"), (4, "b")]), history, index)
+    assert "text#" not in plan
+
+
 def test_a_stored_index_serves_a_later_batch(spark, tmp_path):
     history = documents(spark, [(1, "é"), (2, "é")])
     build_index(history).write.parquet(str(tmp_path / "index"))

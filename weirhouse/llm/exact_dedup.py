@@ -21,7 +21,7 @@ from weirhouse.llm.corpus import text_or_empty
 from weirhouse.llm.perfect_hash import NO_SLOT, build_levels, find_slots
 from weirhouse.llm.verdicts import keep_one_per_key
 from weirhouse.operators.skew import lookup
-from weirhouse.sources.workspace import materialize, materialized, scratch_store
+from weirhouse.sources.workspace import Store, materialize, materialized, scratch_store
 
 Digest = Callable[[Column], Column]
 
@@ -37,7 +37,13 @@ def sha256(text: Column) -> Column:
 
 def _digested(docs: DataFrame, digest: Digest) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return rows.withColumn("digest", digest(F.col("text")))
+    # If a digest could be null, a join on it would make Spark digest every text just to test that.
+    return rows.withColumn("digest", F.coalesce(digest(F.col("text")), F.lit(b"")))
+
+
+def _digested_among(docs: DataFrame, ids: DataFrame, digest: Digest) -> DataFrame:
+    """Digest only the rows that may have one of these ids, of which null can be one."""
+    return _digested(BloomFilter(ids).screen(docs, "doc_id").possible, digest)
 
 
 def _bucket(buckets: int) -> Column:
@@ -101,10 +107,19 @@ def _probe(groups: DataFrame, index: DataFrame) -> DataFrame:
     return both.applyInArrow(probe, PROBED_SCHEMA)
 
 
-def _compare_bytes(rows: DataFrame, winners: DataFrame) -> DataFrame:
+def _with_own_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join each row to the group of its text, which its digest tells unless two texts share one."""
+    if groups.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+        return lookup(rows.drop("text"), groups, "digest", "inner")
+    texts = rows.selectExpr("row_number AS last_row", "text AS group_text")
+    groups = groups.join(texts, F.col("last.row_number") == F.col("last_row"))
+    return lookup(rows, groups, "digest", "inner").where(F.col("text") == F.col("group_text"))
+
+
+def _compare_bytes(rows: DataFrame, winners: DataFrame, store: Store) -> DataFrame:
     """Group stored rows by their text. A group that equals no winner's text chooses its own."""
     is_winner = F.col("is_member") & F.col("doc_id").eqNullSafe(F.col("winner_id"))
-    texts = (
+    groups = store(
         rows.groupBy("digest", "text")
         .agg(
             F.count("*").alias("group_size"),
@@ -113,13 +128,12 @@ def _compare_bytes(rows: DataFrame, winners: DataFrame) -> DataFrame:
         )
         .join(winners.withColumn("in_history", F.lit(True)), ["digest", "text"], "left")
         .fillna({"in_history": False})
-        .withColumnRenamed("text", "group_text")
+        .drop("text")
     )
     winner = F.struct(F.col("winner_id").alias("doc_id"), F.col("winner_row").alias("row_number"))
     stays = F.when(F.col("in_history"), winner).otherwise(F.col("last"))
     return (
-        lookup(rows, texts, "digest", "inner")
-        .where(F.col("text") == F.col("group_text"))
+        _with_own_group(rows, groups)
         .withColumn("keep_id", stays["doc_id"])
         .withColumn("kept", F.col("row_number").eqNullSafe(stays["row_number"]))
     )
@@ -137,29 +151,33 @@ def find_repeats(
     Texts are compared whole and unchanged, and null equals the empty text. A null id loses to any
     other. If the row that stays is repeated, one of the repeats is kept. Other columns are ignored.
     """
-    rows, earlier = _digested(docs, digest), _digested(history, digest)
     in_hex = F.lower(F.hex("digest")).alias("digest")
     columns = ["doc_id", "keep_id", "group_size", "kept", in_hex, "in_history"]
     with scratch_store(docs.sparkSession) as store:
-        digests = store(rows.drop("text"))
+        digests = store(_digested(docs, digest).drop("text"))
         counts = F.count("*").alias("copies"), F.max("doc_id").alias("last_id")
         groups = store(_probe(store(digests.groupBy("digest").agg(*counts)), index))
 
         has_other_winner = F.col("is_member") & ~F.col("winner_id").eqNullSafe(F.col("last_id"))
         is_contested = (F.col("copies") > 1) | has_other_winner
-        contested = groups.where(is_contested).select("digest", "is_member", "winner_id")
+        contested = store(groups.where(is_contested).select("digest", "is_member", "winner_id"))
         as_row = {"last_id": "doc_id", "copies": "group_size", "is_member": "in_history"}
         unique = groups.where(~is_contested).withColumnsRenamed(as_row)
         unique = unique.withColumns({"keep_id": F.col("doc_id"), "kept": F.lit(True)})
 
         bloom = BloomFilter(contested.select("digest"))
-        rivals = bloom.screen(rows, "digest").possible
-        rivals = lookup(rivals, contested, "digest", "inner", measured_on=digests)
+        nominated = store(bloom.screen(digests, "digest").possible)
+        rivals = _digested_among(docs, nominated.select("doc_id"), digest)
+        rivals = bloom.screen(rivals, "digest").possible
+        rivals = lookup(rivals, contested, "digest", "inner", measured_on=nominated)
         rivals = store(rivals.withColumn("row_number", F.monotonically_increasing_id()))
-        locators = contested.where("is_member").select(F.struct("digest", "winner_id").alias("at"))
+
+        members = contested.where("is_member")
+        locators = members.select(F.struct("digest", "winner_id").alias("at"))
+        earlier = _digested_among(history, members.select("winner_id"), digest)
         earlier = bloom.screen(earlier, "digest").possible
         winners = earlier.join(locators, F.struct("digest", "doc_id") == F.col("at"), "left_semi")
-        decided = _compare_bytes(rivals, winners.select("digest", "text").distinct())
+        decided = _compare_bytes(rivals, winners.select("digest", "text").distinct(), store)
         return materialize(unique.select(*columns).unionByName(decided.select(*columns)))
 
 
